@@ -1,0 +1,47 @@
+"""Plain SQL definitions of what the jobs compute, for checking them with DuckDB on a sample.
+
+Each definition is a ``sql/<name>.sql`` file beside the code it describes. It may select from other
+definitions by name; ``FROM fact{raw: older}`` means ``fact`` with ``older`` in the place of ``raw``.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+_SOURCE = re.compile(r"(?P<keyword>\b(?:FROM|JOIN)\s+)(?P<name>\w+)(?P<swaps>\{[^}]*\})?")
+_SWAP = re.compile(r"(\w+):\s*(\w+)")
+
+# DuckDB has no function for the standard spelling of a label.
+_TITLE_CASE_CALL = re.compile(r"title_case\((\w+)\)")
+_TITLE_CASE = r"array_to_string([upper(word[1]) || word[2:] FOR word IN string_split(trim(lower(\1), ' '), ' ')], ' ')"
+
+
+class Definitions:
+    """The definitions of this package, and of any further folders."""
+
+    def __init__(self, *more_folders: Path):
+        folders = (Path(__file__).parent, *more_folders)
+        self._texts = {file.stem: file.read_text() for folder in folders for file in folder.glob("**/sql/*.sql")}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._texts
+
+    def statement(self, name: str) -> str:
+        """One self-contained query over the input tables."""
+        steps: dict[str, str] = {}
+        result = self._add_step(name, {}, steps)
+        with_clause = ",\n".join(f"{step} AS (\n{text})" for text, step in steps.items())
+        return _TITLE_CASE_CALL.sub(_TITLE_CASE, f"WITH {with_clause}\nSELECT * FROM {result}")
+
+    def _add_step(self, name: str, swaps: dict[str, str], steps: dict[str, str]) -> str:
+        """Put a definition into ``steps`` after those it reads, and return the name it has there."""
+        if name in swaps or name not in self:
+            return swaps.get(name, name)
+
+        def link(source: re.Match) -> str:
+            own = {old: self._add_step(new, swaps, steps) for old, new in _SWAP.findall(source["swaps"] or "")}
+            return source["keyword"] + self._add_step(source["name"], swaps | own, steps)
+
+        text = _SOURCE.sub(link, self._texts[name])
+        return steps.setdefault(text, f"{name}_{len(steps)}")

@@ -1,0 +1,18 @@
+"""Searching sorted arrays."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def count_leading(values: Column, length: int, holds: Callable[[Column], Column]) -> Column:
+    """How many leading elements of a sorted array of ``length`` pass a test, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(max(length, 1).bit_length()))])
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(holds(F.try_element_at(values, found + stride)), found + stride).otherwise(found)
+
+    return F.aggregate(strides, F.lit(0), advance)
