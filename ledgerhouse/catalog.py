@@ -14,6 +14,7 @@ JOB_MODULES = (
     "ledgerhouse.sources.queries",
     "ledgerhouse.plans.queries",
     "ledgerhouse.plans.steps",
+    "ledgerhouse.reports.queries",
 )
 
 

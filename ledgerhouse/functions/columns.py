@@ -13,6 +13,9 @@ Expression = Column | str
 # Column names and their SQL types, in table order.
 Layout = Mapping[str, str]
 
+# The mergeable aggregates, each with the aggregate that combines its subtotals.
+_MERGED_BY = {"count": "sum", "count_if": "sum", "sum": "sum", "min": "min", "max": "max"}
+
 
 def as_column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
@@ -35,6 +38,11 @@ def summarize(rows: DataFrame, by: Sequence[str], /, **measures: Expression) ->
     return rows.groupBy(*by).agg(*named(**measures))
 
 
+def merging(measures: Mapping[str, str]) -> dict[str, str]:
+    """The measures that roll up subtotals of ``measures``, each a single call of a mergeable aggregate."""
+    return {name: f"{_MERGED_BY[call.partition('(')[0]]}({name})" for name, call in measures.items()}
+
+
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """Keep exactly the layout's columns, in its order and with its types."""
     return rows.selectExpr(*(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in layout.items()))

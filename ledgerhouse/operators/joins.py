@@ -8,14 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.columns import Expression, summarize
+from ledgerhouse.functions.columns import Expression, merging, summarize
 from ledgerhouse.session import materialize, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
 
-# The aggregate that combines partial results of each aggregate.
-_MERGED_BY = {"count": "sum", "count_if": "sum", "sum": "sum", "min": "min", "max": "max"}
-
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Prepare a narrow join side that is usually small, such as a list of rates.
@@ -92,14 +89,9 @@ FactRows = DataFrame | DeferredJoin
 
 
 def totals(fact: FactRows, by: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group a fact by any of its columns.
-
-    Each measure is one SQL call of ``count``, ``count_if``, ``sum``, ``min`` or ``max`` over
-    columns that do not come from the dimension.
-    """
+    """Group a fact by any of its columns. The measures are mergeable and do not read the dimension."""
     if isinstance(fact, DataFrame):
         return summarize(fact, by, **measures)
     own_groups = [name for name in by if name not in fact.dimension.columns]
     subtotals = summarize(fact.rows, [fact.on, *own_groups], **measures)
-    merges = {name: f"{_MERGED_BY[sql.partition('(')[0]]}({name})" for name, sql in measures.items()}
-    return summarize(subtotals.join(fact.dimension, fact.on, "left"), by, **merges)
+    return summarize(subtotals.join(fact.dimension, fact.on, "left"), by, **merging(measures))

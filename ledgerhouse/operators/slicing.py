@@ -118,6 +118,10 @@ def plan_slices(
     return Slicing(keys, leading, ordered, sample.schema["position"].dataType)
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+
+
 def sort_key(order: Sequence[str]) -> str:
     """SQL for a struct that compares like ``order``: ascending, with nulls last."""
     fields = (f"({value}) IS NULL AS null{i}, {value} AS value{i}" for i, value in enumerate(order))
@@ -126,7 +130,7 @@ def sort_key(order: Sequence[str]) -> str:
 
 def _rows_per_slice(spark: SparkSession, row_count: int) -> int:
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    return max(row_count // slices + 1, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
+    return max(row_count // slices + 1, min_slice_rows(spark))
 
 
 def _group_hash(keys: Sequence[str]) -> str:

@@ -148,9 +148,7 @@ def _partitions_losing_rows(table: Table, stored: Snapshot, keys: DataFrame, rep
     if replacing.only_from:
         stored = stored.only(lambda number: number >= ByMonth.number_of(replacing.only_from))
     candidates = table.read(stored.only(lambda number: number not in touched))
-    replaced = candidates.join(keys, _matches_batch(table, replacing), "left_semi")
-    partition = table.partitioning.number() if table.partitioning else F.lit(0)
-    return touched | {number for (number,) in replaced.select(partition).distinct().collect()}
+    return touched | table.partitions_of(candidates.join(keys, _matches_batch(table, replacing), "left_semi"))
 
 
 def _survivors(table: Table, touched: Snapshot, keys: DataFrame, replacing: Replacing) -> DataFrame:

@@ -26,6 +26,7 @@ from ledgerhouse.plans.facts import Facts
 from ledgerhouse.plans.run_log import ERROR, KEPT, SKIPPED, SUCCESS, Outcome, RunLog
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.session import map_concurrently, scratch_folder
+from ledgerhouse.sources.csv_load import FeedStore
 from ledgerhouse.sources.raw import RawTables
 from ledgerhouse.sources.schemas import FEEDS
 from ledgerhouse.sources.table import ByMonth, Table
@@ -79,6 +80,7 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.log = RunLog(spark, f"{folder}/runs")
+        self.feeds = FeedStore(spark, folder)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -103,6 +105,13 @@ class Warehouse:
         """
         return self._run(Staging(raw, as_of), full_refresh, lookback_days, keep=())
 
+    def run_from_exports(
+        self, export_folder: str, as_of: date, full_refresh: bool = False, lookback_days: int = 0
+    ) -> list[Outcome]:
+        """Load a folder of CSV exports into the warehouse's own raw tables, then :meth:`run` on those."""
+        self.feeds.load_folder(export_folder)
+        return self.run(self.feeds.raw_tables(), as_of, full_refresh, lookback_days)
+
     def resume(self, raw: RawTables) -> list[Outcome]:
         """Build what the last run left unfinished, with that run's parameters."""
         last_run = self.log.last_run()

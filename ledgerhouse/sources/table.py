@@ -104,6 +104,11 @@ class Table:
         reader = self.spark.read.schema(ddl(snapshot.layout)).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in snapshot.folders))
 
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The numbers of the partitions that some rows belong in."""
+        number = self.partitioning.number() if self.partitioning else F.lit(0)
+        return {row[0] for row in rows.select(number).distinct().collect()}
+
     def replace(self, rows: DataFrame, **progress: str | int) -> Table:
         """Create the table, or replace all of it."""
         self.publish(self.write(rows), **progress)
