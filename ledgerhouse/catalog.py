@@ -15,6 +15,7 @@ JOB_MODULES = (
     "ledgerhouse.plans.queries",
     "ledgerhouse.plans.steps",
     "ledgerhouse.reports.queries",
+    "ledgerhouse.scoring.queries",
 )
 
 

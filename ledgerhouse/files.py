@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+_VERSION_FILES = "[0-9]*.json"
+
 
 class SharedPath:
     """A path resolved through the session's Hadoop configuration."""
@@ -53,6 +55,16 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(self._location)
 
+    def add_version(self, text: str) -> None:
+        """Add the next of this folder's numbered JSON files."""
+        number = int((self.last_name(_VERSION_FILES) or "0").removesuffix(".json")) + 1
+        (self / f"{number:010d}.json").create_text(text)
+
+    def latest_version(self) -> str | None:
+        """The text last given to :meth:`add_version`, if any."""
+        name = self.last_name(_VERSION_FILES)
+        return (self / name).read_text() if name else None
+
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

@@ -23,15 +23,20 @@ MIN_ANNUAL_FACTOR, MAX_ANNUAL_FACTOR = 0.01, 100
 _BISECTIONS = 54
 
 
+def schedulable_loans(applications: DataFrame, more_terms: Sequence[str] = ()) -> DataFrame:
+    """One row per disbursed loan whose rate and term allow a schedule."""
+    valid = applications.where(f"interest_rate >= 0 AND term_months BETWEEN 1 AND {MAX_TERM_MONTHS}")
+    return _loan_terms(valid, ["interest_rate", "term_months", *more_terms])
+
+
 def amortization_schedule(applications: DataFrame) -> DataFrame:
     """The monthly instalments of each approved loan. The last one clears whatever rounding has left.
 
     Interest is rounded every month and feeds into the next balance, so the schedule is computed
     step by step in whole cents.
     """
-    schedulable = applications.where(f"interest_rate >= 0 AND term_months BETWEEN 1 AND {MAX_TERM_MONTHS}")
     loans = derive(
-        _loan_terms(schedulable, ["interest_rate", "term_months"]),
+        schedulable_loans(applications),
         principal="bigint(approved_amount * 100)",
         rate="int(interest_rate * 100)",
         instalments="sequence(1, term_months)",

@@ -84,9 +84,8 @@ class Table:
 
     def current(self) -> Snapshot | None:
         """The latest published version, or None if there is none."""
-        versions = self._versions()
-        latest = versions.last_name("[0-9]*.json")
-        return Snapshot(**json.loads((versions / latest).read_text())) if latest else None
+        latest = self._versions().latest_version()
+        return Snapshot(**json.loads(latest)) if latest else None
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -136,11 +135,8 @@ class Table:
 
     def publish(self, snapshot: Snapshot, **progress: str | int) -> None:
         """Make a snapshot the table's content, and record progress in the same atomic step."""
-        versions = self._versions()
-        latest = versions.last_name("[0-9]*.json")
-        number = int(latest.removesuffix(".json")) + 1 if latest else 1
         published = replace(snapshot, progress={**snapshot.progress, **progress})
-        (versions / f"{number:010d}.json").create_text(json.dumps(asdict(published), indent=1))
+        self._versions().add_version(json.dumps(asdict(published), indent=1))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and abandoned writes, for a retention job to clear between runs."""
