@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Iterable[str] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules, in the order in which they are written."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(import_module(module)).items()
         if inspect.isfunction(member) and member.__module__ == module and not name.startswith("_")
     }

@@ -45,5 +45,5 @@ def at_time(day: str, time: str) -> Column:
 
 
 def epoch_seconds(timestamp: str) -> Column:
-    """Wall-clock seconds since 1970 of a zoneless timestamp column."""
-    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {timestamp})")
+    """Wall-clock seconds since 1970. ``timestampdiff`` would shift times that daylight saving skips."""
+    return F.expr(f"CAST({timestamp} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT)")

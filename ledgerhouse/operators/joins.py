@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,9 +14,32 @@ from ledgerhouse.session import materialize, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
 
+# A literal map is searched entry by entry, so it pays only while it is short.
+MAX_LITERAL_ENTRIES = 200
+
+
+class Lookup:
+    """A table of two columns, a unique text key and a value, that is looked up many times.
+
+    A short one is computed once and becomes a literal in every plan, with no join for counts,
+    samples and micro-batches to repeat. A longer one is joined.
+    """
+
+    def __init__(self, table: DataFrame):
+        (self.key, _), (self.value, value_type) = table.dtypes
+        head = table.dropna().selectExpr(self.key, f"string({self.value})").take(MAX_LITERAL_ENTRIES + 1)
+        self._literal = F.from_json(F.lit(json.dumps(dict(head))), "map<string, string>").cast(f"map<string, {value_type}>")
+        self._table = broadcast_if_small(table) if len(head) > MAX_LITERAL_ENTRIES else None
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the value for each row's key, or null if there is none."""
+        if self._table is not None:
+            return rows.join(self._table, self.key, "left").select(*rows.columns, self.value)
+        return rows.withColumn(self.value, F.try_element_at(self._literal, self.key))
+
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare a narrow join side that is usually small, such as a list of rates.
+    """Prepare a narrow join side that is usually small.
 
     Up to ``max_rows`` it is computed once and broadcast. Beyond that it is stored and shuffled,
     which lets adaptive execution split the other side's hot keys.

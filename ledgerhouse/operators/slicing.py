@@ -27,9 +27,10 @@ MIN_SLICE_ROWS_SETTING = "spark.ledgerhouse.minSliceRows"
 MIN_SLICE_ROWS = 50_000
 
 # Bounds the cut points and the per-slice totals that are broadcast, whatever the size of the input.
-MAX_SLICES = 50_000
+MAX_SLICES = 100_000
 
-SLICES_PER_PARTITION = 4
+# Slices are hashed to partitions, so they must be a good deal smaller than one to spread evenly.
+SLICES_PER_PARTITION = 16
 SAMPLES_PER_SLICE = 20
 
 
@@ -65,6 +66,10 @@ class Slicing:
         number = F.when(F.col("_position").isNotNull(), cuts_passed).otherwise(0)
         return located.withColumn(SLICE, F.coalesce(number, F.lit(0))).drop("_position")
 
+    def shuffle(self, rows: DataFrame) -> DataFrame:
+        """Partition by group and slice. Left alone, Spark would accept rows partitioned by group only."""
+        return self.label(rows).repartition(*self.keys, SLICE) if self.cuts else rows.repartition(*self.keys)
+
     def sits_on_cut(self) -> Column:
         """Whether a labelled row ties with the cut point that opens its slice."""
         return F.get(self._cut_points, F.col(SLICE) - 1).eqNullSafe(_position(self.keys, self.leading))
@@ -106,7 +111,8 @@ def plan_slices(
         return Slicing(keys, leading)
 
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(_position(keys, leading).alias("position")).sample(stride / slice_rows, seed=0)
+    # Unlike a sampling step, a filter moves below the projections, so only sampled rows are cleaned.
+    sample = rows.where(f"rand(0) < {stride} / {slice_rows}").select(_position(keys, leading).alias("position"))
     in_group = Window.partitionBy("position.group").orderBy("position")
     cuts = (
         sample.withColumn("earlier", F.row_number().over(in_group) - 1)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.columns import derive, summarize
+from ledgerhouse.functions.columns import conform, derive, summarize
 from ledgerhouse.operators.joins import join_null_safe
 from ledgerhouse.operators.slicing import SLICE, Slicing, plan_slices, sort_key
 from ledgerhouse.session import materialize
@@ -108,9 +108,10 @@ def _per_slice(
     group = [*slicing.keys, SLICE]
     labelled = slicing.label(rows)
     slices = summarize(labelled.where(slicing.is_cut), group, **summary)
-    carry_over = derive(slices, **carried).select(*group, F.struct(*carried).alias("_carried"))
-    # Without this shuffle Spark would accept rows that are already partitioned by the keys alone.
-    within = derive(labelled.repartition(*group), **windowed)
+    # A sum of sums would widen to 38 digits, and Spark drops a decimal place when it adds such values.
+    carry_over = conform(derive(slices, **carried), dict(slices.dtypes))
+    carry_over = carry_over.select(*group, F.struct(*carried).alias("_carried"))
+    within = derive(slicing.shuffle(labelled), **windowed)
     corrected = derive(join_null_safe(within, F.broadcast(carry_over), group, "left"), **combined)
     return corrected.drop("_carried", SLICE, _TIE_BREAK)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions import dates, rules, text
 from ledgerhouse.functions.columns import conform, derive, summarize
-from ledgerhouse.sources.schemas import RECEIVED_DATE, load_layout
+from ledgerhouse.sources.schemas import load_layout
 
 # The free-text columns of each feed that get the standard spelling.
 LABEL_COLUMNS = {
@@ -65,8 +66,8 @@ def clean_accounts(raw: DataFrame) -> DataFrame:
     return standardize(accounts, *LABEL_COLUMNS["accounts"]).withColumnRenamed("status", "account_status")
 
 
-def clean_transactions(raw: DataFrame, keep_received_date: bool = False) -> DataFrame:
-    spelled = _spelled(raw, "transactions", keep_received_date)
+def clean_transactions(raw: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    spelled = _spelled(raw, "transactions", keep)
     coded = derive(spelled, currency="upper(currency)", country="upper(country)")
     return coded.transform(with_timestamp).transform(with_direction).transform(with_review_flags)
 
@@ -76,8 +77,8 @@ def clean_exchange_rates(raw: DataFrame) -> DataFrame:
     return derive(rates, currency_from="upper(currency_from)", currency_to="upper(currency_to)")
 
 
-def clean_fraud_alerts(raw: DataFrame, keep_received_date: bool = False) -> DataFrame:
-    return _spelled(raw, "fraud_alerts", keep_received_date)
+def clean_fraud_alerts(raw: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    return _spelled(raw, "fraud_alerts", keep)
 
 
 def clean_loan_applications(raw: DataFrame) -> DataFrame:
@@ -98,8 +99,9 @@ def unreadable_times(raw_transactions: DataFrame) -> DataFrame:
     return _unreadable(raw_transactions, "transaction_time", dates.clock_time("transaction_time"))
 
 
-def _spelled(raw: DataFrame, feed: str, keep_received_date: bool = False) -> DataFrame:
-    layout = {**load_layout(feed), **({RECEIVED_DATE: "date"} if keep_received_date else {})}
+def _spelled(raw: DataFrame, feed: str, keep: Collection[str] = ()) -> DataFrame:
+    """The feed's exported columns with standard spelling, and whichever columns of ``keep`` there are."""
+    layout = {**load_layout(feed), **{name: sql_type for name, sql_type in raw.dtypes if name in keep}}
     return standardize(conform(raw, layout), *LABEL_COLUMNS[feed])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import summarize
 from ledgerhouse.functions.money import CONVERTED
-from ledgerhouse.operators.joins import broadcast_if_small
+from ledgerhouse.operators.joins import Lookup
 from ledgerhouse.settings import BASE_CURRENCY
 
 TO_BASE = f"currency_to = '{BASE_CURRENCY}'"
@@ -22,20 +22,16 @@ def newest_quotes(rates: DataFrame) -> DataFrame:
     return summarize(rates, pair, quote="max(struct(rate_date, rate_id, rate))").select(*pair, "quote.*")
 
 
-def base_rates(rates: DataFrame) -> DataFrame:
-    """Each ``currency`` with its newest ``rate`` to the base currency, ready to be joined."""
-    return broadcast_if_small(newest_quotes(rates.where(TO_BASE)).selectExpr("currency_from AS currency", "rate"))
-
-
-def with_rate(rows: DataFrame, rates_to_base: DataFrame) -> DataFrame:
-    return rows.join(rates_to_base, "currency", "left")
+def base_rates(rates: DataFrame) -> Lookup:
+    """Each ``currency`` with its newest ``rate`` to the base currency."""
+    return Lookup(newest_quotes(rates.where(TO_BASE)).selectExpr("currency_from AS currency", "rate"))
 
 
 def converted(amount: str) -> Column:
-    """An amount in the base currency, on rows that have been through :func:`with_rate`."""
+    """An amount in the base currency, on rows that have their ``currency`` and its ``rate``."""
     return F.expr(f"CAST({amount} * if(currency = '{BASE_CURRENCY}' OR rate IS NULL, 1, rate) AS {CONVERTED})")
 
 
-def with_base_amount(transactions: DataFrame, rates_to_base: DataFrame) -> DataFrame:
+def with_base_amount(transactions: DataFrame, rates_to_base: Lookup) -> DataFrame:
     """Add ``amount_uah``, the unsigned value of each staged transaction."""
-    return with_rate(transactions, rates_to_base).withColumn("amount_uah", converted("amount_abs")).drop("rate")
+    return rates_to_base.attach(transactions).withColumn("amount_uah", converted("amount_abs")).drop("rate")

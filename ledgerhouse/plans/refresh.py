@@ -23,7 +23,7 @@ from ledgerhouse.operators.upsert import (
     rows_after_latest,
     upsert,
 )
-from ledgerhouse.plans import cleaning, currency, fraud_fact, repayment_fact, transaction_fact
+from ledgerhouse.plans import cleaning, fraud_fact, repayment_fact, transaction_fact
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.session import materialize
 from ledgerhouse.sources.schemas import RECEIVED_DATE
@@ -43,9 +43,9 @@ def refresh_transactions(table: Table, staging: Staging, lookback_days: int = 0)
         raise ValueError("lookback_days cannot be negative")
     latest = latest_date(table)
     if latest is None:
-        return table.replace(transaction_fact.build(staging.valued_transactions, staging.owners))
+        return table.replace(transaction_fact.from_staging(staging))
     settled = latest - timedelta(days=lookback_days)
-    batch = transaction_fact.build_after(staging.valued_transactions, staging.owners, settled)
+    batch = transaction_fact.build_after(staging.raw["transactions"], staging.base_rates, staging.owners, settled)
     replacing = Replacing("transaction_id", all_after=settled if lookback_days else None)
     return upsert(table, batch, replacing, OnSchemaChange.SYNC)
 
@@ -74,8 +74,7 @@ def restate_transactions(table: Table, staging: Staging) -> Table:
     """Rebuild the whole history of each account that has received a row since the last run."""
 
     def build(raw: DataFrame) -> DataFrame:
-        valued = currency.with_base_amount(cleaning.clean_transactions(raw), staging.base_rates)
-        return transaction_fact.build(valued, staging.owners)
+        return transaction_fact.build(raw, staging.base_rates, staging.owners)
 
     return _restate(table, staging.raw["transactions"], "account_id", build)
 

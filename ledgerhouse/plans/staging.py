@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.operators.joins import DeferredJoin
+from ledgerhouse.operators.joins import DeferredJoin, Lookup
 from ledgerhouse.plans import cleaning, currency, dimensions
 from ledgerhouse.settings import REPORTING_DATE
 from ledgerhouse.sources.raw import RawTables, as_view
@@ -71,7 +71,7 @@ class Staging:
         return cleaning.clean_loan_repayments(self.raw["loan_repayments"])
 
     @cached_property
-    def base_rates(self) -> DataFrame:
+    def base_rates(self) -> Lookup:
         return currency.base_rates(self.exchange_rates)
 
     @cached_property

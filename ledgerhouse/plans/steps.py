@@ -89,7 +89,7 @@ def latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_txn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest rate to UAH that each transaction's currency has, if any."""
     staging = Staging.read(spark, data_dir)
-    return currency.with_rate(staging.transactions, staging.base_rates).select("transaction_id", "currency", "rate")
+    return staging.base_rates.attach(staging.transactions).select("transaction_id", "currency", "rate")
 
 
 def fx_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +108,13 @@ def join_txn_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's balance after each transaction."""
-    fact = _transaction_fact(Staging.read(spark, data_dir))
+    fact = transaction_fact.from_staging(Staging.read(spark, data_dir))
     return fact.select("transaction_id", "account_id", "transaction_timestamp", "amount", "running_balance_uah")
 
 
 def txn_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's transactions numbered from the newest."""
-    fact = _transaction_fact(Staging.read(spark, data_dir))
+    fact = transaction_fact.from_staging(Staging.read(spark, data_dir))
     return fact.select("transaction_id", "account_id", "transaction_timestamp", "txn_recency_rank")
 
 
@@ -367,10 +367,6 @@ def upsert_bounded(
     return upsert(table, rows_after_latest(staging.fraud_alerts, table), open_alerts).read()
 
 
-def _transaction_fact(staging: Staging) -> DataFrame:
-    return transaction_fact.build(staging.valued_transactions, staging.owners)
-
-
 def _repayment_fact(staging: Staging) -> DataFrame:
     return repayment_fact.build(staging.loan_repayments, staging.loans)
 

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import conform, derive
+from ledgerhouse.functions.dates import clock_time
 from ledgerhouse.functions.money import CONVERTED, MONEY, MONEY_TOTAL
-from ledgerhouse.operators.joins import DeferredJoin, join_null_safe, totals
-from ledgerhouse.operators.slicing import plan_slices
+from ledgerhouse.operators.joins import DeferredJoin, Lookup, join_null_safe, totals
+from ledgerhouse.operators.slicing import SLICE, plan_slices
 from ledgerhouse.operators.windows import add_known, with_totals
+from ledgerhouse.plans.cleaning import clean_transactions, with_timestamp
+from ledgerhouse.plans.currency import with_base_amount
+from ledgerhouse.plans.staging import Staging
 from ledgerhouse.session import materialize
 
 LAYOUT = {
@@ -50,13 +54,21 @@ _LEADING = ["transaction_timestamp", "transaction_id"]
 _POSTING_ORDER = [*_LEADING, *(name for name in ROW_COLUMNS if name not in _LEADING)]
 
 
-def build(transactions: DataFrame, owners: DataFrame) -> DataFrame:
-    """Build the fact from valued transactions.
+def from_staging(staging: Staging) -> DataFrame:
+    return build(staging.raw["transactions"], staging.base_rates, staging.owners)
+
+
+def build(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame) -> DataFrame:
+    """Build the fact from raw transactions.
 
     ``running_balance_uah`` starts at zero and adds the signed amounts as they are: unconverted and
     of any status. ``txn_recency_rank`` counts back from the newest row; untimed rows come last.
     """
-    slicing = plan_slices(transactions, ["account_id"], _LEADING)
+    timed = with_timestamp(raw)
+    slicing = plan_slices(timed, ["account_id"], _LEADING)
+    # The join and the windows share this one shuffle. Raw rows are the narrowest to move, and
+    # cleaning them afterwards spreads that work evenly, however the input files are cut.
+    transactions = with_base_amount(clean_transactions(slicing.shuffle(timed), keep=[SLICE]), rates_to_base)
     posted = with_totals(
         slicing.left_join(transactions, owners),
         slicing,
@@ -69,18 +81,18 @@ def build(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     return conform(derive(posted, txn_recency_rank=recency), LAYOUT)
 
 
-def build_after(transactions: DataFrame, owners: DataFrame, day: date) -> DataFrame:
+def build_after(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, day: date) -> DataFrame:
     """The rows of :func:`build` that are dated after ``day``, without sorting the history before it.
 
     Timed rows up to that day precede all the wanted ones, so they matter only as an opening balance
     and a count per account. Untimed rows sort last whatever their date and take part in full.
     """
     wanted = F.col("transaction_date") > day
-    precedes = F.col("transaction_timestamp").isNotNull() & ~wanted
-    history = DeferredJoin(transactions.where(precedes), owners, "account_id")
+    precedes = F.col("transaction_date").isNotNull() & ~wanted & clock_time("transaction_time").isNotNull()
+    history = DeferredJoin(raw.where(precedes), owners, "account_id")
     openings = materialize(totals(history, ["account_id"], _opening="sum(amount)", _earlier_rows="count(*)"))
 
-    recent = build(transactions.where(~precedes), owners).where(wanted)
+    recent = build(raw.where(~precedes), rates_to_base, owners).where(wanted)
     continued = derive(
         join_null_safe(recent, openings, ["account_id"], "left"),
         running_balance_uah=add_known("_opening", "running_balance_uah"),

@@ -125,7 +125,7 @@ class Warehouse:
     def build(self, name: str, staging: Staging) -> DataFrame:
         """All rows of one table, from staging and the stored tables that it reads."""
         builders = {
-            TRANSACTIONS: lambda: transaction_fact.build(staging.valued_transactions, staging.owners),
+            TRANSACTIONS: lambda: transaction_fact.from_staging(staging),
             FRAUD_EVENTS: lambda: fraud_fact.build(staging.fraud_alerts, self.read(TRANSACTIONS), staging.owners),
             REPAYMENTS: lambda: repayment_fact.build(staging.loan_repayments, staging.loans),
             CUSTOMER_MART: lambda: customer_mart.build(staging.customers, staging.accounts, self.facts(), staging.as_of),
@@ -160,6 +160,11 @@ class Warehouse:
             for name, spec in TABLES.items()
         )
 
+    def unused_folders(self) -> list[str]:
+        """The folders of all tables that only earlier versions or abandoned writes refer to."""
+        tables = [*map(self.table, TABLES), *self.feeds.tables.values(), self.feeds.quarantine]
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def _run(self, staging: Staging, full_refresh: bool, lookback_days: int, keep: Collection[str]) -> list[Outcome]:
         run_no = self.log.start_run(
             as_of=staging.as_of.isoformat(), full_refresh=full_refresh, lookback_days=lookback_days

@@ -12,8 +12,8 @@ from ledgerhouse.functions.dates import last_reported_month, month_of
 from ledgerhouse.functions.money import CONVERTED, CONVERTED_OPERAND, converted_total, money_total, ratio
 from ledgerhouse.functions.rules import COMPLETED, CREDIT, DEBIT
 from ledgerhouse.operators.calendar import fill_months
-from ledgerhouse.operators.joins import FactRows, as_of_join, totals
-from ledgerhouse.plans.currency import TO_BASE, converted, with_rate
+from ledgerhouse.operators.joins import FactRows, Lookup, as_of_join, totals
+from ledgerhouse.plans.currency import TO_BASE, converted
 from ledgerhouse.settings import BASE_CURRENCY
 
 
@@ -38,10 +38,10 @@ def fx_revaluation(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def customer_net_position(
-    customers: DataFrame, accounts: DataFrame, rates_to_base: DataFrame, loan_positions: DataFrame
+    customers: DataFrame, accounts: DataFrame, rates_to_base: Lookup, loan_positions: DataFrame
 ) -> DataFrame:
     """Deposits less debt per customer. Balances are converted, and each account and loan counts once."""
-    priced = with_rate(derive(accounts, currency="upper(currency)"), rates_to_base).dropna(subset="account_id")
+    priced = rates_to_base.attach(derive(accounts, currency="upper(currency)")).dropna(subset="account_id")
     per_account = summarize(priced, ["customer_id", "account_id"], balance=F.max(converted("current_balance")))
     deposits = summarize(per_account, ["customer_id"], accounts="count(*)", balance="sum(balance)")
 

@@ -11,7 +11,7 @@ from ledgerhouse.functions.columns import derive, named, summarize
 from ledgerhouse.functions.dates import days_between, epoch_seconds
 from ledgerhouse.functions.money import converted_total, money_total, ratio
 from ledgerhouse.functions.rules import COMPLETED, DEBIT
-from ledgerhouse.operators.joins import FactRows, totals
+from ledgerhouse.operators.joins import FactRows, Lookup, totals
 from ledgerhouse.operators.ranking import Ranking, top_ranked
 from ledgerhouse.operators.sessions import Sessions
 from ledgerhouse.operators.slicing import plan_slices
@@ -73,7 +73,7 @@ def alert_rule_performance(fraud_events: FactRows) -> DataFrame:
     )
 
 
-def flagged_without_alert(transactions: DataFrame, rates_to_base: DataFrame, alerts: DataFrame, as_of: date) -> DataFrame:
+def flagged_without_alert(transactions: DataFrame, rates_to_base: Lookup, alerts: DataFrame, as_of: date) -> DataFrame:
     """Flagged transactions on which no alert was ever raised, and how long they have waited."""
     unalerted = transactions.where("is_flagged").join(alerts.select("transaction_id"), "transaction_id", "left_anti")
     return with_base_amount(unalerted.distinct(), rates_to_base).select(
@@ -88,7 +88,7 @@ def flagged_without_alert(transactions: DataFrame, rates_to_base: DataFrame, ale
 
 
 def alert_account_baseline(
-    alerts: DataFrame, transactions: DataFrame, rates_to_base: DataFrame, history_days: int = 30
+    alerts: DataFrame, transactions: DataFrame, rates_to_base: Lookup, history_days: int = 30
 ) -> DataFrame:
     """Each alert with its account's completed spending in the days before it.
 
@@ -154,12 +154,12 @@ def location_jumps(transactions: DataFrame, max_gap_seconds: int = HOUR) -> Data
         "city",
         "previous.transaction_id AS previous_transaction_id",
         "previous.city AS previous_city",
-        "timestampdiff(SECOND, previous.transaction_timestamp, transaction_timestamp) AS gap_seconds",
+        "bigint(transaction_timestamp - previous.transaction_timestamp) AS gap_seconds",
     )
     return moves.where(f"city != previous_city AND gap_seconds <= {max_gap_seconds}")
 
 
-def account_velocity(transactions: DataFrame, rates_to_base: DataFrame) -> DataFrame:
+def account_velocity(transactions: DataFrame, rates_to_base: Lookup) -> DataFrame:
     """Each debit with the count and value of its account's debits in the trailing hour, day and 30 days."""
     timed = transactions.where(DEBIT).dropna(subset=["account_id", "transaction_timestamp"]).distinct()
     debits = with_base_amount(timed, rates_to_base).select("transaction_id", "account_id", "transaction_timestamp", "amount_uah")

@@ -45,7 +45,7 @@ def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_drift(spark: SparkSession, data_dir: str, cutoff: date = REPLAY_CUTOFF) -> DataFrame:
     """The months in which a refreshed transaction fact differs from a full rebuild."""
     staging = Staging.read(spark, data_dir)
-    rebuilt = transaction_fact.build(staging.valued_transactions, staging.owners)
+    rebuilt = transaction_fact.from_staging(staging)
     return quality.incremental_drift(fact_transactions_incremental(spark, data_dir, cutoff), rebuilt)
 
 

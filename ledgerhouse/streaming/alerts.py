@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 from ledgerhouse.functions.columns import summarize
 from ledgerhouse.plans.cleaning import clean_fraud_alerts
 from ledgerhouse.plans.fraud_fact import with_event_id, with_risk_level
+from ledgerhouse.sources.schemas import RECEIVED_DATE
 from ledgerhouse.sources.table import ByMonth, Table
 from ledgerhouse.streaming.live_table import LiveTable
 
 # Of two versions of an alert, the one that is greater in these columns, in turn, is current.
-VERSION_ORDER = ["received_date", "alert_date", "is_confirmed_fraud", "loss_amount", "risk_score", "investigation_status"]
+VERSION_ORDER = [RECEIVED_DATE, "alert_date", "is_confirmed_fraud", "loss_amount", "risk_score", "investigation_status"]
 
 
 def current_alerts(raw: DataFrame, folder: str) -> LiveTable:
     """The current version of each fraud event. An older version that arrives later does not replace it."""
-    versions = with_event_id(clean_fraud_alerts(raw, keep_received_date=True))
+    versions = with_event_id(clean_fraud_alerts(raw, keep=[RECEIVED_DATE]))
     winners = summarize(versions, ["event_id"], winner=f"max(struct({', '.join(VERSION_ORDER)}))")
     return LiveTable.keyed(with_risk_level(winners.select("event_id", "winner.*")), folder, "event_id")
 

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from ledgerhouse.functions.columns import derive, summarize
 from ledgerhouse.functions.money import MONEY_TOTAL, converted_total
 from ledgerhouse.functions.rules import COMPLETED, CREDIT, DEBIT
+from ledgerhouse.operators.joins import Lookup
 from ledgerhouse.operators.sessions import Sessions
 from ledgerhouse.plans.cleaning import clean_transactions
 from ledgerhouse.plans.currency import with_base_amount
+from ledgerhouse.sources.schemas import RECEIVED_DATE
 from ledgerhouse.sources.table import ByMonth, Table
 from ledgerhouse.streaming.live_table import LiveTable
 
@@ -45,7 +47,7 @@ _SESSION_LAYOUT = {
 }
 
 
-def review_queue(raw: DataFrame, folder: str, owners: DataFrame, rates_to_base: DataFrame) -> LiveTable:
+def review_queue(raw: DataFrame, folder: str, owners: DataFrame, rates_to_base: Lookup) -> LiveTable:
     """Flagged and high-value transactions with their owner and their value in UAH."""
     notable = with_base_amount(clean_transactions(raw).where("is_flagged OR is_high_value"), rates_to_base)
     enriched = notable.join(owners, "account_id", "left").select(*REVIEW_COLUMNS)
@@ -65,12 +67,12 @@ def account_balances(raw: DataFrame, folder: str) -> LiveTable:
     return LiveTable.keyed(current.drop("latest"), folder, "account_id")
 
 
-def daily_channel_totals(raw: DataFrame, folder: str, rates_to_base: DataFrame, open_days: int = 7) -> LiveTable:
+def daily_channel_totals(raw: DataFrame, folder: str, rates_to_base: Lookup, open_days: int = 7) -> LiveTable:
     """Completed volume per day and channel. Rows received after a day has closed are only counted as late.
 
     Lateness is read from the rows' own dates, so the totals do not depend on when they are processed.
     """
-    completed = clean_transactions(raw, keep_received_date=True).where(COMPLETED).dropna(subset="transaction_date")
+    completed = clean_transactions(raw, keep=[RECEIVED_DATE]).where(COMPLETED).dropna(subset="transaction_date")
     days = summarize(
         derive(with_base_amount(completed, rates_to_base), in_time=f"datediff(received_date, transaction_date) <= {open_days}"),
         ["transaction_date", "channel"],

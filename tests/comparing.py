@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import io
+from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from ledgerhouse.definitions import Definitions
+
+_DEFINITIONS = Definitions()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -34,3 +42,20 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for name in inexact:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-7, err_msg=name)
+
+
+def defined(name: str, data_dir: str) -> pa.Table:
+    """The rows of one of the library's SQL definitions."""
+    return run_sql(_DEFINITIONS.statement(name), data_dir)
+
+
+def bag(rows: DataFrame, *columns: str) -> Counter:
+    """The rows, or some of their columns, as tuples with their multiplicities."""
+    return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
