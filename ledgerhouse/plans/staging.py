@@ -86,11 +86,6 @@ class Staging:
     def valued_transactions(self) -> DataFrame:
         return currency.with_base_amount(self.transactions, self.base_rates)
 
-    @cached_property
-    def unique_transactions(self) -> DataFrame:
-        """Valued transactions with redelivered copies counted once. Later filters run before the shuffle."""
-        return currency.with_base_amount(self.transactions.distinct(), self.base_rates)
-
     @property
     def owned_transactions(self) -> DeferredJoin:
         """The rows of the transaction fact, without its window columns."""

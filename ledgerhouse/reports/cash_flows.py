@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 
 from ledgerhouse.functions.columns import derive, summarize
 from ledgerhouse.functions.money import MONEY
+from ledgerhouse.session import shuffle_partitions
 
 MAX_TERM_MONTHS = 600
 
 # A yearly rate in hundredths of a percent, divided by this, is the monthly rate.
 _RATE_BASE = 12 * 100 * 100
+_MONTHLY = f"(rate / {_RATE_BASE})"
 
 # The annuity factor is held as a whole number of these units.
 _FACTOR_UNIT = 10**19
@@ -36,15 +38,15 @@ def amortization_schedule(applications: DataFrame) -> DataFrame:
     step by step in whole cents.
     """
     loans = derive(
-        schedulable_loans(applications),
+        _spread(schedulable_loans(applications)),
         principal="bigint(approved_amount * 100)",
         rate="int(interest_rate * 100)",
         instalments="sequence(1, term_months)",
     )
-    # The present value of 1 a month. Each step rounds down, so an annuity on an exact half rounds up.
-    discounted = f"CAST(floor((value + {_FACTOR_UNIT}) * {_RATE_BASE} / ({_RATE_BASE} + rate)) AS DECIMAL(22,0))"
-    priced = derive(loans, factor=f"aggregate(instalments, CAST(0 AS DECIMAL(22,0)), (value, month) -> {discounted})")
-    annuities = derive(priced, annuity=_half_up(f"CAST(principal AS DECIMAL(18,0)) * {_FACTOR_UNIT}", "factor"))
+    estimate = f"if(rate = 0, principal / term_months, {_MONTHLY} * principal / -expm1(-term_months * log1p({_MONTHLY})))"
+    # Doubles settle the annuity unless it lies so near half a cent that their error could tip it.
+    is_clear = "abs(estimate % 1 - 0.5) > estimate * 1e-12"
+    annuities = derive(derive(loans, estimate=estimate), annuity=f"if({is_clear}, bigint(rint(estimate)), {_exact_annuity()})")
 
     owed = "element_at(balances, -1)"
     remaining = f"if(month = term_months, 0, greatest({owed} + {_interest_on(owed)} - annuity, 0))"
@@ -87,7 +89,7 @@ def realized_yield(applications: DataFrame, repayments: DataFrame) -> DataFrame:
         last_years="max(years)",
     )
     residual = "struct(last_years AS years, double(residual_balance) AS amount)"
-    complete = derive(loans, flows=f"sort_array(if(residual_balance > 0, array_append(flows, {residual}), flows))")
+    complete = derive(_spread(loans), flows=f"sort_array(if(residual_balance > 0, array_append(flows, {residual}), flows))")
 
     # Present value falls as the logarithm of the factor rises, so bisection on that cannot miss.
     low, high = (f"{math.log(factor)}D" for factor in (MIN_ANNUAL_FACTOR, MAX_ANNUAL_FACTOR))
@@ -106,13 +108,21 @@ def _loan_terms(applications: DataFrame, more_terms: Sequence[str] = ()) -> Data
     return summarize(known, ["application_id"], terms=f"max(struct({terms}))").select("application_id", "terms.*")
 
 
-def _half_up(dividend: str, divisor: str) -> str:
-    """SQL for the nearest whole quotient of two whole numbers that are not negative."""
-    return f"((2 * {dividend} + {divisor}) DIV (2 * {divisor}))"
+def _spread(loans: DataFrame) -> DataFrame:
+    """Loans are few bytes but much work, so keep adaptive execution from merging their partitions."""
+    return loans.repartition(shuffle_partitions(loans.sparkSession), "application_id")
+
+
+def _exact_annuity() -> str:
+    """The principal over the present value of 1 a month. That value errs low, so exact halves round up."""
+    discounted = f"CAST(floor((value + {_FACTOR_UNIT}) * {_RATE_BASE} / ({_RATE_BASE} + rate)) AS DECIMAL(22,0))"
+    rounded = f"(CAST(principal AS DECIMAL(18,0)) * {2 * _FACTOR_UNIT} + value) DIV (2 * value)"
+    return f"aggregate(instalments, CAST(0 AS DECIMAL(22,0)), (value, month) -> {discounted}, value -> {rounded})"
 
 
 def _interest_on(cents: str) -> str:
-    return _half_up(f"CAST({cents} AS DECIMAL(19,0)) * rate", str(_RATE_BASE))
+    """A month's interest, halves up. The balance is divided first so that no product overflows."""
+    return f"({cents} DIV {_RATE_BASE} * rate + ({cents} % {_RATE_BASE} * rate + {_RATE_BASE // 2}) DIV {_RATE_BASE})"
 
 
 def _present_value(log_factor: str) -> str:

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.columns import derive, named, summarize, zero_if_missing
+from ledgerhouse.functions.columns import derive, named, summarize
 from ledgerhouse.functions.dates import days_between, month_number, month_of
 from ledgerhouse.functions.money import converted_total, money_total, ratio
 from ledgerhouse.functions.rules import COMPLETED, DEBIT
+from ledgerhouse.operators.distinct import once_each
 from ledgerhouse.operators.joins import FactRows, join_null_safe, totals
 from ledgerhouse.operators.ranking import Ranking, top_ranked, with_ranks
 from ledgerhouse.operators.statistics import heaviest
@@ -61,18 +62,23 @@ def churn_risk_by_segment(profiles: DataFrame) -> DataFrame:
 def spend_cube(transactions: FactRows) -> DataFrame:
     """Completed spend and exact distinct customers for every subset of four dimensions.
 
-    Rows are reduced per customer before the cube multiplies them by sixteen.
+    Spark's own cube would multiply the rows by sixteen and then shuffle them to count customers.
+    Here each customer's subtotals are brought together first, so they multiply and merge in place.
     """
     dimensions = ["month", "customer_segment", "merchant_category", "channel"]
     spending = derive(transactions.where(COMPLETED).where(DEBIT), month=month_of("transaction_date"))
     per_customer = totals(spending, ["customer_id", *dimensions], debits="count(*)", spend="sum(amount_uah)")
-    measures = {
-        "transaction_count": "sum(debits)",
-        "spend_uah": converted_total("sum(spend)"),
-        "customer_count": "count(DISTINCT customer_id)",
-    }
-    cube = per_customer.cube(*dimensions).agg(*named(grouping_level="int(grouping_id())", **measures))
-    return cube.select("grouping_level", *dimensions, *measures)
+    levels = derive(per_customer.repartition("customer_id"), grouping_level="explode(sequence(0, 15))")
+    masked = {name: f"if(getbit(grouping_level, {bit}) = 0, {name}, NULL)" for bit, name in enumerate(dimensions[::-1])}
+    cell = ["grouping_level", *dimensions]
+    cells = summarize(derive(levels, **masked), ["customer_id", *cell], debits="sum(debits)", spend="sum(spend)")
+    return summarize(
+        cells,
+        cell,
+        transaction_count="sum(debits)",
+        spend_uah=converted_total("sum(spend)"),
+        customer_count="count(customer_id)",
+    )
 
 
 def customer_activity(transactions: DataFrame, accounts: DataFrame, period: str) -> DataFrame:
@@ -111,7 +117,8 @@ def rfm_scores(transactions: FactRows, as_of: date) -> DataFrame:
 def recurring_payments(transactions: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of consecutive months in which an account paid the same amount to the same merchant."""
     payment = ["account_id", "merchant_name", "currency", "amount_abs"]
-    paid = transactions.where(f"{COMPLETED} AND {DEBIT} AND merchant_name != ''").distinct()
+    purchases = transactions.where(f"{COMPLETED} AND {DEBIT} AND merchant_name != ''")
+    paid = once_each(purchases, "transaction_id", *payment, "transaction_date")
     dated = derive(paid, month=month_of("transaction_date")).dropna(subset=[*payment, "month"])
     monthly = summarize(dated, [*payment, "month"], payments="count(*)")
     # Month and row number rise together exactly as long as no month is skipped.

@@ -12,6 +12,7 @@ from ledgerhouse.functions.dates import last_reported_month, month_of
 from ledgerhouse.functions.money import CONVERTED, CONVERTED_OPERAND, converted_total, money_total, ratio
 from ledgerhouse.functions.rules import COMPLETED, CREDIT, DEBIT
 from ledgerhouse.operators.calendar import fill_months
+from ledgerhouse.operators.distinct import once_each
 from ledgerhouse.operators.joins import FactRows, Lookup, as_of_join, totals
 from ledgerhouse.plans.currency import TO_BASE, converted
 from ledgerhouse.settings import BASE_CURRENCY
@@ -120,7 +121,7 @@ def account_monthly_statement(transactions: DataFrame, as_of: date) -> DataFrame
     """
     booked = transactions.where(COMPLETED).where(F.col("transaction_date") < as_of).dropna(subset=["account_id", "amount"])
     movements = derive(
-        booked,
+        once_each(booked, "transaction_id", "account_id", "transaction_date", "amount", "amount_uah"),
         month=month_of("transaction_date"),
         signed=f"if({DEBIT}, -amount_uah, amount_uah)",
         days_left="tinyint(datediff(last_day(transaction_date), transaction_date) + 1)",

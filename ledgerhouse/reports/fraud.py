@@ -11,13 +11,13 @@ from ledgerhouse.functions.columns import derive, named, summarize
 from ledgerhouse.functions.dates import days_between, epoch_seconds
 from ledgerhouse.functions.money import converted_total, money_total, ratio
 from ledgerhouse.functions.rules import COMPLETED, DEBIT
-from ledgerhouse.operators.joins import FactRows, Lookup, totals
+from ledgerhouse.operators.distinct import once_each
+from ledgerhouse.operators.joins import FactRows, totals
 from ledgerhouse.operators.ranking import Ranking, top_ranked
 from ledgerhouse.operators.sessions import Sessions
 from ledgerhouse.operators.slicing import plan_slices
 from ledgerhouse.operators.statistics import with_middle_flag
 from ledgerhouse.operators.windows import Trailing, with_previous, with_trailing
-from ledgerhouse.plans.currency import with_base_amount
 from ledgerhouse.plans.fraud_fact import with_detection_delay, with_risk_level
 from ledgerhouse.session import materialize
 
@@ -73,10 +73,10 @@ def alert_rule_performance(fraud_events: FactRows) -> DataFrame:
     )
 
 
-def flagged_without_alert(transactions: DataFrame, rates_to_base: Lookup, alerts: DataFrame, as_of: date) -> DataFrame:
+def flagged_without_alert(transactions: DataFrame, alerts: DataFrame, as_of: date) -> DataFrame:
     """Flagged transactions on which no alert was ever raised, and how long they have waited."""
     unalerted = transactions.where("is_flagged").join(alerts.select("transaction_id"), "transaction_id", "left_anti")
-    return with_base_amount(unalerted.distinct(), rates_to_base).select(
+    return unalerted.distinct().select(
         "transaction_id",
         "account_id",
         "transaction_date",
@@ -87,16 +87,15 @@ def flagged_without_alert(transactions: DataFrame, rates_to_base: Lookup, alerts
     )
 
 
-def alert_account_baseline(
-    alerts: DataFrame, transactions: DataFrame, rates_to_base: Lookup, history_days: int = 30
-) -> DataFrame:
+def alert_account_baseline(alerts: DataFrame, transactions: DataFrame, history_days: int = 30) -> DataFrame:
     """Each alert with its account's completed spending in the days before it.
 
     Alerts are never paired with transactions. Their days are slotted into the account's daily
     totals, at most two rows a day, and a window looks back from there.
     """
     account_day = ["account_id", "alert_date"]
-    debits = with_base_amount(transactions.where(COMPLETED).where(DEBIT).distinct(), rates_to_base)
+    spending = transactions.where(COMPLETED).where(DEBIT)
+    debits = once_each(spending, "transaction_id", "account_id", "transaction_date", "amount_uah")
     daily = summarize(
         debits.withColumnRenamed("transaction_date", "alert_date"),
         account_day,
@@ -132,11 +131,14 @@ def rapid_repeat_transactions(transactions: DataFrame, max_gap_seconds: int = 30
         "attempt_count": "count(*)",
         "declined_count": "count_if(status = 'Declined')",
         "flagged_count": "count_if(is_flagged)",
-        "least_id": "min(transaction_id)",
-        "greatest_id": "max(transaction_id)",
+        "least_id": "min(id_hash)",
+        "greatest_id": "max(id_hash)",
     }
     bursts = Sessions(["account_id", "currency", "amount_abs"], "transaction_timestamp", max_gap_seconds, measures)
-    repeats = bursts.of(transactions.where(DEBIT).distinct()).where("least_id != greatest_id")
+    debits = once_each(transactions.where(DEBIT), "transaction_id", *bursts.keys, bursts.time, "status", "is_flagged")
+    # Spark finds the least and greatest of numbers by hashing, but those of text only by sorting.
+    attempts = derive(debits, id_hash="if(transaction_id IS NULL, NULL, xxhash64(transaction_id))")
+    repeats = bursts.of(attempts).where("least_id != greatest_id")
     return repeats.drop("least_id", "greatest_id").withColumnsRenamed({"started_at": "first_at", "ended_at": "last_at"})
 
 
@@ -159,10 +161,10 @@ def location_jumps(transactions: DataFrame, max_gap_seconds: int = HOUR) -> Data
     return moves.where(f"city != previous_city AND gap_seconds <= {max_gap_seconds}")
 
 
-def account_velocity(transactions: DataFrame, rates_to_base: Lookup) -> DataFrame:
+def account_velocity(transactions: DataFrame) -> DataFrame:
     """Each debit with the count and value of its account's debits in the trailing hour, day and 30 days."""
-    timed = transactions.where(DEBIT).dropna(subset=["account_id", "transaction_timestamp"]).distinct()
-    debits = with_base_amount(timed, rates_to_base).select("transaction_id", "account_id", "transaction_timestamp", "amount_uah")
+    timed = transactions.where(DEBIT).dropna(subset=["account_id", "transaction_timestamp"])
+    debits = once_each(timed, "transaction_id", "account_id", "transaction_timestamp", "amount_uah")
     measures = {
         "count_1h": Trailing("1", HOUR),
         "count_24h": Trailing("1", DAY),

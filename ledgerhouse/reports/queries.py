@@ -81,7 +81,7 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_monthly_statement(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each account's opening, closing and average balance and its flows, month by month."""
-    return finance.account_monthly_statement(Staging.read(spark, data_dir).unique_transactions, as_of)
+    return finance.account_monthly_statement(Staging.read(spark, data_dir).valued_transactions, as_of)
 
 
 def top_spenders_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,13 +131,13 @@ def alert_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_without_alert(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The backlog of flagged transactions that never got an alert."""
     staging = Staging.read(spark, data_dir)
-    return fraud.flagged_without_alert(staging.transactions, staging.base_rates, staging.fraud_alerts, as_of)
+    return fraud.flagged_without_alert(staging.valued_transactions, staging.fraud_alerts, as_of)
 
 
 def alert_account_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each alerted account spent in the 30 days before the alert."""
     staging = Staging.read(spark, data_dir)
-    return fraud.alert_account_baseline(staging.fraud_alerts, staging.transactions, staging.base_rates)
+    return fraud.alert_account_baseline(staging.fraud_alerts, staging.valued_transactions)
 
 
 def rapid_repeat_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +152,7 @@ def location_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each debit with its account's debits over the trailing hour, day and 30 days."""
-    staging = Staging.read(spark, data_dir)
-    return fraud.account_velocity(staging.transactions, staging.base_rates)
+    return fraud.account_velocity(Staging.read(spark, data_dir).valued_transactions)
 
 
 def loan_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:

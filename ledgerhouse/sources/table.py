@@ -43,17 +43,6 @@ class ByMonth:
         return day.year * 100 + day.month
 
 
-@dataclass(frozen=True)
-class ByKey:
-    """A fixed number of partitions by the hash of a key column."""
-
-    column: str
-    buckets: int = 16
-
-    def number(self) -> Column:
-        return F.expr(f"int(pmod(xxhash64({self.column}), {self.buckets}))")
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """Parquet folders with their partition numbers, and how far the writing job had come."""
@@ -75,10 +64,10 @@ class Table:
 
     spark: SparkSession
     path: str
-    partitioning: ByMonth | ByKey | None = None
+    partitioning: ByMonth | None = None
 
     @classmethod
-    def temporary(cls, spark: SparkSession, partitioning: ByMonth | ByKey | None = None) -> Table:
+    def temporary(cls, spark: SparkSession, partitioning: ByMonth | None = None) -> Table:
         """A table in scratch space."""
         return cls(spark, scratch_folder(spark, "table"), partitioning)
 
@@ -90,6 +79,11 @@ class Table:
     def exists(self) -> bool:
         return self.current() is not None
 
+    def create(self, layout: Layout) -> None:
+        """Publish an empty table, unless there is a table already."""
+        if not self.exists():
+            self.publish(Snapshot(layout, {}))
+
     def progress(self, name: str) -> str | int | None:
         """A marker that was published together with the rows, such as the last delivery applied."""
         snapshot = self.current()

@@ -8,7 +8,7 @@ from ledgerhouse.functions.columns import summarize
 from ledgerhouse.plans.cleaning import clean_fraud_alerts
 from ledgerhouse.plans.fraud_fact import with_event_id, with_risk_level
 from ledgerhouse.sources.schemas import RECEIVED_DATE
-from ledgerhouse.sources.table import ByMonth, Table
+from ledgerhouse.sources.table import Table
 from ledgerhouse.streaming.live_table import LiveTable
 
 # Of two versions of an alert, the one that is greater in these columns, in turn, is current.
@@ -54,4 +54,4 @@ def alert_matches(
         "amount",
         "(account_id = paid_from) IS TRUE AS same_account",
     )
-    return LiveTable(matches, Table(raw_alerts.sparkSession, folder, ByMonth("alert_date")), Table.append)
+    return LiveTable(matches, Table(raw_alerts.sparkSession, folder), Table.append)

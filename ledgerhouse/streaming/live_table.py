@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhouse.functions.columns import Layout, ddl
-from ledgerhouse.operators.upsert import Replacing, upsert
+from ledgerhouse.sources.keyed_table import KeyedTable
 from ledgerhouse.sources.schemas import raw_layout
-from ledgerhouse.sources.table import ByKey, Snapshot, Table
+from ledgerhouse.sources.table import Table
 
 LAST_BATCH = "last_batch"
 
@@ -51,13 +50,11 @@ class LiveTable:
     @classmethod
     def keyed(cls, aggregate: DataFrame, folder: str, key: str) -> LiveTable:
         """One current row per key: each micro-batch upserts the groups of an aggregate that it changed."""
-        table = Table(aggregate.sparkSession, folder, ByKey(key))
-        return cls(aggregate, table, partial(upsert, replacing=Replacing(key)), "update")
+        return cls(aggregate, KeyedTable(aggregate.sparkSession, folder, key=key), KeyedTable.upsert, "update")
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start from the saved progress, with a trigger such as ``processingTime="1 minute"``."""
-        if not self.table.exists():
-            self.table.publish(Snapshot(self.layout or dict(self.stream.dtypes), {}))
+        self.table.create(self.layout or dict(self.stream.dtypes))
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.table.path}/checkpoint")
 

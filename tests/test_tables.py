@@ -15,7 +15,8 @@ from ledgerhouse.operators.upsert import (
     rows_after_latest,
     upsert,
 )
-from ledgerhouse.sources.table import ByKey, ByMonth, Table
+from ledgerhouse.sources.keyed_table import KeyedTable
+from ledgerhouse.sources.table import ByMonth, Table
 from tests.banks import frame
 from tests.comparing import bag
 
@@ -32,7 +33,7 @@ def values(table):
     return sorted(row.value for row in table.read().collect())
 
 
-@pytest.mark.parametrize("partitioning", [None, ByMonth("day"), ByKey("id")])
+@pytest.mark.parametrize("partitioning", [None, ByMonth("day")])
 def test_replace_append_and_upsert_under_any_partitioning(spark, tmp_path, partitioning):
     table = Table(spark, str(tmp_path), partitioning)
     with pytest.raises(FileNotFoundError):
@@ -117,3 +118,14 @@ def test_deliveries_give_the_same_table_wherever_the_job_stops(spark, tmp_path,
     for through in [*stops, None, None]:
         apply_deliveries(table, rows, "id", through)
     assert (values(table), last_delivery(table)) == ([2, 3, 5, 6, 6], date(2024, 5, 3))
+
+
+def test_a_keyed_table_shows_one_row_per_key_before_and_after_compaction(spark, tmp_path):
+    table, current = KeyedTable(spark, str(tmp_path), key="id", compact_after=2), {}
+    folders = []
+    for number, keys in enumerate([("a", "b", None), ("a",), (None, "c"), ("b",)]):
+        table.upsert(frame(spark, LAYOUT, [(key, None, number) for key in keys]), last_batch=number)
+        current |= dict.fromkeys(keys, number)
+        assert (bag(table.read(), "id", "value"), table.progress("last_batch")) == (Counter(current.items()), number)
+        folders.append(len(table.current().folders))
+    assert folders == [1, 2, 1, 2]
