@@ -65,12 +65,19 @@ class SharedPath:
         name = self.last_name(_VERSION_FILES)
         return (self / name).read_text() if name else None
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._location)
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus((self / pattern)._path) or []
+
+
+class TemporaryFolder(SharedPath):
+    """A new folder with a random name inside ``parent``. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    def _matches(self, pattern: str) -> Sequence:
-        return self._files.globStatus((self / pattern)._path) or []
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.columns import derive
 
 
-def fill_months(series: DataFrame, by: Sequence[str], measures: Sequence[str], through: date | None = None) -> DataFrame:
+def fill_months(
+    series: DataFrame, by: Sequence[str], measures: Sequence[str], through: date | None = None
+) -> DataFrame:
     """Add a row with zero ``measures`` for each idle ``month`` after a group's first one.
 
     A group ends with its last month, or with the month ``through``. Each row expands into the gap

@@ -46,7 +46,8 @@ def bipartite_page_rank(edges: DataFrame, sources: DataFrame, iterations: int, r
     arcs = [_salted_arcs(edges, origin, target, pieces).persist() for origin, target in (sides, sides[::-1])]
     try:
         for step in range(iterations):
-            shares = walk[-1].selectExpr("node_id", "mass / degree AS share", f"explode(sequence(1, {pieces})) AS piece")
+            to_each_piece = f"explode(sequence(1, {pieces})) AS piece"
+            shares = walk[-1].selectExpr("node_id", "mass / degree AS share", to_each_piece)
             arrivals = arcs[step % 2].join(shares, ["node_id", "piece"]).selectExpr("target AS node_id", "share")
             walk.append(materialize(summarize(arrivals, ["node_id"], degree="count(*)", mass="sum(share)")))
     finally:
@@ -94,6 +95,7 @@ def _degrees(edges: DataFrame, side: str) -> DataFrame:
 def _salted_arcs(edges: DataFrame, origin: str, target: str, pieces: str) -> DataFrame:
     """Edges partitioned by origin once for all iterations, with a hub's edges cut into pieces."""
     hubs = _degrees(edges, origin).selectExpr("node_id", f"{pieces} AS pieces").where("pieces > 1")
-    arcs = edges.selectExpr(f"{origin} AS node_id", f"{target} AS target").join(broadcast_if_small(hubs), "node_id", "left")
-    salted = arcs.selectExpr("node_id", "target", "1 + pmod(hash(target), coalesce(pieces, 1)) AS piece")
+    arcs = edges.selectExpr(f"{origin} AS node_id", f"{target} AS target")
+    sized = arcs.join(broadcast_if_small(hubs), "node_id", "left")
+    salted = sized.selectExpr("node_id", "target", "1 + pmod(hash(target), coalesce(pieces, 1)) AS piece")
     return salted.repartition("node_id", "piece").sortWithinPartitions("node_id", "piece")

@@ -28,7 +28,8 @@ class Lookup:
     def __init__(self, table: DataFrame):
         (self.key, _), (self.value, value_type) = table.dtypes
         head = table.dropna().selectExpr(self.key, f"string({self.value})").take(MAX_LITERAL_ENTRIES + 1)
-        self._literal = F.from_json(F.lit(json.dumps(dict(head))), "map<string, string>").cast(f"map<string, {value_type}>")
+        as_text = F.from_json(F.lit(json.dumps(dict(head))), "map<string, string>")
+        self._literal = as_text.cast(f"map<string, {value_type}>")
         self._table = broadcast_if_small(table) if len(head) > MAX_LITERAL_ENTRIES else None
 
     def attach(self, rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from ledgerhouse.functions.search import count_leading
+from ledgerhouse.operators.search import with_bucket
 from ledgerhouse.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -60,11 +60,8 @@ class Slicing:
         """Add each row's slice number, which never falls along the order of its group."""
         if SLICE in rows.columns:
             return rows
-        position = _position(self.keys, self.leading)
-        cuts_passed = count_leading(self._cut_points, len(self.cuts), lambda cut: cut <= F.col("_position"))
-        located = rows.withColumn("_position", F.when(self.is_cut, position))
-        number = F.when(F.col("_position").isNotNull(), cuts_passed).otherwise(0)
-        return located.withColumn(SLICE, F.coalesce(number, F.lit(0))).drop("_position")
+        positioned = rows.withColumn("_position", F.when(self.is_cut, _position(self.keys, self.leading)))
+        return with_bucket(positioned, SLICE, "_position", [position for _, position in self.cuts]).drop("_position")
 
     def shuffle(self, rows: DataFrame) -> DataFrame:
         """Partition by group and slice. Left alone, Spark would accept rows partitioned by group only."""

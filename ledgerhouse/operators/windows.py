@@ -144,17 +144,18 @@ def _trailing_by_difference(
 
 def _trailing_by_sweep(rows: DataFrame, keys: Sequence[str], time: str, measures: Mapping[str, Trailing]) -> DataFrame:
     """Let each value enter at its time and leave a span later; the rows read off the running total."""
-
-    def event(delay: int, changes: Mapping[str, str], reader: str = "NULL") -> str:
-        fields = ", ".join(f"{changes.get(name, 0)} AS {name}" for name in measures)
-        return f"struct({time} + {delay} AS _at, {reader} AS _row, {fields})"
-
-    events = [event(0, {name: measure.value for name, measure in measures.items()})]
-    for span in sorted({measure.span for measure in measures.values()}):
-        events.append(event(span, {name: f"-({m.value})" for name, m in measures.items() if m.span == span}))
-    events.append(event(0, {}, reader=f"struct({', '.join(rows.columns)})"))
-
-    timeline = derive(rows.selectExpr(*keys, f"inline(array({', '.join(events)}))"), _reads="_row IS NOT NULL")
+    delays = ", ".join(map(str, sorted({0, *(measure.span for measure in measures.values())})))
+    changes = [
+        f"CASE _delay WHEN 0 THEN {value} WHEN {span} THEN -({value}) END AS {name}"
+        for name, (value, span) in measures.items()
+    ]
+    timeline = rows.selectExpr("*", f"explode(array({delays}, NULL)) AS _delay").selectExpr(
+        *keys,
+        f"{time} + coalesce(_delay, 0) AS _at",
+        "_delay IS NULL AS _reads",
+        f"if(_delay IS NULL, struct({', '.join(rows.columns)}), NULL) AS _row",
+        *changes,
+    )
     order = ["_at", "_reads"]
     swept = with_totals(timeline, plan_slices(timeline, keys, order), order, {name: name for name in measures})
     return swept.where("_reads").select("_row.*", *measures)

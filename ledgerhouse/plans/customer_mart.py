@@ -123,7 +123,8 @@ def profiles(customers: DataFrame, accounts: DataFrame, facts: Facts, as_of: dat
 
 
 def in_order(mart: DataFrame) -> DataFrame:
-    return mart.orderBy("spend_rank")
+    """The id lets the sort split the many customers who tie at no spend."""
+    return mart.orderBy("spend_rank", "customer_id")
 
 
 def build(customers: DataFrame, accounts: DataFrame, facts: Facts, as_of: date) -> DataFrame:

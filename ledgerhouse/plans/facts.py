@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from ledgerhouse.operators.joins import FactRows
+from ledgerhouse.operators.joins import DeferredJoin, FactRows
 from ledgerhouse.plans.fraud_fact import alerts_in_context
 from ledgerhouse.plans.staging import Staging
 
@@ -23,3 +23,9 @@ class Facts:
         transactions = staging.owned_transactions
         fraud_events = alerts_in_context(staging.fraud_alerts, transactions.joined(), staging.owners)
         return cls(transactions, fraud_events, staging.loan_payments)
+
+
+def unvalued_fraud_events(staging: Staging) -> DeferredJoin:
+    """The rows of the fraud fact for readers that need no transaction amounts, and so no rates."""
+    transactions = staging.transactions.join(staging.owners, "account_id", "left")
+    return alerts_in_context(staging.fraud_alerts, transactions, staging.owners)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import conform, derive
 from ledgerhouse.functions.dates import days_between
@@ -39,6 +38,8 @@ LAYOUT = {
     "amount_vs_account_avg": "double",
 }
 
+_TRANSACTION_DETAILS = {"transaction_id", "transaction_date", "amount_uah", "merchant_category", "channel"}
+
 
 def with_event_id(alerts: DataFrame) -> DataFrame:
     return derive(alerts, event_id=surrogate_key("alert_id", "transaction_id"))
@@ -53,10 +54,9 @@ def with_detection_delay(alerts: DataFrame) -> DataFrame:
 
 
 def alerts_in_context(alerts: DataFrame, transaction_fact: DataFrame, owners: DataFrame) -> DeferredJoin:
-    """Alerts with their transaction, and with the owner of the account that the alert itself names."""
-    transactions = transaction_fact.selectExpr(
-        "transaction_id", "transaction_date", "amount_uah AS transaction_amount_uah", "merchant_category", "channel"
-    )
+    """Alerts with their transaction, valued or not, and with the owner of the account that the alert names."""
+    details = [name for name in transaction_fact.columns if name in _TRANSACTION_DETAILS]
+    transactions = transaction_fact.select(*details).withColumnRenamed("amount_uah", "transaction_amount_uah")
     # An outer join cannot broadcast the alerts. This one can, and then the fact is never shuffled.
     alerted = transactions.join(alerts.select("transaction_id"), "transaction_id", "left_semi")
     return DeferredJoin(alerts.join(alerted, "transaction_id", "left"), owners, "account_id")
@@ -68,8 +68,7 @@ def build(alerts: DataFrame, transaction_fact: DataFrame, owners: DataFrame) ->
     slicing = plan_slices(alerts, ["account_id"], order)
     owned = slicing.left_join(alerts_in_context(alerts, transaction_fact, owners).rows, owners)
     account_sums = {"_amount": "transaction_amount_uah", "_valued": "int(transaction_amount_uah IS NOT NULL)"}
-    compared = derive(
-        with_totals(owned, slicing, order, overall=account_sums),
-        amount_vs_account_avg=F.col("transaction_amount_uah") - ratio("_amount", "_valued"),
-    )
+    # Subtracting before dividing keeps the difference exact, however large the amounts are.
+    deviation = ratio("transaction_amount_uah * CAST(_valued AS DECIMAL(11,0)) - _amount", "_valued")
+    compared = derive(with_totals(owned, slicing, order, overall=account_sums), amount_vs_account_avg=deviation)
     return conform(with_detection_delay(with_risk_level(with_event_id(compared))), LAYOUT)

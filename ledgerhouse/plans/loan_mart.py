@@ -80,7 +80,8 @@ def positions(loans: DataFrame, repayments: FactRows) -> DataFrame:
 
 
 def in_order(mart: DataFrame) -> DataFrame:
-    return mart.orderBy("exposure_rank")
+    """The id lets the sort split the many applications that tie at no balance."""
+    return mart.orderBy("exposure_rank", "application_id")
 
 
 def build(loans: DataFrame, repayments: FactRows) -> DataFrame:

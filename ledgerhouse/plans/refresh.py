@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.joins import join_null_safe
 from ledgerhouse.operators.upsert import (
     LAST_DELIVERY,
     OnSchemaChange,
@@ -23,7 +23,7 @@ from ledgerhouse.operators.upsert import (
     rows_after_latest,
     upsert,
 )
-from ledgerhouse.plans import cleaning, fraud_fact, repayment_fact, transaction_fact
+from ledgerhouse.plans import fraud_fact, repayment_fact, transaction_fact
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.session import materialize
 from ledgerhouse.sources.schemas import RECEIVED_DATE
@@ -72,33 +72,26 @@ def refresh_repayments(table: Table, staging: Staging) -> Table:
 
 def restate_transactions(table: Table, staging: Staging) -> Table:
     """Rebuild the whole history of each account that has received a row since the last run."""
-
-    def build(raw: DataFrame) -> DataFrame:
-        return transaction_fact.build(raw, staging.base_rates, staging.owners)
-
-    return _restate(table, staging.raw["transactions"], "account_id", build)
+    return _restate(table, partial(transaction_fact.from_staging, staging), staging.raw["transactions"], "account_id")
 
 
 def restate_repayments(table: Table, staging: Staging) -> Table:
     """Rebuild the whole history of each loan that has received a payment since the last run."""
-
-    def build(raw: DataFrame) -> DataFrame:
-        return repayment_fact.build(cleaning.clean_loan_repayments(raw), staging.loans)
-
-    return _restate(table, staging.raw["loan_repayments"], "application_id", build)
+    build = partial(repayment_fact.build, staging.loan_repayments, staging.loans)
+    return _restate(table, build, staging.raw["loan_repayments"], "application_id")
 
 
-def _restate(table: Table, raw: DataFrame, group: str, build: Callable[[DataFrame], DataFrame]) -> Table:
+def _restate(table: Table, build: Callable[..., DataFrame], raw: DataFrame, group: str) -> Table:
     """Replace the groups with new deliveries. The column ``restated`` marks rows that were replaced."""
     newest: date | None = raw.agg(F.max(RECEIVED_DATE)).first()[0]
     progress = {LAST_DELIVERY: newest.isoformat()} if newest else {}
     if not table.exists():
-        return table.replace(build(raw).withColumn("restated", F.lit(False)), **progress)
+        return table.replace(build().withColumn("restated", F.lit(False)), **progress)
 
     applied = last_delivery(table)
     if newest is None or (applied and newest <= applied):
         return table
     arrivals = raw.where(F.col(RECEIVED_DATE) > applied) if applied else raw
-    history = join_null_safe(raw, materialize(arrivals.select(group).distinct()), [group], "left_semi")
-    batch = build(history).withColumn("restated", F.lit(True))
-    return upsert(table, batch, Replacing(group, null_is_a_key=True), OnSchemaChange.SYNC, **progress)
+    batch = build(only=materialize(arrivals.select(group).distinct()))
+    replacing = Replacing(group, null_is_a_key=True)
+    return upsert(table, batch.withColumn("restated", F.lit(True)), replacing, OnSchemaChange.SYNC, **progress)

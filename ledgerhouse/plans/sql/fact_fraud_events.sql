@@ -5,7 +5,8 @@ SELECT md5(coalesce(alert_id, 'NULL') || '||' || coalesce(alert.transaction_id,
        investigation_status, is_confirmed_fraud, fraud_type, loss_amount,
        transaction_date, amount_uah AS transaction_amount_uah, merchant_category, channel,
        date_diff('day', transaction_date, alert_date) AS days_to_alert,
-       amount_uah::DOUBLE - avg(amount_uah) OVER same_account AS amount_vs_account_avg
+       (amount_uah * count(amount_uah) OVER same_account - sum(amount_uah) OVER same_account)
+           / count(amount_uah) OVER same_account AS amount_vs_account_avg
 FROM stg_fraud_alerts alert
 LEFT JOIN account_owners owner ON owner.account_id = alert.account_id
 LEFT JOIN fact_transactions fact ON fact.transaction_id = alert.transaction_id

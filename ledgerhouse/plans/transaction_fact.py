@@ -54,18 +54,20 @@ _LEADING = ["transaction_timestamp", "transaction_id"]
 _POSTING_ORDER = [*_LEADING, *(name for name in ROW_COLUMNS if name not in _LEADING)]
 
 
-def from_staging(staging: Staging) -> DataFrame:
-    return build(staging.raw["transactions"], staging.base_rates, staging.owners)
+def from_staging(staging: Staging, only: DataFrame | None = None) -> DataFrame:
+    return build(staging.raw["transactions"], staging.base_rates, staging.owners, only)
 
 
-def build(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame) -> DataFrame:
-    """Build the fact from raw transactions.
+def build(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Build the fact from raw transactions, for all accounts or for those listed in ``only``.
 
     ``running_balance_uah`` starts at zero and adds the signed amounts as they are: unconverted and
     of any status. ``txn_recency_rank`` counts back from the newest row; untimed rows come last.
     """
     timed = with_timestamp(raw)
     slicing = plan_slices(timed, ["account_id"], _LEADING)
+    if only is not None:
+        timed = join_null_safe(timed, only, ["account_id"], "left_semi")
     # The join and the windows share this one shuffle. Raw rows are the narrowest to move, and
     # cleaning them afterwards spreads that work evenly, however the input files are cut.
     transactions = with_base_amount(clean_transactions(slicing.shuffle(timed), keep=[SLICE]), rates_to_base)

@@ -29,7 +29,7 @@ from ledgerhouse.session import map_concurrently, scratch_folder
 from ledgerhouse.sources.csv_load import FeedStore
 from ledgerhouse.sources.raw import RawTables
 from ledgerhouse.sources.schemas import FEEDS
-from ledgerhouse.sources.table import ByMonth, Table
+from ledgerhouse.sources.table import ByMonth, Snapshot, Table
 
 logger = logging.getLogger(__name__)
 
@@ -81,6 +81,7 @@ class Warehouse:
         self.folder = folder
         self.log = RunLog(spark, f"{folder}/runs")
         self.feeds = FeedStore(spark, folder)
+        self._opened: dict[str, tuple[Snapshot, DataFrame]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -92,7 +93,12 @@ class Warehouse:
         return Table(self.spark, f"{self.folder}/{name}", ByMonth(dated_by) if dated_by else None)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """A table's current rows. Its files are listed once per version, however many tables read it."""
+        table = self.table(name)
+        snapshot = table.current()
+        if name not in self._opened or self._opened[name][0] != snapshot:
+            self._opened[name] = snapshot, table.read(snapshot)
+        return self._opened[name][1]
 
     def facts(self) -> Facts:
         return Facts(self.read(TRANSACTIONS), self.read(FRAUD_EVENTS), self.read(REPAYMENTS))
@@ -124,26 +130,30 @@ class Warehouse:
 
     def build(self, name: str, staging: Staging) -> DataFrame:
         """All rows of one table, from staging and the stored tables that it reads."""
-        builders = {
-            TRANSACTIONS: lambda: transaction_fact.from_staging(staging),
-            FRAUD_EVENTS: lambda: fraud_fact.build(staging.fraud_alerts, self.read(TRANSACTIONS), staging.owners),
-            REPAYMENTS: lambda: repayment_fact.build(staging.loan_repayments, staging.loans),
-            CUSTOMER_MART: lambda: customer_mart.build(staging.customers, staging.accounts, self.facts(), staging.as_of),
-            LOAN_MART: lambda: loan_mart.build(staging.loans, self.read(REPAYMENTS)),
-            REVENUE_MART: lambda: revenue_mart.build(self.read(TRANSACTIONS), self.read(REPAYMENTS), staging.fraud_alerts),
-        }
-        return builders[name]()
+        if name == TRANSACTIONS:
+            return transaction_fact.from_staging(staging)
+        if name == FRAUD_EVENTS:
+            return fraud_fact.build(staging.fraud_alerts, self.read(TRANSACTIONS), staging.owners)
+        if name == REPAYMENTS:
+            return repayment_fact.build(staging.loan_repayments, staging.loans)
+        if name == CUSTOMER_MART:
+            return customer_mart.build(staging.customers, staging.accounts, self.facts(), staging.as_of)
+        if name == LOAN_MART:
+            return loan_mart.build(staging.loans, self.read(REPAYMENTS))
+        if name == REVENUE_MART:
+            return revenue_mart.build(self.read(TRANSACTIONS), self.read(REPAYMENTS), staging.fraud_alerts)
+        raise KeyError(name)
 
     def update(self, name: str, staging: Staging, full_refresh: bool = False, lookback_days: int = 0) -> Table:
         """Bring one table up to date: a fact incrementally unless told otherwise, a mart in full."""
         table = self.table(name)
-        refreshers = {
-            TRANSACTIONS: lambda: refresh.refresh_transactions(table, staging, lookback_days),
-            FRAUD_EVENTS: lambda: refresh.refresh_fraud_events(table, staging, self.read(TRANSACTIONS)),
-            REPAYMENTS: lambda: refresh.refresh_repayments(table, staging),
-        }
-        if name in refreshers and not full_refresh:
-            return refreshers[name]()
+        if not full_refresh:
+            if name == TRANSACTIONS:
+                return refresh.refresh_transactions(table, staging, lookback_days)
+            if name == FRAUD_EVENTS:
+                return refresh.refresh_fraud_events(table, staging, self.read(TRANSACTIONS))
+            if name == REPAYMENTS:
+                return refresh.refresh_repayments(table, staging)
         return table.replace(self.build(name, staging))
 
     def control_totals(self) -> DataFrame:

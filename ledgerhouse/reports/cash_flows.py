@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive, summarize
-from ledgerhouse.functions.money import MONEY
+from ledgerhouse.functions.dates import days_between
+from ledgerhouse.functions.money import MONEY, money_total
+from ledgerhouse.functions.rules import loan_health
 from ledgerhouse.session import shuffle_partitions
 
 MAX_TERM_MONTHS = 600
 
+# A shortfall of up to this many UAH comes from rounding and leaves no instalment open.
+ARREARS_TOLERANCE = 1
+
 # A yearly rate in hundredths of a percent, divided by this, is the monthly rate.
 _RATE_BASE = 12 * 100 * 100
 _MONTHLY = f"(rate / {_RATE_BASE})"
@@ -43,10 +50,11 @@ def amortization_schedule(applications: DataFrame) -> DataFrame:
         rate="int(interest_rate * 100)",
         instalments="sequence(1, term_months)",
     )
-    estimate = f"if(rate = 0, principal / term_months, {_MONTHLY} * principal / -expm1(-term_months * log1p({_MONTHLY})))"
+    estimate = f"principal / if(rate = 0, term_months, -expm1(-term_months * log1p({_MONTHLY})) / {_MONTHLY})"
     # Doubles settle the annuity unless it lies so near half a cent that their error could tip it.
     is_clear = "abs(estimate % 1 - 0.5) > estimate * 1e-12"
-    annuities = derive(derive(loans, estimate=estimate), annuity=f"if({is_clear}, bigint(rint(estimate)), {_exact_annuity()})")
+    annuity = f"if({is_clear}, bigint(rint(estimate)), {_exact_annuity()})"
+    annuities = derive(derive(loans, estimate=estimate), annuity=annuity)
 
     owed = "element_at(balances, -1)"
     remaining = f"if(month = term_months, 0, greatest({owed} + {_interest_on(owed)} - annuity, 0))"
@@ -67,6 +75,33 @@ def amortization_schedule(applications: DataFrame) -> DataFrame:
     )
 
 
+def arrears(schedule: DataFrame, repayments: DataFrame, as_of: date) -> DataFrame:
+    """What each loan owed before ``as_of`` against what was paid, and the health that this implies.
+
+    The loan mart goes by the delay of payments that came, so it misses a borrower who has stopped
+    paying. Here payments cover the oldest instalments first, and the delay runs from the first that
+    they leave open. A loan whose recorded balance reached zero has no arrears.
+    """
+    paid = summarize(
+        repayments.where(F.col("payment_date") < as_of).distinct(),
+        ["application_id"],
+        paid="sum(amount_paid)",
+        is_repaid="min(outstanding_balance) <= 0",
+    )
+    due_so_far = "sum(interest_due + principal_due) OVER (PARTITION BY application_id ORDER BY instalment_no)"
+    instalments = derive(schedule.where(F.col("due_date") < as_of), due=due_so_far).join(paid, "application_id", "left")
+    loans = summarize(
+        derive(instalments, short="if(is_repaid, 0, greatest(due - coalesce(paid, 0), 0))"),
+        ["application_id"],
+        due_uah=money_total("max(due)"),
+        paid_uah=money_total("max(paid)"),
+        arrears_uah=money_total("max(short)"),
+        open_since=f"min(due_date) FILTER (WHERE short > {ARREARS_TOLERANCE})",
+    )
+    delayed = derive(loans, days_past_due=F.zeroifnull(days_between("open_since", as_of)))
+    return derive(delayed, npl_status=loan_health("days_past_due"))
+
+
 def realized_yield(applications: DataFrame, repayments: DataFrame) -> DataFrame:
     """The yearly factor at which each loan's payments and remaining balance are worth what was lent.
 
@@ -89,7 +124,8 @@ def realized_yield(applications: DataFrame, repayments: DataFrame) -> DataFrame:
         last_years="max(years)",
     )
     residual = "struct(last_years AS years, double(residual_balance) AS amount)"
-    complete = derive(_spread(loans), flows=f"sort_array(if(residual_balance > 0, array_append(flows, {residual}), flows))")
+    all_flows = f"sort_array(if(residual_balance > 0, array_append(flows, {residual}), flows))"
+    complete = derive(_spread(loans), flows=all_flows)
 
     # Present value falls as the logarithm of the factor rises, so bisection on that cannot miss.
     low, high = (f"{math.log(factor)}D" for factor in (MIN_ANNUAL_FACTOR, MAX_ANNUAL_FACTOR))

@@ -15,6 +15,7 @@ from ledgerhouse.operators.distinct import once_each
 from ledgerhouse.operators.joins import FactRows, join_null_safe, totals
 from ledgerhouse.operators.ranking import Ranking, top_ranked, with_ranks
 from ledgerhouse.operators.statistics import heaviest
+from ledgerhouse.plans.customer_mart import account_totals, with_churn_risk
 from ledgerhouse.plans.dimensions import with_customer_name
 from ledgerhouse.session import materialize
 
@@ -45,10 +46,12 @@ def top_spenders_by_segment(transactions: FactRows, customers: DataFrame, places
     )
 
 
-def churn_risk_by_segment(profiles: DataFrame) -> DataFrame:
-    """The customers and the balance in each churn risk, per segment and region."""
+def churn_risk_by_segment(transactions: FactRows, accounts: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """The customers and the balance in each of the customer mart's churn risks, per segment and region."""
+    activity = totals(transactions, ["customer_id"], last_transaction_date="max(transaction_date)")
+    profiles = customers.join(activity, "customer_id", "left").join(account_totals(accounts), "customer_id", "left")
     groups = summarize(
-        profiles,
+        with_churn_risk(profiles, as_of),
         ["customer_segment", "region", "churn_risk"],
         customer_count="count(*)",
         never_transacted="count_if(last_transaction_date IS NULL)",
@@ -91,10 +94,9 @@ def cohort_retention(transactions: DataFrame, accounts: DataFrame, customers: Da
     """The share of each monthly registration cohort that transacts in each later month."""
     cohorts = summarize(customers, ["customer_id"], cohort_month=month_of(F.min("registration_date"))).dropna()
     activity = customer_activity(derive(transactions, month=month_of("transaction_date")), accounts, "month")
-    aged = derive(activity.join(cohorts, "customer_id"), months_since=month_number("month") - month_number("cohort_month"))
-    active = summarize(
-        aged.where("months_since >= 0"), ["cohort_month", "months_since"], active_customers="count(DISTINCT customer_id)"
-    )
+    months_since = month_number("month") - month_number("cohort_month")
+    aged = derive(activity.join(cohorts, "customer_id"), months_since=months_since).where("months_since >= 0")
+    active = summarize(aged, ["cohort_month", "months_since"], active_customers="count(DISTINCT customer_id)")
     sized = active.join(summarize(cohorts, ["cohort_month"], cohort_size="count(*)"), "cohort_month")
     retention = ratio("active_customers", "cohort_size").alias("retention")
     return sized.select("cohort_month", "months_since", "cohort_size", "active_customers", retention)
@@ -103,12 +105,18 @@ def cohort_retention(transactions: DataFrame, accounts: DataFrame, customers: Da
 def rfm_scores(transactions: FactRows, as_of: date) -> DataFrame:
     """Grade each spending customer from 1 to 5 on recency, frequency and value. Equal values grade alike."""
     spending = transactions.where(COMPLETED).where(DEBIT).where(F.col("transaction_date") < as_of)
-    spenders = totals(spending, ["customer_id"], latest="max(transaction_date)", debits="count(*)", spend="sum(amount_uah)")
+    spenders = totals(
+        spending, ["customer_id"], latest="max(transaction_date)", debits="count(*)", spend="sum(amount_uah)"
+    )
     measured = spenders.dropna(subset="customer_id").select(
         "customer_id",
         *named(recency_days=days_between("latest", as_of), frequency="debits", monetary_uah=converted_total("spend")),
     )
-    worst_first = {"r_score": Ranking("recency_days"), "f_score": Ranking("-frequency"), "m_score": Ranking("-monetary_uah")}
+    worst_first = {
+        "r_score": Ranking("recency_days"),
+        "f_score": Ranking("-frequency"),
+        "m_score": Ranking("-monetary_uah"),
+    }
     ranked = with_ranks(measured, worst_first, count_as="customers")
     grades = {name: f"int(1 + {RFM_GRADES} * ({name} - 1) DIV customers)" for name in worst_first}
     return derive(ranked, **grades).drop("customers")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive, named, summarize
@@ -63,7 +63,8 @@ def customer_net_position(
         debt_uah=money_total("debt"),
         net_position_uah=converted_total("coalesce(balance, 0) - coalesce(debt, 0)"),
     )
-    return everyone.join(deposits, "customer_id", "left").join(debts, "customer_id", "left").select("customer_id", *position)
+    holdings = everyone.join(deposits, "customer_id", "left").join(debts, "customer_id", "left")
+    return holdings.select("customer_id", *position)
 
 
 def monthly_revenue_calendar(revenue_mart: DataFrame) -> DataFrame:
@@ -99,8 +100,9 @@ def mart_reconciliation(transactions: FactRows, customers: DataFrame) -> DataFra
     debits = derive(transactions.where(DEBIT), month=month_of("transaction_date"), is_completed=f"{COMPLETED} IS TRUE")
     per_owner = totals(debits, ["customer_id", "month", "is_completed"], debits="count(*)", spend="sum(amount_uah)")
     weighted = per_owner.join(summarize(customers, ["customer_id"], weight="count(*)"), "customer_id", "left")
+    owner_state = "CASE WHEN weight > 1 THEN 'repeated' WHEN weight = 1 THEN 'single' ELSE 'unknown' END"
     groups = summarize(
-        derive(weighted, owner_state="CASE WHEN weight > 1 THEN 'repeated' WHEN weight = 1 THEN 'single' ELSE 'unknown' END"),
+        derive(weighted, owner_state=owner_state),
         ["month", "is_completed", "owner_state"],
         debit_rows="sum(debits)",
         monthly=f"CAST(sum(if(is_completed, spend, 0)) AS {CONVERTED_OPERAND})",
@@ -119,7 +121,8 @@ def account_monthly_statement(transactions: DataFrame, as_of: date) -> DataFrame
 
     The average daily balance needs no daily rows: a movement counts for each day left in its month.
     """
-    booked = transactions.where(COMPLETED).where(F.col("transaction_date") < as_of).dropna(subset=["account_id", "amount"])
+    completed = transactions.where(COMPLETED).where(F.col("transaction_date") < as_of)
+    booked = completed.dropna(subset=["account_id", "amount"])
     movements = derive(
         once_each(booked, "transaction_id", "account_id", "transaction_date", "amount", "amount_uah"),
         month=month_of("transaction_date"),
@@ -142,6 +145,7 @@ def account_monthly_statement(transactions: DataFrame, as_of: date) -> DataFrame
         inflow_uah=converted_total("inflow"),
         outflow_uah=converted_total("outflow"),
         closing_uah=converted_total("closing"),
-        avg_daily_balance_uah=F.col("opening") + ratio("balance_days", "day(last_day(month))"),
+        avg_daily_balance_uah=ratio("opening * days + balance_days", "days"),
     )
-    return derive(months, opening="closing - (inflow - outflow)").select("account_id", "month", "transaction_count", *statement)
+    opened = derive(months, opening="closing - (inflow - outflow)", days="day(last_day(month))")
+    return opened.select("account_id", "month", "transaction_count", *statement)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive, named, summarize
-from ledgerhouse.functions.dates import days_between, epoch_seconds
+from ledgerhouse.functions.dates import days_between, epoch_seconds, last_reported_month, month_of
 from ledgerhouse.functions.money import converted_total, money_total, ratio
 from ledgerhouse.functions.rules import COMPLETED, DEBIT
+from ledgerhouse.operators.calendar import fill_months
 from ledgerhouse.operators.distinct import once_each
 from ledgerhouse.operators.joins import FactRows, totals
 from ledgerhouse.operators.ranking import Ranking, top_ranked
@@ -18,7 +19,7 @@ from ledgerhouse.operators.sessions import Sessions
 from ledgerhouse.operators.slicing import plan_slices
 from ledgerhouse.operators.statistics import with_middle_flag
 from ledgerhouse.operators.windows import Trailing, with_previous, with_trailing
-from ledgerhouse.plans.fraud_fact import with_detection_delay, with_risk_level
+from ledgerhouse.plans.fraud_fact import with_detection_delay, with_event_id, with_risk_level
 from ledgerhouse.session import materialize
 
 HOUR = 3600
@@ -174,4 +175,38 @@ def account_velocity(transactions: DataFrame) -> DataFrame:
     }
     slicing = plan_slices(transactions, ["account_id"], ["transaction_date"])
     measured = with_trailing(derive(debits, moment=epoch_seconds("transaction_timestamp")), slicing, "moment", measures)
-    return derive(measured, **{name: converted_total(name) for name in ("spend_24h_uah", "spend_30d_uah")}).drop("moment")
+    spend = {name: converted_total(name) for name in ("spend_24h_uah", "spend_30d_uah")}
+    return derive(measured, **spend).drop("moment")
+
+
+def dormant_account_reactivations(transactions: DataFrame, idle_days: int) -> DataFrame:
+    """Each first day of activity after more than ``idle_days`` without any. Takeovers favour such accounts."""
+    dated = transactions.dropna(subset=["account_id", "transaction_date"])
+    days = summarize(
+        once_each(dated, "transaction_id", "account_id", "transaction_date", "amount", "amount_uah", "is_flagged"),
+        ["account_id", "transaction_date"],
+        transaction_count="count(*)",
+        flagged_count="count_if(is_flagged)",
+        debits_uah=converted_total(f"sum(amount_uah) FILTER (WHERE {DEBIT})"),
+    )
+    previous_day = F.lag("transaction_date").over(Window.partitionBy("account_id").orderBy("transaction_date"))
+    return derive(days, idle_days=days_between(previous_day, "transaction_date")).where(f"idle_days > {idle_days}")
+
+
+def investigation_backlog(alerts: DataFrame, as_of: date) -> DataFrame:
+    """Per rule and month, the fraud events opened and decided, and those still undecided at its end.
+
+    An event opens when its first version is received and is decided when one with an outcome is.
+    """
+    events = summarize(
+        with_event_id(alerts.where(F.col("received_date") < as_of)),
+        ["event_id"],
+        alert_type="min(alert_type)",
+        opened_in=month_of(F.min("received_date")),
+        decided_in=month_of(F.expr("min(received_date) FILTER (WHERE is_confirmed_fraud IS NOT NULL)")),
+    )
+    changes = events.selectExpr("alert_type", "stack(2, opened_in, 1, 0, decided_in, 0, 1) AS (month, opened, decided)")
+    flows = {"opened": "sum(opened)", "decided": "sum(decided)"}
+    monthly = summarize(changes.dropna(subset="month"), ["alert_type", "month"], **flows)
+    months = fill_months(monthly, ["alert_type"], list(flows), through=last_reported_month(as_of))
+    return derive(months, backlog="sum(opened - decided) OVER (PARTITION BY alert_type ORDER BY month)")

@@ -94,8 +94,10 @@ def loan_roll_rates(repayments: DataFrame, applications: DataFrame) -> DataFrame
     A loan has one instalment per due date, so the calendar bounds what each window sorts.
     """
     known = repayments.dropna(subset=["application_id", "scheduled_date", "days_overdue"])
-    instalments = summarize(known, ["application_id", "scheduled_date"], from_bucket=overdue_bucket("max(days_overdue)"))
-    moves = derive(instalments, to_bucket="lead(from_bucket) OVER (PARTITION BY application_id ORDER BY scheduled_date)")
+    worst_bucket = overdue_bucket("max(days_overdue)")
+    instalments = summarize(known, ["application_id", "scheduled_date"], from_bucket=worst_bucket)
+    next_bucket = "lead(from_bucket) OVER (PARTITION BY application_id ORDER BY scheduled_date)"
+    moves = derive(instalments, to_bucket=next_bucket)
     typed = moves.dropna().join(applications.select("application_id", "loan_type").distinct(), "application_id", "left")
     counted = summarize(typed, ["loan_type", "from_bucket", "to_bucket"], move_count="count(*)")
     return derive(counted, roll_rate=ratio("move_count", "sum(move_count) OVER (PARTITION BY loan_type, from_bucket)"))

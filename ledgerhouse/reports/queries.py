@@ -6,13 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.plans import cleaning, customer_mart, loan_mart, revenue_mart, transaction_fact
-from ledgerhouse.plans.facts import Facts
+from ledgerhouse.operators.joins import DeferredJoin
+from ledgerhouse.plans import cleaning, loan_mart, revenue_mart, transaction_fact
+from ledgerhouse.plans.facts import unvalued_fraud_events
 from ledgerhouse.plans.queries import fact_transactions_incremental
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.reports import cash_flows, customers, finance, fraud, lending, networks, quality, sketches
 from ledgerhouse.settings import REPLAY_CUTOFF, REPORTING_DATE
 from ledgerhouse.sources.raw import RawTables
+from ledgerhouse.sources.schemas import RECEIVED_DATE
 from ledgerhouse.sources.table import Table
 
 
@@ -28,7 +30,8 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw spellings behind each label of the transactions."""
-    return quality.label_spellings(RawTables.read(spark, data_dir)["transactions"], cleaning.LABEL_COLUMNS["transactions"])
+    raw = RawTables.read(spark, data_dir)
+    return quality.label_spellings(raw["transactions"], cleaning.LABEL_COLUMNS["transactions"])
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +95,9 @@ def top_spenders_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_risk_by_segment(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Customers and balances at risk of churn per segment and region."""
-    staging = Staging.read(spark, data_dir, as_of)
-    profiles = customer_mart.profiles(staging.customers, staging.accounts, Facts.from_staging(staging), as_of)
-    return customers.churn_risk_by_segment(profiles)
+    staging = Staging.read(spark, data_dir)
+    transactions = DeferredJoin(staging.transactions, staging.owners, "account_id")
+    return customers.churn_risk_by_segment(transactions, staging.accounts, staging.customers, as_of)
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +123,12 @@ def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred customers with the greatest fraud losses."""
-    return fraud.top_fraud_exposure(Facts.from_staging(Staging.read(spark, data_dir)).fraud_events)
+    return fraud.top_fraud_exposure(unvalued_fraud_events(Staging.read(spark, data_dir)))
 
 
 def alert_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate, losses and detection delay of each alert rule and risk level."""
-    return fraud.alert_rule_performance(Facts.from_staging(Staging.read(spark, data_dir)).fraud_events)
+    return fraud.alert_rule_performance(unvalued_fraud_events(Staging.read(spark, data_dir)))
 
 
 def flagged_without_alert(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -155,6 +158,17 @@ def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.account_velocity(Staging.read(spark, data_dir).valued_transactions)
 
 
+def dormant_account_reactivations(spark: SparkSession, data_dir: str, idle_days: int = 180) -> DataFrame:
+    """The days on which a long-idle account came back to life, and what left it then."""
+    return fraud.dormant_account_reactivations(Staging.read(spark, data_dir).valued_transactions, idle_days)
+
+
+def investigation_backlog(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """The alerts opened, decided and still waiting per rule and month."""
+    alerts = cleaning.clean_fraud_alerts(RawTables.read(spark, data_dir)["fraud_alerts"], keep=[RECEIVED_DATE])
+    return fraud.investigation_backlog(alerts, as_of)
+
+
 def loan_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which loan types repay worst."""
     return lending.loan_type_performance(_positions(Staging.read(spark, data_dir)))
@@ -188,6 +202,13 @@ def loan_amortization_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash_flows.amortization_schedule(Staging.read(spark, data_dir).loan_applications)
 
 
+def loan_arrears(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """How far each loan is behind its schedule, including loans on which payments simply stopped."""
+    staging = Staging.read(spark, data_dir)
+    schedule = cash_flows.amortization_schedule(staging.loan_applications)
+    return cash_flows.arrears(schedule, staging.loan_repayments, as_of)
+
+
 def loan_realized_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly yield that each loan's actual payments amount to."""
     staging = Staging.read(spark, data_dir)

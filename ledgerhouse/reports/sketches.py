@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +9,8 @@ from ledgerhouse.functions.columns import derive, summarize
 from ledgerhouse.functions.dates import month_of
 from ledgerhouse.functions.money import CONVERTED, converted_total
 from ledgerhouse.functions.rules import COMPLETED, DEBIT
-from ledgerhouse.functions.search import count_leading
 from ledgerhouse.operators.joins import FactRows, broadcast_if_small, join_null_safe, totals
+from ledgerhouse.operators.search import with_bucket
 from ledgerhouse.reports.customers import customer_activity
 from ledgerhouse.session import materialize
 
@@ -34,7 +32,7 @@ TRACKED_MERCHANTS = 10_000
 
 def daily_customer_sketches(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """One mergeable ``sketch`` of the active customers per ``activity_date``."""
-    activity = customer_activity(transactions.withColumnRenamed("transaction_date", "activity_date"), accounts, "activity_date")
+    activity = customer_activity(derive(transactions, activity_date="transaction_date"), accounts, "activity_date")
     # The sketch would skip an empty id, so it is given hashes.
     return summarize(activity, ["activity_date"], sketch=F.hll_sketch_agg(F.xxhash64("customer_id"), HLL_BITS))
 
@@ -70,11 +68,11 @@ def spend_percentile(transactions: FactRows, customers: DataFrame) -> DataFrame:
     everyone = customers.select("customer_id").dropna().distinct().join(spend, "customer_id", "left")
     spenders = materialize(everyone.select("customer_id", converted_total("spend").alias("lifetime_spend_uah")))
 
-    steps = f"array({', '.join(str((step + 1) / PERCENTILE_STEPS) for step in range(PERCENTILE_STEPS))})"
-    (quantiles,) = spenders.selectExpr(f"percentile_approx(double(lifetime_spend_uah), {steps}, {QUANTILE_ACCURACY})").first()
-    marks = F.from_json(F.lit(json.dumps(quantiles or [])), "array<double>")
-    marks_below = count_leading(marks, PERCENTILE_STEPS, lambda mark: mark < F.col("lifetime_spend_uah"))
-    return derive(spenders, spend_percentile=marks_below / PERCENTILE_STEPS)
+    sized = derive(spenders, size="double(lifetime_spend_uah)")
+    steps = ", ".join(str((step + 1) / PERCENTILE_STEPS) for step in range(PERCENTILE_STEPS))
+    (quantiles,) = sized.selectExpr(f"percentile_approx(size, array({steps}), {QUANTILE_ACCURACY})").first()
+    placed = with_bucket(sized, "steps", "size", [repr(mark) for mark in quantiles or []], inclusive=False)
+    return placed.selectExpr(*spenders.columns, f"steps / {PERCENTILE_STEPS} AS spend_percentile")
 
 
 def top_merchants(transactions: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -66,10 +66,13 @@ def _habits(transactions: DataFrame) -> DataFrame:
         sizes="sum(size)",
         squares="sum(size * size)",
     ).repartition("account_id")
-    same_direction = "OVER (PARTITION BY account_id, transaction_direction)"
-    counted = derive(
-        habits,
-        **{name: f"double(sum({name}) {same_direction})" for name in ("sized", "sizes", "squares")},
-        **{name: f"sum(if({trait} IS NULL, NULL, uses)) OVER (PARTITION BY account_id, {trait})" for name, trait in TRAITS.items()},
-    )
-    return derive(counted, **{name: f"ln(max({name}) OVER (PARTITION BY account_id) / {name})" for name in TRAITS}).drop("uses")
+    amount_totals = {
+        name: f"double(sum({name}) OVER (PARTITION BY account_id, transaction_direction))"
+        for name in ("sized", "sizes", "squares")
+    }
+    uses_of_trait = {
+        name: f"sum(if({trait} IS NULL, NULL, uses)) OVER (PARTITION BY account_id, {trait})"
+        for name, trait in TRAITS.items()
+    }
+    surprises = {name: f"ln(max({name}) OVER (PARTITION BY account_id) / {name})" for name in TRAITS}
+    return derive(derive(habits, **amount_totals, **uses_of_trait), **surprises).drop("uses")

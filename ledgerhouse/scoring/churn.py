@@ -35,7 +35,9 @@ CLASSIFIER = Classifier(
 )
 
 
-def customer_cases(transactions: DataFrame, accounts: DataFrame, customers: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+def customer_cases(
+    transactions: DataFrame, accounts: DataFrame, customers: DataFrame, cutoffs: Sequence[date]
+) -> DataFrame:
     """One row per ``cutoff`` and customer who was active then, all from one pass over the transactions."""
     aged = derive(
         transactions.select("account_id", "transaction_date", F.explode(F.lit(list(cutoffs))).alias("cutoff")),
@@ -51,13 +53,20 @@ def customer_cases(transactions: DataFrame, accounts: DataFrame, customers: Data
         history="count_if(age > 0)",
         afterwards="count_if(age <= 0)",
     )
-    details = summarize(customers, ["customer_id"], credit_score="max(credit_score)", customer_segment="max(customer_segment)")
+    details = summarize(
+        customers, ["customer_id"], credit_score="max(credit_score)", customer_segment="max(customer_segment)"
+    )
     active = activity.where("customer_id IS NOT NULL AND last_quarter > 0").join(details, "customer_id", "left")
     return derive(active, churned="afterwards = 0").drop("afterwards")
 
 
 def backtest(
-    transactions: DataFrame, accounts: DataFrame, customers: DataFrame, store: ModelStore, train_at: date, score_at: date
+    transactions: DataFrame,
+    accounts: DataFrame,
+    customers: DataFrame,
+    store: ModelStore,
+    train_at: date,
+    score_at: date,
 ) -> DataFrame:
     """Learn from the customers active at ``train_at`` and score those active at ``score_at``."""
     if (score_at - train_at).days < WINDOW_DAYS:

@@ -41,7 +41,9 @@ class Classifier:
         count, positives = examples.selectExpr("count(*)", "count_if(_label = 1)").first()
         model = None
         if 0 < positives < count:
-            hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(self._predictors()), outputCol="features")
+            hasher = FeatureHasher(
+                numFeatures=HASHED_FEATURES, inputCols=list(self._predictors()), outputCol="features"
+            )
             # A fixed prior on the weights steadies a small sample and fades away in a large one.
             regression = LogisticRegression(
                 labelCol="_label", regParam=self.prior_strength / count, standardization=False, tol=1e-5
@@ -61,7 +63,8 @@ class Classifier:
         """Train on ``past``, then store and return the scores of ``later`` and store their quality."""
         self.train(past, store)
         scored = store.scores.replace(self.score(later, store)).read()
-        store.quality.replace(ranking_quality(scored, self.label, {self.probability: self.probability, **self.baselines}))
+        scores = {self.probability: self.probability, **self.baselines}
+        store.quality.replace(ranking_quality(scored, self.label, scores))
         return scored
 
     def _predictors(self) -> dict[str, str]:

@@ -48,7 +48,7 @@ def expected_credit_loss(loans: DataFrame, repayments: DataFrame, as_of: date) -
     open_loans = derive(
         book.join(latest, "application_id"),
         state=_state("days_past_due"),
-        remaining_months="int(least(greatest(term_months - round(months_between(due, disbursement_date)), 1), term_months))",
+        remaining_months="int(greatest(term_months - round(months_between(due, disbursement_date)), 1))",
         growth="1 + double(interest_rate) / 1200",
     )
     with_curves = join_null_safe(open_loans, _default_curves(history), [*SEGMENT, "state"], "left")
@@ -77,7 +77,8 @@ def expected_credit_loss(loans: DataFrame, repayments: DataFrame, as_of: date) -
 
 
 def _book(loans: DataFrame, as_of: date) -> DataFrame:
-    grade = "CASE WHEN credit_score >= 700 THEN 'A' WHEN credit_score >= 600 THEN 'B' WHEN credit_score < 600 THEN 'C' END"
+    score = F.col("credit_score")
+    grade = F.when(score >= 700, "A").when(score >= 600, "B").when(score < 600, "C")
     graded = derive(loans, credit_grade=grade, status="loan_status").where(F.col("disbursement_date") < as_of)
     return schedulable_loans(graded, SEGMENT)
 
@@ -85,7 +86,9 @@ def _book(loans: DataFrame, as_of: date) -> DataFrame:
 def _history(book: DataFrame, repayments: DataFrame, as_of: date) -> DataFrame:
     """One row per loan and due date, starting with its disbursement, with the ``state`` and the ``next_state``."""
     paid = repayments.where(F.col("payment_date") < as_of).withColumnRenamed("scheduled_date", "due")
-    instalments = summarize(paid, ["application_id", "due"], days_overdue="max(days_overdue)", balance="min(outstanding_balance)")
+    instalments = summarize(
+        paid, ["application_id", "due"], days_overdue="max(days_overdue)", balance="min(outstanding_balance)"
+    )
     opening = derive(book, due="disbursement_date", days_overdue="0", balance="approved_amount")
     events = opening.unionByName(book.join(instalments.dropna(), "application_id").where("due > disbursement_date"))
 
@@ -102,14 +105,17 @@ def _history(book: DataFrame, repayments: DataFrame, as_of: date) -> DataFrame:
         WHEN next_balance <= 0 AND months_between(next_due, disbursement_date) < term_months - 0.5 THEN {PREPAID}
         ELSE {_state("next_days_overdue")} END"""
     states = derive(linked, state=_state("days_overdue"), next_state=next_state)
-    return states.select("application_id", *SEGMENT, "due", "next_due", "days_overdue", "days_silent", "balance", "state", "next_state")
+    kept = ["due", "next_due", "days_overdue", "days_silent", "balance", "state", "next_state"]
+    return states.select("application_id", *SEGMENT, *kept)
 
 
 def _default_curves(history: DataFrame) -> DataFrame:
     """For each segment and live ``state``, the ``chances`` of defaulting in each month to come."""
-    moves = {f"to_{state}": f"count_if(next_state = {state})" for state in range(PREPAID + 1)} | {"moves": "count(next_state)"}
+    moves = {f"to_{state}": f"count_if(next_state = {state})" for state in range(PREPAID + 1)}
+    moves["moves"] = "count(next_state)"
     grid = derive(history.select(*SEGMENT).distinct(), state=f"explode(sequence(0, {LIVE_STATES - 1}))")
-    counted = zero_if_missing(join_null_safe(grid, summarize(history, grid.columns, **moves), grid.columns, "left"), *moves)
+    observed = summarize(history, grid.columns, **moves)
+    counted = zero_if_missing(join_null_safe(grid, observed, grid.columns, "left"), *moves)
 
     def chance(target: int) -> str:
         whole_book = f"try_divide(sum(to_{target}) OVER (PARTITION BY state), sum(moves) OVER (PARTITION BY state))"
@@ -139,7 +145,8 @@ def _loss_shares(history: DataFrame) -> DataFrame:
         remaining="max_by(balance, due)",
     )
     is_worked_out = f"at_default.days_silent > {NON_PERFORMING_DAYS + WORKOUT_DAYS}"
-    outcomes = derive(loans, lost=f"if({is_worked_out}, least(greatest(double(remaining) / at_default.balance, 0), 1), NULL)")
+    unpaid_share = "least(greatest(double(remaining) / at_default.balance, 0), 1)"
+    outcomes = derive(loans, lost=f"if({is_worked_out}, {unpaid_share}, NULL)")
     types = summarize(outcomes, ["loan_type"], defaults="count(lost)", lost="coalesce(sum(lost), 0)")
     whole_book = outcomes.selectExpr(f"coalesce(avg(lost), {FALLBACK_LOSS_SHARE})").scalar()
     share = (F.col("lost") + PRIOR_DEFAULTS * whole_book) / (F.col("defaults") + PRIOR_DEFAULTS)

@@ -33,7 +33,8 @@ _ALERT_COLUMNS = ["alert_id", "transaction_id", "alert_date", "is_confirmed_frau
 def alert_cases(alerts: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per alert row, with one version of its valued transaction as the struct ``paid``."""
     alerted = transactions.join(alerts.select("transaction_id"), "transaction_id", "left_semi")
-    latest = summarize(alerted, ["transaction_id"], paid="max(struct(transaction_timestamp, amount_uah, channel, status, is_flagged))")
+    details = "struct(transaction_timestamp, amount_uah, channel, status, is_flagged)"
+    latest = summarize(alerted, ["transaction_id"], paid=f"max({details})")
     return alerts.select(*_ALERT_COLUMNS, "alert_type", "risk_score").join(latest, "transaction_id", "left")
 
 

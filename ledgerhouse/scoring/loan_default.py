@@ -32,8 +32,9 @@ def loan_cases(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     terms = "disbursement_date, loan_type, approved_amount, interest_rate, term_months, credit_score, customer_segment"
     unique = summarize(disbursed, ["application_id"], terms=f"min(struct({terms}))").select("application_id", "terms.*")
     bad_payments = repayments.where(f"days_overdue > {NON_PERFORMING_DAYS}")
-    outcomes = unique.join(summarize(bad_payments, ["application_id"], turned_bad="min(payment_date)"), "application_id", "left")
-    return derive(outcomes, defaulted=f"(datediff(turned_bad, disbursement_date) <= {HORIZON_DAYS}) IS TRUE").drop("turned_bad")
+    defaults = summarize(bad_payments, ["application_id"], turned_bad="min(payment_date)")
+    defaulted = f"(datediff(turned_bad, disbursement_date) <= {HORIZON_DAYS}) IS TRUE"
+    return derive(unique.join(defaults, "application_id", "left"), defaulted=defaulted).drop("turned_bad")
 
 
 def backtest(loans: DataFrame, repayments: DataFrame, store: ModelStore, year: int) -> DataFrame:

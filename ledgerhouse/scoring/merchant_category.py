@@ -42,7 +42,10 @@ def merchant_cases(transactions: DataFrame, split: date) -> DataFrame:
 
     words = r"array_distinct(regexp_extract_all(lower(merchant_name), r'\p{L}+', 0))"
     size = "'size:' || coalesce(floor(try_divide(log_amounts, priced) * 1.5), -1)"
-    channel = "'paid:' || CASE WHEN 2 * in_person > transaction_count THEN 'pos' WHEN 2 * online > transaction_count THEN 'web' ELSE 'other' END"
+    channel = """CASE
+        WHEN 2 * in_person > transaction_count THEN 'paid:in person'
+        WHEN 2 * online > transaction_count THEN 'paid:online'
+        ELSE 'paid:otherwise' END"""
     tokens = f"concat({words}, array({size}, {channel})) AS tokens"
     return merchants.selectExpr(*merchant, "transaction_count", "actual_category", tokens)
 
@@ -80,5 +83,6 @@ def backtest(transactions: DataFrame, store: ModelStore, split: date) -> DataFra
     new = cases.where("NOT is_past").join(known, "merchant_name", "left_anti")
     scored = store.scores.replace(score(new, store).drop("is_past", "tokens")).read()
     accuracy = "avg(int(predicted_category <=> actual_category))"
-    store.quality.replace(summarize(scored.dropna(subset="actual_category"), [], merchants="count(*)", accuracy=accuracy))
+    checkable = scored.dropna(subset="actual_category")
+    store.quality.replace(summarize(checkable, [], merchants="count(*)", accuracy=accuracy))
     return scored

@@ -24,8 +24,8 @@ from ledgerhouse.sources.table import Table
 
 def fraud_confirmation_model(spark: SparkSession, data_dir: str, split: date = date(2024, 7, 1)) -> DataFrame:
     """The chance that each alert from ``split`` on is confirmed, learned from earlier decisions."""
-    staging = Staging.read(spark, data_dir)
-    return fraud_confirmation.backtest(staging.fraud_alerts, staging.valued_transactions, ModelStore.temporary(spark), split)
+    staging, store = Staging.read(spark, data_dir), ModelStore.temporary(spark)
+    return fraud_confirmation.backtest(staging.fraud_alerts, staging.valued_transactions, store, split)
 
 
 def loan_default_model(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:

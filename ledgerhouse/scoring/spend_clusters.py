@@ -54,4 +54,5 @@ def _assign(counts: DataFrame, clusters: int, seed: int) -> DataFrame:
     if not leading:
         return derive(profiles, cluster_id="0").drop("features")
     profiles = materialize(profiles)
-    return KMeans(k=clusters, seed=seed, predictionCol="cluster_id", tol=1e-3).fit(profiles).transform(profiles).drop("features")
+    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", tol=1e-3).fit(profiles)
+    return model.transform(profiles).drop("features")

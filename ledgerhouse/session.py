@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.files import SharedPath
+from ledgerhouse.files import TemporaryFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -27,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_folders")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings. No result depends on them."""
@@ -42,11 +45,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared checkpoint folder. It lasts until the application ends."""
-    folder = SharedPath(spark, _checkpoint_root(spark)) / f"ledgerhouse-{purpose}-{uuid.uuid4().hex}"
-    folder.create_temporary_folder()
+    folder = TemporaryFolder(spark, _checkpoint_root(spark), f"ledgerhouse-{purpose}")
+    _made_in_scope.get([]).append(folder)
     return str(folder)
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Release the scratch folders that this thread makes inside the block as soon as the block ends."""
+    made: list[TemporaryFolder] = []
+    outer_scope = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer_scope)
+        for folder in made:
+            folder.release()
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 

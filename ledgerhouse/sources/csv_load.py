@@ -69,7 +69,9 @@ class FeedStore:
         )
         self._replace_tables(lines.join(refused, _FILE, "left_anti"), "file_name")
 
-        stored = union_all(table.read().selectExpr(f"'{feed}' AS feed", "file_name") for feed, table in self.tables.items())
+        stored = union_all(
+            table.read().selectExpr(f"'{feed}' AS feed", "file_name") for feed, table in self.tables.items()
+        )
         report = (
             summarize(lines, _FILE, data_lines=f"count_if({IS_DATA_LINE})")
             .join(refused, _FILE, "left")
@@ -79,7 +81,9 @@ class FeedStore:
         return zero_if_missing(report, "bad_lines", "stored_rows")
 
     def _replace_tables(self, lines: DataFrame, *keep: str, also: Sequence[tuple[Table, DataFrame]] = ()) -> None:
-        writes = [(self.tables[feed], typed_records(lines, feed, layout, *keep)) for feed, layout in self.layouts.items()]
+        writes = [
+            (self.tables[feed], typed_records(lines, feed, layout, *keep)) for feed, layout in self.layouts.items()
+        ]
         map_concurrently(self.spark, lambda write: Table.replace(*write), [*writes, *also])
         raw = self.raw_tables()
         for feed in self.layouts:

@@ -10,10 +10,10 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.columns import Layout
+from ledgerhouse.functions.columns import Layout, union_all
 
 # The quantifiers are possessive, which keeps matching linear and off the stack on fields of any length.
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -32,64 +32,58 @@ _DECIMAL_TYPE = re.compile(r"decimal\(\d+, ?([1-9]\d*)\)")
 IS_DATA_LINE = "line_no != 1 AND line_text != ''"
 
 
-def check_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """The data lines with their ``fields`` and the ``reason`` to reject them, null if they can be loaded.
+def rejected_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """The lines that cannot be loaded, each with the first ``reason`` that applies.
 
-    ``lines`` has ``feed``, ``line_no`` and ``line_text``. Some export tools wrap each whole record
-    in quotes; such a line is unwrapped once.
+    ``lines`` has ``feed``, ``line_no`` and ``line_text``. Each feed is checked in a branch of its
+    own: all checks together would generate a method too long for the JVM to compile.
     """
-    line, record = F.col("line_text"), F.col("_record")
-    unwrapped = F.when(_is_all(line, _QUOTED_FIELD), _unquote(line)).otherwise(line)
-    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(~record.contains('"'), F.split(record, ",")).when(_is_all(record, _RECORD), raw_fields)
-    # A generator stops Spark from copying the split into every later filter on a field.
-    split = (
-        lines.where(IS_DATA_LINE)
-        .withColumn("_record", unwrapped)
-        .withColumn("fields", F.explode(F.array(F.transform(fields, _field_value))))
-        .drop("_record")
-    )
-    reasons = " ".join(f"WHEN '{feed}' THEN {_reason(layout)}" for feed, layout in layouts.items())
-    return split.withColumn("reason", F.expr(f"CASE feed {reasons} ELSE 'feed' END"))
-
-
-def rejected_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """The lines that cannot be loaded, each with the first reason that applies."""
-    where_from = [name for name in lines.columns if name != "line_text"]
-    return check_lines(lines, layouts).where("reason IS NOT NULL").select(*where_from, "reason", "line_text")
+    columns = [*(name for name in lines.columns if name != "line_text"), "reason", "line_text"]
+    unknown = lines.where(IS_DATA_LINE).where(~F.col("feed").isin(*layouts)).withColumn("reason", F.lit("feed"))
+    checked = [unknown, *(_check_lines(lines, feed, layout) for feed, layout in layouts.items())]
+    return union_all(branch.selectExpr(*columns) for branch in checked).where("reason IS NOT NULL")
 
 
 def typed_records(lines: DataFrame, feed: str, layout: Layout, *keep: str) -> DataFrame:
     """One row per loadable line of a feed, followed by the line's ``keep`` columns."""
-    loadable = check_lines(lines.where(F.col("feed") == feed), {feed: layout}).where("reason IS NULL")
-    columns = [f"try_cast(get(fields, {i}) AS {kind}) AS `{name}`" for i, (name, kind) in enumerate(layout.items())]
-    return loadable.selectExpr(*columns, *keep)
+    columns = [
+        f"try_cast(nullif(fields[{i}], '') AS {kind}) AS `{name}`" for i, (name, kind) in enumerate(layout.items())
+    ]
+    return _check_lines(lines, feed, layout).where("reason IS NULL").selectExpr(*columns, *keep)
 
 
-def _is_all(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+def _check_lines(lines: DataFrame, feed: str, layout: Layout) -> DataFrame:
+    """A feed's data lines with their ``fields`` and the ``reason`` to reject them, if any.
 
-
-def _unquote(quoted: Column) -> Column:
-    return F.replace(F.substring(quoted, 2, F.length(quoted) - 2), F.lit('""'), F.lit('"'))
+    Some export tools wrap each whole record in quotes; such a line is unwrapped once.
+    """
+    record = f"if({_is_all('line_text', _QUOTED_FIELD)}, {_unquoted('line_text')}, line_text)"
+    raw_fields = f"regexp_extract_all(record || ',', r'({_FIELD}),')"
+    unquote = f"""field -> if(startswith(field, '"'), {_unquoted("field")}, field)"""
+    fields = f"""CASE
+        WHEN NOT contains(record, '"') THEN split(record, ',')
+        WHEN {_is_all("record", _RECORD)} THEN transform({raw_fields}, {unquote}) END"""
+    misfits = [_misfit(f"get(fields, {i})", kind) for i, kind in enumerate(layout.values()) if kind != "string"]
+    reason = f"""CASE
+        WHEN fields IS NULL THEN 'quoting'
+        WHEN size(fields) != {len(layout)} THEN 'field_count'
+        WHEN {" OR ".join(misfits) or "false"} THEN 'value' END"""
+    records = lines.where(f"feed = '{feed}' AND {IS_DATA_LINE}").selectExpr("*", f"{record} AS record")
+    # A generator stops Spark from copying the split into every later filter on a field.
+    return records.selectExpr("*", f"explode(array({fields})) AS fields").selectExpr("*", f"{reason} AS reason")
 
 
-def _field_value(field: Column) -> Column:
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), _unquote(field)).otherwise(field)
+def _is_all(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
-def _reason(layout: Layout) -> str:
-    misfits = [_misfit(f"get(fields, {i})", kind) for i, kind in enumerate(layout.values()) if kind != "string"]
-    return (
-        "CASE WHEN fields IS NULL THEN 'quoting'"
-        f" WHEN size(fields) != {len(layout)} THEN 'field_count'"
-        f" WHEN {' OR '.join(misfits) or 'false'} THEN 'value' END"
-    )
+def _unquoted(field: str) -> str:
+    return f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
 
 
-def _misfit(field: str, sql_type: str) -> str:
-    fits = rf"{field} RLIKE r'\A{_spelling(sql_type)}\z' AND try_cast({field} AS {sql_type}) IS NOT NULL"
-    return f"({field} IS NOT NULL AND NOT ({fits}))"
+def _misfit(value: str, sql_type: str) -> str:
+    fits = f"{_is_all(value, _spelling(sql_type))} AND try_cast({value} AS {sql_type}) IS NOT NULL"
+    return f"({value} != '' AND NOT ({fits}))"
 
 
 def _spelling(sql_type: str) -> str:

@@ -115,6 +115,10 @@ class Table:
         self.publish(stored + added if stored else added, **progress)
         return self
 
+    def compact(self) -> None:
+        """Rewrite a table that many small appends have scattered over many folders."""
+        self.replace(self.read(), **self.current().progress)
+
     def write(self, rows: DataFrame) -> Snapshot:
         """Write rows to a new folder. They stay invisible until a snapshot with them is published."""
         folder = f"data/{uuid.uuid4().hex}"

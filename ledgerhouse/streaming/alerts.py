@@ -23,7 +23,11 @@ def current_alerts(raw: DataFrame, folder: str) -> LiveTable:
 
 
 def alert_matches(
-    raw_alerts: DataFrame, raw_transactions: DataFrame, folder: str, within_days: int = 7, forget_after_days: int | None = None
+    raw_alerts: DataFrame,
+    raw_transactions: DataFrame,
+    folder: str,
+    within_days: int = 7,
+    forget_after_days: int | None = None,
 ) -> LiveTable:
     """Pair each alert with its transaction if it was raised within days of it. Either may arrive first.
 
@@ -35,13 +39,19 @@ def alert_matches(
     """
     key = ["transaction_id", "transaction_day"]
     candidate_days = f"explode(sequence(date_sub(alert_date, {within_days}), alert_date)) AS transaction_date"
-    alerts = raw_alerts.selectExpr("alert_id", "transaction_id", "account_id", "alert_date", "risk_score", candidate_days)
-    transactions = raw_transactions.selectExpr("transaction_id", "transaction_date", "amount", "account_id AS paid_from")
+    alerts = raw_alerts.selectExpr(
+        "alert_id", "transaction_id", "account_id", "alert_date", "risk_score", candidate_days
+    )
+    transactions = raw_transactions.selectExpr(
+        "transaction_id", "transaction_date", "amount", "account_id AS paid_from"
+    )
 
     def keyed(rows: DataFrame) -> DataFrame:
         timed = rows.selectExpr("*", "timestamp_seconds(unix_date(transaction_date) * 86400L) AS transaction_day")
         known = timed.dropna(subset=key)
-        return known if forget_after_days is None else known.withWatermark("transaction_day", f"{forget_after_days} days")
+        if forget_after_days is None:
+            return known
+        return known.withWatermark("transaction_day", f"{forget_after_days} days")
 
     matches = keyed(alerts).join(keyed(transactions).drop("transaction_date"), key).selectExpr(
         "alert_id",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhouse.functions.columns import Layout, ddl
+from ledgerhouse.session import short_lived_scratch
 from ledgerhouse.sources.keyed_table import KeyedTable
 from ledgerhouse.sources.schemas import raw_layout
 from ledgerhouse.sources.table import Table
@@ -56,7 +57,9 @@ class LiveTable:
         """Start from the saved progress, with a trigger such as ``processingTime="1 minute"``."""
         self.table.create(self.layout or dict(self.stream.dtypes))
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
-        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.table.path}/checkpoint")
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.table.path}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process everything that has landed, stop, and return the table's rows."""
@@ -67,5 +70,6 @@ class LiveTable:
         if holds_batch(self.table, batch_id):
             # The stream's state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with short_lived_scratch():
             self.store(self.table, batch, **{LAST_BATCH: batch_id})

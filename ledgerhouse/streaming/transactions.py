@@ -63,7 +63,9 @@ def account_balances(raw: DataFrame, folder: str) -> LiveTable:
         balance=f"CAST(sum(amount) AS {MONEY_TOTAL})",
         latest="max(if(transaction_timestamp IS NULL, NULL, struct(transaction_timestamp, transaction_id)))",
     )
-    current = derive(balances, last_transaction_at="latest.transaction_timestamp", last_transaction_id="latest.transaction_id")
+    current = derive(
+        balances, last_transaction_at="latest.transaction_timestamp", last_transaction_id="latest.transaction_id"
+    )
     return LiveTable.keyed(current.drop("latest"), folder, "account_id")
 
 
@@ -73,8 +75,9 @@ def daily_channel_totals(raw: DataFrame, folder: str, rates_to_base: Lookup, ope
     Lateness is read from the rows' own dates, so the totals do not depend on when they are processed.
     """
     completed = clean_transactions(raw, keep=[RECEIVED_DATE]).where(COMPLETED).dropna(subset="transaction_date")
+    in_time = f"datediff({RECEIVED_DATE}, transaction_date) <= {open_days}"
     days = summarize(
-        derive(with_base_amount(completed, rates_to_base), in_time=f"datediff(received_date, transaction_date) <= {open_days}"),
+        derive(with_base_amount(completed, rates_to_base), in_time=in_time),
         ["transaction_date", "channel"],
         transaction_count="count_if(in_time)",
         flagged_count="count_if(in_time AND is_flagged)",

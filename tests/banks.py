@@ -20,7 +20,13 @@ from ledgerhouse.sources.schemas import FEEDS, raw_layout
 
 LINES_LAYOUT = {"line_id": "bigint", "feed": "string", "file_name": "string", "line_no": "int", "line_text": "string"}
 
-_ARROW_TYPES = {"string": pa.string(), "date": pa.date32(), "boolean": pa.bool_(), "int": pa.int32(), "bigint": pa.int64()}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "date": pa.date32(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+}
 
 
 def records(columns: str, *rows: tuple) -> list[dict]:
@@ -76,16 +82,43 @@ def awkward_feeds(seed: int = 0) -> dict[str, list[dict]]:
         return ["", *(f"{letter}{n}" for n in range(count)), *[f"{letter}0"] * hot]
 
     def rows(count: int, **choices: list) -> list[dict]:
-        drawn = [{name: None if rng.random() < 0.07 else rng.choice(values) for name, values in choices.items()} for _ in range(count)]
+        drawn = [
+            {name: None if rng.random() < 0.07 else rng.choice(values) for name, values in choices.items()}
+            for _ in range(count)
+        ]
         copies = rng.choices(drawn, k=count // 8) + [drawn[0]] * (count // 6)
         return [{**row, "received_date": rng.choice(deliveries)} for row in drawn + copies]
 
-    days = [date(2025, 1, 1) - timedelta(days=ago) for ago in (-3, 0, 1, 2, 30, 31, 32, 33, 39, 40, 62, 90, 91, 120, 180, 181, 400)]
+    days = [
+        date(2025, 1, 1) - timedelta(days=ago)
+        for ago in (-3, 0, 1, 2, 30, 31, 32, 33, 39, 40, 62, 90, 91, 120, 180, 181, 400)
+    ]
     deliveries = [date(2024, 9, 1), date(2024, 11, 30), date(2024, 12, 1), date(2024, 12, 8), date(2024, 12, 20)]
     money = ["0", "0.01", "-0.05", "1", "12.5", "200", "1000", "1000.01", "-300", "987654321.99"]
-    names = ["", " ", "anna-MARIA  o'hara", " ЛЕСЯ ", "élan\tvital", "BIG_SHOP", "big_shop\u00a0", 'Firm "A", Ltd', "NULL"]
+    names = [
+        "",
+        " ",
+        "anna-MARIA  o'hara",
+        " ЛЕСЯ ",
+        "élan\tvital",
+        "BIG_SHOP",
+        "big_shop\u00a0",
+        'Firm "A", Ltd',
+        "NULL",
+    ]
     currencies = ["UAH", "UAH", "uah", "USD", "usd", "EUR", "GBP", " UAH", ""]
-    times = ["00:00:00", "23:59:59", "10:00:00", " 10:05:00 ", "10:10:01", "10:30:00", "11:00:00", "11:00:01", "24:00:00", "9:00:00"]
+    times = [
+        "00:00:00",
+        "23:59:59",
+        "10:00:00",
+        " 10:05:00 ",
+        "10:10:01",
+        "10:30:00",
+        "11:00:00",
+        "11:00:01",
+        "24:00:00",
+        "9:00:00",
+    ]
     flags = [True, False]
 
     feeds = {
@@ -102,7 +135,19 @@ def awkward_feeds(seed: int = 0) -> dict[str, list[dict]]:
             region=names[:3],
             registration_date=days,
             customer_segment=["GOLD", " gold", "classic", ""],
-            credit_score=["712", " 0712 ", "712.5", "-712.5", "+649.49999", "n/a", "7e2", "712.", "1234567890", "712\n", ""],
+            credit_score=[
+                "712",
+                " 0712 ",
+                "712.5",
+                "-712.5",
+                "+649.49999",
+                "n/a",
+                "7e2",
+                "712.",
+                "1234567890",
+                "712\n",
+                "",
+            ],
             is_active=flags,
         ),
         "accounts": rows(
@@ -184,7 +229,11 @@ def awkward_feeds(seed: int = 0) -> dict[str, list[dict]]:
         ),
     }
     # Nothing is delivered before it happens, so a refresh finds rows on both sides of its latest date.
-    for feed, day in (("transactions", "transaction_date"), ("fraud_alerts", "alert_date"), ("loan_repayments", "payment_date")):
+    for feed, day in (
+        ("transactions", "transaction_date"),
+        ("fraud_alerts", "alert_date"),
+        ("loan_repayments", "payment_date"),
+    ):
         for row in feeds[feed]:
             row["received_date"] = max(row["received_date"], row[day] or date.min)
     return feeds
@@ -215,6 +264,8 @@ def _export_lines(feeds: Mapping[str, list[dict]], rng: random.Random) -> list[d
         files[feed, "plain.csv"] = [header, *records[0::3]]
         files[feed, "wrapped.csv"] = [header, *(csv_record([record]) for record in records[1::3])]
         files[feed, "damaged.csv"] = [header, header, *(rng.choice(damages)(record) for record in records[2::3])]
-    lines = [(feed, name, number, text) for (feed, name), texts in files.items() for number, text in enumerate(texts, 1)]
+    lines = [
+        (feed, name, number, text) for (feed, name), texts in files.items() for number, text in enumerate(texts, 1)
+    ]
     rng.shuffle(lines)
     return [dict(zip(LINES_LAYOUT, (line_id, *line), strict=True)) for line_id, line in enumerate(lines)]

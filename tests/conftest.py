@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -11,8 +12,7 @@ from pyspark.sql import SparkSession
 from ledgerhouse.operators.slicing import MIN_SLICE_ROWS_SETTING
 from ledgerhouse.session import build_session
 from tests.banks import write_awkward_bank, write_bank
-
-pytest.register_assert_rewrite("tests.comparing")
+from tests.comparing import plan_of
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -56,12 +56,16 @@ def banks(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def started_cases(request: pytest.FixtureRequest, spark: SparkSession, banks: dict[str, str]) -> Iterator[dict[str, Future]]:
+def started_cases(
+    request: pytest.FixtureRequest, spark: SparkSession, banks: dict[str, str]
+) -> Iterator[dict[str, Future]]:
     """Small jobs mostly wait for each other's scheduling, so a module's cases all start at once."""
 
     def run(job, bank: str):
         session = slicing_early(spark) if bank == "awkward" else spark.newSession()
-        return job(session, banks[bank]).toArrow()
+        rows = job(session, banks[bank])
+        assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan_of(rows))
+        return rows.toArrow()
 
     cases = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
@@ -71,5 +75,8 @@ def started_cases(request: pytest.FixtureRequest, spark: SparkSession, banks: di
 
 @pytest.fixture
 def result(request: pytest.FixtureRequest, started_cases: dict[str, Future]):
-    """The Arrow table that the test's ``job`` parameter returns for its ``bank`` parameter."""
+    """The Arrow table that the test's ``job`` parameter returns for its ``bank`` parameter.
+
+    On the way, the job's plan is checked to be free of Python functions and of joins without a key.
+    """
     return started_cases[request.node.nodeid].result()

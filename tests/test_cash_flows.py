@@ -44,9 +44,10 @@ def amounts(row):
 @pytest.mark.parametrize("bank", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("job", [queries.loan_amortization_schedule])
 def test_schedules_are_exact_to_the_cent(job, bank, banks, result):
-    loans = latest_terms(
-        banks[bank], "interest_rate", "term_months", valid=lambda row: row["interest_rate"] >= 0 and 1 <= row["term_months"] <= 600
-    )
+    def is_schedulable(row):
+        return row["interest_rate"] >= 0 and 1 <= row["term_months"] <= 600
+
+    loans = latest_terms(banks[bank], "interest_rate", "term_months", valid=is_schedulable)
     expected = [
         (loan, number, (start + pd.DateOffset(months=number)).date(), instalment)
         for loan, (start, *terms) in loans.items()
@@ -57,12 +58,20 @@ def test_schedules_are_exact_to_the_cent(job, bank, banks, result):
 
 
 def test_schedules_on_exact_halves_and_at_the_limits(spark):
-    terms = [("100.50", "12", 2), ("0.05", "0", 10), ("0.01", "18", 600), ("99999999999999.99", "999.99", 600), ("5000000", "0.01", 600)]
+    terms = [
+        ("100.50", "12", 2),
+        ("0.05", "0", 10),
+        ("0.01", "18", 600),
+        ("99999999999999.99", "999.99", 600),
+        ("5000000", "0.01", 600),
+    ]
     applications = records(
         "application_id status disbursement_date approved_amount interest_rate term_months",
         *((str(number), "APPROVED", "2024-01-31", *loan) for number, loan in enumerate(terms)),
     )
-    schedule = cash_flows.amortization_schedule(Staging(raw_bank(spark, loan_applications=applications)).loan_applications)
+    schedule = cash_flows.amortization_schedule(
+        Staging(raw_bank(spark, loan_applications=applications)).loan_applications
+    )
     rows = schedule.orderBy("application_id", "instalment_no").collect()
     assert [amounts(row) for row in rows] == [instalment for loan in terms for instalment in exact_schedule(*loan)]
     assert [row.due_date for row in rows[:2]] == [date(2024, 2, 29), date(2024, 3, 31)]
@@ -83,7 +92,9 @@ def test_yields_discount_the_payments_to_the_amount_lent(job, bank, banks, resul
     assert sorted(result["application_id"].to_pylist()) == sorted(payments)
     for row in result.to_pylist():
         (start, lent), paid = loans[row["application_id"]], payments[row["application_id"]]
-        residual = max(min((p["outstanding_balance"] for p in paid if p["outstanding_balance"] is not None), default=0), 0)
+        residual = max(
+            min((p["outstanding_balance"] for p in paid if p["outstanding_balance"] is not None), default=0), 0
+        )
         flows = [(p["payment_date"], p["amount_paid"]) for p in paid]
         flows.append((max(flows)[0], residual))
         assert (row["payment_count"], row["residual_balance"]) == (len(paid), residual)
@@ -91,3 +102,27 @@ def test_yields_discount_the_payments_to_the_amount_lent(job, bank, banks, resul
             assert present_value(flows, start, row["annual_factor"]) == pytest.approx(float(lent), rel=1e-12)
         else:
             assert row["annual_factor"] is None
+
+
+def test_arrears_catch_the_borrower_who_stopped_paying(spark):
+    terms = {"status": "APPROVED", "disbursement_date": "2024-06-01", "approved_amount": 1200, "interest_rate": 0}
+    applications = [
+        {"application_id": loan, "term_months": 12, **terms} for loan in ("on time", "stopped", "never", "repaid")
+    ]
+    repayments = records(
+        "application_id payment_date amount_paid outstanding_balance",
+        ("on time", "2024-12-01", "599.50", 600),
+        ("stopped", "2024-08-01", 250, 950),
+        ("stopped", "2024-08-01", 250, 950),
+        ("stopped", "2025-01-01", 950, 0),
+        ("repaid", "2024-07-01", None, 0),
+    )
+    staging = Staging(raw_bank(spark, loan_applications=applications, loan_repayments=repayments))
+    schedule = cash_flows.amortization_schedule(staging.loan_applications)
+    loans = cash_flows.arrears(schedule, staging.loan_repayments, date(2025, 1, 1))
+    assert sorted(map(tuple, loans.collect())) == [
+        ("never", 600, 0, 600, date(2024, 7, 1), 184, "Non-Performing"),
+        ("on time", 600, 599.5, 0.5, None, 0, "Performing"),
+        ("repaid", 600, 0, 0, None, 0, "Performing"),
+        ("stopped", 600, 250, 350, date(2024, 9, 1), 122, "Non-Performing"),
+    ]

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerhouse.sources.csv_load import FeedStore
-from ledgerhouse.sources.csv_records import check_lines, typed_records
+from ledgerhouse.sources.csv_records import rejected_lines, typed_records
 from ledgerhouse.sources.export_files import read_export_folder
 from ledgerhouse.sources.schemas import FEEDS, load_layout, load_layouts
 from tests.banks import LINES_LAYOUT, awkward_feeds, csv_record, frame
@@ -23,7 +23,13 @@ def lines(spark, texts, feed="test"):
 
 def test_each_line_gets_the_first_reason_that_applies(spark):
     expected = {
-        None: ["a,0001-01-01,-000999.99,-2147483648,tRuE", ",,,,", '"","","","",""', '"a,,1,,"', "NULL,2024-02-29,1.5,007,FALSE"],
+        None: [
+            "a,0001-01-01,-000999.99,-2147483648,tRuE",
+            ",,,,",
+            '"","","","",""',
+            '"a,,1,,"',
+            "NULL,2024-02-29,1.5,007,FALSE",
+        ],
         "quoting": ['"a,,,,', 'a"b,,,,', '"a"b,,,,', ' "a",,,,', '"a"",,,,"', '"'],
         "field_count": [",,,", ",,,,,", " ", '""', '"""a,,,,"""', "a,bad"],
         "value": [
@@ -34,9 +40,10 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         ],
     }
     reasons = {text: reason for reason, texts in expected.items() for text in texts}
-    checked = check_lines(lines(spark, ["", *reasons]), {"test": LAYOUT})
-    assert dict(checked.select("line_text", "reason").collect()) == reasons
-    assert bag(check_lines(lines(spark, [",,,,"], "Test"), {"test": LAYOUT}), "reason") == {("feed",): 1}
+    given = lines(spark, ["", *reasons])
+    loaded = typed_records(given, "test", LAYOUT, "line_text").selectExpr("line_text", "NULL")
+    assert bag(loaded) + bag(rejected_lines(given, {"test": LAYOUT}), "line_text", "reason") == Counter(reasons.items())
+    assert bag(rejected_lines(lines(spark, [",,,,"], "Test"), {"test": LAYOUT}), "reason") == {("feed",): 1}
 
 
 def test_plain_and_wrapped_lines_give_the_same_row_at_any_length(spark):
@@ -65,7 +72,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
-    assert bag(read_export_folder(session, str(tmp_path)), "line_no", "line_text") == dict.fromkeys(enumerate(texts, 1), 2)
+    found = bag(read_export_folder(session, str(tmp_path)), "line_no", "line_text")
+    assert found == dict.fromkeys(enumerate(texts, 1), 2)
 
 
 def test_every_feed_survives_a_round_trip_and_a_second_load(spark, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerhouse.functions import dates, money, rules, text
 from tests.banks import frame
+from tests.comparing import bag
 
 
 def evaluate(spark, expression, sql_type, values):
@@ -47,11 +48,23 @@ def evaluate(spark, expression, sql_type, values):
             {"2024-12-27": False, "2024-12-28": True, "2024-12-29": True, "2024-12-30": False, None: False},
         ),
         (rules.transaction_direction, money.MONEY, {"-0.01": "debit", "0": "zero", "0.01": "credit", None: "zero"}),
-        (rules.is_high_value, money.MONEY, {"-1000.01": True, "-1000": False, "1000": False, "1000.01": True, None: False}),
+        (
+            rules.is_high_value,
+            money.MONEY,
+            {"-1000.01": True, "-1000": False, "1000": False, "1000.01": True, None: False},
+        ),
         (
             rules.risk_level,
             "decimal(5,2)",
-            {"19.99": "Minimal", "20": "Low", "49.99": "Low", "50": "Medium", "79.99": "Medium", "80": "High", None: "Minimal"},
+            {
+                "19.99": "Minimal",
+                "20": "Low",
+                "49.99": "Low",
+                "50": "Medium",
+                "79.99": "Medium",
+                "80": "High",
+                None: "Minimal",
+            },
         ),
         (
             rules.overdue_bucket,
@@ -61,7 +74,11 @@ def evaluate(spark, expression, sql_type, values):
             | dict.fromkeys([31, 90], "Moderately Late")
             | dict.fromkeys([91, None], "Severely Late"),
         ),
-        (rules.churn_risk, "int", {30: "Active", 31: "Low", 90: "Low", 91: "Medium", 180: "Medium", 181: "High", None: "Active"}),
+        (
+            rules.churn_risk,
+            "int",
+            {30: "Active", 31: "Low", 90: "Low", 91: "Medium", 180: "Medium", 181: "High", None: "Active"},
+        ),
         (rules.loan_health, "int", {30: "Performing", 31: "Watchlist", 90: "Watchlist", 91: "Non-Performing"}),
     ],
 )
@@ -103,4 +120,4 @@ def test_percentage_rounds_exact_halves_away_from_zero(spark):
 def test_timestamps_ignore_the_sessions_daylight_saving(spark):
     skipped_hour = frame(spark, {"day": "date", "time": "string"}, [(date(2024, 9, 8), "00:30:00")])
     moment = skipped_hour.select(dates.at_time("day", "time").alias("moment"))
-    assert tuple(moment.select("moment", dates.epoch_seconds("moment")).first()) == (datetime(2024, 9, 8, 0, 30), 1725755400)
+    assert bag(moment.select("moment", dates.epoch_seconds("moment"))) == {(datetime(2024, 9, 8, 0, 30), 1725755400): 1}

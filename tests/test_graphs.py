@@ -15,7 +15,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain, hub, ring = nodes[:300], nodes[300:900], nodes[900:]
     edges = [*pairwise(chain), *((hub[0], node) for node in hub), *pairwise([*ring, ring[0]]), *pairwise(ring[::-1])]
     components = connected_components(frame(spark, {"a": "int", "b": "int"}, edges))
-    assert bag(components) == {(node, min(part)): 1 for part in (chain, hub, ring) for node in part if node != min(part)}
+    assert bag(components) == {
+        (node, min(part)): 1 for part in (chain, hub, ring) for node in part if node != min(part)
+    }
 
 
 @pytest.mark.parametrize("bank", ["small", "awkward", "empty"])
@@ -23,7 +25,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 def test_propagation_equals_ten_plain_iterations(job, bank, banks, result):
     neighbours = defaultdict(set)
     for row in defined("stg_transactions", banks[bank]).to_pylist():
-        if row["status"] == "Completed" and (row["amount"] or 0) < 0 and row["account_id"] is not None and row["merchant_name"]:
+        is_purchase = row["status"] == "Completed" and row["transaction_direction"] == "debit" and row["merchant_name"]
+        if is_purchase and row["account_id"] is not None:
             account, merchant = ("account", row["account_id"]), ("merchant", row["merchant_name"])
             neighbours[account].add(merchant)
             neighbours[merchant].add(account)
@@ -40,4 +43,6 @@ def test_propagation_equals_ten_plain_iterations(job, bank, banks, result):
     rows = {(row["node_type"], row["node_id"]): row for row in result.to_pylist()}
     assert len(rows) == result.num_rows
     assert {node: row["score"] for node, row in rows.items()} == pytest.approx(scores, rel=1e-12)
-    assert all((row["degree"], row["is_source"]) == (len(neighbours[node]), node in sources) for node, row in rows.items())
+    assert all(
+        (row["degree"], row["is_source"]) == (len(neighbours[node]), node in sources) for node, row in rows.items()
+    )

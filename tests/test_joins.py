@@ -19,7 +19,9 @@ from tests.comparing import bag, plan_of
 
 @pytest.mark.parametrize("entries", [0, 3, MAX_LITERAL_ENTRIES + 1])
 def test_lookup_gives_the_same_values_inlined_or_joined(spark, entries):
-    table = frame(spark, {"code": "string", "rate": "decimal(18,6)"}, [(f'"{n}', f"{n}.000001") for n in range(entries)])
+    table = frame(
+        spark, {"code": "string", "rate": "decimal(18,6)"}, [(f'"{n}', f"{n}.000001") for n in range(entries)]
+    )
     found = Lookup(table).attach(frame(spark, {"code": "string"}, [('"0',), ("unknown",), (None,)]))
     assert bag(found) == Counter([('"0', Decimal("0.000001") if entries else None), ("unknown", None), (None, None)])
     assert ("Join" in plan_of(found)) == (entries > MAX_LITERAL_ENTRIES)
@@ -47,7 +49,11 @@ def test_as_of_join_takes_the_latest_quote_up_to_the_day(spark):
 
 
 def test_aggregating_before_the_join_changes_nothing(spark):
-    rows = frame(spark, {"account": "string", "kind": "int", "x": "int"}, [("a", 1, 5), ("a", 2, None), ("b", 1, 7), (None, 1, 1)])
+    rows = frame(
+        spark,
+        {"account": "string", "kind": "int", "x": "int"},
+        [("a", 1, 5), ("a", 2, None), ("b", 1, 7), (None, 1, 1)],
+    )
     owners = frame(spark, {"account": "string", "owner": "int"}, [("a", 1), ("a", 1), ("a", 2), ("c", 3), (None, 4)])
     fact, measures = DeferredJoin(rows, owners, "account"), {"n": "count(*)", "total": "sum(x)", "least": "min(x)"}
     assert bag(totals(fact, ["owner", "kind"], **measures)) == bag(totals(fact.joined(), ["owner", "kind"], **measures))

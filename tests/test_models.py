@@ -61,7 +61,8 @@ BANK = {
         ("L3", "C2", "HOME", 0, "REJECTED"),
     ),
     "loan_repayments": records(
-        "repayment_id application_id payment_date amount_paid principal_paid interest_paid outstanding_balance days_overdue",
+        "repayment_id application_id payment_date amount_paid"
+        " principal_paid interest_paid outstanding_balance days_overdue",
         ("R1", "L1", "2024-01-10", 108, 100, 8, 1900, 31),
         ("R2", "L1", "2024-02-10", 107, 101, 6, 1950, 0),
     ),
@@ -92,40 +93,38 @@ def test_staging_views_come_with_their_unreadable_values(spark):
 
 
 def test_transactions_take_the_newest_rate_and_untimed_rows_come_last(warehouse):
-    assert bag(warehouse.read(TRANSACTIONS), "transaction_id", "amount_uah", "running_balance_uah", "txn_recency_rank") == Counter(
-        [("T2", 400, -10, 3), ("T3", 100, -110, 2), ("T4", 7, -117, 1), ("T1", 1000, 883, 4)]
-    )
+    found = bag(warehouse.read(TRANSACTIONS), "transaction_id", "amount_uah", "running_balance_uah", "txn_recency_rank")
+    assert found == Counter([("T2", 400, -10, 3), ("T3", 100, -110, 2), ("T4", 7, -117, 1), ("T1", 1000, 883, 4)])
 
 
 def test_an_alert_belongs_to_the_owner_of_its_own_account(warehouse):
-    assert bag(warehouse.read(FRAUD_EVENTS), "customer_id", "risk_level", "days_to_alert", "amount_vs_account_avg") == Counter(
-        [("C2", "High", 2, 150.0), ("C2", "Minimal", -65, -150.0)]
-    )
+    found = bag(warehouse.read(FRAUD_EVENTS), "customer_id", "risk_level", "days_to_alert", "amount_vs_account_avg")
+    assert found == Counter([("C2", "High", 2, 150.0), ("C2", "Minimal", -65, -150.0)])
 
 
 def test_repayments_accumulate_in_date_order(warehouse):
-    assert bag(warehouse.read(REPAYMENTS), "customer_name", "overdue_bucket", "cumulative_paid", "payment_number") == Counter(
-        [("Ana Bell", "Moderately Late", 108, 1), ("Ana Bell", "On Time", 215, 2)]
-    )
+    found = bag(warehouse.read(REPAYMENTS), "customer_name", "overdue_bucket", "cumulative_paid", "payment_number")
+    assert found == Counter([("Ana Bell", "Moderately Late", 108, 1), ("Ana Bell", "On Time", 215, 2)])
 
 
 def test_customer_mart_counts_declined_spend_and_a_loan_per_repayment(warehouse):
     mart = warehouse.read(CUSTOMER_MART)
-    assert bag(mart, "customer_name", "total_balance_uah", "lifetime_spend_uah", "churn_risk", "spend_rank_in_segment") == Counter(
-        [("Ana Bell", 110, 507, "High", 1), (None, 5, 0, "Active", 2)]
-    )
-    assert bag(mart, "total_fraud_loss_uah", "approved_loans", "total_loan_amount_uah") == Counter([(0, 2, 4000), (12, 0, 0)])
+    found = bag(mart, "customer_name", "total_balance_uah", "lifetime_spend_uah", "churn_risk", "spend_rank_in_segment")
+    assert found == Counter([("Ana Bell", 110, 507, "High", 1), (None, 5, 0, "Active", 2)])
+    found = bag(mart, "total_fraud_loss_uah", "approved_loans", "total_loan_amount_uah")
+    assert found == Counter([(0, 2, 4000), (12, 0, 0)])
 
 
 def test_loan_mart_goes_by_lowest_balance_and_worst_delay(warehouse):
-    assert bag(warehouse.read(LOAN_MART), "current_outstanding_balance", "npl_status", "pct_repaid", "exposure_rank") == Counter(
+    found = bag(warehouse.read(LOAN_MART), "current_outstanding_balance", "npl_status", "pct_repaid", "exposure_rank")
+    assert found == Counter(
         [(5000, "Performing", 0.0, 1), (1900, "Watchlist", 10.1, 2), (0, "Not Applicable", None, 3)]
     )
 
 
 def test_revenue_mart_splits_a_month_without_transactions(warehouse):
-    columns = "month", "net_revenue_uah", "fraud_cost_pct_of_revenue", "spend_mom_pct_change", "cumulative_interest_income_uah"
-    assert bag(warehouse.read(REVENUE_MART), *columns) == Counter(
+    columns = "net_revenue_uah", "fraud_cost_pct_of_revenue", "spend_mom_pct_change", "cumulative_interest_income_uah"
+    assert bag(warehouse.read(REVENUE_MART), "month", *columns) == Counter(
         [
             (date(2024, 1, 1), Decimal(5), 37.5, None, 8),
             (date(2024, 2, 1), Decimal(6), 0.0, -100.0, 14),

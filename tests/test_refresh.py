@@ -86,15 +86,19 @@ def test_restating_equals_a_full_rebuild(refreshed, staging):
 
 
 def test_a_fraud_event_is_replaced_for_ninety_days_and_doubled_later(refreshed, staging):
-    stored = refreshed(FRAUD_EVENTS, refresh.refresh_fraud_events, stored_transactions=transaction_fact.from_staging(staging))
+    stored = refreshed(
+        FRAUD_EVENTS, refresh.refresh_fraud_events, stored_transactions=transaction_fact.from_staging(staging)
+    )
     assert bag(stored, "alert_id") == {("closed",): 2, ("open",): 1}
 
 
 def test_payment_numbers_start_afresh_in_a_refresh(refreshed):
     stored = refreshed(REPAYMENTS, refresh.refresh_repayments)
-    assert bag(stored, "repayment_id", "payment_number", "cumulative_paid") == Counter([("R1", 1, 5), ("R2", 1, 6), ("R3", 1, 7)])
+    found = bag(stored, "repayment_id", "payment_number", "cumulative_paid")
+    assert found == Counter([("R1", 1, 5), ("R2", 1, 6), ("R3", 1, 7)])
 
 
 def test_payment_numbers_continue_when_restated(refreshed):
     stored = refreshed(REPAYMENTS, refresh.restate_repayments)
-    assert bag(stored, "payment_number", "cumulative_paid", "restated") == Counter([(1, 5, True), (1, 6, False), (2, 12, True)])
+    found = bag(stored, "payment_number", "cumulative_paid", "restated")
+    assert found == Counter([(1, 5, True), (1, 6, False), (2, 12, True)])

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive
 from ledgerhouse.plans.staging import Staging
-from ledgerhouse.scoring import anomalies, churn, credit_loss, fraud_confirmation, merchant_category, queries, volume_forecast
+from ledgerhouse.scoring import (
+    anomalies,
+    churn,
+    credit_loss,
+    fraud_confirmation,
+    merchant_category,
+    queries,
+    volume_forecast,
+)
 from ledgerhouse.scoring.classifier import Classifier
 from ledgerhouse.scoring.model_store import ModelStore
 from ledgerhouse.session import map_concurrently
@@ -30,7 +38,11 @@ def table(name, data_dir, *columns):
 
 @on_every_bank
 @pytest.mark.parametrize(
-    ("job", "least_auc"), [(queries.fraud_confirmation_model, 0.80), (queries.loan_default_model, 0.72), (queries.churn_model, 0.79)]
+    ("job", "least_auc"), [
+        (queries.fraud_confirmation_model, 0.80),
+        (queries.loan_default_model, 0.72),
+        (queries.churn_model, 0.79),
+    ]
 )
 def test_classifiers_rank_later_cases(job, least_auc, bank, result):
     label, probability = result.column_names[-2:]
@@ -44,8 +56,8 @@ def test_classifiers_rank_later_cases(job, least_auc, bank, result):
 @on_every_bank
 @pytest.mark.parametrize("job", [queries.merchant_category_model])
 def test_new_merchants_get_their_category(job, bank, banks, result):
-    seen = table("stg_transactions", banks[bank], "merchant_name", "transaction_date").dropna().query("merchant_name != ''")
-    first_seen = seen.groupby("merchant_name").transaction_date.min()
+    seen = table("stg_transactions", banks[bank], "merchant_name", "transaction_date").dropna()
+    first_seen = seen.query("merchant_name != ''").groupby("merchant_name").transaction_date.min()
     scored = result.to_pandas()
     assert sorted(scored.merchant_name) == sorted(first_seen[first_seen >= date(2024, 7, 1)].index)
     if bank == "large":
@@ -55,8 +67,12 @@ def test_new_merchants_get_their_category(job, bank, banks, result):
 @on_every_bank
 @pytest.mark.parametrize("job", [queries.customer_spend_clusters])
 def test_clusters_are_tight_and_distances_exact(job, bank, banks, result):
-    rows = table("fact_transactions", banks[bank], "customer_id", "merchant_category", "status", "transaction_direction")
-    debits = rows.dropna().query("status == 'Completed' and transaction_direction == 'debit' and merchant_category != ''")
+    rows = table(
+        "fact_transactions", banks[bank], "customer_id", "merchant_category", "status", "transaction_direction"
+    )
+    debits = rows.dropna().query(
+        "status == 'Completed' and transaction_direction == 'debit' and merchant_category != ''"
+    )
     counts = pd.crosstab(debits.customer_id, debits.merchant_category)
     profiles = counts.div(counts.sum(axis=1), axis=0)
     members = result.to_pandas().set_index("customer_id").sort_index()
@@ -107,8 +123,11 @@ def test_provisions_stay_within_their_bounds(job, bank, result):
 
 def test_credit_loss_foresees_the_following_years_defaults(spark, banks):
     staging = Staging.read(spark, banks["large"])
-    loans = credit_loss.expected_credit_loss(staging.loans, staging.loan_repayments, date(2023, 7, 1)).where("stage < 3").toPandas()
-    payments = table("stg_loan_repayments", banks["large"], "application_id", "payment_date", "scheduled_date", "days_overdue").dropna()
+    provisions = credit_loss.expected_credit_loss(staging.loans, staging.loan_repayments, date(2023, 7, 1))
+    loans = provisions.where("stage < 3").toPandas()
+    payments = table(
+        "stg_loan_repayments", banks["large"], "application_id", "payment_date", "scheduled_date", "days_overdue"
+    ).dropna()
     in_year = (payments.payment_date >= date(2023, 7, 1)) & (payments.scheduled_date < date(2024, 7, 1))
     turned_bad = loans.application_id.isin(payments.application_id[in_year & (payments.days_overdue > 90)])
     defaulted = turned_bad | ~loans.application_id.isin(payments.application_id)
@@ -117,17 +136,37 @@ def test_credit_loss_foresees_the_following_years_defaults(spark, banks):
 
 
 def test_each_kind_of_departure_is_named(spark):
-    usual = {"account_id": "A1", "transaction_date": "2024-01-01", "transaction_time": "12:00:00", "amount": -50, "city": "a", "channel": "POS"}
-    departures = {"amount": {"amount": -90000}, "time": {"transaction_time": "03:00:00"}, "place": {"city": "b"}, "channel": {"channel": "ATM"}}
+    usual = {
+        "account_id": "A1",
+        "transaction_date": "2024-01-01",
+        "transaction_time": "12:00:00",
+        "amount": -50,
+        "city": "a",
+        "channel": "POS",
+    }
+    departures = {
+        "amount": {"amount": -90000},
+        "time": {"transaction_time": "03:00:00"},
+        "place": {"city": "b"},
+        "channel": {"channel": "ATM"},
+    }
     rows = [usual] * 30 + [{**usual, **change, "transaction_id": reason} for reason, change in departures.items()]
     scored = anomalies.transaction_anomaly_scores(Staging(raw_bank(spark, transactions=rows)).valued_transactions)
-    assert bag(scored, "transaction_id", "main_reason") == {(None, None): 30} | {(reason, reason): 1 for reason in departures}
+    assert bag(scored, "transaction_id", "main_reason") == {(None, None): 30} | {
+        (reason, reason): 1 for reason in departures
+    }
 
 
 def test_forecast_counts_idle_days_as_zero(spark):
     days = ["2024-10-03", "2024-10-04", "2024-10-31", "2024-11-01", "2024-11-28", "2024-11-28", "2024-11-29", None]
-    rows = records("channel status transaction_date", *(("POS", "COMPLETED", day) for day in days), ("NEW", "COMPLETED", "2024-11-02"))
-    forecast = volume_forecast.channel_volume_forecast(Staging(raw_bank(spark, transactions=rows)).transactions, date(2024, 11, 1))
+    rows = records(
+        "channel status transaction_date",
+        *(("POS", "COMPLETED", day) for day in days),
+        ("NEW", "COMPLETED", "2024-11-02"),
+    )
+    forecast = volume_forecast.channel_volume_forecast(
+        Staging(raw_bank(spark, transactions=rows)).transactions, date(2024, 11, 1)
+    )
     assert bag(forecast, "channel", "baseline_count") == {("Pos", 2 / 28): 28}
     assert [row.actual_count for row in forecast.orderBy("forecast_date").collect()] == [1, *[0] * 26, 2]
 
@@ -148,7 +187,9 @@ def fraud_scores(staging, tampered):
     if tampered:
         flipped = "if(alert_date < DATE '2024-07-01', is_confirmed_fraud, NOT is_confirmed_fraud)"
         alerts = derive(alerts, is_confirmed_fraud=flipped, loss_amount="0", fraud_type="''", investigation_status="''")
-    scored = fraud_confirmation.backtest(alerts, staging.valued_transactions, ModelStore.temporary(alerts.sparkSession), date(2024, 7, 1))
+    scored = fraud_confirmation.backtest(
+        alerts, staging.valued_transactions, ModelStore.temporary(alerts.sparkSession), date(2024, 7, 1)
+    )
     assert scored.count() == alerts.where("alert_date >= DATE '2024-07-01'").count()
     return scored.drop("is_confirmed_fraud")
 
@@ -156,13 +197,17 @@ def fraud_scores(staging, tampered):
 def churn_scores(staging, tampered):
     rows = staging.transactions.where("transaction_date < DATE '2024-10-01'" if tampered else "true")
     store = ModelStore.temporary(rows.sparkSession)
-    return churn.backtest(rows, staging.accounts, staging.customers, store, date(2024, 7, 1), date(2024, 10, 1)).drop("churned")
+    cutoffs = date(2024, 7, 1), date(2024, 10, 1)
+    return churn.backtest(rows, staging.accounts, staging.customers, store, *cutoffs).drop("churned")
 
 
 def merchant_scores(staging, tampered):
     hidden = F.lit(tampered) & (F.col("transaction_date") >= date(2024, 7, 1))
-    rows = derive(staging.transactions, merchant_category=F.when(hidden, "Hidden").otherwise(F.col("merchant_category")))
-    return merchant_category.backtest(rows, ModelStore.temporary(rows.sparkSession), date(2024, 7, 1)).drop("actual_category")
+    rows = derive(
+        staging.transactions, merchant_category=F.when(hidden, "Hidden").otherwise(F.col("merchant_category"))
+    )
+    store = ModelStore.temporary(rows.sparkSession)
+    return merchant_category.backtest(rows, store, date(2024, 7, 1)).drop("actual_category")
 
 
 def forecast_scores(staging, tampered):

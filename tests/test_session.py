@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerhouse.files import SharedPath
-from ledgerhouse.session import CHECKPOINT_SETTING, materialize, scratch_folder
+from ledgerhouse.session import CHECKPOINT_SETTING, materialize, scratch_folder, short_lived_scratch
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
@@ -18,11 +18,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
 
 
-def test_existing_paths_are_never_taken_over(spark, tmp_path):
+def test_a_short_lived_scope_releases_only_its_own_folders(spark):
+    before = scratch_folder(spark, "rows")
+    with short_lived_scratch():
+        inside = scratch_folder(spark, "rows")
+    assert [SharedPath(spark, folder).exists() for folder in (before, inside)] == [True, False]
+
+
+def test_a_control_file_is_never_overwritten(spark, tmp_path):
     folder = SharedPath(spark, str(tmp_path))
     (folder / "note").create_text("перший")
     with pytest.raises(FileExistsError):
         (folder / "note").create_text("second")
-    with pytest.raises(FileExistsError):
-        folder.create_temporary_folder()
     assert (folder / "note").read_text() == "перший"

@@ -44,12 +44,16 @@ def test_amount_quantiles_are_real_amounts_near_their_rank(job, bank, banks, res
         assert row["debit_count"] == len(amounts)
         for name, quantile in QUANTILES.items():
             assert row[name] in amounts
-            assert bisect_left(amounts, row[name]) + 1 - slack <= quantile * len(amounts) <= bisect_right(amounts, row[name]) + slack
+            first, last = bisect_left(amounts, row[name]) + 1, bisect_right(amounts, row[name])
+            assert first - slack <= quantile * len(amounts) <= last + slack
 
 
 @pytest.mark.parametrize("job", [queries.approx_spend_percentile])
 def test_spend_percentile(job, bank, banks, result):
-    spend = {row["customer_id"]: row["lifetime_spend_uah"] for row in defined("spend_rank", banks[bank]).drop_null().to_pylist()}
+    spend = {
+        row["customer_id"]: row["lifetime_spend_uah"]
+        for row in defined("spend_rank", banks[bank]).drop_null().to_pylist()
+    }
     rows, ascending = result.sort_by("lifetime_spend_uah").to_pylist(), sorted(spend.values())
 
     assert sorted((row["customer_id"], row["lifetime_spend_uah"]) for row in rows) == sorted(spend.items())

@@ -36,7 +36,9 @@ def replay(spark, tmp_path):
             for feed, rows in deliveries.items():
                 (tmp_path / feed).mkdir(exist_ok=True)
                 pq.write_table(arrow_table(raw_layout(feed), rows[number]), tmp_path / feed / f"{number}.parquet")
-            return job(*(watch_deliveries(spark, str(tmp_path / feed), feed) for feed in deliveries), str(tmp_path / "table"))
+            return job(
+                *(watch_deliveries(spark, str(tmp_path / feed), feed) for feed in deliveries), str(tmp_path / "table")
+            )
 
         crash_after_storing(land(0))
         return land(1).catch_up()
@@ -57,8 +59,16 @@ def test_each_landed_line_is_loaded_or_quarantined_once(spark, tmp_path):
 
 def test_copies_go_and_corrections_stay(replay):
     rows = partial(records, "transaction_id transaction_date city received_date")
-    first = rows(("T1", "2020-01-01", "a", "2020-01-01"), ("T1", "2020-01-01", "a", "2020-01-02"), (None, None, None, "2020-01-01"))
-    second = rows(("T1", "2020-01-01", "a", "2024-12-01"), ("T1", "2020-01-01", "A", "2024-12-01"), (None, None, None, "2024-12-01"))
+    first = rows(
+        ("T1", "2020-01-01", "a", "2020-01-01"),
+        ("T1", "2020-01-01", "a", "2020-01-02"),
+        (None, None, None, "2020-01-01"),
+    )
+    second = rows(
+        ("T1", "2020-01-01", "a", "2024-12-01"),
+        ("T1", "2020-01-01", "A", "2024-12-01"),
+        (None, None, None, "2024-12-01"),
+    )
     stored = replay(ingest.unique_transactions, transactions=[first, second])
     assert bag(stored, "transaction_id", "city") == Counter([("T1", "a"), ("T1", "A"), (None, None)])
 
@@ -68,13 +78,18 @@ def test_review_queue_holds_flagged_and_large_transactions(spark, replay):
     staging = Staging(raw_bank(spark, accounts=records("account_id customer_id", ("A1", "C1")), exchange_rates=rates))
     rows = partial(records, "account_id amount currency is_flagged")
     deliveries = [rows(("A1", -2, "usd", True), ("A1", 1000, "USD", False)), rows(("A9", 1001, "GBP", None))]
-    stored = replay(partial(transactions.review_queue, owners=staging.owners, rates_to_base=staging.base_rates), transactions=deliveries)
+    stored = replay(
+        partial(transactions.review_queue, owners=staging.owners, rates_to_base=staging.base_rates),
+        transactions=deliveries,
+    )
     assert bag(stored, "customer_id", "amount_uah") == Counter([("C1", 80), (None, 1001)])
 
 
 def test_balances_take_in_late_rows(replay):
     rows = partial(records, "transaction_id account_id transaction_date transaction_time amount")
-    first = rows(("T2", "A1", "2024-05-02", "10:00:00", 10), ("T3", "A2", None, None, None), ("T4", None, None, None, 1))
+    first = rows(
+        ("T2", "A1", "2024-05-02", "10:00:00", 10), ("T3", "A2", None, None, None), ("T4", None, None, None, 1)
+    )
     second = rows(("T9", "A1", "2024-05-01", "10:00:00", -3), (None, "A1", "2024-05-02", "10:00:00", None))
     stored = replay(transactions.account_balances, transactions=[first, second])
     assert bag(stored) == Counter([("A1", 3, 7, datetime(2024, 5, 2, 10), "T2"), ("A2", 1, None, None, None)])
@@ -99,13 +114,20 @@ def test_a_late_row_joins_two_sessions_across_months(replay):
 
 def test_an_older_alert_version_never_replaces_a_newer_one(replay):
     rows = partial(records, "alert_id received_date risk_score")
-    deliveries = [rows(("F1", "2024-06-01", 10), ("F2", "2024-01-01", 30)), rows(("F1", "2024-01-01", 90), ("F2", "2024-06-01", 60))]
-    assert bag(replay(alerts.current_alerts, fraud_alerts=deliveries), "risk_level") == Counter([("Minimal",), ("Medium",)])
+    deliveries = [
+        rows(("F1", "2024-06-01", 10), ("F2", "2024-01-01", 30)),
+        rows(("F1", "2024-01-01", 90), ("F2", "2024-06-01", 60)),
+    ]
+    found = bag(replay(alerts.current_alerts, fraud_alerts=deliveries), "risk_level")
+    assert found == Counter([("Minimal",), ("Medium",)])
 
 
 def test_alerts_match_whichever_side_comes_first(replay):
     alerted, paid = partial(records, "transaction_id alert_date"), partial(records, "transaction_id transaction_date")
-    fraud_alerts = [alerted(("T1", "2024-05-08"), ("T1", "2024-05-09"), ("T0", "2020-01-02")), alerted(("T2", "2024-05-01"), ("T2", "2024-04-30"))]
+    fraud_alerts = [
+        alerted(("T1", "2024-05-08"), ("T1", "2024-05-09"), ("T0", "2020-01-02")),
+        alerted(("T2", "2024-05-01"), ("T2", "2024-04-30")),
+    ]
     deliveries = [paid(("T2", "2024-05-01"), (None, None)), paid(("T1", "2024-05-01"), ("T0", "2020-01-01"))]
     matches = replay(alerts.alert_matches, fraud_alerts=fraud_alerts, transactions=deliveries)
     assert bag(matches, "transaction_id", "days_to_alert") == Counter([("T0", 1), ("T1", 7), ("T2", 0)])
@@ -128,5 +150,7 @@ def test_loan_status_follows_payments_of_approved_loans(spark, replay):
     applications = records("application_id status", ("L1", "APPROVED"), ("L1", "approved"), ("L2", "REJECTED"))
     rows = partial(records, "application_id amount_paid outstanding_balance days_overdue")
     deliveries = [rows(("L1", 5, 80, 0), ("L2", 1, 1, 1)), rows(("L1", None, 90, 91))]
-    job = partial(loans.loan_status, applications=Staging(raw_bank(spark, loan_applications=applications)).loan_applications)
+    job = partial(
+        loans.loan_status, applications=Staging(raw_bank(spark, loan_applications=applications)).loan_applications
+    )
     assert bag(replay(job, loan_repayments=deliveries)) == {("L1", 2, 5, 91, 80, None, "Non-Performing"): 1}

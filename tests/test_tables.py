@@ -21,7 +21,13 @@ from tests.banks import frame
 from tests.comparing import bag
 
 LAYOUT = {"id": "string", "day": "date", "value": "int"}
-STORED = [("a", "2024-01-31", 1), ("b", "2024-02-01", 2), ("b", "2024-03-05", 3), (None, "2024-03-06", 4), ("c", None, 5)]
+STORED = [
+    ("a", "2024-01-31", 1),
+    ("b", "2024-02-01", 2),
+    ("b", "2024-03-05", 3),
+    (None, "2024-03-06", 4),
+    ("c", None, 5),
+]
 
 
 @pytest.fixture
@@ -58,7 +64,8 @@ def test_a_write_that_fails_leaves_the_earlier_rows(spark, table):
 def test_upsert_rewrites_only_the_months_that_lose_rows(spark, table):
     before = table.current()
     upsert(table, frame(spark, LAYOUT, [("a", "2024-03-09", 6)]), Replacing("id"))
-    assert sorted(number for folder, number in table.current().folders.items() if folder in before.folders) == [0, 202402, 202403]
+    untouched = [number for folder, number in table.current().folders.items() if folder in before.folders]
+    assert sorted(untouched) == [0, 202402, 202403]
     assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == ["202401"]
     assert table.read(before).count() == len(STORED)
 
@@ -79,7 +86,12 @@ def test_which_rows_a_batch_replaces(spark, table, replacing, kept):
 
 
 def test_sync_follows_the_batch_and_forgets_removed_values(spark, table):
-    upsert(table, frame(spark, {"day": "date", "id": "string"}, [("2024-04-01", "a")]), Replacing("id"), OnSchemaChange.SYNC)
+    upsert(
+        table,
+        frame(spark, {"day": "date", "id": "string"}, [("2024-04-01", "a")]),
+        Replacing("id"),
+        OnSchemaChange.SYNC,
+    )
     assert table.read().columns == ["day", "id"]
     folders = table.current().folders
     upsert(table, frame(spark, LAYOUT, [("d", "2024-04-02", 8)]), Replacing("id"), OnSchemaChange.SYNC)
@@ -88,12 +100,19 @@ def test_sync_follows_the_batch_and_forgets_removed_values(spark, table):
 
 
 def test_sync_converts_retyped_columns(spark, table):
-    upsert(table, frame(spark, LAYOUT | {"value": "string"}, [("a", "2024-04-01", "x")]), Replacing("id"), OnSchemaChange.SYNC)
+    upsert(
+        table,
+        frame(spark, LAYOUT | {"value": "string"}, [("a", "2024-04-01", "x")]),
+        Replacing("id"),
+        OnSchemaChange.SYNC,
+    )
     assert values(table) == ["2", "3", "4", "5", "x"]
 
 
 def test_ignore_keeps_the_layout_and_refuses_a_batch_that_lacks_a_column(spark, table):
-    wider = frame(spark, {"extra": "int", "value": "bigint", "day": "date", "id": "string"}, [(0, 6, "2024-04-01", "a")])
+    wider = frame(
+        spark, {"extra": "int", "value": "bigint", "day": "date", "id": "string"}, [(0, 6, "2024-04-01", "a")]
+    )
     upsert(table, wider, Replacing("id"))
     stored = table.current()
     with pytest.raises(ValueError, match="value"):
@@ -110,10 +129,16 @@ def test_only_rows_after_the_latest_date_are_new(spark, table):
     assert rows_after_latest(rows, table.replace(rows.limit(0))).count() == 3
 
 
-@pytest.mark.parametrize("stops", [[], [date(2024, 5, 1), date(2024, 5, 1), date(2024, 5, 2)]], ids=["together", "singly"])
+@pytest.mark.parametrize(
+    "stops", [[], [date(2024, 5, 1), date(2024, 5, 1), date(2024, 5, 2)]], ids=["together", "singly"]
+)
 def test_deliveries_give_the_same_table_wherever_the_job_stops(spark, tmp_path, stops):
     sent = [("a", 1, 1), (None, 2, 1), ("b", 3, 1), ("a", 4, 2), (None, 5, 2), ("a", 6, 3), ("a", 6, 3)]
-    rows = frame(spark, {"id": "string", "value": "int", "received_date": "date"}, [(*row, date(2024, 5, day)) for *row, day in sent])
+    rows = frame(
+        spark,
+        {"id": "string", "value": "int", "received_date": "date"},
+        [(*row, date(2024, 5, day)) for *row, day in sent],
+    )
     table = Table(spark, str(tmp_path))
     for through in [*stops, None, None]:
         apply_deliveries(table, rows, "id", through)

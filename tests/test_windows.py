@@ -39,7 +39,9 @@ def total(rows):
 
 
 def skewed(spark, rows=30_000, time="id"):
-    return slicing_early(spark).range(rows, numPartitions=16).selectExpr("if(id % 3 = 0, -1, id) AS key", f"{time} AS time")
+    return slicing_early(spark).range(rows, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, -1, id) AS key", f"{time} AS time"
+    )
 
 
 def largest_partition(rows):
@@ -51,9 +53,13 @@ def largest_partition(rows):
 def test_running_and_overall_totals(any_slicing, copies):
     rows = made_up_rows(copies)
     table = frame(any_slicing, LAYOUT, rows)
-    totalled = with_totals(table, plan_slices(table, ["key"], ["time"]), ORDER, {"so_far": "value", "number": "1"}, {"whole": "value"})
+    totalled = with_totals(
+        table, plan_slices(table, ["key"], ["time"]), ORDER, {"so_far": "value", "number": "1"}, {"whole": "value"}
+    )
     assert bag(totalled) == Counter(
-        (*row, total(group[:number]), number, total(group)) for group in ordered_groups(rows) for number, row in enumerate(group, 1)
+        (*row, total(group[:number]), number, total(group))
+        for group in ordered_groups(rows)
+        for number, row in enumerate(group, 1)
     )
 
 
@@ -62,7 +68,9 @@ def test_previous_row(any_slicing, copies):
     rows = made_up_rows(copies)
     table = frame(any_slicing, LAYOUT, rows)
     assert bag(with_previous(table, plan_slices(table, ["key"], ["time"]), ORDER)) == Counter(
-        (*row, group[index - 1][1:] if index else None) for group in ordered_groups(rows) for index, row in enumerate(group)
+        (*row, group[index - 1][1:] if index else None)
+        for group in ordered_groups(rows)
+        for index, row in enumerate(group)
     )
 
 
@@ -86,9 +94,18 @@ def test_ranks(any_slicing, copies):
     def rank(value, values):
         return 1 + sum(other is not None and (value is None or other > value) for other in values)
 
-    ranked = with_ranks(frame(any_slicing, LAYOUT, rows), {"a": Ranking("time"), "b": Ranking("value", ["key"])}, count_as="n")
+    ranked = with_ranks(
+        frame(any_slicing, LAYOUT, rows), {"a": Ranking("time"), "b": Ranking("value", ["key"])}, count_as="n"
+    )
     assert bag(ranked) == Counter(
-        (key, time, value, rank(time, [row[1] for row in rows]), rank(value, [row[2] for row in rows if row[0] == key]), len(rows))
+        (
+            key,
+            time,
+            value,
+            rank(time, [row[1] for row in rows]),
+            rank(value, [row[2] for row in rows if row[0] == key]),
+            len(rows),
+        )
         for key, time, value in rows
     )
 
