@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.columns import Layout, conform, derive, summarize
 from ledgerhouse.session import materialize
 from ledgerhouse.sources.schemas import RECEIVED_DATE
-from ledgerhouse.sources.table import UNDATED, ByMonth, Snapshot, Table
+from ledgerhouse.sources.table import PARTITION, UNDATED, ByMonth, Snapshot, Table
 
 LAST_DELIVERY = "last_delivery"
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class OnSchemaChange(Enum):
     """What to do when a batch's columns differ from the table's."""
@@ -74,18 +77,22 @@ def upsert(
         raise ValueError(f"The batch lacks columns of {table.path}: {', '.join(changes.removed)}")
     inserted = table.write(conform(batch, stored.layout) if keeps_layout else batch)
 
-    # Stored, the keys have a known size: a usual batch is broadcast and the table is not shuffled.
-    keys = materialize(table.read(inserted).selectExpr(f"`{replacing.key}` AS _batch_key").distinct())
+    replaced = _replaced_keys(table, stored, table.read(inserted), replacing)
+    keys_per_partition = dict(replaced.groupBy(PARTITION).count().collect())
     # Old files read a new column as null. Removed values must go, or they would return with their name.
-    if not keeps_layout and (changes.removed or changes.retyped):
-        touched = set(stored.folders.values())
-    else:
-        touched = _partitions_losing_rows(table, stored, keys, replacing)
-
-    result = replace(stored.only(lambda number: number not in touched), layout=inserted.layout) + inserted
-    if touched:
-        survivors = _survivors(table, stored.only(touched.__contains__), keys, replacing)
-        result += table.write(conform(derive(survivors, **dict.fromkeys(changes.added, "NULL")), inserted.layout))
+    rewrites_all = not keeps_layout and bool(changes.removed or changes.retyped)
+    reopened = ByMonth.number_of(replacing.all_after) if replacing.all_after else math.inf
+
+    def is_touched(partition: int) -> bool:
+        return rewrites_all or partition in keys_per_partition or partition >= reopened
+
+    result = replace(stored.only(lambda partition: not is_touched(partition)), layout=inserted.layout) + inserted
+    if (touched := stored.only(is_touched)).folders:
+        # Even a large batch replaces few keys. Broadcast, they leave the surviving rows where they lie.
+        are_few = sum(keys_per_partition.values()) <= MAX_BROADCAST_KEYS
+        survivors = _survivors(table, touched, F.broadcast(replaced) if are_few else replaced, replacing)
+        widened = derive(survivors, **dict.fromkeys(changes.added, "NULL"))
+        result += table.write(conform(widened, inserted.layout), rebalance=not are_few)
     table.publish(result, **progress)
     return table
 
@@ -141,14 +148,15 @@ def _matches_batch(table: Table, replacing: Replacing) -> Column:
     return same_key & (F.col(table.partitioning.column) >= replacing.only_from)
 
 
-def _partitions_losing_rows(table: Table, stored: Snapshot, keys: DataFrame, replacing: Replacing) -> set[int]:
-    touched: set[int] = set()
-    if replacing.all_after:
-        touched = {number for number in stored.folders.values() if number >= ByMonth.number_of(replacing.all_after)}
+def _replaced_keys(table: Table, stored: Snapshot, batch: DataFrame, replacing: Replacing) -> DataFrame:
+    """The batch's keys that replace stored rows, each with the partitions of those rows."""
+    key = F.col(replacing.key).alias("_batch_key")
     if replacing.only_from:
-        stored = stored.only(lambda number: number >= ByMonth.number_of(replacing.only_from))
-    candidates = table.read(stored.only(lambda number: number not in touched))
-    return touched | table.partitions_of(candidates.join(keys, _matches_batch(table, replacing), "left_semi"))
+        stored = stored.only(lambda partition: partition >= ByMonth.number_of(replacing.only_from))
+    # Stored, the keys have a known size, so Spark can broadcast them or else split the table's hot keys.
+    batch_keys = materialize(batch.select(key).distinct())
+    matches = table.read(stored).join(batch_keys, _matches_batch(table, replacing), "left_semi")
+    return materialize(matches.select(key, table.partition_number().alias(PARTITION)).distinct())
 
 
 def _survivors(table: Table, touched: Snapshot, keys: DataFrame, replacing: Replacing) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgerhouse.functions.text import surrogate_key
 from ledgerhouse.operators.joins import DeferredJoin
 from ledgerhouse.operators.slicing import plan_slices
 from ledgerhouse.operators.windows import with_totals
+from ledgerhouse.session import materialize
 
 LAYOUT = {
     "event_id": "string",
@@ -53,20 +54,29 @@ def with_detection_delay(alerts: DataFrame) -> DataFrame:
     return derive(alerts, days_to_alert=days_between("transaction_date", "alert_date"))
 
 
-def alerts_in_context(alerts: DataFrame, transaction_fact: DataFrame, owners: DataFrame) -> DeferredJoin:
-    """Alerts with their transaction, valued or not, and with the owner of the account that the alert names."""
+def alerted_transactions(alerts: DataFrame, transaction_fact: DataFrame) -> DataFrame:
+    """The details of the transactions, valued or not, that have an alert.
+
+    An outer join from the alerts could not broadcast them. This join can, and then the fact is never shuffled.
+    """
     details = [name for name in transaction_fact.columns if name in _TRANSACTION_DETAILS]
     transactions = transaction_fact.select(*details).withColumnRenamed("amount_uah", "transaction_amount_uah")
-    # An outer join cannot broadcast the alerts. This one can, and then the fact is never shuffled.
-    alerted = transactions.join(alerts.select("transaction_id"), "transaction_id", "left_semi")
-    return DeferredJoin(alerts.join(alerted, "transaction_id", "left"), owners, "account_id")
+    return transactions.join(alerts.select("transaction_id"), "transaction_id", "left_semi")
+
+
+def alerts_in_context(alerts: DataFrame, transaction_fact: DataFrame, owners: DataFrame) -> DeferredJoin:
+    """Alerts with their transaction, and with the owner of the account that the alert itself names."""
+    traced = alerts.join(alerted_transactions(alerts, transaction_fact), "transaction_id", "left")
+    return DeferredJoin(traced, owners, "account_id")
 
 
 def build(alerts: DataFrame, transaction_fact: DataFrame, owners: DataFrame) -> DataFrame:
     """Build the fact from staged alerts. An account's average covers its alerted transactions only."""
     order = ["alert_id", "transaction_id"]
     slicing = plan_slices(alerts, ["account_id"], order)
-    owned = slicing.left_join(alerts_in_context(alerts, transaction_fact, owners).rows, owners)
+    # Stored, so that the second pass over a large account does not search the transaction fact again.
+    transactions = materialize(alerted_transactions(alerts, transaction_fact))
+    owned = slicing.left_join(alerts.join(transactions, "transaction_id", "left"), owners)
     account_sums = {"_amount": "transaction_amount_uah", "_valued": "int(transaction_amount_uah IS NOT NULL)"}
     # Subtracting before dividing keeps the difference exact, however large the amounts are.
     deviation = ratio("transaction_amount_uah * CAST(_valued AS DECIMAL(11,0)) - _amount", "_valued")

@@ -16,7 +16,7 @@ from ledgerhouse.operators.windows import add_known, with_totals
 from ledgerhouse.plans.cleaning import clean_transactions, with_timestamp
 from ledgerhouse.plans.currency import with_base_amount
 from ledgerhouse.plans.staging import Staging
-from ledgerhouse.session import materialize
+from ledgerhouse.session import map_concurrently, materialize
 
 LAYOUT = {
     "transaction_id": "string",
@@ -84,19 +84,28 @@ def build(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, only: DataFr
 
 
 def build_after(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, day: date) -> DataFrame:
-    """The rows of :func:`build` that are dated after ``day``, without sorting the history before it.
+    """The rows of :func:`build` that are dated after ``day``. Of older rows only five columns are read.
 
     Timed rows up to that day precede all the wanted ones, so they matter only as an opening balance
-    and a count per account. Untimed rows sort last whatever their date and take part in full.
+    and a count per account. Untimed rows sort last whatever their date, so the few old ones do take
+    part; their id and date are enough to place them among the new ones.
     """
     wanted = F.col("transaction_date") > day
-    precedes = F.col("transaction_date").isNotNull() & ~wanted & clock_time("transaction_time").isNotNull()
-    history = DeferredJoin(raw.where(precedes), owners, "account_id")
-    openings = materialize(totals(history, ["account_id"], _opening="sum(amount)", _earlier_rows="count(*)"))
+    older = raw.where(F.col("transaction_date").isNull() | ~wanted)
+    is_timed = F.col("transaction_date").isNotNull() & clock_time("transaction_time").isNotNull()
+    history = DeferredJoin(older.where(is_timed), owners, "account_id")
+    openings, untimed = map_concurrently(
+        raw.sparkSession,
+        materialize,
+        [
+            totals(history, ["account_id"], _opening="sum(amount)", _earlier_rows="count(*)"),
+            older.where(~is_timed).select("transaction_id", "account_id", "transaction_date", "amount"),
+        ],
+    )
 
-    recent = build(raw.where(~precedes), rates_to_base, owners).where(wanted)
+    recent = build(raw.where(wanted).unionByName(untimed, allowMissingColumns=True), rates_to_base, owners)
     continued = derive(
-        join_null_safe(recent, openings, ["account_id"], "left"),
+        join_null_safe(recent.where(wanted), openings, ["account_id"], "left"),
         running_balance_uah=add_known("_opening", "running_balance_uah"),
         txn_recency_rank="txn_recency_rank + if(transaction_timestamp IS NULL, coalesce(_earlier_rows, 0), 0)",
     )

@@ -32,9 +32,11 @@ _ALERT_COLUMNS = ["alert_id", "transaction_id", "alert_date", "is_confirmed_frau
 
 def alert_cases(alerts: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per alert row, with one version of its valued transaction as the struct ``paid``."""
+    details = ["transaction_timestamp", "amount_uah", "channel", "status", "is_flagged"]
     alerted = transactions.join(alerts.select("transaction_id"), "transaction_id", "left_semi")
-    details = "struct(transaction_timestamp, amount_uah, channel, status, is_flagged)"
-    latest = summarize(alerted, ["transaction_id"], paid=f"max({details})")
+    # Dropping copies first also frees Spark to split the join, should one id hold very many rows.
+    versions = alerted.select("transaction_id", *details).distinct()
+    latest = summarize(versions, ["transaction_id"], paid=F.max(F.struct(*details)))
     return alerts.select(*_ALERT_COLUMNS, "alert_type", "risk_score").join(latest, "transaction_id", "left")
 
 

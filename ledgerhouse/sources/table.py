@@ -97,10 +97,9 @@ class Table:
         reader = self.spark.read.schema(ddl(snapshot.layout)).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in snapshot.folders))
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The numbers of the partitions that some rows belong in."""
-        number = self.partitioning.number() if self.partitioning else F.lit(0)
-        return {row[0] for row in rows.select(number).distinct().collect()}
+    def partition_number(self) -> Column:
+        """The partition that a row belongs in."""
+        return self.partitioning.number() if self.partitioning else F.lit(0)
 
     def replace(self, rows: DataFrame, **progress: str | int) -> Table:
         """Create the table, or replace all of it."""
@@ -119,16 +118,20 @@ class Table:
         """Rewrite a table that many small appends have scattered over many folders."""
         self.replace(self.read(), **self.current().progress)
 
-    def write(self, rows: DataFrame) -> Snapshot:
-        """Write rows to a new folder. They stay invisible until a snapshot with them is published."""
+    def write(self, rows: DataFrame, rebalance: bool = True) -> Snapshot:
+        """Write rows to a new folder. They stay invisible until a snapshot with them is published.
+
+        Rebalancing merges small partitions and splits large ones, so that files come out well sized.
+        Rows that come straight from the table's own files do not need it.
+        """
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self.partitioning is None:
             rows.write.parquet(f"{target}/{PARTITION}=0")
         else:
-            # Rebalancing merges small partitions and splits large ones, so files come out well sized.
-            numbered = rows.withColumn(PARTITION, self.partitioning.number())
-            numbered.hint("rebalance", PARTITION).write.parquet(target, partitionBy=PARTITION)
+            numbered = rows.withColumn(PARTITION, self.partition_number())
+            arranged = numbered.hint("rebalance", PARTITION) if rebalance else numbered
+            arranged.write.parquet(target, partitionBy=PARTITION)
         return Snapshot(dict(rows.dtypes), self._partitions_in(folder))
 
     def publish(self, snapshot: Snapshot, **progress: str | int) -> None:

@@ -35,7 +35,7 @@ def unique_transactions(raw: DataFrame, folder: str) -> LiveTable:
     """
 
     def store(table: Table, batch: DataFrame, **progress: int) -> None:
-        months = table.partitions_of(batch)
+        months = {month for (month,) in batch.select(table.partition_number()).distinct().collect()}
         seen = table.read(table.current().only(months.__contains__))
         table.append(join_null_safe(batch.distinct(), seen, batch.columns, "left_anti"), **progress)
 

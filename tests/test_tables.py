@@ -80,7 +80,9 @@ def test_upsert_rewrites_only_the_months_that_lose_rows(spark, table):
         (Replacing("id", all_after=date(2024, 3, 5)), [2, 3]),
     ],
 )
-def test_which_rows_a_batch_replaces(spark, table, replacing, kept):
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_which_rows_a_batch_replaces(spark, table, monkeypatch, replacing, kept, max_broadcast_keys):
+    monkeypatch.setattr("ledgerhouse.operators.upsert.MAX_BROADCAST_KEYS", max_broadcast_keys)
     batch = frame(spark, LAYOUT, [(key, "2024-04-01", 9) for key in ("a", "c", None)])
     assert values(upsert(table, batch, replacing)) == [*kept, 9, 9, 9]
 
