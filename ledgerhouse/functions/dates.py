@@ -21,6 +21,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def calendar_months(start: Column | str, end: Column | str) -> Column:
+    """The number of month boundaries between two dates."""
+    return month_number(end) - month_number(start)
+
+
 def last_reported_month(as_of: date) -> date:
     """The first day of the month that holds the last day before ``as_of``."""
     return (as_of - timedelta(days=1)).replace(day=1)

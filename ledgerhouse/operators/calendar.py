@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive
+from ledgerhouse.functions.dates import calendar_months
 
 
 def fill_months(
@@ -20,6 +21,7 @@ def fill_months(
     that follows it, so no calendar is joined and the rows keep their partitioning.
     """
     following = F.lead("month").over(Window.partitionBy(*by).orderBy("month"))
-    spans = derive(series, _first="month", _last=F.coalesce(F.add_months(following, -1), F.lit(through), "month"))
-    expanded = derive(spans, month="explode(sequence(_first, _last, INTERVAL 1 MONTH))")
-    return derive(expanded, **{name: f"if(month = _first, {name}, 0)" for name in measures}).drop("_first", "_last")
+    spans = derive(series, _last=F.coalesce(F.add_months(following, -1), F.lit(through), "month"))
+    expanded = derive(spans, _step=F.explode(F.sequence(F.lit(0), calendar_months("month", "_last"))))
+    zero_when_idle = {name: f"if(_step = 0, {name}, 0)" for name in measures}
+    return derive(expanded, month="add_months(month, _step)", **zero_when_idle).drop("_last", "_step")

@@ -85,20 +85,20 @@ def mart_customer_360(spark: SparkSession, data_dir: str, as_of: date = REPORTIN
     """A profile of each customer, top spender first."""
     staging = Staging.read(spark, data_dir, as_of)
     mart = customer_mart.build(staging.customers, staging.accounts, Facts.from_staging(staging), as_of)
-    return customer_mart.in_order(_published(CUSTOMER_MART, mart))
+    return _published(CUSTOMER_MART, mart)
 
 
 def mart_loan_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of each loan application, largest exposure first."""
     staging = Staging.read(spark, data_dir)
-    return loan_mart.in_order(_published(LOAN_MART, loan_mart.build(staging.loans, staging.loan_payments)))
+    return _published(LOAN_MART, loan_mart.build(staging.loans, staging.loan_payments))
 
 
 def mart_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, interest, fraud losses and their trends, oldest month first."""
     staging = Staging.read(spark, data_dir)
     mart = revenue_mart.build(staging.owned_transactions, staging.loan_payments, staging.fraud_alerts)
-    return revenue_mart.in_order(_published(REVENUE_MART, mart))
+    return _published(REVENUE_MART, mart)
 
 
 def fact_transactions_incremental(spark: SparkSession, data_dir: str, cutoff: date = REPLAY_CUTOFF) -> DataFrame:
@@ -166,7 +166,9 @@ def warehouse_refresh(
 
 
 def _published(name: str, mart: DataFrame) -> DataFrame:
-    return Warehouse.temporary(mart.sparkSession).table(name).replace(mart).read()
+    warehouse = Warehouse.temporary(mart.sparkSession)
+    warehouse.table(name).replace(mart)
+    return warehouse.read(name)
 
 
 def _replay(

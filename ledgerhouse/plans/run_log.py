@@ -1,9 +1,10 @@
-"""What happened to each table in each run, kept as one small JSON file per table and run."""
+"""What happened to each table in each run, kept as small JSON files."""
 
 from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,16 @@ KEPT = "kept"
 _SCHEMA = "run_no int, table_name string, status string, seconds double, message string"
 
 
+@dataclass(frozen=True)
+class RunParameters:
+    """What a run was asked to do, so that it can be resumed on the same terms."""
+
+    as_of: date
+    full_refresh: bool = False
+    lookback_days: int = 0
+    export_folder: str | None = None
+
+
 @dataclass(frozen=True)
 class Outcome:
     """``KEPT`` means that the run resumed another one, which had finished the table."""
@@ -33,7 +44,7 @@ class Outcome:
 
 
 class RunLog:
-    """The runs of one warehouse, numbered from 1."""
+    """The runs of one warehouse, numbered from 1: a file of parameters and a folder of outcomes each."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -41,28 +52,29 @@ class RunLog:
 
     def last_run(self) -> int:
         """The number of the latest run, finished or not; 0 if there has been none."""
-        return int(self._folder.last_name("[0-9]*") or 0)
+        return int((self._folder.last_name("*.parameters") or "0").removesuffix(".parameters"))
 
-    def start_run(self, **parameters: str | int | bool) -> int:
+    def start_run(self, parameters: RunParameters) -> int:
         run_no = self.last_run() + 1
-        (self._run_folder(run_no) / "_parameters").create_text(json.dumps(parameters))
+        self._path(run_no, ".parameters").create_text(json.dumps(asdict(parameters), default=date.isoformat))
         return run_no
 
-    def parameters(self, run_no: int) -> dict:
-        return json.loads((self._run_folder(run_no) / "_parameters").read_text())
+    def parameters(self, run_no: int) -> RunParameters:
+        stored = json.loads(self._path(run_no, ".parameters").read_text())
+        return RunParameters(date.fromisoformat(stored.pop("as_of")), **stored)
 
-    def record(self, outcome: Outcome) -> Outcome:
-        (self._run_folder(outcome.run_no) / f"{outcome.table_name}.json").create_text(json.dumps(asdict(outcome)))
-        return outcome
+    def record(self, outcome: Outcome) -> None:
+        self._path(outcome.run_no, f"/{outcome.table_name}.json").create_text(json.dumps(asdict(outcome)))
 
     def outcomes(self, run_no: int) -> list[Outcome]:
         """A table that was still being built when its run was killed has no outcome."""
-        folder = self._run_folder(run_no)
+        folder = self._path(run_no)
         return [Outcome(**json.loads((folder / name).read_text())) for name in folder.names("*.json")]
 
     def history(self) -> DataFrame:
         """One row per run and table."""
-        return self._spark.read.schema(_SCHEMA).json(str(self._folder), recursiveFileLookup=True)
+        reader = self._spark.read.schema(_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="*.json")
+        return reader.json(str(self._folder))
 
-    def _run_folder(self, run_no: int) -> SharedPath:
-        return self._folder / f"{run_no:08d}"
+    def _path(self, run_no: int, suffix: str = "") -> SharedPath:
+        return self._folder / f"{run_no:08d}{suffix}"

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.functions.columns import summarize, union_all
@@ -23,10 +23,11 @@ from ledgerhouse.plans import (
     transaction_fact,
 )
 from ledgerhouse.plans.facts import Facts
-from ledgerhouse.plans.run_log import ERROR, KEPT, SKIPPED, SUCCESS, Outcome, RunLog
+from ledgerhouse.plans.run_log import ERROR, KEPT, SKIPPED, SUCCESS, Outcome, RunLog, RunParameters
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.session import map_concurrently, scratch_folder
 from ledgerhouse.sources.csv_load import FeedStore
+from ledgerhouse.sources.export_files import read_export_folder
 from ledgerhouse.sources.raw import RawTables
 from ledgerhouse.sources.schemas import FEEDS
 from ledgerhouse.sources.table import ByMonth, Snapshot, Table
@@ -63,6 +64,13 @@ TABLES = {
 # The tables of one step read only those of earlier steps, so they are built side by side.
 STEPS = ((TRANSACTIONS, REPAYMENTS), (FRAUD_EVENTS, LOAN_MART, REVENUE_MART), (CUSTOMER_MART,))
 
+# Files have no order, so a mart is sorted when it is read. Spark skips that for readers that aggregate.
+_DELIVERY_ORDER = {
+    CUSTOMER_MART: customer_mart.in_order,
+    LOAN_MART: loan_mart.in_order,
+    REVENUE_MART: revenue_mart.in_order,
+}
+
 
 class IncompleteRun(RuntimeError):
     """Some tables failed or were skipped. The others are stored, and the run can be resumed."""
@@ -74,7 +82,7 @@ class IncompleteRun(RuntimeError):
 
 
 class Warehouse:
-    """Three facts, three marts and a run log in one folder."""
+    """Three facts, three marts, the raw tables loaded from exports, and a run log in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -98,7 +106,8 @@ class Warehouse:
         snapshot = table.current()
         if name not in self._opened or self._opened[name][0] != snapshot:
             self._opened[name] = snapshot, table.read(snapshot)
-        return self._opened[name][1]
+        _, rows = self._opened[name]
+        return _DELIVERY_ORDER[name](rows) if name in _DELIVERY_ORDER else rows
 
     def facts(self) -> Facts:
         return Facts(self.read(TRANSACTIONS), self.read(FRAUD_EVENTS), self.read(REPAYMENTS))
@@ -109,24 +118,21 @@ class Warehouse:
         ``full_refresh`` rebuilds every fact. A failure skips only the tables that read the failed
         one, and raises :class:`IncompleteRun` once the rest is done.
         """
-        return self._run(Staging(raw, as_of), full_refresh, lookback_days, keep=())
+        return self._run(RunParameters(as_of, full_refresh, lookback_days), raw)
 
     def run_from_exports(
         self, export_folder: str, as_of: date, full_refresh: bool = False, lookback_days: int = 0
     ) -> list[Outcome]:
-        """Load a folder of CSV exports into the warehouse's own raw tables, then :meth:`run` on those."""
-        self.feeds.load_folder(export_folder)
-        return self.run(self.feeds.raw_tables(), as_of, full_refresh, lookback_days)
+        """Load a folder of CSV exports into the warehouse's own raw tables and, if all load, run on those."""
+        return self._run(RunParameters(as_of, full_refresh, lookback_days, export_folder), self.feeds.raw_tables())
 
-    def resume(self, raw: RawTables) -> list[Outcome]:
-        """Build what the last run left unfinished, with that run's parameters."""
+    def resume(self, raw: RawTables | None = None) -> list[Outcome]:
+        """Do what the last run left unfinished, with its parameters. ``raw`` defaults to the loaded tables."""
         last_run = self.log.last_run()
         if not last_run:
             raise ValueError(f"There is no run to resume in {self.folder}")
-        parameters = self.log.parameters(last_run)
         finished = [outcome.table_name for outcome in self.log.outcomes(last_run) if outcome.is_finished]
-        staging = Staging(raw, date.fromisoformat(parameters["as_of"]))
-        return self._run(staging, parameters["full_refresh"], parameters["lookback_days"], keep=finished)
+        return self._run(self.log.parameters(last_run), raw or self.feeds.raw_tables(), keep=finished)
 
     def build(self, name: str, staging: Staging) -> DataFrame:
         """All rows of one table, from staging and the stored tables that it reads."""
@@ -175,42 +181,67 @@ class Warehouse:
         tables = [*map(self.table, TABLES), *self.feeds.tables.values(), self.feeds.quarantine]
         return [folder for table in tables for folder in table.unused_folders()]
 
-    def _run(self, staging: Staging, full_refresh: bool, lookback_days: int, keep: Collection[str]) -> list[Outcome]:
-        run_no = self.log.start_run(
-            as_of=staging.as_of.isoformat(), full_refresh=full_refresh, lookback_days=lookback_days
-        )
-        outcomes = {name: self.log.record(Outcome(run_no, name, KEPT)) for name in keep}
-        self._expose_views(staging)
-
-        def attempt(name: str) -> Outcome:
-            if missing := [source for source in TABLES[name].reads if not outcomes[source].is_finished]:
-                return Outcome(run_no, name, SKIPPED, message=f"needs {', '.join(missing)}")
-            started = time.monotonic()
-            try:
-                self.update(name, staging, full_refresh, lookback_days)
-            except Exception as error:
-                logger.exception("Could not build %s", name)
-                return Outcome(run_no, name, ERROR, time.monotonic() - started, _first_line(error))
-            return Outcome(run_no, name, SUCCESS, time.monotonic() - started)
+    def _run(self, parameters: RunParameters, raw: RawTables, keep: Collection[str] = ()) -> list[Outcome]:
+        loads = {}
+        if parameters.export_folder and not set(self.feeds.table_names()) <= set(keep):
+            loads = self.feeds.writers(read_export_folder(self.spark, parameters.export_folder))
+
+        run = _Run(self.log, parameters, keep)
+        map_concurrently(self.spark, lambda name: run.attempt(name, loads[name]), loads)
+        staging = Staging(raw, parameters.as_of)
+        _expose_views(staging)
+
+        def attempt(name: str) -> None:
+            update = partial(self.update, name, staging, parameters.full_refresh, parameters.lookback_days)
+            run.attempt(name, update, needs=[*loads, *TABLES[name].reads])
 
         for step in STEPS:
-            pending = [name for name in step if name not in outcomes]
-            finished = map_concurrently(self.spark, lambda name: self.log.record(attempt(name)), pending)
-            outcomes.update(zip(pending, finished, strict=True))
-
-        in_order = [outcomes[name] for name in TABLES]
-        if not all(outcome.is_finished for outcome in in_order):
-            raise IncompleteRun(in_order)
-        return in_order
-
-    def _expose_views(self, staging: Staging) -> None:
-        """A feed that cannot be opened fails the tables that read it, and only those."""
-        for feed in FEEDS:
-            try:
-                staging.raw.expose(feed)
-                staging.expose(feed)
-            except (AnalysisException, FileNotFoundError) as error:
-                logger.error("No views for feed %s: %s", feed, _first_line(error))
+            map_concurrently(self.spark, attempt, step)
+
+        outcomes = [run.outcomes[name] for name in (*loads, *TABLES)]
+        if not all(outcome.is_finished for outcome in outcomes):
+            raise IncompleteRun(outcomes)
+        return outcomes
+
+
+class _Run:
+    """The outcomes of one run so far. Each is logged as soon as it is known."""
+
+    def __init__(self, log: RunLog, parameters: RunParameters, keep: Collection[str]):
+        self._log = log
+        self._number = log.start_run(parameters)
+        self.outcomes: dict[str, Outcome] = {}
+        for name in keep:
+            self._record(name, KEPT)
+
+    def attempt(self, name: str, write: Callable[[], object], needs: Collection[str] = ()) -> None:
+        if name in self.outcomes:
+            return
+        if missing := [source for source in needs if not self.outcomes[source].is_finished]:
+            self._record(name, SKIPPED, message=f"needs {', '.join(missing)}")
+            return
+        started = time.monotonic()
+        try:
+            write()
+        except Exception as error:
+            logger.exception("Could not build %s", name)
+            self._record(name, ERROR, time.monotonic() - started, _first_line(error))
+        else:
+            self._record(name, SUCCESS, time.monotonic() - started)
+
+    def _record(self, name: str, status: str, seconds: float = 0.0, message: str | None = None) -> None:
+        self.outcomes[name] = Outcome(self._number, name, status, seconds, message)
+        self._log.record(self.outcomes[name])
+
+
+def _expose_views(staging: Staging) -> None:
+    """A feed that cannot be opened fails the tables that read it, and only those."""
+    for feed in FEEDS:
+        try:
+            staging.raw.expose(feed)
+            staging.expose(feed)
+        except Exception as error:
+            logger.error("No views for feed %s: %s", feed, _first_line(error))
 
 
 def _first_line(error: Exception) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive, named, summarize
-from ledgerhouse.functions.dates import days_between, month_number, month_of
+from ledgerhouse.functions.dates import calendar_months, days_between, month_number, month_of
 from ledgerhouse.functions.money import converted_total, money_total, ratio
 from ledgerhouse.functions.rules import COMPLETED, DEBIT
 from ledgerhouse.operators.distinct import once_each
@@ -94,7 +94,7 @@ def cohort_retention(transactions: DataFrame, accounts: DataFrame, customers: Da
     """The share of each monthly registration cohort that transacts in each later month."""
     cohorts = summarize(customers, ["customer_id"], cohort_month=month_of(F.min("registration_date"))).dropna()
     activity = customer_activity(derive(transactions, month=month_of("transaction_date")), accounts, "month")
-    months_since = month_number("month") - month_number("cohort_month")
+    months_since = calendar_months("cohort_month", "month")
     aged = derive(activity.join(cohorts, "customer_id"), months_since=months_since).where("months_since >= 0")
     active = summarize(aged, ["cohort_month", "months_since"], active_customers="count(DISTINCT customer_id)")
     sized = active.join(summarize(cohorts, ["cohort_month"], cohort_size="count(*)"), "cohort_month")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive, named, summarize
-from ledgerhouse.functions.dates import last_reported_month, month_number, month_of
+from ledgerhouse.functions.dates import calendar_months, last_reported_month, month_of
 from ledgerhouse.functions.money import money_total, ratio
 from ledgerhouse.functions.rules import NON_PERFORMING_DAYS, overdue_bucket
 from ledgerhouse.operators.calendar import fill_months
@@ -122,7 +122,7 @@ def loan_vintage_curves(applications: DataFrame, repayments: DataFrame, as_of: d
     curves = fill_months(monthly, ["vintage_month"], ["opened", "turned_bad"], through=last_month).select(
         "vintage_month",
         *named(
-            months_on_book=month_number("month") - month_number("vintage_month"),
+            months_on_book=calendar_months("vintage_month", "month"),
             loan_count=f"sum(opened) {so_far}",
             bad_loans=f"sum(turned_bad) {so_far}",
         ),

@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One warehouse run generates several hundred classes; the default cache of 100 would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column operation slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,20 +15,23 @@ from ledgerhouse.sources.raw import RawTables
 from ledgerhouse.sources.schemas import load_layouts
 from ledgerhouse.sources.table import Table
 
+QUARANTINE = "rejected_lines"
+
 _FILE = ["feed", "file_name"]
 
 
 class FeedStore:
     """A folder with one typed table per feed in ``layouts``, and a table of rejected lines.
 
-    Every load replaces the tables in full, so loading the same exports again changes nothing.
+    Every load replaces the tables in full, so loading the same exports again changes nothing, and
+    exposes each of them to SQL as ``raw_<feed>``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layouts: Mapping[str, Layout] | None = None):
         self.spark = spark
         self.layouts = layouts or load_layouts()
         self.tables = {feed: Table(spark, f"{folder}/raw_{feed}") for feed in self.layouts}
-        self.quarantine = Table(spark, f"{folder}/rejected_lines")
+        self.quarantine = Table(spark, f"{folder}/{QUARANTINE}")
 
     @classmethod
     def temporary(cls, spark: SparkSession, layouts: Mapping[str, Layout] | None = None) -> FeedStore:
@@ -37,6 +41,14 @@ class FeedStore:
     def raw_tables(self) -> RawTables:
         return RawTables(lambda feed: self.tables[feed].read())
 
+    def table_names(self) -> list[str]:
+        return [*(f"raw_{feed}" for feed in self.layouts), QUARANTINE]
+
+    def writers(self, lines: DataFrame) -> dict[str, Callable[[], None]]:
+        """The independent writes that make up a load, by table name."""
+        writes = [*(partial(self._store_feed, lines, feed) for feed in self.layouts), partial(self._set_aside, lines)]
+        return dict(zip(self.table_names(), writes, strict=True))
+
     def load_folder(self, export_folder: str, strict: bool = False) -> DataFrame:
         """Load a folder of export files and return the report of :meth:`load` or :meth:`load_whole_files`."""
         lines = read_export_folder(self.spark, export_folder, self.layouts)
@@ -44,7 +56,7 @@ class FeedStore:
 
     def load(self, lines: DataFrame) -> DataFrame:
         """Load every good line. The report has one row per feed, counted from what was stored."""
-        self._replace_tables(lines, also=[(self.quarantine, rejected_lines(lines, self.layouts))])
+        map_concurrently(self.spark, lambda write: write(), self.writers(lines).values())
         files = summarize(lines, ["feed"], file_count="count(DISTINCT file_name)")
         rejected = summarize(self.quarantine.read(), ["feed"], rejected_lines="count(*)")
         report = union_all(map(self._profile, self.layouts)).join(files, "feed", "left").join(rejected, "feed", "left")
@@ -57,7 +69,7 @@ class FeedStore:
 
         The stored rows keep their ``file_name``, so that each file's outcome can be checked against them.
         """
-        self.quarantine.replace(rejected_lines(lines, self.layouts))
+        self._set_aside(lines)
         refused = materialize(
             summarize(
                 self.quarantine.read(),
@@ -67,7 +79,8 @@ class FeedStore:
                 first_reason="min_by(reason, line_no)",
             )
         )
-        self._replace_tables(lines.join(refused, _FILE, "left_anti"), "file_name")
+        accepted = lines.join(refused, _FILE, "left_anti")
+        map_concurrently(self.spark, lambda feed: self._store_feed(accepted, feed, "file_name"), self.layouts)
 
         stored = union_all(
             table.read().selectExpr(f"'{feed}' AS feed", "file_name") for feed, table in self.tables.items()
@@ -80,14 +93,12 @@ class FeedStore:
         )
         return zero_if_missing(report, "bad_lines", "stored_rows")
 
-    def _replace_tables(self, lines: DataFrame, *keep: str, also: Sequence[tuple[Table, DataFrame]] = ()) -> None:
-        writes = [
-            (self.tables[feed], typed_records(lines, feed, layout, *keep)) for feed, layout in self.layouts.items()
-        ]
-        map_concurrently(self.spark, lambda write: Table.replace(*write), [*writes, *also])
-        raw = self.raw_tables()
-        for feed in self.layouts:
-            raw.expose(feed)
+    def _store_feed(self, lines: DataFrame, feed: str, *keep: str) -> None:
+        self.tables[feed].replace(typed_records(lines, feed, self.layouts[feed], *keep))
+        self.raw_tables().expose(feed)
+
+    def _set_aside(self, lines: DataFrame) -> None:
+        self.quarantine.replace(rejected_lines(lines, self.layouts))
 
     def _profile(self, feed: str) -> DataFrame:
         columns = list(self.layouts[feed])

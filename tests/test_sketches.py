@@ -6,11 +6,11 @@ from datetime import timedelta
 
 import pytest
 
-from ledgerhouse.reports import queries
+from ledgerhouse.reports import queries, sketches
 from ledgerhouse.reports.sketches import QUANTILES
 from tests.comparing import defined
 
-pytestmark = pytest.mark.parametrize("bank", ["medium", "awkward", "empty"])
+on_every_bank = pytest.mark.parametrize("bank", ["medium", "awkward", "empty"])
 
 
 def completed_debits(data_dir):
@@ -18,6 +18,7 @@ def completed_debits(data_dir):
     return [row for row in rows if row["status"] == "Completed" and row["transaction_direction"] == "debit"]
 
 
+@on_every_bank
 @pytest.mark.parametrize("job", [queries.approx_active_customers])
 def test_active_customers(job, bank, banks, result):
     active = defaultdict(set)
@@ -31,6 +32,7 @@ def test_active_customers(job, bank, banks, result):
         assert (one_day, thirty_days) == pytest.approx((len(active[day]), len(in_period)), rel=0.03)
 
 
+@on_every_bank
 @pytest.mark.parametrize("job", [queries.approx_amount_quantiles])
 def test_amount_quantiles_are_real_amounts_near_their_rank(job, bank, banks, result):
     groups = defaultdict(list)
@@ -48,6 +50,7 @@ def test_amount_quantiles_are_real_amounts_near_their_rank(job, bank, banks, res
             assert first - slack <= quantile * len(amounts) <= last + slack
 
 
+@on_every_bank
 @pytest.mark.parametrize("job", [queries.approx_spend_percentile])
 def test_spend_percentile(job, bank, banks, result):
     spend = {
@@ -62,6 +65,7 @@ def test_spend_percentile(job, bank, banks, result):
     assert estimates == pytest.approx([bisect_left(ascending, value) / len(rows) for value in ascending], abs=0.002)
 
 
+@on_every_bank
 @pytest.mark.parametrize("job", [queries.approx_top_merchants])
 def test_top_merchants(job, bank, banks, result):
     purchases = [row for row in completed_debits(banks[bank]) if row["merchant_name"] and row["transaction_date"]]
@@ -74,3 +78,27 @@ def test_top_merchants(job, bank, banks, result):
         assert row["month_rows"] == month_rows[key[0]]
         assert uses[key] >= 0.008 * row["month_rows"]
         assert row["estimated_count"] == pytest.approx(uses[key], abs=0.002 * row["month_rows"])
+
+
+def test_estimates_hold_once_the_sketches_have_to_forget(spark):
+    """Far more distinct values than any sketch can keep; two merchants sit just on either side of the bar."""
+    count = 300_000
+    rows = spark.range(count, numPartitions=8).selectExpr(
+        "string(id) AS account_id",
+        "string(id) AS customer_id",
+        "date_add(DATE '2024-01-01', int(id % 3)) AS transaction_date",
+        "'Completed' AS status",
+        "-1 AS amount",
+        f"CAST(id * 7919 % {count} AS DECIMAL(26,8)) AS amount_uah",
+        "CASE WHEN id % 10000 < 100 THEN 'In' WHEN id % 10000 < 179 THEN 'Out' ELSE string(id) END AS merchant_name",
+        "'Food' AS merchant_category",
+        "'Pos' AS channel",
+    )
+    (merchant,) = sketches.top_merchants(rows).collect()
+    assert (merchant.merchant_name, merchant.estimated_count) == ("In", pytest.approx(count / 100, abs=0.0005 * count))
+
+    quantiles = sketches.amount_quantiles(rows).first()
+    assert {name: float(quantiles[name]) / count for name in QUANTILES} == pytest.approx(QUANTILES, abs=0.0002)
+
+    last_day = sketches.active_customers(sketches.daily_customer_sketches(rows, rows)).orderBy("activity_date").tail(1)
+    assert last_day[0][1:] == pytest.approx((count / 3, count), rel=0.03)

@@ -1,13 +1,15 @@
 """Whole runs: failures, restarts and the command line. The export files are made up for the test."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from ledgerhouse.cli import main
-from ledgerhouse.plans.warehouse import CUSTOMER_MART, TABLES, TRANSACTIONS, IncompleteRun, Warehouse
+from ledgerhouse.plans.warehouse import CUSTOMER_MART, LOAN_MART, TABLES, TRANSACTIONS, IncompleteRun, Warehouse
 from ledgerhouse.sources.raw import RawTables
-from tests.comparing import assert_same_rows, bag, defined
+from ledgerhouse.sources.table import Table
+from tests.comparing import assert_same_rows, bag, defined, plan_of
 
 
 def statuses(outcomes):
@@ -31,10 +33,22 @@ def test_a_missing_feed_fails_only_what_reads_it_and_the_run_resumes(spark, bank
     assert statuses(restarted.resume(raw)) == ["kept"] * 6
     assert restarted.table(TRANSACTIONS).current() == finished
     assert_same_rows(restarted.control_totals().toArrow(), defined("warehouse_full_build", banks["small"]))
+    assert "rangepartitioning" not in plan_of(restarted.control_totals())
     assert_same_rows(restarted.read(CUSTOMER_MART).toArrow(), defined(CUSTOMER_MART, banks["small"]))
     assert bag(restarted.log.history().where("seconds > 0"), "run_no") == {(1,): 3, (2,): 4}
 
 
+def test_no_fact_is_built_from_a_partial_load_and_resuming_loads_the_rest(spark, tmp_path, monkeypatch):
+    (tmp_path / "loan_applications.csv").write_text("header\nL1,,,,,500,,,APPROVED,,\n")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    with monkeypatch.context() as patch, pytest.raises(IncompleteRun) as failure:
+        patch.setitem(warehouse.feeds.tables, "loan_applications", Table(spark, "unreachable://tables"))
+        warehouse.run_from_exports(str(tmp_path), date(2025, 1, 1))
+    assert Counter(statuses(failure.value.outcomes)) == {"success": 7, "error": 1, "skipped": 6}
+    assert Counter(statuses(warehouse.resume())) == {"kept": 7, "success": 7}
+    assert bag(warehouse.read(LOAN_MART), "current_outstanding_balance") == {(500,): 1}
+
+
 def test_command_line_from_exports_to_totals(spark, tmp_path, capsys):
     exports, folder = tmp_path / "exports", str(tmp_path / "warehouse")
     exports.mkdir()
