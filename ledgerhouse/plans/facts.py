@@ -27,5 +27,4 @@ class Facts:
 
 def unvalued_fraud_events(staging: Staging) -> DeferredJoin:
     """The rows of the fraud fact for readers that need no transaction amounts, and so no rates."""
-    transactions = staging.transactions.join(staging.owners, "account_id", "left")
-    return alerts_in_context(staging.fraud_alerts, transactions, staging.owners)
+    return alerts_in_context(staging.fraud_alerts, staging.owned_activity.joined(), staging.owners)

@@ -91,6 +91,11 @@ class Staging:
         """The rows of the transaction fact, without its window columns."""
         return DeferredJoin(self.valued_transactions, self.owners, "account_id")
 
+    @property
+    def owned_activity(self) -> DeferredJoin:
+        """The same without ``amount_uah``, for readers that need no rates."""
+        return DeferredJoin(self.transactions, self.owners, "account_id")
+
     @property
     def loan_payments(self) -> DeferredJoin:
         """The rows of the repayment fact, without its derived columns."""

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.operators.joins import DeferredJoin
 from ledgerhouse.plans import cleaning, loan_mart, revenue_mart, transaction_fact
 from ledgerhouse.plans.facts import unvalued_fraud_events
 from ledgerhouse.plans.queries import fact_transactions_incremental
@@ -96,8 +95,7 @@ def top_spenders_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_risk_by_segment(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Customers and balances at risk of churn per segment and region."""
     staging = Staging.read(spark, data_dir)
-    transactions = DeferredJoin(staging.transactions, staging.owners, "account_id")
-    return customers.churn_risk_by_segment(transactions, staging.accounts, staging.customers, as_of)
+    return customers.churn_risk_by_segment(staging.owned_activity, staging.accounts, staging.customers, as_of)
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def churn_model(
 
 def customer_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's behavioural segment, one of five, and the distance from its centre."""
-    return spend_clusters.spend_clusters(Staging.read(spark, data_dir).owned_transactions, Table.temporary(spark))
+    return spend_clusters.spend_clusters(Staging.read(spark, data_dir).owned_activity, Table.temporary(spark))
 
 
 def merchant_category_model(spark: SparkSession, data_dir: str, split: date = date(2024, 7, 1)) -> DataFrame:
