@@ -41,7 +41,8 @@ def is_weekend(day: Column | str) -> Column:
 
 def clock_time(text: Column | str) -> Column:
     """The text without outer spaces if it is a valid HH:MM:SS, else null."""
-    return F.regexp_substr(F.trim(text), F.lit(_CLOCK_TIME))
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(_CLOCK_TIME), trimmed)
 
 
 def at_time(day: str, time: str) -> Column:

@@ -23,6 +23,8 @@ HIGH_VALUE_AMOUNT = 1000
 COMPLETED = "status = 'Completed'"
 DEBIT = "amount < 0"
 CREDIT = "amount > 0"
+# Spark repeats an expression in the filter on it, and these two cost less than the timestamp does.
+HAS_TIMESTAMP = "transaction_date IS NOT NULL AND transaction_time IS NOT NULL"
 
 
 def transaction_direction(amount: str) -> Column:

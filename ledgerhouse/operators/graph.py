@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive, summarize, union_all
 from ledgerhouse.operators.joins import broadcast_if_small, with_group_minimum
-from ledgerhouse.operators.slicing import min_slice_rows
+from ledgerhouse.operators.slicing import large_group_rows
 from ledgerhouse.session import materialize
 
 
@@ -42,7 +42,7 @@ def bipartite_page_rank(edges: DataFrame, sources: DataFrame, iterations: int, r
     source_count = starts.where("is_source").count()
     walk = [derive(starts, mass=F.when(F.col("is_source"), 1 / max(source_count, 1)).otherwise(0.0))]
 
-    pieces = f"ceil(degree / {min_slice_rows(edges.sparkSession)})"
+    pieces = f"ceil(degree / {large_group_rows(edges.sparkSession)})"
     arcs = [_salted_arcs(edges, origin, target, pieces).persist() for origin, target in (sides, sides[::-1])]
     try:
         for step in range(iterations):

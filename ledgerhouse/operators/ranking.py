@@ -31,6 +31,7 @@ def with_ranks(rows: DataFrame, rankings: Mapping[str, Ranking], count_as: str |
         if slicing.cuts:
             ranked = _rank_in_slices(ranked, stored, slicing, value, name)
         else:
+            # No group is larger than a task's fair share of the rows.
             ranked = derive(ranked, **{name: _rank(value, within)})
     return ranked.withColumn(count_as, F.lit(row_count).cast("bigint")) if count_as else ranked
 
@@ -58,12 +59,13 @@ def _rank_in_slices(rows: DataFrame, stored: DataFrame, slicing: Slicing, value:
         tied = slicing.label(frame).withColumn("_tied", slicing.sits_on_cut())
         return derive(tied, **{SLICE: f"2 * {SLICE} - int(_tied)"})
 
-    group = [*slicing.keys, SLICE]
+    group = slicing.columns
     earlier = Window.partitionBy(*slicing.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     sizes = summarize(label(stored.where(slicing.is_cut)), group, _ahead="count(*)")
     offsets = sizes.withColumn("_ahead", F.sum("_ahead").over(earlier))
 
     spread = derive(label(rows), _salt="if(_tied, spark_partition_id(), 0)").repartition(*group, "_salt")
     within = derive(spread, **{name: _rank(value, [*group, "_salt"])})
+    # One offset per slice, so MAX_SLICES bounds the broadcast.
     ranked = join_null_safe(within, F.broadcast(offsets), group, "left")
     return derive(ranked, **{name: f"{name} + coalesce(_ahead, 0)"}).drop(SLICE, "_tied", "_salt", "_ahead")

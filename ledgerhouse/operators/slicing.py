@@ -9,6 +9,8 @@ balance of the work: any choice of them gives the same result.
 from __future__ import annotations
 
 import json
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,21 +19,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from ledgerhouse.functions.columns import derive
 from ledgerhouse.operators.search import with_bucket
 from ledgerhouse.session import shuffle_partitions
 
 SLICE = "_slice"
 
 # Groups up to this many rows are never cut: the extra passes would cost more than they save.
-MIN_SLICE_ROWS_SETTING = "spark.ledgerhouse.minSliceRows"
-MIN_SLICE_ROWS = 50_000
+LARGE_GROUP_ROWS_SETTING = "spark.ledgerhouse.largeGroupRows"
+LARGE_GROUP_ROWS = 50_000
+
+# Nor is a group that fills less than this part of an average shuffle partition.
+LARGE_GROUP_SHARE = 0.25
+
+# Slices are hashed to partitions, so a large group needs a good many of them to spread evenly.
+MIN_SLICES_PER_GROUP = 8
 
 # Bounds the cut points and the per-slice totals that are broadcast, whatever the size of the input.
-MAX_SLICES = 100_000
+MAX_SLICES = 200_000
 
-# Slices are hashed to partitions, so they must be a good deal smaller than one to spread evenly.
-SLICES_PER_PARTITION = 16
-SAMPLES_PER_SLICE = 20
+SAMPLES_PER_SLICE = 10
 
 
 @dataclass(frozen=True)
@@ -46,10 +53,15 @@ class Slicing:
     cuts: Sequence[tuple[int, str]] = ()
     position_type: DataType | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """What a window is partitioned by: the keys, and the slice if any group is cut."""
+        return [*self.keys, SLICE] if self.cuts else list(self.keys)
+
     @property
     def has_uncut_ties(self) -> bool:
-        """Whether more than a slice of rows agree on all leading expressions."""
-        return len(set(self.cuts)) < len(self.cuts)
+        """Whether so many rows agree on all leading expressions that they are a large group by themselves."""
+        return max(Counter(self.cuts).values(), default=0) >= MIN_SLICES_PER_GROUP
 
     @cached_property
     def is_cut(self) -> Column:
@@ -58,14 +70,14 @@ class Slicing:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, which never falls along the order of its group."""
-        if SLICE in rows.columns:
+        if not self.cuts or SLICE in rows.columns:
             return rows
         positioned = rows.withColumn("_position", F.when(self.is_cut, _position(self.keys, self.leading)))
         return with_bucket(positioned, SLICE, "_position", [position for _, position in self.cuts]).drop("_position")
 
     def shuffle(self, rows: DataFrame) -> DataFrame:
         """Partition by group and slice. Left alone, Spark would accept rows partitioned by group only."""
-        return self.label(rows).repartition(*self.keys, SLICE) if self.cuts else rows.repartition(*self.keys)
+        return self.label(rows).repartition(*self.columns)
 
     def sits_on_cut(self) -> Column:
         """Whether a labelled row ties with the cut point that opens its slice."""
@@ -74,11 +86,11 @@ class Slicing:
     def left_join(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Left join on the keys, salted by slice, so that a following window reuses the shuffle."""
         if not self.cuts:
-            return rows.join(dimension, list(self.keys), "left")
+            return rows.join(dimension, self.columns, "left")
         spans = F.from_json(F.lit(json.dumps(self._spans)), "map<string, array<int>>")
         span = spans[F.expr(_group_hash(self.keys)).cast("string")]
         slices = F.when(self.is_cut, F.sequence(span[0], span[1])).otherwise(F.lit([0]))
-        return self.label(rows).join(dimension.withColumn(SLICE, F.explode(slices)), [*self.keys, SLICE], "left")
+        return self.label(rows).join(dimension.withColumn(SLICE, F.explode(slices)), self.columns, "left")
 
     @cached_property
     def _cut_points(self) -> Column:
@@ -104,25 +116,26 @@ def plan_slices(
     """
     row_count = rows.count() if row_count is None else row_count
     slice_rows = _rows_per_slice(rows.sparkSession, row_count)
-    if row_count <= slice_rows:
+    if row_count <= slice_rows * MIN_SLICES_PER_GROUP:
         return Slicing(keys, leading)
 
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     # Unlike a sampling step, a filter moves below the projections, so only sampled rows are cleaned.
     sample = rows.where(f"rand(0) < {stride} / {slice_rows}").select(_position(keys, leading).alias("position"))
-    in_group = Window.partitionBy("position.group").orderBy("position")
+    sample = derive(sample, group="position.group")
+    group = Window.partitionBy("group")
     cuts = (
-        sample.withColumn("earlier", F.row_number().over(in_group) - 1)
-        .where(f"earlier > 0 AND earlier % {stride} = 0")
-        .select("position.group", "earlier", F.to_json("position"))
+        derive(sample, sampled=F.count("*").over(group), earlier=F.row_number().over(group.orderBy("position")) - 1)
+        .where(f"sampled > {stride * MIN_SLICES_PER_GROUP} AND earlier > 0 AND earlier % {stride} = 0")
+        .select("group", "earlier", F.to_json("position"))
         .collect()
     )
-    ordered = [(group, position) for group, _, position in sorted(cuts)]
+    ordered = [(group_hash, position) for group_hash, _, position in sorted(cuts)]
     return Slicing(keys, leading, ordered, sample.schema["position"].dataType)
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+def large_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(LARGE_GROUP_ROWS_SETTING, str(LARGE_GROUP_ROWS)))
 
 
 def sort_key(order: Sequence[str]) -> str:
@@ -132,8 +145,8 @@ def sort_key(order: Sequence[str]) -> str:
 
 
 def _rows_per_slice(spark: SparkSession, row_count: int) -> int:
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    return max(row_count // slices + 1, min_slice_rows(spark))
+    large_group = max(large_group_rows(spark), LARGE_GROUP_SHARE * row_count / shuffle_partitions(spark))
+    return math.ceil(max(large_group / MIN_SLICES_PER_GROUP, row_count / MAX_SLICES))
 
 
 def _group_hash(keys: Sequence[str]) -> str:

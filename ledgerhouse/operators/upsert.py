@@ -103,7 +103,7 @@ def latest_date(table: Table) -> date | None:
     months = set(stored.folders.values()) - {UNDATED} if stored else set()
     if not months:
         return None
-    last_month = table.read(stored.only(max(months).__eq__))
+    last_month = table.read(stored.only(lambda month: month == max(months)))
     return last_month.agg(F.max(table.partitioning.column)).first()[0]
 
 

@@ -7,13 +7,14 @@ expressions of the slicing that comes with it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import conform, derive, summarize
-from ledgerhouse.operators.joins import join_null_safe
+from ledgerhouse.operators.joins import DeferredJoin, join_null_safe, totals
 from ledgerhouse.operators.slicing import SLICE, Slicing, plan_slices, sort_key
 from ledgerhouse.session import materialize
 
@@ -42,37 +43,45 @@ def with_totals(
     order: Sequence[str],
     running: Mapping[str, str] | None = None,
     overall: Mapping[str, str] | None = None,
+    origin: DeferredJoin | None = None,
 ) -> DataFrame:
-    """Add sums of SQL expressions per group: ``running`` through each row, ``overall`` over all."""
+    """Add sums of SQL expressions per group: ``running`` through each row, ``overall`` over all.
+
+    If the rows come from a join, naming it as their ``origin`` lets the slices be summed ahead of it.
+    """
     running, overall = running or {}, overall or {}
-    rows, slicing, order = _cut_through_ties(rows, slicing, order)
-    sums = {name: F.expr(f"sum({value})") for name, value in {**running, **overall}.items()}
+    if slicing.has_uncut_ties:
+        (rows, slicing, order), origin = _cut_through_ties(rows, slicing.keys, order), None
+    sums = {name: f"sum({value})" for name, value in {**running, **overall}.items()}
     window = _in_order(slicing, order)
     so_far, whole = window.rowsBetween(*_SO_FAR), window.rowsBetween(*_ALL)
-    windowed = {name: total.over(so_far if name in running else whole) for name, total in sums.items()}
+    windowed = {name: F.expr(total).over(so_far if name in running else whole) for name, total in sums.items()}
     if not slicing.cuts:
         return rows.withColumns(windowed)
 
-    across_slices = Window.partitionBy(*slicing.keys).orderBy(SLICE)
-    carried = {
-        name: F.sum(name).over(across_slices.rowsBetween(*(_BEFORE if name in running else _ALL))) for name in sums
-    }
+    labelled = replace(origin, rows=slicing.label(origin.rows)) if origin else slicing.label(rows)
+    slices = totals(labelled.where(slicing.is_cut), slicing.columns, **sums)
+    before, across = (_across_slices(slicing).rowsBetween(*frame) for frame in (_BEFORE, _ALL))
+    carried = derive(slices, **{name: F.sum(name).over(before if name in running else across) for name in sums})
     combined = {name: add_known(f"_carried.{name}", name) for name in running}
     combined |= {name: F.coalesce(f"_carried.{name}", name) for name in overall}
-    return _per_slice(rows, slicing, windowed, sums, carried, combined)
+    return _carry_over(slicing.shuffle(rows).withColumns(windowed), carried, slicing, combined)
 
 
 def with_previous(rows: DataFrame, slicing: Slicing, order: Sequence[str], name: str = "previous") -> DataFrame:
     """Add a struct with the ``order`` columns of the group's preceding row; null for its first row."""
     values = F.struct(*order)
-    rows, slicing, order = _cut_through_ties(rows, slicing, order)
-    windowed = {name: F.lag(values).over(_in_order(slicing, order))}
+    if slicing.has_uncut_ties:
+        rows, slicing, order = _cut_through_ties(rows, slicing.keys, order)
+    previous = F.lag(values).over(_in_order(slicing, order))
     if not slicing.cuts:
-        return rows.withColumns(windowed)
+        return rows.withColumn(name, previous)
 
-    last_of_slice = {name: F.max_by(values, F.expr(sort_key(order)))}
-    carried = {name: F.lag(name).over(Window.partitionBy(*slicing.keys).orderBy(SLICE))}
-    return _per_slice(rows, slicing, windowed, last_of_slice, carried, {name: F.coalesce(name, f"_carried.{name}")})
+    last_row = F.max_by(values, F.expr(sort_key(order)))
+    slices = summarize(slicing.label(rows.where(slicing.is_cut)), slicing.columns, **{name: last_row})
+    carried = slices.withColumn(name, F.lag(name).over(_across_slices(slicing)))
+    combined = {name: F.coalesce(name, f"_carried.{name}")}
+    return _carry_over(slicing.shuffle(rows).withColumn(name, previous), carried, slicing, combined)
 
 
 def with_trailing(rows: DataFrame, slicing: Slicing, time: str, measures: Mapping[str, Trailing]) -> DataFrame:
@@ -88,46 +97,36 @@ def with_trailing(rows: DataFrame, slicing: Slicing, time: str, measures: Mappin
 
 
 def _in_order(slicing: Slicing, order: Sequence[str]) -> WindowSpec:
-    group = [*slicing.keys, SLICE] if slicing.cuts else slicing.keys
-    return Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, order))
+    return Window.partitionBy(*slicing.columns).orderBy(*map(F.asc_nulls_last, order))
 
 
-def _per_slice(
-    rows: DataFrame,
-    slicing: Slicing,
-    windowed: Mapping[str, Column],
-    summary: Mapping[str, Column],
-    carried: Mapping[str, Column],
-    combined: Mapping[str, Column],
-) -> DataFrame:
-    """Evaluate ``windowed`` inside each slice and correct it with what the other slices contribute.
+def _across_slices(slicing: Slicing) -> WindowSpec:
+    return Window.partitionBy(*slicing.keys).orderBy(SLICE)
+
+
+def _carry_over(rows: DataFrame, carried: DataFrame, slicing: Slicing, combined: Mapping[str, Column]) -> DataFrame:
+    """Correct the results within each slice by what the group's other slices contribute.
 
-    ``summary`` reduces each slice of a large group to one row, ``carried`` turns those rows into
-    the struct ``_carried``, and ``combined`` gives the final columns.
+    ``carried`` has one row per slice of a large group, so ``MAX_SLICES`` bounds its broadcast.
+    ``combined`` gives the final columns from the rows' own and the struct ``_carried``.
     """
-    group = [*slicing.keys, SLICE]
-    labelled = slicing.label(rows)
-    slices = summarize(labelled.where(slicing.is_cut), group, **summary)
-    # A sum of sums would widen to 38 digits, and Spark drops a decimal place when it adds such values.
-    carry_over = conform(derive(slices, **carried), dict(slices.dtypes))
-    carry_over = carry_over.select(*group, F.struct(*carried).alias("_carried"))
-    within = derive(slicing.shuffle(labelled), **windowed)
-    corrected = derive(join_null_safe(within, F.broadcast(carry_over), group, "left"), **combined)
+    # A sum of sums widens to 38 digits, and Spark drops a decimal place when it adds such values.
+    narrowed = conform(carried, {name: sql_type for name, sql_type in rows.dtypes if name in carried.columns})
+    packed = narrowed.select(*slicing.columns, F.struct(*combined).alias("_carried"))
+    corrected = derive(join_null_safe(rows, F.broadcast(packed), slicing.columns, "left"), **combined)
     return corrected.drop("_carried", SLICE, _TIE_BREAK)
 
 
 def _cut_through_ties(
-    rows: DataFrame, slicing: Slicing, order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, Slicing, Sequence[str]]:
     """Where the leading columns cannot split a group, cut along its whole order.
 
     Even exact copies are told apart, by a random number that is stored so that all passes agree.
     """
-    if not slicing.has_uncut_ties:
-        return rows, slicing, order
-    rows = materialize(rows.drop(SLICE).withColumn(_TIE_BREAK, F.rand(seed=1)))
+    rows = materialize(rows.drop(SLICE).withColumn(_TIE_BREAK, F.rand()))
     order = [*order, _TIE_BREAK]
-    return rows, plan_slices(rows, slicing.keys, order), order
+    return rows, plan_slices(rows, keys, order), order
 
 
 def _trailing_by_difference(

@@ -8,7 +8,7 @@ from ledgerhouse.functions.columns import conform, derive
 from ledgerhouse.functions.dates import days_between
 from ledgerhouse.functions.money import MONEY, MONEY_TOTAL
 from ledgerhouse.functions.rules import overdue_bucket
-from ledgerhouse.operators.joins import join_null_safe
+from ledgerhouse.operators.joins import DeferredJoin, join_null_safe
 from ledgerhouse.operators.slicing import plan_slices
 from ledgerhouse.operators.windows import with_totals
 
@@ -61,4 +61,5 @@ def build(repayments: DataFrame, loans: DataFrame, only: DataFrame | None = None
     if only is not None:
         repayments = join_null_safe(repayments, only, ["application_id"], "left_semi")
     payments = with_lateness(slicing.left_join(repayments, loans))
-    return conform(with_totals(payments, slicing, _PAYMENT_ORDER, running=_PROGRESS), LAYOUT)
+    origin = DeferredJoin(repayments, loans, "application_id")
+    return conform(with_totals(payments, slicing, _PAYMENT_ORDER, running=_PROGRESS, origin=origin), LAYOUT)

@@ -77,6 +77,7 @@ def build(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, only: DataFr
         _POSTING_ORDER,
         running={"running_balance_uah": "amount", "_number": "1"},
         overall={"_rows": "1", "_timed_rows": "int(transaction_timestamp IS NOT NULL)"},
+        origin=DeferredJoin(timed, owners, "account_id"),
     )
     # Mirroring the posting number saves sorting every account a second time.
     recency = "_timed_rows + 1 - _number + if(transaction_timestamp IS NULL, _rows, 0)"

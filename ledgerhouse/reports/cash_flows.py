@@ -27,9 +27,12 @@ _MONTHLY = f"(rate / {_RATE_BASE})"
 # The annuity factor is held as a whole number of these units.
 _FACTOR_UNIT = 10**19
 
-# The yearly growth factors that a yield is sought between, and the halvings that exhaust a double.
+# A yearly growth factor outside these bounds points to bad data and is not reported.
 MIN_ANNUAL_FACTOR, MAX_ANNUAL_FACTOR = 0.01, 100
-_BISECTIONS = 54
+
+# Newton's method doubles the correct digits with each step, so one this small leaves none to gain.
+_FINAL_STEP = 1e-10
+_MAX_STEPS = 60
 
 
 def schedulable_loans(applications: DataFrame, more_terms: Sequence[str] = ()) -> DataFrame:
@@ -121,19 +124,18 @@ def realized_yield(applications: DataFrame, repayments: DataFrame) -> DataFrame:
         payment_count="sum(payments)",
         residual_balance=f"CAST(greatest(min(balance), 0) AS {MONEY})",
         flows="collect_list(struct(years, double(paid) AS amount))",
+        first_years="min(years)",
         last_years="max(years)",
     )
     residual = "struct(last_years AS years, double(residual_balance) AS amount)"
     all_flows = f"sort_array(if(residual_balance > 0, array_append(flows, {residual}), flows))"
     complete = derive(_spread(loans), flows=all_flows)
 
-    # Present value falls as the logarithm of the factor rises, so bisection on that cannot miss.
-    low, high = (f"{math.log(factor)}D" for factor in (MIN_ANNUAL_FACTOR, MAX_ANNUAL_FACTOR))
-    trial = f"(found + ({high} - {low}) / shiftleft(1L, step))"
-    bisect = f"(found, step) -> if({_present_value(trial)} >= approved_amount, {trial}, found)"
-    has_root = f"approved_amount BETWEEN {_present_value(high)} AND {_present_value(low)}"
-    factor = f"if({has_root}, exp(aggregate(sequence(1, {_BISECTIONS}), {low}, {bisect})), NULL)"
-    return complete.selectExpr("application_id", "payment_count", "residual_balance", f"{factor} AS annual_factor")
+    advance = f"(guess, n) -> if(abs(guess.step) < {_FINAL_STEP}, guess, {_newton_step('guess.x')})"
+    solved = derive(complete, x=f"aggregate(sequence(1, {_MAX_STEPS}), struct(0D AS x, 1D AS step), {advance}).x")
+    low, high = math.log(MIN_ANNUAL_FACTOR) - 1e-12, math.log(MAX_ANNUAL_FACTOR) + 1e-12
+    factor = F.when(F.col("x").between(low, high), F.exp("x"))
+    return solved.select("application_id", "payment_count", "residual_balance", factor.alias("annual_factor"))
 
 
 def _loan_terms(applications: DataFrame, more_terms: Sequence[str] = ()) -> DataFrame:
@@ -145,8 +147,11 @@ def _loan_terms(applications: DataFrame, more_terms: Sequence[str] = ()) -> Data
 
 
 def _spread(loans: DataFrame) -> DataFrame:
-    """Loans are few bytes but much work, so keep adaptive execution from merging their partitions."""
-    return loans.repartition(shuffle_partitions(loans.sparkSession), "application_id")
+    """Loans are few bytes but much work, so keep adaptive execution from merging their partitions.
+
+    Spark would skip a shuffle by the id itself, because the loans are already grouped by it.
+    """
+    return loans.repartition(shuffle_partitions(loans.sparkSession), F.xxhash64("application_id"))
 
 
 def _exact_annuity() -> str:
@@ -161,5 +166,15 @@ def _interest_on(cents: str) -> str:
     return f"({cents} DIV {_RATE_BASE} * rate + ({cents} % {_RATE_BASE} * rate + {_RATE_BASE // 2}) DIV {_RATE_BASE})"
 
 
-def _present_value(log_factor: str) -> str:
-    return f"aggregate(flows, 0D, (total, flow) -> total + flow.amount * exp(-flow.years * {log_factor}))"
+def _newton_step(x: str) -> str:
+    """A better guess than ``x`` at the logarithm of the factor, and the step that leads to it.
+
+    The logarithm of present value is convex and falling in ``x``, so the steps converge from any
+    start. The flows are valued at whichever end of their span keeps every exponent at or below zero.
+    """
+    valued_at = f"if({x} < 0, last_years, first_years)"
+    worth = f"flow.amount * exp(({valued_at} - flow.years) * {x})"
+    add_flow = f"(sums, flow) -> struct(sums.worth + {worth} AS worth, sums.timed + {worth} * flow.years AS timed)"
+    step = f"(ln(sums.worth / approved_amount) - {valued_at} * {x}) * sums.worth / sums.timed"
+    finish = f"sums -> struct({x} + {step} AS x, {step} AS step)"
+    return f"aggregate(flows, struct(0D AS worth, 0D AS timed), {add_flow}, {finish})"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.columns import derive, named, summarize
 from ledgerhouse.functions.dates import days_between, epoch_seconds, last_reported_month, month_of
 from ledgerhouse.functions.money import converted_total, money_total, ratio
-from ledgerhouse.functions.rules import COMPLETED, DEBIT
+from ledgerhouse.functions.rules import COMPLETED, DEBIT, HAS_TIMESTAMP
 from ledgerhouse.operators.calendar import fill_months
 from ledgerhouse.operators.distinct import once_each
 from ledgerhouse.operators.joins import FactRows, totals
@@ -149,7 +149,8 @@ def location_jumps(transactions: DataFrame, max_gap_seconds: int = HOUR) -> Data
     A copy of a row sorts right behind it, in the same city, and so is never reported.
     """
     order = ["transaction_timestamp", "transaction_id", "city"]
-    uses = transactions.where(f"{IN_PERSON} AND city != ''").select("account_id", *order).dropna()
+    located = transactions.where(f"{IN_PERSON} AND {HAS_TIMESTAMP} AND city != ''")
+    uses = located.dropna(subset=["account_id", "transaction_id"]).select("account_id", *order)
     moves = with_previous(uses, plan_slices(transactions, ["account_id"], order[:2]), order).selectExpr(
         "account_id",
         "transaction_id",
@@ -164,7 +165,7 @@ def location_jumps(transactions: DataFrame, max_gap_seconds: int = HOUR) -> Data
 
 def account_velocity(transactions: DataFrame) -> DataFrame:
     """Each debit with the count and value of its account's debits in the trailing hour, day and 30 days."""
-    timed = transactions.where(DEBIT).dropna(subset=["account_id", "transaction_timestamp"])
+    timed = transactions.where(DEBIT).where(HAS_TIMESTAMP).dropna(subset="account_id")
     debits = once_each(timed, "transaction_id", "account_id", "transaction_timestamp", "amount_uah")
     measures = {
         "count_1h": Trailing("1", HOUR),

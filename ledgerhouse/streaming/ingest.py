@@ -36,7 +36,7 @@ def unique_transactions(raw: DataFrame, folder: str) -> LiveTable:
 
     def store(table: Table, batch: DataFrame, **progress: int) -> None:
         months = {month for (month,) in batch.select(table.partition_number()).distinct().collect()}
-        seen = table.read(table.current().only(months.__contains__))
+        seen = table.read(table.current().only(lambda month: month in months))
         table.append(join_null_safe(batch.distinct(), seen, batch.columns, "left_anti"), **progress)
 
     table = Table(raw.sparkSession, folder, ByMonth("transaction_date"))

@@ -13,7 +13,7 @@ from ledgerhouse.functions.money import MONEY_TOTAL, converted_total
 from ledgerhouse.functions.rules import COMPLETED, CREDIT, DEBIT
 from ledgerhouse.operators.joins import Lookup
 from ledgerhouse.operators.sessions import Sessions
-from ledgerhouse.plans.cleaning import clean_transactions
+from ledgerhouse.plans.cleaning import clean_transactions, standardize, with_timestamp
 from ledgerhouse.plans.currency import with_base_amount
 from ledgerhouse.sources.schemas import RECEIVED_DATE
 from ledgerhouse.sources.table import ByMonth, Table
@@ -96,13 +96,15 @@ def account_sessions(raw: DataFrame, folder: str, max_gap_seconds: int = 30 * 60
     sessions = Sessions(["account_id"], "transaction_timestamp", max_gap_seconds, _SESSION_MEASURES)
 
     def store(table: Table, batch: DataFrame, **progress: int) -> None:
-        (horizon,) = batch.selectExpr(f"date(min(transaction_timestamp) - INTERVAL {max_gap_seconds} SECONDS)").first()
+        earliest = "CAST(min(transaction_date) AS TIMESTAMP_NTZ)"
+        (horizon,) = batch.selectExpr(f"date({earliest} - INTERVAL {max_gap_seconds} SECONDS)").first()
         if horizon is None:
             return
         stored, first_month = table.current(), ByMonth.number_of(horizon)
         reopened = table.read(stored.only(lambda month: month >= first_month))
-        merged = table.write(sessions.merge(reopened.unionByName(sessions.fragments(batch))))
+        arrived = sessions.fragments(standardize(with_timestamp(batch), "status"))
+        merged = table.write(sessions.merge(reopened.unionByName(arrived)))
         table.publish(stored.only(lambda month: month < first_month) + merged, **progress)
 
-    events = clean_transactions(raw).select("account_id", "transaction_timestamp", "status", "is_flagged")
+    events = raw.select("account_id", "transaction_date", "transaction_time", "status", "is_flagged")
     return LiveTable(events, Table(raw.sparkSession, folder, ByMonth("ended_at")), store, layout=_SESSION_LAYOUT)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerhouse.operators.slicing import MIN_SLICE_ROWS_SETTING
+from ledgerhouse.operators.slicing import LARGE_GROUP_ROWS_SETTING
 from ledgerhouse.session import build_session
 from tests.banks import write_awkward_bank, write_bank
 from tests.comparing import plan_of
@@ -39,7 +39,7 @@ def any_slicing(request: pytest.FixtureRequest, spark: SparkSession) -> SparkSes
 
 def slicing_early(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
+    session.conf.set(LARGE_GROUP_ROWS_SETTING, "4")
     return session
 
 

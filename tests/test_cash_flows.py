@@ -126,3 +126,23 @@ def test_arrears_catch_the_borrower_who_stopped_paying(spark):
         ("repaid", 600, 0, 0, None, 0, "Performing"),
         ("stopped", 600, 250, 350, date(2024, 9, 1), 122, "Non-Performing"),
     ]
+
+
+def test_yields_at_the_bounds_and_over_centuries(spark):
+    terms = {"status": "APPROVED", "disbursement_date": "2023-01-01", "approved_amount": 100}
+    repayments = records(
+        "application_id payment_date amount_paid",
+        ("highest", "2024-01-01", 10000),
+        ("too high", "2024-01-01", "10000.01"),
+        ("lowest", "2024-01-01", 1),
+        ("too low", "2023-01-02", "0.01"),
+        ("distant", "2023-01-02", 99),
+        ("distant", "9999-12-31", 1),
+    )
+    staging = Staging(
+        raw_bank(spark, loan_applications=[row | terms for row in repayments], loan_repayments=repayments)
+    )
+    yields = cash_flows.realized_yield(staging.loan_applications, staging.loan_repayments)
+    factors = dict(yields.select("application_id", "annual_factor").collect())
+    assert (factors.pop("too high"), factors.pop("too low")) == (None, None)
+    assert factors == pytest.approx({"highest": 100, "lowest": 0.01, "distant": 1}, rel=1e-12)

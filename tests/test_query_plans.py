@@ -40,6 +40,7 @@ def test_the_owner_join_and_the_windows_share_one_shuffle_of_the_transactions(sp
     plan = plan_of(transaction_fact.from_staging(Staging.read(session, banks["small"])))
     (shuffle,) = shuffles(path_from_scan(plan, "merchant_name"))
     assert ("_slice" in shuffle) == is_sliced
+    assert plan.count("REPARTITION_BY_COL") == 1
 
 
 @pytest.mark.parametrize("job", [steps.agg_customer_transactions, steps.agg_monthly_transactions, queries.spend_cube])
