@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.columns import Expression, merging, summarize
 from ledgerhouse.session import materialize, shuffle_partitions
 
-MAX_BROADCAST_ROWS = 100_000
+# The most rows, each little more than a key, that are broadcast by hint.
+MAX_BROADCAST_ROWS = 1_000_000
 
 # A literal map is searched entry by entry, so it pays only while it is short.
 MAX_LITERAL_ENTRIES = 200
@@ -40,15 +41,12 @@ class Lookup:
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare a narrow join side that is usually small.
+    """Store a narrow join side that is usually small, and mark it for broadcast if it is.
 
-    Up to ``max_rows`` it is computed once and broadcast. Beyond that it is stored and shuffled,
-    which lets adaptive execution split the other side's hot keys.
+    Beyond ``max_rows`` it is shuffled. Being stored, it then lets Spark split the other side's hot keys.
     """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(lookup)
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    stored = materialize(lookup)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

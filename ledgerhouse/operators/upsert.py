@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import Layout, conform, derive, summarize
+from ledgerhouse.operators.joins import MAX_BROADCAST_ROWS
 from ledgerhouse.session import materialize
 from ledgerhouse.sources.schemas import RECEIVED_DATE
 from ledgerhouse.sources.table import PARTITION, UNDATED, ByMonth, Snapshot, Table
 
 LAST_DELIVERY = "last_delivery"
 
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 class OnSchemaChange(Enum):
     """What to do when a batch's columns differ from the table's."""
@@ -89,7 +88,7 @@ def upsert(
     result = replace(stored.only(lambda partition: not is_touched(partition)), layout=inserted.layout) + inserted
     if (touched := stored.only(is_touched)).folders:
         # Even a large batch replaces few keys. Broadcast, they leave the surviving rows where they lie.
-        are_few = sum(keys_per_partition.values()) <= MAX_BROADCAST_KEYS
+        are_few = sum(keys_per_partition.values()) <= MAX_BROADCAST_ROWS
         survivors = _survivors(table, touched, F.broadcast(replaced) if are_few else replaced, replacing)
         widened = derive(survivors, **dict.fromkeys(changes.added, "NULL"))
         result += table.write(conform(widened, inserted.layout), rebalance=not are_few)

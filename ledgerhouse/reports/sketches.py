@@ -9,7 +9,7 @@ from ledgerhouse.functions.columns import derive, summarize
 from ledgerhouse.functions.dates import month_of
 from ledgerhouse.functions.money import CONVERTED, converted_total
 from ledgerhouse.functions.rules import COMPLETED, DEBIT
-from ledgerhouse.operators.joins import FactRows, broadcast_if_small, join_null_safe, totals
+from ledgerhouse.operators.joins import FactRows, join_null_safe, totals
 from ledgerhouse.operators.search import with_bucket
 from ledgerhouse.reports.customers import customer_activity
 from ledgerhouse.session import materialize
@@ -52,7 +52,7 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     group = ["merchant_category", "channel"]
     debits = transactions.where(COMPLETED).where(DEBIT).selectExpr(*group, "amount_uah", "double(amount_uah) AS size")
     quantiles = F.percentile_approx("size", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    estimates = broadcast_if_small(summarize(debits, group, debit_count="count(*)", sizes=quantiles))
+    estimates = materialize(summarize(debits, group, debit_count="count(*)", sizes=quantiles))
     if estimates.where(f"exists(sizes, size -> abs(size) >= {_EXACT_AS_DOUBLE})").isEmpty():
         amounts = (f"CAST(sizes[{i}] AS {CONVERTED}) AS {name}" for i, name in enumerate(QUANTILES))
         return estimates.selectExpr(*group, "debit_count", *amounts)

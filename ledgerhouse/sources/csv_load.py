@@ -24,12 +24,15 @@ class FeedStore:
     """A folder with one typed table per feed in ``layouts``, and a table of rejected lines.
 
     Every load replaces the tables in full, so loading the same exports again changes nothing, and
-    exposes each of them to SQL as ``raw_<feed>``.
+    exposes each of them to SQL as ``raw_<feed>``. An empty field is null, and so is ``null_text``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, layouts: Mapping[str, Layout] | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, layouts: Mapping[str, Layout] | None = None, null_text: str = ""
+    ):
         self.spark = spark
         self.layouts = layouts or load_layouts()
+        self.null_text = null_text
         self.tables = {feed: Table(spark, f"{folder}/raw_{feed}") for feed in self.layouts}
         self.quarantine = Table(spark, f"{folder}/{QUARANTINE}")
 
@@ -94,11 +97,11 @@ class FeedStore:
         return zero_if_missing(report, "bad_lines", "stored_rows")
 
     def _store_feed(self, lines: DataFrame, feed: str, *keep: str) -> None:
-        self.tables[feed].replace(typed_records(lines, feed, self.layouts[feed], *keep))
+        self.tables[feed].replace(typed_records(lines, feed, self.layouts[feed], *keep, null_text=self.null_text))
         self.raw_tables().expose(feed)
 
     def _set_aside(self, lines: DataFrame) -> None:
-        self.quarantine.replace(rejected_lines(lines, self.layouts))
+        self.quarantine.replace(rejected_lines(lines, self.layouts, self.null_text))
 
     def _profile(self, feed: str) -> DataFrame:
         columns = list(self.layouts[feed])

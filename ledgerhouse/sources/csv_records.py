@@ -32,7 +32,7 @@ _DECIMAL_TYPE = re.compile(r"decimal\(\d+, ?([1-9]\d*)\)")
 IS_DATA_LINE = "line_no != 1 AND line_text != ''"
 
 
-def rejected_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+def rejected_lines(lines: DataFrame, layouts: Mapping[str, Layout], null_text: str = "") -> DataFrame:
     """The lines that cannot be loaded, each with the first ``reason`` that applies.
 
     ``lines`` has ``feed``, ``line_no`` and ``line_text``. Each feed is checked in a branch of its
@@ -40,22 +40,23 @@ def rejected_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame
     """
     columns = [*(name for name in lines.columns if name != "line_text"), "reason", "line_text"]
     unknown = lines.where(IS_DATA_LINE).where(~F.col("feed").isin(*layouts)).withColumn("reason", F.lit("feed"))
-    checked = [unknown, *(_check_lines(lines, feed, layout) for feed, layout in layouts.items())]
+    checked = [unknown, *(_check_lines(lines, feed, layout, null_text) for feed, layout in layouts.items())]
     return union_all(branch.selectExpr(*columns) for branch in checked).where("reason IS NOT NULL")
 
 
-def typed_records(lines: DataFrame, feed: str, layout: Layout, *keep: str) -> DataFrame:
+def typed_records(lines: DataFrame, feed: str, layout: Layout, *keep: str, null_text: str = "") -> DataFrame:
     """One row per loadable line of a feed, followed by the line's ``keep`` columns."""
     columns = [
         f"try_cast(nullif(fields[{i}], '') AS {kind}) AS `{name}`" for i, (name, kind) in enumerate(layout.items())
     ]
-    return _check_lines(lines, feed, layout).where("reason IS NULL").selectExpr(*columns, *keep)
+    return _check_lines(lines, feed, layout, null_text).where("reason IS NULL").selectExpr(*columns, *keep)
 
 
-def _check_lines(lines: DataFrame, feed: str, layout: Layout) -> DataFrame:
+def _check_lines(lines: DataFrame, feed: str, layout: Layout, null_text: str) -> DataFrame:
     """A feed's data lines with their ``fields`` and the ``reason`` to reject them, if any.
 
     Some export tools wrap each whole record in quotes; such a line is unwrapped once.
+    Some write a missing value as ``null_text``; such a field counts as empty.
     """
     record = f"if({_is_all('line_text', _QUOTED_FIELD)}, {_unquoted('line_text')}, line_text)"
     raw_fields = f"regexp_extract_all(record || ',', r'({_FIELD}),')"
@@ -69,8 +70,11 @@ def _check_lines(lines: DataFrame, feed: str, layout: Layout) -> DataFrame:
         WHEN size(fields) != {len(layout)} THEN 'field_count'
         WHEN {" OR ".join(misfits) or "false"} THEN 'value' END"""
     records = lines.where(f"feed = '{feed}' AND {IS_DATA_LINE}").selectExpr("*", f"{record} AS record")
+    values = F.expr(fields)
+    if null_text:
+        values = F.transform(values, lambda value: F.when(value == null_text, "").otherwise(value))
     # A generator stops Spark from copying the split into every later filter on a field.
-    return records.selectExpr("*", f"explode(array({fields})) AS fields").selectExpr("*", f"{reason} AS reason")
+    return records.withColumn("fields", F.explode(F.array(values))).selectExpr("*", f"{reason} AS reason")
 
 
 def _is_all(text: str, pattern: str) -> str:

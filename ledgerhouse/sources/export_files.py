@@ -18,9 +18,6 @@ LINES_TABLE_SCHEMA = "line_id bigint, feed string, file_name string, line_no int
 # Where a feed's files lie in an export folder: one file, numbered files, or a folder of its own.
 FEED_ENTRIES = ("{feed}.csv*", "{feed}[_-][0-9]*.csv*", "{feed}", "feed={feed}")
 
-# At 16 bytes each, this many file splits make a broadcast of 32 MB and cover 250 TB of text.
-_MAX_BROADCAST_SPLITS = 2_000_000
-
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
@@ -60,7 +57,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     splits = summarize(counted, ["file_name", "_split_start", "_split"], lines="count(*)", last="max(_counter)")
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("_split_start"))
     shifts = splits.select("_split", (lines_so_far - F.col("last")).alias("_shift"))
-    numbered = counted.join(broadcast_if_small(shifts, _MAX_BROADCAST_SPLITS), "_split")
+    numbered = counted.join(broadcast_if_small(shifts), "_split")
     return numbered.selectExpr("feed", "file_name", "_counter + _shift AS line_no", "line_text")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerhouse.functions.columns import conform
-from ledgerhouse.operators.joins import join_null_safe
+from ledgerhouse.functions.text import fingerprint
+from ledgerhouse.operators.joins import broadcast_if_small, join_null_safe
 from ledgerhouse.sources.csv_records import rejected_lines, typed_records
 from ledgerhouse.sources.export_files import number_lines, watch_export_folder
 from ledgerhouse.sources.schemas import load_layout
@@ -35,8 +36,13 @@ def unique_transactions(raw: DataFrame, folder: str) -> LiveTable:
     """
 
     def store(table: Table, batch: DataFrame, **progress: int) -> None:
-        months = {month for (month,) in batch.select(table.partition_number()).distinct().collect()}
-        seen = table.read(table.current().only(lambda month: month in months))
+        content = fingerprint(batch.columns).alias("_content")
+        arrived = batch.select(content, table.partition_number().alias("month")).distinct()
+        probes = broadcast_if_small(arrived)
+        months = {row.month for row in probes.select("month").distinct().collect()}
+        stored = table.read(table.current().only(lambda month: month in months))
+        # Fingerprints keep nearly all stored rows out of the shuffle; the comparison itself is exact.
+        seen = stored.select("*", content).join(probes, "_content", "left_semi")
         table.append(join_null_safe(batch.distinct(), seen, batch.columns, "left_anti"), **progress)
 
     table = Table(raw.sparkSession, folder, ByMonth("transaction_date"))

@@ -15,6 +15,7 @@ from ledgerhouse.operators.joins import Lookup
 from ledgerhouse.operators.sessions import Sessions
 from ledgerhouse.plans.cleaning import clean_transactions, standardize, with_timestamp
 from ledgerhouse.plans.currency import with_base_amount
+from ledgerhouse.session import materialize
 from ledgerhouse.sources.schemas import RECEIVED_DATE
 from ledgerhouse.sources.table import ByMonth, Table
 from ledgerhouse.streaming.live_table import LiveTable
@@ -48,9 +49,12 @@ _SESSION_LAYOUT = {
 
 
 def review_queue(raw: DataFrame, folder: str, owners: DataFrame, rates_to_base: Lookup) -> LiveTable:
-    """Flagged and high-value transactions with their owner and their value in UAH."""
+    """Flagged and high-value transactions with their owner and their value in UAH.
+
+    Owners and rates are fixed at the start, so that no micro-batch has to work them out again.
+    """
     notable = with_base_amount(clean_transactions(raw).where("is_flagged OR is_high_value"), rates_to_base)
-    enriched = notable.join(owners, "account_id", "left").select(*REVIEW_COLUMNS)
+    enriched = notable.join(materialize(owners), "account_id", "left").select(*REVIEW_COLUMNS)
     return LiveTable(enriched, Table(raw.sparkSession, folder), Table.append)
 
 

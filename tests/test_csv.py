@@ -64,6 +64,13 @@ def test_overrides_keep_typed_numbers_as_text(spark):
         load_layout("customers", {"fax": "string"})
 
 
+@pytest.mark.parametrize(("null_text", "fraud_types"), [("", {("NULL",): 1}), ("NULL", {(None,): 2})])
+def test_the_word_null_is_text_unless_declared_otherwise(spark, tmp_path, null_text, fraud_types):
+    store = FeedStore(spark, str(tmp_path), load_layouts("fraud_alerts"), null_text)
+    store.load(lines(spark, ["F1,,,,,,,,NULL,0", "F2,,,,,,,,NULL,NULL"], "fraud_alerts"))
+    assert bag(store.tables["fraud_alerts"].read(), "fraud_type") == fraud_types
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     texts = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 3001)]
     (tmp_path / "accounts.csv").write_bytes("\r\n".join(texts).encode())

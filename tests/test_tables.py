@@ -82,7 +82,7 @@ def test_upsert_rewrites_only_the_months_that_lose_rows(spark, table):
 )
 @pytest.mark.parametrize("max_broadcast_keys", [0, 100])
 def test_which_rows_a_batch_replaces(spark, table, monkeypatch, replacing, kept, max_broadcast_keys):
-    monkeypatch.setattr("ledgerhouse.operators.upsert.MAX_BROADCAST_KEYS", max_broadcast_keys)
+    monkeypatch.setattr("ledgerhouse.operators.upsert.MAX_BROADCAST_ROWS", max_broadcast_keys)
     batch = frame(spark, LAYOUT, [(key, "2024-04-01", 9) for key in ("a", "c", None)])
     assert values(upsert(table, batch, replacing)) == [*kept, 9, 9, 9]
 
