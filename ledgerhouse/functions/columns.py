@@ -22,6 +22,7 @@ def as_column(expression: Expression) -> Column:
 
 
 def named(**expressions: Expression) -> list[Column]:
+    """The expressions as columns under the given names."""
     return [
         F.expr(f"{expression} AS `{name}`") if isinstance(expression, str) else expression.alias(name)
         for name, expression in expressions.items()
@@ -49,12 +50,15 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def zero_if_missing(rows: DataFrame, *columns: str) -> DataFrame:
+    """Replace nulls by 0."""
     return derive(rows, **{name: f"coalesce({name}, 0)" for name in columns})
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
 
 
 def ddl(layout: Layout) -> str:
+    """A layout as the schema text that readers accept."""
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in layout.items())

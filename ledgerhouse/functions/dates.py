@@ -32,10 +32,12 @@ def last_reported_month(as_of: date) -> date:
 
 
 def days_between(start: Column | str, end: Column | str | date) -> Column:
+    """Days from ``start`` to ``end``, negative if ``end`` is earlier."""
     return F.datediff(F.lit(end) if isinstance(end, date) else end, start).cast("bigint")
 
 
 def is_weekend(day: Column | str) -> Column:
+    """Saturday or Sunday; false for a null date."""
     return F.coalesce(F.weekday(day) >= _SATURDAY, F.lit(False))
 
 

@@ -12,9 +12,6 @@ MONEY_TOTAL = "decimal(38,2)"
 CONVERTED = "decimal(26,8)"
 CONVERTED_TOTAL = "decimal(38,8)"
 
-# Spark gives up a decimal place when it adds 38-digit values. Narrow a total to this first.
-CONVERTED_OPERAND = "decimal(34,8)"
-
 
 def money_total(amount: str) -> Column:
     """A total of money in its published type, 0 if there was nothing to add."""
@@ -26,6 +23,11 @@ def converted_total(amount: str) -> Column:
     return F.expr(f"CAST(coalesce({amount}, 0) AS {CONVERTED_TOTAL})")
 
 
+def with_headroom(total: str) -> str:
+    """A converted total narrowed for further arithmetic. At 38 digits, Spark would give up decimal places."""
+    return f"CAST({total} AS DECIMAL(34,8))"
+
+
 def ratio(part: str, whole: str) -> Column:
     """The unrounded quotient; null if ``whole`` is 0 or null."""
     return F.expr(f"try_divide(CAST({part} AS DOUBLE), CAST({whole} AS DOUBLE))")

@@ -33,28 +33,32 @@ def transaction_direction(amount: str) -> Column:
 
 
 def is_high_value(amount: str) -> Column:
-    """Judged in the transaction's own currency."""
+    """Measured in the transaction's own currency."""
     return F.expr(f"coalesce(abs({amount}) > {HIGH_VALUE_AMOUNT}, false)")
 
 
 def risk_level(score: str) -> Column:
+    """The level of an alert's score from 0 to 100."""
     return _banded(score, *RISK_LEVELS)
 
 
 def overdue_bucket(days_overdue: str) -> Column:
+    """How late a payment was. Only exactly 0 is on time; a negative delay is slightly late."""
     return _banded(days_overdue, *OVERDUE_BUCKETS)
 
 
 def churn_risk(idle_days: str) -> Column:
+    """The risk implied by the days since a customer's last transaction."""
     return _banded(idle_days, *CHURN_RISKS)
 
 
 def loan_health(worst_delay: str) -> Column:
+    """The state of a loan by its delay in days."""
     return _banded(worst_delay, *LOAN_HEALTH)
 
 
 def npl_status(loan_status: str, worst_delay: str) -> Column:
-    """The health of a loan. An application is judged unless it is known not to be approved."""
+    """The health of a loan. An application is classified unless it is known not to be approved."""
     return F.when(F.col(loan_status) != "Approved", "Not Applicable").otherwise(loan_health(worst_delay))
 
 

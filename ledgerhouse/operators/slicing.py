@@ -135,6 +135,7 @@ def plan_slices(
 
 
 def large_group_rows(spark: SparkSession) -> int:
+    """The size up to which a group is always left to one task."""
     return int(spark.conf.get(LARGE_GROUP_ROWS_SETTING, str(LARGE_GROUP_ROWS)))
 
 

@@ -23,6 +23,7 @@ LABEL_COLUMNS = {
 
 
 def standardize(rows: DataFrame, *columns: str) -> DataFrame:
+    """Give the named text columns their standard spelling."""
     return derive(rows, **{name: text.title_case(name) for name in columns})
 
 
@@ -47,45 +48,54 @@ def with_timestamp(transactions: DataFrame) -> DataFrame:
 
 
 def with_direction(transactions: DataFrame) -> DataFrame:
+    """Split the signed amount into its size and its direction."""
     return derive(transactions, amount_abs="abs(amount)", transaction_direction=rules.transaction_direction("amount"))
 
 
 def with_review_flags(transactions: DataFrame) -> DataFrame:
+    """Mark weekend and high-value transactions. Neither flag is ever null."""
     return derive(
         transactions, is_weekend=dates.is_weekend("transaction_date"), is_high_value=rules.is_high_value("amount")
     )
 
 
 def clean_customers(raw: DataFrame, as_of: date) -> DataFrame:
+    """Standard names and places, a lower-case email, a numeric credit score, age and tenure."""
     typed = derive(_spelled(raw, "customers"), email="lower(email)", credit_score=text.whole_number("credit_score"))
     return with_age_and_tenure(typed, as_of)
 
 
 def clean_accounts(raw: DataFrame) -> DataFrame:
+    """Standard labels and the available balance. The currency is spelled like a label too: ``Uah``."""
     accounts = with_available_balance(conform(raw, load_layout("accounts")))
     return standardize(accounts, *LABEL_COLUMNS["accounts"]).withColumnRenamed("status", "account_status")
 
 
 def clean_transactions(raw: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    """Standard labels, upper-case codes and the derived columns. Of extra columns, only ``keep`` stay."""
     spelled = _spelled(raw, "transactions", keep)
     coded = derive(spelled, currency="upper(currency)", country="upper(country)")
     return coded.transform(with_timestamp).transform(with_direction).transform(with_review_flags)
 
 
 def clean_exchange_rates(raw: DataFrame) -> DataFrame:
+    """Upper-case currency codes. They are not trimmed, so a padded code stays a different one."""
     rates = conform(raw, load_layout("exchange_rates"))
     return derive(rates, currency_from="upper(currency_from)", currency_to="upper(currency_to)")
 
 
 def clean_fraud_alerts(raw: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    """Standard labels. The text NULL is a label like any other. Of extra columns, only ``keep`` stay."""
     return _spelled(raw, "fraud_alerts", keep)
 
 
 def clean_loan_applications(raw: DataFrame) -> DataFrame:
+    """Standard spelling of type, status and rejection reason."""
     return _spelled(raw, "loan_applications")
 
 
 def clean_loan_repayments(raw: DataFrame) -> DataFrame:
+    """The exported columns in their declared types."""
     return conform(raw, load_layout("loan_repayments"))
 
 

@@ -58,12 +58,13 @@ def account_totals(accounts: DataFrame) -> DataFrame:
         accounts,
         ["customer_id"],
         total_accounts="count(*)",
-        total_balance_uah="sum(current_balance)",
-        total_credit_limit="sum(credit_limit)",
+        total_balance_uah=f"CAST(sum(current_balance) AS {MONEY_TOTAL})",
+        total_credit_limit=f"CAST(sum(credit_limit) AS {MONEY_TOTAL})",
     )
 
 
 def transaction_totals(transactions: FactRows) -> DataFrame:
+    """Activity per customer. Spend is the value of all debits, declined ones included."""
     return totals(
         transactions,
         ["customer_id"],
@@ -75,6 +76,7 @@ def transaction_totals(transactions: FactRows) -> DataFrame:
 
 
 def fraud_totals(fraud_events: FactRows) -> DataFrame:
+    """Alerts and losses per customer, counting every version of an alert."""
     return totals(
         fraud_events,
         ["customer_id"],
@@ -128,4 +130,5 @@ def in_order(mart: DataFrame) -> DataFrame:
 
 
 def build(customers: DataFrame, accounts: DataFrame, facts: Facts, as_of: date) -> DataFrame:
+    """One row per staged customer row, ranked by lifetime spend overall and within the segment."""
     return with_ranks(profiles(customers, accounts, facts, as_of), RANKINGS)

@@ -12,6 +12,7 @@ from ledgerhouse.functions.text import full_name
 
 
 def with_customer_name(customers: DataFrame) -> DataFrame:
+    """Add the name under which facts and marts show a customer."""
     return customers.withColumn("customer_name", full_name("first_name", "last_name"))
 
 

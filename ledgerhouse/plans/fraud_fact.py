@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerhouse.functions.columns import conform, derive
 from ledgerhouse.functions.dates import days_between
-from ledgerhouse.functions.money import CONVERTED, MONEY, ratio
+from ledgerhouse.functions.money import CONVERTED, MONEY, ratio, with_headroom
 from ledgerhouse.functions.rules import risk_level
 from ledgerhouse.functions.text import surrogate_key
 from ledgerhouse.operators.joins import DeferredJoin
@@ -43,14 +43,17 @@ _TRANSACTION_DETAILS = {"transaction_id", "transaction_date", "amount_uah", "mer
 
 
 def with_event_id(alerts: DataFrame) -> DataFrame:
+    """Add the key that all versions of one alert on one transaction share."""
     return derive(alerts, event_id=surrogate_key("alert_id", "transaction_id"))
 
 
 def with_risk_level(alerts: DataFrame) -> DataFrame:
+    """Add the level of each alert's risk score."""
     return derive(alerts, risk_level=risk_level("risk_score"))
 
 
 def with_detection_delay(alerts: DataFrame) -> DataFrame:
+    """Add the days from the transaction to its alert."""
     return derive(alerts, days_to_alert=days_between("transaction_date", "alert_date"))
 
 
@@ -79,6 +82,7 @@ def build(alerts: DataFrame, transaction_fact: DataFrame, owners: DataFrame) ->
     owned = slicing.left_join(alerts.join(transactions, "transaction_id", "left"), owners)
     account_sums = {"_amount": "transaction_amount_uah", "_valued": "int(transaction_amount_uah IS NOT NULL)"}
     # Subtracting before dividing keeps the difference exact, however large the amounts are.
-    deviation = ratio("transaction_amount_uah * CAST(_valued AS DECIMAL(11,0)) - _amount", "_valued")
+    scaled = with_headroom("transaction_amount_uah * CAST(_valued AS DECIMAL(11,0))")
+    deviation = ratio(f"{scaled} - _amount", "_valued")
     compared = derive(with_totals(owned, slicing, order, overall=account_sums), amount_vs_account_avg=deviation)
     return conform(with_detection_delay(with_risk_level(with_event_id(compared))), LAYOUT)

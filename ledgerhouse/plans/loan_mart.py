@@ -54,6 +54,7 @@ _COUNTED = {
 
 
 def repayment_totals(repayments: FactRows) -> DataFrame:
+    """What has been paid on each loan, how late, and the lowest balance it reached."""
     return totals(
         repayments,
         ["application_id"],
@@ -85,4 +86,5 @@ def in_order(mart: DataFrame) -> DataFrame:
 
 
 def build(loans: DataFrame, repayments: FactRows) -> DataFrame:
+    """One row per application and borrower row, ranked by exposure and by overdue payments within its type."""
     return with_ranks(positions(loans, repayments), RANKINGS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import conform, derive, summarize, zero_if_missing
 from ledgerhouse.functions.dates import month_of
-from ledgerhouse.functions.money import CONVERTED_OPERAND, CONVERTED_TOTAL, MONEY_TOTAL, percentage
+from ledgerhouse.functions.money import CONVERTED_TOTAL, MONEY_TOTAL, percentage, with_headroom
 from ledgerhouse.functions.rules import COMPLETED, CREDIT, DEBIT
 from ledgerhouse.operators.joins import FactRows, totals
 
@@ -31,10 +31,12 @@ SERIES_LAYOUT = {
 
 
 def completed(transactions: FactRows) -> FactRows:
+    """The transactions that moved money."""
     return transactions.where(COMPLETED)
 
 
 def transaction_series(transactions: FactRows) -> DataFrame:
+    """Volume per month. Subtotals per customer make the count of active customers exact."""
     per_customer = totals(
         derive(completed(transactions), month=month_of("transaction_date")),
         ["month", "customer_id"],
@@ -55,6 +57,7 @@ def transaction_series(transactions: FactRows) -> DataFrame:
 
 
 def interest_series(repayments: FactRows) -> DataFrame:
+    """Interest per month of payment, with the number of loans that it came from."""
     per_loan = totals(
         derive(repayments, month=month_of("payment_date")),
         ["month", "application_id"],
@@ -75,7 +78,7 @@ def fraud_series(alerts: DataFrame) -> DataFrame:
     return summarize(
         derive(alerts, month=month_of("alert_date")),
         ["month"],
-        confirmed_fraud_losses_uah="sum(if(is_confirmed_fraud, loss_amount, NULL))",
+        confirmed_fraud_losses_uah=f"CAST(sum(if(is_confirmed_fraud, loss_amount, NULL)) AS {MONEY_TOTAL})",
         confirmed_fraud_count="count_if(is_confirmed_fraud)",
         total_fraud_alerts="count(*)",
     )
@@ -95,6 +98,7 @@ def aligned_series(transactions: FactRows, repayments: FactRows, alerts: DataFra
 
 
 def with_revenue(months: DataFrame) -> DataFrame:
+    """Add interest less fraud losses, and those losses as a percentage of interest."""
     return derive(
         months,
         net_revenue_uah="interest_income_uah - confirmed_fraud_losses_uah",
@@ -108,7 +112,7 @@ def with_trends(months: DataFrame) -> DataFrame:
     The window has no partitions because the calendar bounds its input: two rows a month at most.
     """
     timeline = Window.orderBy(*_row_order())
-    spend = F.col("total_spend_uah").cast(CONVERTED_OPERAND)
+    spend = F.expr(with_headroom("total_spend_uah"))
     lagged = derive(months, _spend=spend, _previous=F.lag(spend).over(timeline))
     return derive(
         lagged,
@@ -119,10 +123,12 @@ def with_trends(months: DataFrame) -> DataFrame:
 
 
 def in_order(mart: DataFrame) -> DataFrame:
+    """Oldest month first, undated rows last."""
     return mart.orderBy(*_row_order())
 
 
 def build(transactions: FactRows, repayments: FactRows, alerts: DataFrame) -> DataFrame:
+    """The three monthly series with net revenue and trends."""
     return with_trends(with_revenue(aligned_series(transactions, repayments, alerts)))
 
 

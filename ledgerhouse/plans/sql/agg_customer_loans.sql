@@ -1,3 +1,3 @@
-SELECT customer_id, count(if(loan_status = 'Approved', 1, NULL)) AS approved_loans,
+SELECT customer_id, count(*) FILTER (loan_status = 'Approved') AS approved_loans,
        sum(if(loan_status = 'Approved', approved_amount, NULL)) AS total_loan_amount_uah
 FROM fact_loan_repayments GROUP BY ALL

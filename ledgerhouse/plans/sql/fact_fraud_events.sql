@@ -1,7 +1,9 @@
 SELECT md5(coalesce(alert_id, 'NULL') || '||' || coalesce(alert.transaction_id, 'NULL')) AS event_id,
        alert_id, alert.transaction_id, alert.account_id, owner.* EXCLUDE (account_id, customer_region),
        alert_date, alert_type, risk_score,
-       ['Minimal', 'Low', 'Medium', 'High'][1 + len([step FOR step IN [20, 50, 80] IF risk_score >= step])] AS risk_level,
+       -- The published risk levels.
+       CASE WHEN risk_score >= 80 THEN 'High' WHEN risk_score >= 50 THEN 'Medium' WHEN risk_score >= 20 THEN 'Low'
+            ELSE 'Minimal' END AS risk_level,
        investigation_status, is_confirmed_fraud, fraud_type, loss_amount,
        transaction_date, amount_uah AS transaction_amount_uah, merchant_category, channel,
        date_diff('day', transaction_date, alert_date) AS days_to_alert,

@@ -4,6 +4,7 @@ WITH stacked AS (
     UNION ALL BY NAME SELECT *, 'interest' AS series FROM agg_monthly_interest
     UNION ALL BY NAME SELECT *, 'fraud' AS series FROM agg_monthly_fraud
 ), assigned AS (
-    SELECT * REPLACE (if(month IN (SELECT month FROM agg_monthly_transactions), 'shared', series) AS series) FROM stacked
+    SELECT * REPLACE (if(month IN (SELECT month FROM agg_monthly_transactions), 'shared', series) AS series)
+    FROM stacked
 )
 SELECT month, coalesce(max(COLUMNS(* EXCLUDE (month, series))), 0) FROM assigned GROUP BY month, series

@@ -1,4 +1,5 @@
 SELECT *, date_diff('day', scheduled_date, payment_date) AS days_early_or_late,
-       if(days_overdue = 0, 'On Time', ['Severely Late', 'Moderately Late', 'Slightly Late'][
-           1 + len([step FOR step IN [30, 90] IF days_overdue <= step])]) AS overdue_bucket
+       -- The published overdue buckets.
+       CASE WHEN days_overdue = 0 THEN 'On Time' WHEN days_overdue <= 30 THEN 'Slightly Late'
+            WHEN days_overdue <= 90 THEN 'Moderately Late' ELSE 'Severely Late' END AS overdue_bucket
 FROM stg_loan_repayments

@@ -1,3 +1,5 @@
 SELECT alert_id, risk_score,
-       ['Minimal', 'Low', 'Medium', 'High'][1 + len([step FOR step IN [20, 50, 80] IF risk_score >= step])] AS risk_level
+       -- The published risk levels.
+       CASE WHEN risk_score >= 80 THEN 'High' WHEN risk_score >= 50 THEN 'Medium' WHEN risk_score >= 20 THEN 'Low'
+            ELSE 'Minimal' END AS risk_level
 FROM stg_fraud_alerts

@@ -55,6 +55,7 @@ _POSTING_ORDER = [*_LEADING, *(name for name in ROW_COLUMNS if name not in _LEAD
 
 
 def from_staging(staging: Staging, only: DataFrame | None = None) -> DataFrame:
+    """:func:`build` with all its inputs taken from staging."""
     return build(staging.raw["transactions"], staging.base_rates, staging.owners, only)
 
 

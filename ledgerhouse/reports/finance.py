@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive, named, summarize
 from ledgerhouse.functions.dates import last_reported_month, month_of
-from ledgerhouse.functions.money import CONVERTED, CONVERTED_OPERAND, converted_total, money_total, ratio
+from ledgerhouse.functions.money import CONVERTED, converted_total, money_total, ratio, with_headroom
 from ledgerhouse.functions.rules import COMPLETED, CREDIT, DEBIT
 from ledgerhouse.operators.calendar import fill_months
 from ledgerhouse.operators.distinct import once_each
@@ -76,7 +76,7 @@ def monthly_revenue_calendar(revenue_mart: DataFrame) -> DataFrame:
         total_spend_uah="sum(total_spend_uah)",
         net_revenue_uah="sum(net_revenue_uah)",
     )
-    spend = f"CAST(total_spend_uah AS {CONVERTED_OPERAND})"
+    spend = with_headroom("total_spend_uah")
 
     def change_since(months: int) -> Column:
         earlier = f"lag({spend}, {months}) OVER (ORDER BY month)"
@@ -105,8 +105,8 @@ def mart_reconciliation(transactions: FactRows, customers: DataFrame) -> DataFra
         derive(weighted, owner_state=owner_state),
         ["month", "is_completed", "owner_state"],
         debit_rows="sum(debits)",
-        monthly=f"CAST(sum(if(is_completed, spend, 0)) AS {CONVERTED_OPERAND})",
-        customer=f"CAST(sum(CAST(spend AS DECIMAL(27,8)) * int(coalesce(weight, 0))) AS {CONVERTED_OPERAND})",
+        monthly=with_headroom("sum(if(is_completed, spend, 0))"),
+        customer=with_headroom("sum(CAST(spend AS DECIMAL(27,8)) * int(coalesce(weight, 0)))"),
     )
     return derive(
         groups,
@@ -138,14 +138,14 @@ def account_monthly_statement(transactions: DataFrame, as_of: date) -> DataFrame
     active = summarize(movements, ["account_id", "month"], **measures)
     months = derive(
         fill_months(active, ["account_id"], list(measures), through=last_reported_month(as_of)),
-        closing=f"CAST(sum(inflow - outflow) OVER (PARTITION BY account_id ORDER BY month) AS {CONVERTED_OPERAND})",
+        closing=with_headroom("sum(inflow - outflow) OVER (PARTITION BY account_id ORDER BY month)"),
     )
     statement = named(
         opening_uah=converted_total("opening"),
         inflow_uah=converted_total("inflow"),
         outflow_uah=converted_total("outflow"),
         closing_uah=converted_total("closing"),
-        avg_daily_balance_uah=ratio("opening * days + balance_days", "days"),
+        avg_daily_balance_uah=ratio(f"{with_headroom('opening * days')} + {with_headroom('balance_days')}", "days"),
     )
-    opened = derive(months, opening="closing - (inflow - outflow)", days="day(last_day(month))")
+    opened = derive(months, opening=with_headroom("closing - (inflow - outflow)"), days="tinyint(day(last_day(month)))")
     return opened.select("account_id", "month", "transaction_count", *statement)

@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT area_level, if(area_level <> 'total', mart.region, NULL) AS region, if(area_level = 'city', mart.city, NULL) AS city,
+    SELECT area_level, if(area_level <> 'total', mart.region, NULL) AS region,
+           if(area_level = 'city', mart.city, NULL) AS city,
            customer_id, npl_status, current_outstanding_balance AS balance
     FROM (SELECT *, unnest(['city', 'region', 'total']) AS area_level FROM mart_loan_portfolio) mart
     WHERE loan_status = 'Approved' AND current_outstanding_balance > 0

@@ -6,7 +6,8 @@ WITH loans AS (
     WHERE status = 'Approved' AND application_id IS NOT NULL AND disbursement_date < DATE '2025-01-01'
     GROUP BY application_id
 ), ages AS (
-    SELECT *, unnest(generate_series(0, date_diff('month', vintage_month, DATE '2024-12-01')))::INTEGER AS months_on_book
+    SELECT *,
+           unnest(generate_series(0, date_diff('month', vintage_month, DATE '2024-12-01')))::INTEGER AS months_on_book
     FROM loans
 )
 SELECT vintage_month, months_on_book, count(*) AS loan_count,

@@ -1 +1 @@
-"""Learned models. Each is trained on the past only and judged on what came after."""
+"""Learned models. Each is trained on the past only and measured on what came after."""

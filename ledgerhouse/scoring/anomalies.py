@@ -8,7 +8,7 @@ from ledgerhouse.functions.columns import derive, summarize
 from ledgerhouse.operators.joins import join_null_safe
 from ledgerhouse.session import materialize
 
-# Each surprise and the trait of a transaction that it judges.
+# Each surprise and the trait of a transaction that it is about.
 TRAITS = {"time_surprise": "day_part", "place_surprise": "city", "channel_surprise": "channel"}
 HOURS_PER_DAY_PART = 6
 

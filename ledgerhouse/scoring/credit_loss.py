@@ -30,7 +30,7 @@ DEFAULTED, PREPAID = 4, 5
 PRIOR_MOVES = 50
 PRIOR_DEFAULTS = 10
 
-# Recoveries are judged this long after a default. Without any such case, this share counts as lost.
+# Recoveries are counted this long after a default. Without any such case, this share counts as lost.
 WORKOUT_DAYS = 180
 FALLBACK_LOSS_SHARE = 0.45
 

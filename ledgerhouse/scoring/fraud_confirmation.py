@@ -1,4 +1,4 @@
-"""Which alerts will be confirmed as fraud, judged by what is known when they are raised."""
+"""Which alerts will be confirmed as fraud, going by what is known when they are raised."""
 
 from __future__ import annotations
 

@@ -51,6 +51,7 @@ def merchant_cases(transactions: DataFrame, split: date) -> DataFrame:
 
 
 def train(merchants: DataFrame, store: ModelStore) -> None:
+    """Learn from the merchants that have a category, and save the model."""
     examples = merchants.dropna(subset="actual_category")
     count, model = examples.count(), None
     if count:

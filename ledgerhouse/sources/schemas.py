@@ -125,4 +125,5 @@ def raw_layout(feed: str) -> Layout:
 
 
 def id_column(feed: str) -> str:
+    """The column that is meant to identify a feed's records."""
     return next(iter(FEEDS[feed]))

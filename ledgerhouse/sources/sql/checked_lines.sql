@@ -18,7 +18,8 @@ SELECT line_id, feed, file_name, line_no, line_text, fields, CASE
     WHEN NOT regexp_full_match(record || ',', '(("([^"]|"")*"|[^",]*),)*') THEN 'quoting'
     WHEN len(fields) <> length(kinds) THEN 'field_count'
     WHEN list_contains(list_transform(fields, lambda field, i: field IS NULL OR CASE kinds[i]
-        WHEN 'd' THEN regexp_full_match(field, '\d{4}-\d\d-\d\d') AND field >= '0001' AND try_cast(field AS DATE) IS NOT NULL
+        WHEN 'd' THEN regexp_full_match(field, '\d{4}-\d\d-\d\d') AND field >= '0001'
+            AND try_cast(field AS DATE) IS NOT NULL
         WHEN 'b' THEN lower(field) IN ('true', 'false')
         WHEN 'i' THEN regexp_full_match(field, '-?\d+') AND try_cast(field AS INTEGER) IS NOT NULL
         WHEN 'm' THEN regexp_full_match(field, '-?0*\d{1,16}(\.\d{1,2})?')

@@ -29,6 +29,7 @@ def watch_deliveries(spark: SparkSession, folder: str, feed: str, **options: str
 
 
 def holds_batch(table: Table, batch_id: int) -> bool:
+    """Whether a micro-batch has already been stored in the table."""
     last = table.progress(LAST_BATCH)
     return last is not None and batch_id <= last
 

@@ -25,21 +25,21 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns and the same bag of rows: doubles within rounding error, all else exactly."""
-    assert sorted(actual.column_names) == sorted(expected.column_names)
+    """The same columns, types and bag of rows: doubles within rounding error, all else exactly."""
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     schema = pa.schema(field.with_nullable(True) for field in actual.schema)
     inexact = [field.name for field in schema if pa.types.is_floating(field.type)]
     exact = [name for name in schema.names if name not in inexact]
     order = [(name, "ascending") for name in exact + inexact]
-    actual, expected = (table.select(schema.names).cast(schema).sort_by(order) for table in (actual, expected))
+    actual, expected = (table.cast(schema).sort_by(order) for table in (actual, expected))
 
     if not actual.select(exact).equals(expected.select(exact)):
         for got, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist(), strict=True):
             assert got == wanted, f"\n{got}\n{wanted}"
     for name in inexact:
         assert actual[name].is_null().equals(expected[name].is_null()), name
-        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-7, err_msg=name)
+        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-9, err_msg=name)
 
 
 def defined(name: str, data_dir: str) -> pa.Table:

@@ -17,7 +17,7 @@ from tests.comparing import plan_of
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving, far from UTC, exposes any result that depends on the session's zone.
     "spark.sql.session.timeZone": "America/Santiago",

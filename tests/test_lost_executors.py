@@ -7,7 +7,7 @@ import pytest
 
 from ledgerhouse.plans import queries as warehouse
 from ledgerhouse.reports import queries as reports
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, defined
 from tests.conftest import slicing_early
 
 
@@ -46,8 +46,7 @@ def losing_shuffle_output(spark):
 def test_recomputed_shuffles_change_nothing(spark, banks, job):
     session = slicing_early(spark)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    undisturbed = job(session, banks["awkward"]).toArrow()
     with losing_shuffle_output(spark) as recomputed:
         disturbed = job(session, banks["awkward"]).toArrow()
     assert recomputed
-    assert_same_rows(disturbed, undisturbed)
+    assert_same_rows(disturbed, defined(job.__name__, banks["awkward"]))

@@ -38,11 +38,8 @@ def table(name, data_dir, *columns):
 
 @on_every_bank
 @pytest.mark.parametrize(
-    ("job", "least_auc"), [
-        (queries.fraud_confirmation_model, 0.80),
-        (queries.loan_default_model, 0.72),
-        (queries.churn_model, 0.79),
-    ]
+    ("job", "least_auc"),
+    [(queries.fraud_confirmation_model, 0.80), (queries.loan_default_model, 0.72), (queries.churn_model, 0.79)],
 )
 def test_classifiers_rank_later_cases(job, least_auc, bank, result):
     label, probability = result.column_names[-2:]
