@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from ledgerhouse.functions.columns import derive
+from ledgerhouse.operators.joins import DeferredJoin
 from ledgerhouse.operators.search import with_bucket
 from ledgerhouse.session import shuffle_partitions
 
@@ -134,6 +135,11 @@ def plan_slices(
     return Slicing(keys, leading, ordered, sample.schema["position"].dataType)
 
 
+def salted_join(join: DeferredJoin, spread_by: str) -> DataFrame:
+    """All rows of a join, with those of a hot key spread over many tasks by another column."""
+    return plan_slices(join.rows, [join.on], [spread_by]).left_join(join.rows, join.dimension).drop(SLICE)
+
+
 def large_group_rows(spark: SparkSession) -> int:
     """The size up to which a group is always left to one task."""
     return int(spark.conf.get(LARGE_GROUP_ROWS_SETTING, str(LARGE_GROUP_ROWS)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.functions.columns import conform
 from ledgerhouse.operators.ranking import with_ranks
+from ledgerhouse.operators.slicing import salted_join
 from ledgerhouse.operators.upsert import Replacing, rows_after_latest, upsert
 from ledgerhouse.plans import (
     cleaning,
@@ -100,7 +101,7 @@ def fx_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_txn_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer behind each transaction."""
-    owned = Staging.read(spark, data_dir).owned_transactions.joined()
+    owned = salted_join(Staging.read(spark, data_dir).owned_activity, "transaction_id")
     return owned.select(
         "transaction_id", "account_id", "customer_id", "customer_name", "customer_segment", "customer_region"
     )
@@ -120,7 +121,7 @@ def txn_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the monthly mart counts."""
-    completed = revenue_mart.completed(Staging.read(spark, data_dir).owned_transactions.joined())
+    completed = salted_join(revenue_mart.completed(Staging.read(spark, data_dir).owned_transactions), "transaction_id")
     return completed.select("transaction_id", "customer_id", "transaction_date", "transaction_direction", "amount_uah")
 
 
@@ -159,7 +160,7 @@ def amount_vs_account_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_repayment_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan and the borrower behind each payment."""
-    payments = Staging.read(spark, data_dir).loan_payments.joined()
+    payments = salted_join(Staging.read(spark, data_dir).loan_payments, "repayment_id")
     return payments.select(
         "repayment_id", "application_id", "customer_id", "customer_name", "loan_type", "approved_amount", "loan_status"
     )

@@ -93,10 +93,10 @@ def customer_activity(transactions: DataFrame, accounts: DataFrame, period: str)
 def cohort_retention(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """The share of each monthly registration cohort that transacts in each later month."""
     cohorts = summarize(customers, ["customer_id"], cohort_month=month_of(F.min("registration_date"))).dropna()
-    activity = customer_activity(derive(transactions, month=month_of("transaction_date")), accounts, "month")
+    activity = customer_activity(derive(transactions, month=month_of("transaction_date")), accounts, "month").distinct()
     months_since = calendar_months("cohort_month", "month")
     aged = derive(activity.join(cohorts, "customer_id"), months_since=months_since).where("months_since >= 0")
-    active = summarize(aged, ["cohort_month", "months_since"], active_customers="count(DISTINCT customer_id)")
+    active = summarize(aged, ["cohort_month", "months_since"], active_customers="count(*)")
     sized = active.join(summarize(cohorts, ["cohort_month"], cohort_size="count(*)"), "cohort_month")
     retention = ratio("active_customers", "cohort_size").alias("retention")
     return sized.select("cohort_month", "months_since", "cohort_size", "active_customers", retention)

@@ -12,6 +12,7 @@ from ledgerhouse.functions.dates import calendar_months, last_reported_month, mo
 from ledgerhouse.functions.money import money_total, ratio
 from ledgerhouse.functions.rules import NON_PERFORMING_DAYS, overdue_bucket
 from ledgerhouse.operators.calendar import fill_months
+from ledgerhouse.operators.joins import DeferredJoin, totals
 from ledgerhouse.operators.statistics import heaviest
 
 SCORE_BAND_WIDTH = 50
@@ -60,14 +61,10 @@ def credit_exposure_rollup(positions: DataFrame) -> DataFrame:
 
 def loan_approval_rates(applications: DataFrame, customers: DataFrame) -> DataFrame:
     """Approval rate, amounts and main rejection reason per loan type and band of credit scores."""
-    best_scores = summarize(customers, ["customer_id"], score="max(credit_score)")
-    scored = derive(
-        applications.distinct().join(best_scores, "customer_id", "left"),
-        score_band=f"score - pmod(score, {SCORE_BAND_WIDTH})",
-        reason="if(status = 'Rejected', nullif(rejection_reason, ''), NULL)",
-    )
-    per_reason = summarize(
-        scored,
+    band = f"max(credit_score) - pmod(max(credit_score), {SCORE_BAND_WIDTH})"
+    decisions = derive(applications.distinct(), reason="if(status = 'Rejected', nullif(rejection_reason, ''), NULL)")
+    per_reason = totals(
+        DeferredJoin(decisions, summarize(customers, ["customer_id"], score_band=band), "customer_id"),
         ["loan_type", "score_band", "reason"],
         applications="count(*)",
         approved="count_if(status = 'Approved')",

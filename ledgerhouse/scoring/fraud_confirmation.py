@@ -34,9 +34,10 @@ def alert_cases(alerts: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per alert row, with one version of its valued transaction as the struct ``paid``."""
     details = ["transaction_timestamp", "amount_uah", "channel", "status", "is_flagged"]
     alerted = transactions.join(alerts.select("transaction_id"), "transaction_id", "left_semi")
-    # Dropping copies first also frees Spark to split the join, should one id hold very many rows.
+    # Spark cannot split a hot key in a join that shares its shuffle with an aggregate. Dropping
+    # copies before this one, and storing its result, keeps it apart from both joins.
     versions = alerted.select("transaction_id", *details).distinct()
-    latest = summarize(versions, ["transaction_id"], paid=F.max(F.struct(*details)))
+    latest = materialize(summarize(versions, ["transaction_id"], paid=F.max(F.struct(*details))))
     return alerts.select(*_ALERT_COLUMNS, "alert_type", "risk_score").join(latest, "transaction_id", "left")
 
 

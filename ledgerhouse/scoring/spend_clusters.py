@@ -51,8 +51,9 @@ def _assign(counts: DataFrame, clusters: int, seed: int) -> DataFrame:
         debit_count="sum(debits)",
         features=array_to_vector(F.expr(f"array({shares})")),
     )
-    if not leading:
-        return derive(profiles, cluster_id="0").drop("features")
     profiles = materialize(profiles)
+    # Spark's k-means fails unless there are two different points.
+    if profiles.select("features").distinct().limit(2).count() < 2:
+        return derive(profiles, cluster_id="0").drop("features")
     model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", tol=1e-3).fit(profiles)
     return model.transform(profiles).drop("features")

@@ -20,7 +20,9 @@ from ledgerhouse.scoring import (
 )
 from ledgerhouse.scoring.classifier import Classifier
 from ledgerhouse.scoring.model_store import ModelStore
+from ledgerhouse.scoring.spend_clusters import spend_clusters
 from ledgerhouse.session import map_concurrently
+from ledgerhouse.sources.table import Table
 from tests.banks import frame, raw_bank, records
 from tests.comparing import assert_same_rows, bag, defined
 
@@ -132,6 +134,14 @@ def test_credit_loss_foresees_the_following_years_defaults(spark, banks):
     assert loans.default_probability_12m.sum() == pytest.approx(defaulted.sum(), rel=0.2)
 
 
+def test_customers_who_all_spend_alike_form_one_cluster(spark):
+    accounts = records("account_id customer_id", ("A1", "C1"), ("A2", "C2"))
+    debits = [account | {"status": "COMPLETED", "amount": -1, "merchant_category": "FOOD"} for account in accounts]
+    staging, centres = Staging(raw_bank(spark, accounts=accounts, transactions=debits)), Table.temporary(spark)
+    assert bag(spend_clusters(staging.owned_activity, centres), "cluster_id", "centre_distance") == {(0, 0): 2}
+    assert bag(centres.read()) == {(0, 2, "Food", 1): 1}
+
+
 def test_each_kind_of_departure_is_named(spark):
     usual = {
         "account_id": "A1",
