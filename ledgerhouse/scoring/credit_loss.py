@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.columns import derive, summarize, zero_if_missing
 from ledgerhouse.functions.money import MONEY
 from ledgerhouse.functions.rules import NON_PERFORMING_DAYS
-from ledgerhouse.operators.joins import join_null_safe
+from ledgerhouse.operators.joins import broadcast_if_small, join_null_safe
 from ledgerhouse.reports.cash_flows import MAX_TERM_MONTHS, schedulable_loans
 from ledgerhouse.session import materialize
 
@@ -34,6 +34,9 @@ PRIOR_DEFAULTS = 10
 WORKOUT_DAYS = 180
 FALLBACK_LOSS_SHARE = 0.45
 
+# A curve takes about 5 KB.
+MAX_BROADCAST_CURVES = 10_000
+
 
 def expected_credit_loss(loans: DataFrame, repayments: DataFrame, as_of: date) -> DataFrame:
     """One row per loan with a balance on ``as_of``. Nothing dated later has any influence.
@@ -51,9 +54,10 @@ def expected_credit_loss(loans: DataFrame, repayments: DataFrame, as_of: date) -
         remaining_months="int(greatest(term_months - round(months_between(due, disbursement_date)), 1))",
         growth="1 + double(interest_rate) / 1200",
     )
-    with_curves = join_null_safe(open_loans, _default_curves(history), [*SEGMENT, "state"], "left")
+    curves = broadcast_if_small(_default_curves(history), MAX_BROADCAST_CURVES)
+    with_curves = join_null_safe(open_loans, curves, [*SEGMENT, "state"], "left")
     priced = derive(
-        join_null_safe(with_curves, _loss_shares(history), ["loan_type"], "left"),
+        join_null_safe(with_curves, broadcast_if_small(_loss_shares(history)), ["loan_type"], "left"),
         chances=f"if(state = {DEFAULTED}, array(1D), slice(chances, 1, remaining_months))",
     )
     # The share of today's balance that an annuity still has open after some months, in today's money.
@@ -61,7 +65,8 @@ def expected_credit_loss(loans: DataFrame, repayments: DataFrame, as_of: date) -
         "if(growth = 1, 1 - paid / remaining_months,"
         " (1 - pow(growth, paid - remaining_months)) / (1 - pow(growth, -remaining_months))) * pow(growth, -paid)"
     )
-    loss = f"balance * loss_given_default * {_total(f'transform(chances, (chance, paid) -> chance * {still_due})')}"
+    share_at_risk = _total(f"transform(chances, (chance, paid) -> chance * {still_due})")
+    loss = f"balance * CAST(loss_given_default * {share_at_risk} AS DECIMAL(11,10))"
     return priced.selectExpr(
         "application_id",
         *SEGMENT,
@@ -72,7 +77,7 @@ def expected_credit_loss(loans: DataFrame, repayments: DataFrame, as_of: date) -
         f"{_total('slice(chances, 1, 12)')} AS default_probability_12m",
         f"{_total('chances')} AS default_probability_lifetime",
         "loss_given_default",
-        f"CAST(least({loss}, balance) AS {MONEY}) AS expected_loss_uah",
+        f"CAST({loss} AS {MONEY}) AS expected_loss_uah",
     )
 
 
