@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from ledgerhouse.functions.columns import derive
-from ledgerhouse.operators.joins import DeferredJoin
+from ledgerhouse.operators.joins import DeferredJoin, join_null_safe
 from ledgerhouse.operators.search import with_bucket
 from ledgerhouse.session import shuffle_partitions
 
@@ -86,12 +86,22 @@ class Slicing:
 
     def left_join(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Left join on the keys, salted by slice, so that a following window reuses the shuffle."""
+        return self.label(rows).join(self._for_each_slice(dimension), self.columns, "left")
+
+    def only_groups(self, rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+        """The rows of the listed groups, a null key included, or all rows if there is no list."""
+        if groups is None:
+            return rows
+        return join_null_safe(self.label(rows), self._for_each_slice(groups), self.columns, "left_semi")
+
+    def _for_each_slice(self, dimension: DataFrame) -> DataFrame:
+        """Repeat the rows that belong to a large group once for each of its slices."""
         if not self.cuts:
-            return rows.join(dimension, self.columns, "left")
+            return dimension
         spans = F.from_json(F.lit(json.dumps(self._spans)), "map<string, array<int>>")
         span = spans[F.expr(_group_hash(self.keys)).cast("string")]
         slices = F.when(self.is_cut, F.sequence(span[0], span[1])).otherwise(F.lit([0]))
-        return self.label(rows).join(dimension.withColumn(SLICE, F.explode(slices)), self.columns, "left")
+        return dimension.withColumn(SLICE, F.explode(slices))
 
     @cached_property
     def _cut_points(self) -> Column:

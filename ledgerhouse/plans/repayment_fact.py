@@ -8,7 +8,7 @@ from ledgerhouse.functions.columns import conform, derive
 from ledgerhouse.functions.dates import days_between
 from ledgerhouse.functions.money import MONEY, MONEY_TOTAL
 from ledgerhouse.functions.rules import overdue_bucket
-from ledgerhouse.operators.joins import DeferredJoin, join_null_safe
+from ledgerhouse.operators.joins import DeferredJoin
 from ledgerhouse.operators.slicing import plan_slices
 from ledgerhouse.operators.windows import with_totals
 
@@ -58,8 +58,7 @@ def with_lateness(repayments: DataFrame) -> DataFrame:
 def build(repayments: DataFrame, loans: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Build the fact from staged repayments, for all loans or for those listed in ``only``."""
     slicing = plan_slices(repayments, ["application_id"], _LEADING)
-    if only is not None:
-        repayments = join_null_safe(repayments, only, ["application_id"], "left_semi")
+    repayments = slicing.only_groups(repayments, only)
     payments = with_lateness(slicing.left_join(repayments, loans))
     origin = DeferredJoin(repayments, loans, "application_id")
     return conform(with_totals(payments, slicing, _PAYMENT_ORDER, running=_PROGRESS, origin=origin), LAYOUT)

@@ -67,8 +67,7 @@ def build(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, only: DataFr
     """
     timed = with_timestamp(raw)
     slicing = plan_slices(timed, ["account_id"], _LEADING)
-    if only is not None:
-        timed = join_null_safe(timed, only, ["account_id"], "left_semi")
+    timed = slicing.only_groups(timed, only)
     # The join and the windows share this one shuffle. Raw rows are the narrowest to move, and
     # cleaning them afterwards spreads that work evenly, however the input files are cut.
     transactions = with_base_amount(clean_transactions(slicing.shuffle(timed), keep=[SLICE]), rates_to_base)

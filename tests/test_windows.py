@@ -116,11 +116,12 @@ def test_top_ranked_keeps_ties(spark):
     assert bag(top, "time", "place") == Counter([(1, 1), (2, 2), (3, 2), (5, 1)])
 
 
-def test_salted_join_equals_a_plain_one(any_slicing):
+def test_salted_joins_equal_plain_ones(any_slicing):
     table = frame(any_slicing, LAYOUT, made_up_rows(0))
     owners = frame(any_slicing, {"key": "string", "owner": "int"}, [("hot", 1), ("hot", 2), ("a", 3), (None, 4)])
-    salted = plan_slices(table, ["key"], ["time"]).left_join(table, owners)
-    assert bag(salted.drop(SLICE)) == bag(table.join(owners, "key", "left"))
+    slicing = plan_slices(table, ["key"], ["time"])
+    assert bag(slicing.left_join(table, owners).drop(SLICE)) == bag(table.join(owners, "key", "left"))
+    assert bag(slicing.only_groups(table, owners).drop(SLICE)) == bag(table.where("key IN ('hot', 'a') OR key IS NULL"))
 
 
 def test_only_the_hot_key_is_cut(spark):
