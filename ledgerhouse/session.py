@@ -47,7 +47,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared checkpoint folder. It lasts until the application ends."""
-    folder = TemporaryFolder(spark, _checkpoint_root(spark), f"ledgerhouse-{purpose}")
+    folder = TemporaryFolder(spark, checkpoint_root(spark), f"ledgerhouse-{purpose}")
     _made_in_scope.get([]).append(folder)
     return str(folder)
 
@@ -84,7 +84,8 @@ def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
         return [future.result() for future in running]
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
