@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerhouse.definitions import Definitions
+from tests.definitions import Definitions
 
 _DEFINITIONS = Definitions()
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+import ledgerhouse
+
 _SOURCE = re.compile(r"(?P<keyword>\b(?:FROM|JOIN)\s+)(?P<name>\w+)(?P<swaps>\{[^}]*\})?")
 _SWAP = re.compile(r"(\w+):\s*(\w+)")
 
@@ -18,10 +20,10 @@ _TITLE_CASE = r"array_to_string([upper(word[1]) || word[2:] FOR word IN string_s
 
 
 class Definitions:
-    """The definitions of this package, and of any further folders."""
+    """The definitions of the library, and of any further folders."""
 
     def __init__(self, *more_folders: Path):
-        folders = (Path(__file__).parent, *more_folders)
+        folders = (Path(ledgerhouse.__file__).parent, *more_folders)
         self._texts = {file.stem: file.read_text() for folder in folders for file in folder.glob("**/sql/*.sql")}
 
     def __contains__(self, name: str) -> bool:

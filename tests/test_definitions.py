@@ -3,8 +3,8 @@
 import pytest
 
 from ledgerhouse.catalog import jobs
-from ledgerhouse.definitions import Definitions
 from tests.comparing import assert_same_rows, defined
+from tests.definitions import Definitions
 
 DEFINITIONS = Definitions()
 
