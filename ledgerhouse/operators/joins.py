@@ -49,6 +49,11 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key is in a batch. For a usual batch, the table is scanned but not shuffled."""
+    return table.join(broadcast_if_small(batch.select(key).distinct()), key, "left_semi")
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null, as in grouping. The keys come from ``rows``."""
     aliases = {key: f"_other_{key}" for key in keys}

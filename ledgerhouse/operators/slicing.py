@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from ledgerhouse.functions.columns import derive
-from ledgerhouse.operators.joins import DeferredJoin, join_null_safe
+from ledgerhouse.operators.joins import MAX_BROADCAST_ROWS, DeferredJoin, join_null_safe
 from ledgerhouse.operators.search import with_bucket
-from ledgerhouse.session import shuffle_partitions
+from ledgerhouse.session import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -90,9 +90,11 @@ class Slicing:
 
     def only_groups(self, rows: DataFrame, groups: DataFrame | None) -> DataFrame:
         """The rows of the listed groups, a null key included, or all rows if there is no list."""
-        if groups is None:
-            return rows
-        return join_null_safe(self.label(rows), self._for_each_slice(groups), self.columns, "left_semi")
+        return rows if groups is None else self.join_groups(rows, groups, "left_semi")
+
+    def join_groups(self, rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+        """Join rows that describe whole groups, a null key included, salted by slice."""
+        return join_null_safe(self.label(rows), self._for_each_slice(groups), self.columns, how)
 
     def _for_each_slice(self, dimension: DataFrame) -> DataFrame:
         """Repeat the rows that belong to a large group once for each of its slices."""
@@ -150,6 +152,14 @@ def salted_join(join: DeferredJoin, spread_by: str) -> DataFrame:
     return plan_slices(join.rows, [join.on], [spread_by]).left_join(join.rows, join.dimension).drop(SLICE)
 
 
+def lookup_join(join: DeferredJoin, spread_by: str) -> DataFrame:
+    """All rows of a join to a narrow dimension that is usually small: broadcast if it is, and else salted."""
+    dimension = materialize(join.dimension)
+    if dimension.count() <= MAX_BROADCAST_ROWS:
+        return join.rows.join(F.broadcast(dimension), join.on, "left")
+    return salted_join(DeferredJoin(materialize(join.rows), dimension, join.on), spread_by)
+
+
 def large_group_rows(spark: SparkSession) -> int:
     """The size up to which a group is always left to one task."""
     return int(spark.conf.get(LARGE_GROUP_ROWS_SETTING, str(LARGE_GROUP_ROWS)))

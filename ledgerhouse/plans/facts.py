@@ -21,10 +21,10 @@ class Facts:
     def from_staging(cls, staging: Staging) -> Facts:
         """Facts that aggregate like the stored ones, but skip their sorts and wide shuffles."""
         transactions = staging.owned_transactions
-        fraud_events = alerts_in_context(staging.fraud_alerts, transactions.joined(), staging.owners)
+        fraud_events = alerts_in_context(staging.fraud_alerts, transactions, staging.owners)
         return cls(transactions, fraud_events, staging.loan_payments)
 
 
 def unvalued_fraud_events(staging: Staging) -> DeferredJoin:
     """The rows of the fraud fact for readers that need no transaction amounts, and so no rates."""
-    return alerts_in_context(staging.fraud_alerts, staging.owned_activity.joined(), staging.owners)
+    return alerts_in_context(staging.fraud_alerts, staging.owned_activity, staging.owners)

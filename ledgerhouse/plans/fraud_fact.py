@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerhouse.functions.columns import conform, derive
+from ledgerhouse.functions.columns import conform, derive, summarize
 from ledgerhouse.functions.dates import days_between
 from ledgerhouse.functions.money import CONVERTED, MONEY, ratio, with_headroom
 from ledgerhouse.functions.rules import risk_level
 from ledgerhouse.functions.text import surrogate_key
-from ledgerhouse.operators.joins import DeferredJoin
-from ledgerhouse.operators.slicing import plan_slices
+from ledgerhouse.operators.joins import DeferredJoin, FactRows
+from ledgerhouse.operators.slicing import SLICE, lookup_join, plan_slices
 from ledgerhouse.operators.windows import with_totals
 from ledgerhouse.session import materialize
 
@@ -39,6 +39,7 @@ LAYOUT = {
     "amount_vs_account_avg": "double",
 }
 
+_ALERT_ORDER = ["alert_id", "transaction_id"]
 _TRANSACTION_DETAILS = {"transaction_id", "transaction_date", "amount_uah", "merchant_category", "channel"}
 
 
@@ -57,26 +58,38 @@ def with_detection_delay(alerts: DataFrame) -> DataFrame:
     return derive(alerts, days_to_alert=days_between("transaction_date", "alert_date"))
 
 
-def alerted_transactions(alerts: DataFrame, transaction_fact: DataFrame) -> DataFrame:
+def alerted_transactions(alerts: DataFrame, transaction_fact: FactRows) -> DataFrame:
     """The details of the transactions, valued or not, that have an alert.
 
-    An outer join from the alerts could not broadcast them. This join can, and then the fact is never shuffled.
+    An outer join from the alerts could not broadcast them. This join can while they are few, and
+    otherwise shuffles five columns of the fact by transaction.
     """
-    details = [name for name in transaction_fact.columns if name in _TRANSACTION_DETAILS]
-    transactions = transaction_fact.select(*details).withColumnRenamed("amount_uah", "transaction_amount_uah")
-    return transactions.join(alerts.select("transaction_id"), "transaction_id", "left_semi")
-
-
-def alerts_in_context(alerts: DataFrame, transaction_fact: DataFrame, owners: DataFrame) -> DeferredJoin:
+    rows = transaction_fact if isinstance(transaction_fact, DataFrame) else transaction_fact.rows
+    details = [name for name in rows.columns if name in _TRANSACTION_DETAILS]
+    alerted = rows.select(*details, "account_id").join(alerts.select("transaction_id"), "transaction_id", "left_semi")
+    if isinstance(transaction_fact, DeferredJoin):
+        # No detail comes from the owners; all they do is repeat the rows of the few accounts that have several.
+        repeats = summarize(transaction_fact.dimension, ["account_id"], owners="int(count(*))").where("owners > 1")
+        counted = lookup_join(DeferredJoin(alerted, repeats, "account_id"), "transaction_id")
+        alerted = derive(counted, owner_no="explode(sequence(1, coalesce(owners, 1)))")
+    return alerted.select(*details).withColumnRenamed("amount_uah", "transaction_amount_uah")
+
+
+def alerts_in_context(alerts: DataFrame, transaction_fact: FactRows, owners: DataFrame) -> DeferredJoin:
     """Alerts with their transaction, and with the owner of the account that the alert itself names."""
     traced = alerts.join(alerted_transactions(alerts, transaction_fact), "transaction_id", "left")
     return DeferredJoin(traced, owners, "account_id")
 
 
-def build(alerts: DataFrame, transaction_fact: DataFrame, owners: DataFrame) -> DataFrame:
+def with_context(alerts: DataFrame, transaction_fact: FactRows, owners: DataFrame) -> DataFrame:
+    """All rows of :func:`alerts_in_context`, with those of a hot account spread over many tasks."""
+    traced = alerts_in_context(alerts, transaction_fact, owners).rows
+    return plan_slices(alerts, ["account_id"], _ALERT_ORDER).left_join(traced, owners).drop(SLICE)
+
+
+def build(alerts: DataFrame, transaction_fact: FactRows, owners: DataFrame) -> DataFrame:
     """Build the fact from staged alerts. An account's average covers its alerted transactions only."""
-    order = ["alert_id", "transaction_id"]
-    slicing = plan_slices(alerts, ["account_id"], order)
+    slicing = plan_slices(alerts, ["account_id"], _ALERT_ORDER)
     # Stored, so that the second pass over a large account does not search the transaction fact again.
     transactions = materialize(alerted_transactions(alerts, transaction_fact))
     owned = slicing.left_join(alerts.join(transactions, "transaction_id", "left"), owners)
@@ -84,5 +97,5 @@ def build(alerts: DataFrame, transaction_fact: DataFrame, owners: DataFrame) ->
     # Subtracting before dividing keeps the difference exact, however large the amounts are.
     scaled = with_headroom("transaction_amount_uah * CAST(_valued AS DECIMAL(11,0))")
     deviation = ratio(f"{scaled} - _amount", "_valued")
-    compared = derive(with_totals(owned, slicing, order, overall=account_sums), amount_vs_account_avg=deviation)
+    compared = derive(with_totals(owned, slicing, _ALERT_ORDER, overall=account_sums), amount_vs_account_avg=deviation)
     return conform(with_detection_delay(with_risk_level(with_event_id(compared))), LAYOUT)

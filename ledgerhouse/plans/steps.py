@@ -139,7 +139,7 @@ def risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction and the customer behind each alert."""
-    alerts = Facts.from_staging(Staging.read(spark, data_dir)).fraud_events.joined()
+    alerts = _alerts_with_context(Staging.read(spark, data_dir))
     return alerts.select(
         "alert_id", "transaction_id", "customer_id", "customer_name", "transaction_date", "transaction_amount_uah"
     )
@@ -147,14 +147,14 @@ def join_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after its transaction each alert was raised."""
-    alerts = Facts.from_staging(Staging.read(spark, data_dir)).fraud_events.joined()
+    alerts = _alerts_with_context(Staging.read(spark, data_dir))
     return fraud_fact.with_detection_delay(alerts).select("alert_id", "transaction_date", "alert_date", "days_to_alert")
 
 
 def amount_vs_account_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each alerted amount lies from the mean of its account's alerted amounts."""
     staging = Staging.read(spark, data_dir)
-    fact = fraud_fact.build(staging.fraud_alerts, staging.owned_transactions.joined(), staging.owners)
+    fact = fraud_fact.build(staging.fraud_alerts, staging.owned_transactions, staging.owners)
     return fact.select("alert_id", "account_id", "transaction_amount_uah", "amount_vs_account_avg")
 
 
@@ -368,6 +368,10 @@ def upsert_bounded(
     return upsert(table, rows_after_latest(staging.fraud_alerts, table), open_alerts).read()
 
 
+def _alerts_with_context(staging: Staging) -> DataFrame:
+    return fraud_fact.with_context(staging.fraud_alerts, staging.owned_transactions, staging.owners)
+
+
 def _repayment_fact(staging: Staging) -> DataFrame:
     return repayment_fact.build(staging.loan_repayments, staging.loans)
 

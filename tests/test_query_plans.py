@@ -1,13 +1,14 @@
 """The shape of plans as a cluster would run them: with dimensions too large to broadcast."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
 from ledgerhouse.plans import steps, transaction_fact
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.reports import queries
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, defined, plan_of
 from tests.conftest import slicing_early
 
 
@@ -66,3 +67,18 @@ def test_a_large_table_is_never_ranked_in_one_task(spark, banks, job):
 @pytest.mark.parametrize("job", [queries.top_spenders_by_segment, queries.top_fraud_exposure])
 def test_top_lists_drop_rows_before_the_shuffle(spark, banks, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job(spark, banks["small"])))
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000])
+@pytest.mark.parametrize("job", [steps.join_alert_context, steps.agg_customer_fraud, queries.alert_rule_performance])
+def test_no_alert_or_transaction_is_shuffled_by_its_account_alone(spark, banks, monkeypatch, job, max_broadcast_rows):
+    monkeypatch.setattr("ledgerhouse.operators.slicing.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    rows = job(without_broadcasts(slicing_early(spark)), banks["awkward"])
+    lines = plan_of(rows).splitlines()
+    scans = [number for number, line in enumerate(lines) if "FileScan" in line and "transaction_id#" in line]
+    assert len(scans) >= 2
+    for number in scans:
+        path = path_from_scan("\n".join([*lines[:number], f"{lines[number]} (this one)"]), "(this one)")
+        unreduced = shuffles(takewhile(lambda operator: "partial_" not in operator, path))
+        assert not any(re.search(r"hashpartitioning\(account_id#\d+, \d+\)", shuffle) for shuffle in unreduced)
+    assert_same_rows(rows.toArrow(), defined(job.__name__, banks["awkward"]))
