@@ -17,7 +17,6 @@ from ledgerhouse.session import materialize
 
 # Active means a transaction in this many days before a cut-off; churned, none in as many from it.
 WINDOW_DAYS = 90
-HISTORY_DAYS = 540
 
 CLASSIFIER = Classifier(
     label="churned",
@@ -42,7 +41,7 @@ def customer_cases(
     aged = derive(
         transactions.select("account_id", "transaction_date", F.explode(F.lit(list(cutoffs))).alias("cutoff")),
         age=days_between("transaction_date", "cutoff"),
-    ).where(f"age > -{WINDOW_DAYS} AND age <= {HISTORY_DAYS}")
+    ).where(f"age > -{WINDOW_DAYS}")
     activity = totals(
         DeferredJoin(aged, accounts.select("account_id", "customer_id").distinct(), "account_id"),
         ["customer_id", "cutoff"],

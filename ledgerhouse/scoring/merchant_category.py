@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive, merging, summarize
+from ledgerhouse.operators.joins import DeferredJoin
+from ledgerhouse.operators.slicing import lookup_join
 from ledgerhouse.operators.statistics import heaviest
 from ledgerhouse.scoring.model_store import ModelStore
 from ledgerhouse.session import materialize
 
-VOCABULARY_SIZE = 1 << 16
-
 # A word that fewer merchants share is a proper name and says nothing about the trade.
 MIN_MERCHANTS_PER_WORD = 3
 
+# Added to the count of every word in every category, so that none is impossible.
+SMOOTHING = 0.1
+
 _PAYMENTS = {
     "transaction_count": "count(*)",
     "priced": "count(amount)",
@@ -51,29 +51,42 @@ def merchant_cases(transactions: DataFrame, split: date) -> DataFrame:
 
 
 def train(merchants: DataFrame, store: ModelStore) -> None:
-    """Learn from the merchants that have a category, and save the model."""
-    examples = merchants.dropna(subset="actual_category")
-    count, model = examples.count(), None
-    if count:
-        # Every merchant has one of three payment tokens, so this bar always leaves a vocabulary.
-        min_merchants = min(MIN_MERCHANTS_PER_WORD, max(count // 3, 1))
-        stages = [
-            StringIndexer(inputCol="actual_category", outputCol="label"),
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_merchants),
-            NaiveBayes(smoothing=0.1),
-        ]
-        categories, *predictors = Pipeline(stages=stages).fit(examples).stages
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels)
-        model = PipelineModel([*predictors, naming])
-    store.save(model, examples=count)
+    """Count every token per category among the merchants that have one, and store the weights that follow.
+
+    A category's score is its ``prior``, its ``unseen`` term for each known token of the merchant, and
+    the ``gain`` of those tokens that did occur in it. So only pairs that occurred need a row.
+    """
+    examples = merchants.dropna(subset="actual_category").withColumnRenamed("actual_category", "category")
+    counts = summarize(derive(examples, token="explode(tokens)"), ["token", "category"], uses="count(*)")
+    shared = derive(counts, users="sum(uses) OVER (PARTITION BY token)").where(f"users >= {MIN_MERCHANTS_PER_WORD}")
+    shared = materialize(shared)
+    vocabulary = shared.select("token").distinct().count()
+    sizes = materialize(summarize(examples, ["category"], merchants="count(*)"))
+    categories = summarize(shared, ["category"], all_uses="sum(uses)").join(sizes, "category")
+    weights = lookup_join(DeferredJoin(shared, categories, "category"), "token").selectExpr(
+        "token",
+        "category",
+        f"ln(1 + uses / {SMOOTHING}D) AS gain",
+        f"-ln(all_uses / {SMOOTHING}D + {vocabulary}) AS unseen",
+        "ln(merchants) AS prior",
+    )
+    store.weights.replace(weights, commonest=sizes.select(heaviest("category", "merchants")).first()[0])
 
 
 def score(merchants: DataFrame, store: ModelStore) -> DataFrame:
-    """Add the category according to the saved model; null if it had no category to learn."""
-    model, _ = store.load()
-    if model is None:
-        return derive(merchants, predicted_category="string(NULL)")
-    return model.transform(merchants).select(*merchants.columns, "predicted_category")
+    """Add the likeliest category that shares a token with each merchant, or else the commonest one.
+
+    It is null if the saved model had no category to learn.
+    """
+    tokens = merchants.selectExpr("merchant_name", "explode(tokens) AS token")
+    evidence = lookup_join(DeferredJoin(tokens, store.weights.read(), "token"), "merchant_name").dropna()
+    known = derive(evidence, known_tokens="size(collect_set(token) OVER (PARTITION BY merchant_name))")
+    # Rounding makes ties, and so the result, independent of the order of addition.
+    total = "round(max(prior + known_tokens * unseen) + sum(gain), 9)"
+    scores = summarize(known, ["merchant_name", "category"], score=total)
+    best = summarize(scores, ["merchant_name"], predicted_category=heaviest("category", "score"))
+    fallback = F.coalesce("predicted_category", F.lit(store.weights.progress("commonest")))
+    return derive(merchants.join(best, "merchant_name", "left"), predicted_category=fallback)
 
 
 def backtest(transactions: DataFrame, store: ModelStore, split: date) -> DataFrame:

@@ -14,11 +14,15 @@ from ledgerhouse.sources.table import Table
 
 
 class ModelStore:
-    """A folder with every trained version of one model. Scoring uses the last that was saved in full."""
+    """A folder with every trained version of one model. Scoring uses the last that was saved in full.
+
+    A model that grows with the data is kept in the table ``weights`` instead, and is applied by a join.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._versions = SharedPath(spark, f"{folder}/versions")
+        self.weights = Table(spark, f"{folder}/weights")
         self.scores = Table(spark, f"{folder}/scores")
         self.quality = Table(spark, f"{folder}/quality")
 

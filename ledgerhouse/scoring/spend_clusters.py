@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerhouse.functions.columns import derive, summarize
+from ledgerhouse.functions.columns import derive, named, summarize
 from ledgerhouse.functions.rules import COMPLETED, DEBIT
 from ledgerhouse.operators.joins import FactRows, totals
 from ledgerhouse.session import materialize
 from ledgerhouse.sources.table import Table
 
-# K-means sees this many categories on an axis each and all rarer ones on a shared axis.
-# Centres and distances are then computed exactly, over every category.
-OWN_AXES = 31
-
 
 def spend_clusters(transactions: FactRows, centres: Table, clusters: int = 5, seed: int = 7) -> DataFrame:
     """Assign each spending customer to a cluster, and store each cluster's size and mean profile in ``centres``."""
@@ -41,19 +39,21 @@ def spend_clusters(transactions: FactRows, centres: Table, clusters: int = 5, se
 
 
 def _assign(counts: DataFrame, clusters: int, seed: int) -> DataFrame:
-    popularity = summarize(counts, ["merchant_category"], customers="count(*)")
-    leading = popularity.orderBy(F.desc("customers"), "merchant_category").take(OWN_AXES)
-    names = F.lit([row.merchant_category for row in leading]).cast("array<string>")
-    shares = ", ".join(f"sum(if(axis = {axis}, debits, 0)) / sum(debits)" for axis in range(len(leading) + 1))
-    profiles = summarize(
-        derive(counts, axis=F.array_position(names, F.col("merchant_category"))),
-        ["customer_id"],
-        debit_count="sum(debits)",
-        features=array_to_vector(F.expr(f"array({shares})")),
-    )
-    profiles = materialize(profiles)
+    """Run k-means on sparse profiles, with an axis for every category."""
+    axes = StringIndexer(inputCol="merchant_category", outputCol="axis", stringOrderType="alphabetAsc").fit(counts)
+    entries = "sort_array(collect_list(struct(int(axis) AS axis, debits)))"
+    listed = summarize(axes.transform(counts), ["customer_id"], debit_count="sum(debits)", entries=entries)
+    shares = F.expr("transform(entries, entry -> entry.debits / debit_count)")
+    features = _sparse_vector(len(axes.labels), F.col("entries.axis"), shares)
+    profiles = materialize(listed.select("customer_id", "debit_count", features.alias("features")))
     # Spark's k-means fails unless there are two different points.
     if profiles.select("features").distinct().limit(2).count() < 2:
         return derive(profiles, cluster_id="0").drop("features")
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", tol=1e-3).fit(profiles)
+    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", initSteps=5, tol=1e-3).fit(profiles)
     return model.transform(profiles).drop("features")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from JSON without leaving the JVM."""
+    fields = F.struct(*named(type="0", size=F.lit(size), indices=indices, values=values))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

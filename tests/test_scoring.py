@@ -1,6 +1,7 @@
 """Held-out quality of the models, their behaviour on odd input, and that they cannot see the future."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from ledgerhouse.scoring import (
     churn,
     credit_loss,
     fraud_confirmation,
+    loan_default,
     merchant_category,
     queries,
     volume_forecast,
@@ -23,7 +25,7 @@ from ledgerhouse.scoring.model_store import ModelStore
 from ledgerhouse.scoring.spend_clusters import spend_clusters
 from ledgerhouse.session import map_concurrently
 from ledgerhouse.sources.table import Table
-from tests.banks import frame, raw_bank, records
+from tests.banks import frame, raw_bank, records, write_bank
 from tests.comparing import assert_same_rows, bag, defined
 
 on_every_bank = pytest.mark.parametrize("bank", ["large", "awkward", "empty"])
@@ -142,6 +144,70 @@ def test_customers_who_all_spend_alike_form_one_cluster(spark):
     assert bag(centres.read()) == {(0, 2, "Food", 1): 1}
 
 
+def test_groups_that_differ_only_in_rare_categories_get_their_own_clusters(spark):
+    accounts = records("account_id customer_id", *((f"A{number}", f"C{number}") for number in range(20)))
+    debits = [
+        account | {"status": "COMPLETED", "amount": -1, "merchant_category": category}
+        for number, account in enumerate(accounts)
+        for category in [*(f"common {kind}" for kind in range(40)), *[f"rare {number % 5}"] * (100 + number)]
+    ]
+    staging = Staging(raw_bank(spark, accounts=accounts, transactions=debits))
+    members = spend_clusters(staging.owned_activity, Table.temporary(spark)).collect()
+    assert len({(int(row.customer_id[1:]) % 5, row.cluster_id) for row in members}) == 5
+    assert len({row.cluster_id for row in members}) == 5
+
+
+def test_churn_is_labelled_on_the_boundary_days_and_sees_all_history(spark, tmp_path):
+    cutoff = date(2024, 10, 1)
+    days_from_cutoff = {"lapsed": [-91, 0], "just in": [-90, 89], "just gone": [-3000, -1, 90], "same day": [-5, 0]}
+    accounts = records("account_id customer_id", *((name, name) for name in days_from_cutoff))
+    activity = [(name, cutoff + timedelta(days)) for name, offsets in days_from_cutoff.items() for days in offsets]
+    bank = write_bank(tmp_path, accounts=accounts * 2, transactions=records("account_id transaction_date", *activity))
+    assert bag(queries.churn_model(spark, bank), "customer_id", "idle_days", "churned") == Counter(
+        [("just in", 90, False), ("just gone", 1, True), ("same day", 5, False)]
+    )
+    staging = Staging.read(spark, bank)
+    cases = churn.customer_cases(staging.transactions, staging.accounts, staging.customers, [cutoff])
+    assert bag(cases.where("churned"), "known_days", "history") == {(3000, 2): 1}
+
+
+def test_default_is_labelled_on_the_boundary_days(spark, tmp_path):
+    lent = date(2023, 1, 1)
+    payments = {"last day": (365, 91), "day after": (366, 91), "not late enough": (100, 90)}
+    loans = [*((name, lent) for name in payments), ("unpaid", "2023-12-31"), ("later", "2024-01-01")]
+    bank = write_bank(
+        tmp_path,
+        loan_applications=[row | {"status": "APPROVED"} for row in records("application_id disbursement_date", *loans)],
+        loan_repayments=records(
+            "application_id payment_date days_overdue",
+            *((name, lent + timedelta(days), overdue) for name, (days, overdue) in payments.items()),
+        ),
+    )
+    assert bag(queries.loan_default_model(spark, bank), "application_id", "defaulted") == Counter(
+        [("last day", True), ("day after", False), ("not late enough", False), ("unpaid", False)]
+    )
+
+
+def test_merchants_are_labelled_by_their_commonest_category_and_classified_by_shared_words(spark, tmp_path):
+    known = [(f"{owner} bakery", "2024-06-30", "FOOD", "POS") for owner in "abc"]
+    known += [(f"{owner} garage", "2024-01-01", "CARS", "POS") for owner in "defg"]
+    new = [("new bakery", "2024-07-01", category, "POS") for category in ("TOYS", "GIFTS", "", "", None)]
+    new += [("a bakery", "2024-07-01", "FOOD", "POS"), ("nameless", "2024-08-01", None, "ATM")]
+    rows = records("merchant_name transaction_date merchant_category channel", *known, *new)
+    assert bag(queries.merchant_category_model(spark, write_bank(tmp_path, transactions=rows))) == Counter(
+        [("New Bakery", 5, "Gifts", "Food"), ("Nameless", 1, None, "Cars")]
+    )
+
+
+def test_the_merchant_vocabulary_has_no_limit(spark):
+    merchants = spark.range(3 * 70_000).selectExpr(
+        "string(id) AS merchant_name", "string(id div 3 % 2) AS actual_category", "array(string(id div 3)) AS tokens"
+    )
+    store = ModelStore.temporary(spark)
+    merchant_category.train(merchants, store)
+    assert merchant_category.score(merchants, store).where("predicted_category = actual_category").count() == 210_000
+
+
 def test_each_kind_of_departure_is_named(spark):
     usual = {
         "account_id": "A1",
@@ -217,6 +283,12 @@ def merchant_scores(staging, tampered):
     return merchant_category.backtest(rows, store, date(2024, 7, 1)).drop("actual_category")
 
 
+def default_scores(staging, tampered):
+    earlier = staging.loans.where("year(disbursement_date) < 2023" if tampered else "true")
+    rows = staging.loan_repayments.join(earlier, "application_id", "left_semi")
+    return loan_default.backtest(staging.loans, rows, ModelStore.temporary(rows.sparkSession), 2023).drop("defaulted")
+
+
 def forecast_scores(staging, tampered):
     rows = staging.transactions.where("transaction_date < DATE '2024-11-01'" if tampered else "true")
     return volume_forecast.channel_volume_forecast(rows, date(2024, 11, 1)).drop("actual_count")
@@ -227,7 +299,9 @@ def credit_loss_scores(staging, tampered):
     return credit_loss.expected_credit_loss(staging.loans, rows, date(2024, 1, 1))
 
 
-@pytest.mark.parametrize("scores", [fraud_scores, churn_scores, merchant_scores, forecast_scores, credit_loss_scores])
+@pytest.mark.parametrize(
+    "scores", [fraud_scores, churn_scores, merchant_scores, default_scores, forecast_scores, credit_loss_scores]
+)
 def test_changing_the_future_changes_no_prediction(spark, banks, scores):
-    staging = Staging.read(spark, banks["small"])
+    staging = Staging.read(spark, banks["medium" if scores is default_scores else "small"])
     assert_same_rows(*map_concurrently(spark, lambda tampered: scores(staging, tampered).toArrow(), [True, False]))
