@@ -6,16 +6,22 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive, summarize
 from ledgerhouse.functions.dates import days_between
 from ledgerhouse.functions.money import MONEY, money_total
 from ledgerhouse.functions.rules import loan_health
-from ledgerhouse.session import shuffle_partitions
+from ledgerhouse.operators.joins import broadcast_if_small, join_null_safe
+from ledgerhouse.session import materialize, shuffle_partitions
 
 MAX_TERM_MONTHS = 600
+_USABLE_TERM = f"term_months BETWEEN 1 AND {MAX_TERM_MONTHS}"
+_USABLE_RATE = "interest_rate >= 0"
+
+# Assumed, free of interest, if no loan at all has usable terms.
+FALLBACK_TERM_MONTHS = 12
 
 # A shortfall of up to this many UAH comes from rounding and leaves no instalment open.
 ARREARS_TOLERANCE = 1
@@ -35,20 +41,61 @@ _FINAL_STEP = 1e-10
 _MAX_STEPS = 60
 
 
-def schedulable_loans(applications: DataFrame, more_terms: Sequence[str] = ()) -> DataFrame:
-    """One row per disbursed loan whose rate and term allow a schedule."""
-    valid = applications.where(f"interest_rate >= 0 AND term_months BETWEEN 1 AND {MAX_TERM_MONTHS}")
-    return _loan_terms(valid, ["interest_rate", "term_months", *more_terms])
+def loan_book(applications: DataFrame, repayments: DataFrame, as_of: date, keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each id that was approved and lent before ``as_of``, with terms that allow a schedule.
+
+    No loan is dropped for a gap in its record; ``terms_estimated`` marks those that had one. A
+    missing date or amount is read off the loan's own payments, and an unusable rate or term is the
+    mean of its type, or else of all loans. Left out are only rows without an id, to which no
+    payment can be traced, and loans for which neither an amount nor a balance was ever recorded.
+    """
+    approved = applications.where("status = 'Approved' AND application_id IS NOT NULL")
+    versions = derive(
+        approved.where(F.col("disbursement_date").isNull() | (F.col("disbursement_date") < as_of)),
+        approved_amount="if(approved_amount > 0, approved_amount, NULL)",
+        interest_rate=f"if({_USABLE_RATE}, interest_rate, NULL)",
+        term_months=f"if({_USABLE_TERM}, term_months, NULL)",
+    )
+    terms = ["disbursement_date", "approved_amount", "interest_rate", "term_months"]
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in terms)
+    best = f"max(struct({is_complete} AS is_complete, {', '.join([*terms, 'loan_type', *keep])}, application_date))"
+    loans = materialize(summarize(versions, ["application_id"], best=best).select("application_id", "best.*"))
+
+    traces = summarize(
+        repayments.where(F.col("payment_date") < as_of),
+        ["application_id"],
+        first_due="least(min(scheduled_date), min(payment_date))",
+        first_owed="max(greatest(outstanding_balance + principal_paid, outstanding_balance))",
+    )
+    usual = summarize(loans, ["loan_type"], usual_rate="avg(interest_rate)", usual_term="avg(term_months)")
+    book_rate, book_term = loans.selectExpr("double(avg(interest_rate))", "avg(term_months)").first()
+    lent_on = F.coalesce("disbursement_date", F.add_months("first_due", -1), "application_date", F.lit(as_of) - 1)
+    completed = derive(
+        join_null_safe(loans.join(traces, "application_id", "left"), broadcast_if_small(usual), ["loan_type"], "left"),
+        disbursement_date=lent_on,
+        approved_amount=f"try_cast(coalesce(approved_amount, first_owed) AS {MONEY})",
+        interest_rate=f"CAST(coalesce(interest_rate, usual_rate, {book_rate or 0}) AS DECIMAL(5,2))",
+        term_months=f"int(round(coalesce(term_months, usual_term, {book_term or FALLBACK_TERM_MONTHS})))",
+        terms_estimated="NOT is_complete",
+    )
+    lent = completed.where((F.col("disbursement_date") < as_of) & (F.col("approved_amount") > 0))
+    return lent.select("application_id", *terms, "loan_type", *keep, "terms_estimated")
 
 
 def amortization_schedule(applications: DataFrame) -> DataFrame:
-    """The monthly instalments of each approved loan. The last one clears whatever rounding has left.
+    """The :func:`instalments` of each approved loan whose own date, amount, rate and term allow a schedule."""
+    schedulable = applications.where(f"{_USABLE_RATE} AND {_USABLE_TERM}")
+    return instalments(_loan_terms(schedulable, ["interest_rate", "term_months"]))
+
+
+def instalments(terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The monthly instalments of loans with usable terms. The last one clears whatever rounding has left.
 
     Interest is rounded every month and feeds into the next balance, so the schedule is computed
     step by step in whole cents.
     """
     loans = derive(
-        _spread(schedulable_loans(applications)),
+        _spread(terms),
         principal="bigint(approved_amount * 100)",
         rate="int(interest_rate * 100)",
         instalments="sequence(1, term_months)",
@@ -66,6 +113,7 @@ def amortization_schedule(applications: DataFrame) -> DataFrame:
         "application_id",
         "disbursement_date",
         "rate",
+        *keep,
         "inline(transform(instalments, n -> struct(n AS instalment_no, path[n - 1] AS before, path[n] AS after)))",
     )
     return steps.selectExpr(
@@ -75,27 +123,32 @@ def amortization_schedule(applications: DataFrame) -> DataFrame:
         f"CAST({_interest_on('before')} * 0.01 AS {MONEY}) AS interest_due",
         f"CAST((before - after) * 0.01 AS {MONEY}) AS principal_due",
         f"CAST(after * 0.01 AS {MONEY}) AS balance_after",
+        *keep,
     )
 
 
-def arrears(schedule: DataFrame, repayments: DataFrame, as_of: date) -> DataFrame:
-    """What each loan owed before ``as_of`` against what was paid, and the health that this implies.
+def arrears(applications: DataFrame, repayments: DataFrame, as_of: date) -> DataFrame:
+    """What each loan of the :func:`loan_book` owed before ``as_of`` against what was paid, and its health.
 
     The loan mart goes by the delay of payments that came, so it misses a borrower who has stopped
     paying. Here payments cover the oldest instalments first, and the delay runs from the first that
-    they leave open. A loan whose recorded balance reached zero has no arrears.
+    they leave open. A loan whose recorded balance reached zero has no arrears. A payment that was
+    sent again counts once, in its latest version; without an id, only exact copies can be told.
     """
+    version = "struct(payment_date, amount_paid, outstanding_balance, scheduled_date)"
+    received = repayments.where(F.col("payment_date") < as_of)
+    versions = derive(received, unnamed=f"if(repayment_id IS NULL, {version}, NULL)")
+    payments = summarize(versions, ["application_id", "repayment_id", "unnamed"], latest=f"max({version})")
     paid = summarize(
-        repayments.where(F.col("payment_date") < as_of).distinct(),
-        ["application_id"],
-        paid="sum(amount_paid)",
-        is_repaid="min(outstanding_balance) <= 0",
+        payments, ["application_id"], paid="sum(latest.amount_paid)", is_repaid="min(latest.outstanding_balance) <= 0"
     )
-    due_so_far = "sum(interest_due + principal_due) OVER (PARTITION BY application_id ORDER BY instalment_no)"
-    instalments = derive(schedule.where(F.col("due_date") < as_of), due=due_so_far).join(paid, "application_id", "left")
+    schedule = instalments(loan_book(applications, repayments, as_of), keep=["terms_estimated"])
+    fallen_due = F.when(F.col("due_date") < as_of, F.col("interest_due") + F.col("principal_due"))
+    due_so_far = F.sum(fallen_due).over(Window.partitionBy("application_id").orderBy("instalment_no"))
+    dues = derive(schedule, due=due_so_far).join(paid, "application_id", "left")
     loans = summarize(
-        derive(instalments, short="if(is_repaid, 0, greatest(due - coalesce(paid, 0), 0))"),
-        ["application_id"],
+        derive(dues, short="if(is_repaid, 0, greatest(due - coalesce(paid, 0), 0))"),
+        ["application_id", "terms_estimated"],
         due_uah=money_total("max(due)"),
         paid_uah=money_total("max(paid)"),
         arrears_uah=money_total("max(short)"),

@@ -17,7 +17,7 @@ from ledgerhouse.functions.columns import derive, summarize, zero_if_missing
 from ledgerhouse.functions.money import MONEY
 from ledgerhouse.functions.rules import NON_PERFORMING_DAYS
 from ledgerhouse.operators.joins import broadcast_if_small, join_null_safe
-from ledgerhouse.reports.cash_flows import MAX_TERM_MONTHS, schedulable_loans
+from ledgerhouse.reports.cash_flows import MAX_TERM_MONTHS, loan_book
 from ledgerhouse.session import materialize
 
 SEGMENT = ["loan_type", "credit_grade"]
@@ -42,8 +42,9 @@ def expected_credit_loss(loans: DataFrame, repayments: DataFrame, as_of: date) -
     """One row per loan with a balance on ``as_of``. Nothing dated later has any influence.
 
     ``stage`` is 1 up to 30 days past due, 2 up to 90 and 3 beyond, where default is taken as certain.
+    ``terms_estimated`` marks a loan whose date, amount, rate or term had to be filled in.
     """
-    book = materialize(_book(loans, as_of))
+    book = materialize(_book(loans, repayments, as_of))
     history = materialize(_history(book, repayments, as_of))
     latest = history.where("next_due IS NULL AND balance > 0").selectExpr(
         "application_id", "balance", "due", "greatest(days_overdue, days_silent) AS days_past_due"
@@ -78,14 +79,14 @@ def expected_credit_loss(loans: DataFrame, repayments: DataFrame, as_of: date) -
         f"{_total('chances')} AS default_probability_lifetime",
         "loss_given_default",
         f"CAST({loss} AS {MONEY}) AS expected_loss_uah",
+        "terms_estimated",
     )
 
 
-def _book(loans: DataFrame, as_of: date) -> DataFrame:
+def _book(loans: DataFrame, repayments: DataFrame, as_of: date) -> DataFrame:
     score = F.col("credit_score")
     grade = F.when(score >= 700, "A").when(score >= 600, "B").when(score < 600, "C")
-    graded = derive(loans, credit_grade=grade, status="loan_status").where(F.col("disbursement_date") < as_of)
-    return schedulable_loans(graded, SEGMENT)
+    return loan_book(derive(loans, credit_grade=grade, status="loan_status"), repayments, as_of, keep=["credit_grade"])
 
 
 def _history(book: DataFrame, repayments: DataFrame, as_of: date) -> DataFrame:

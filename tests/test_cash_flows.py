@@ -10,8 +10,9 @@ import pytest
 
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.reports import cash_flows, queries
-from tests.banks import raw_bank, records
-from tests.comparing import defined
+from ledgerhouse.scoring.queries import expected_credit_loss
+from tests.banks import raw_bank, records, write_bank
+from tests.comparing import bag, defined
 
 
 def cents(amount):
@@ -104,28 +105,72 @@ def test_yields_discount_the_payments_to_the_amount_lent(job, bank, banks, resul
             assert row["annual_factor"] is None
 
 
-def test_arrears_catch_the_borrower_who_stopped_paying(spark):
+def test_arrears_catch_the_borrower_who_stopped_paying_and_count_a_resent_payment_once(spark, tmp_path):
     terms = {"status": "APPROVED", "disbursement_date": "2024-06-01", "approved_amount": 1200, "interest_rate": 0}
-    applications = [
-        {"application_id": loan, "term_months": 12, **terms} for loan in ("on time", "stopped", "never", "repaid")
+    names = ("on time", "stopped", "never", "repaid", "resent")
+    applications = [{"application_id": loan, "term_months": 12, **terms} for loan in names]
+    applications.append(applications[0] | {"application_id": "new", "disbursement_date": "2024-12-15"})
+    repayments = records(
+        "application_id repayment_id payment_date amount_paid outstanding_balance",
+        ("on time", "R1", "2024-12-01", "599.50", 600),
+        ("stopped", None, "2024-08-01", 250, 950),
+        ("stopped", None, "2024-08-01", 250, 950),
+        ("stopped", None, "2025-01-01", 950, 0),
+        ("repaid", None, "2024-07-01", None, 0),
+        ("resent", "R1", "2024-08-01", 310, 890),
+        ("resent", "R1", "2024-08-09", 300, 900),
+    )
+    bank = write_bank(tmp_path, loan_applications=applications, loan_repayments=repayments)
+    assert sorted(map(tuple, queries.loan_arrears(spark, bank).collect())) == [
+        ("never", False, 600, 0, 600, date(2024, 7, 1), 184, "Non-Performing"),
+        ("new", False, 0, 0, 0, None, 0, "Performing"),
+        ("on time", False, 600, 599.5, 0.5, None, 0, "Performing"),
+        ("repaid", False, 600, 0, 0, None, 0, "Performing"),
+        ("resent", False, 600, 300, 300, date(2024, 10, 1), 92, "Non-Performing"),
+        ("stopped", False, 600, 250, 350, date(2024, 9, 1), 122, "Non-Performing"),
     ]
+
+
+def test_loans_with_gaps_in_their_terms_are_estimated_and_flagged_not_dropped(spark, tmp_path):
+    applications = records(
+        "application_id status loan_type disbursement_date approved_amount interest_rate term_months",
+        ("whole", "APPROVED", "HOME", "2024-06-01", 1200, 10, 24),
+        ("whole", "APPROVED", "HOME", "2024-07-01", 1200, None, 24),
+        ("no rate", "APPROVED", "HOME", "2024-06-01", 1200, None, 12),
+        ("no term", "APPROVED", "CAR", "2024-06-01", 1200, 20, 601),
+        ("no date or amount", "APPROVED", "CAR", None, None, 20, None),
+        ("not yet lent", "APPROVED", "CAR", "2025-01-01", 1200, 99, 99),
+        ("refused", "REJECTED", "CAR", "2024-06-01", 1200, 99, 99),
+    )
     repayments = records(
-        "application_id payment_date amount_paid outstanding_balance",
-        ("on time", "2024-12-01", "599.50", 600),
-        ("stopped", "2024-08-01", 250, 950),
-        ("stopped", "2024-08-01", 250, 950),
-        ("stopped", "2025-01-01", 950, 0),
-        ("repaid", "2024-07-01", None, 0),
+        "application_id scheduled_date payment_date principal_paid outstanding_balance days_overdue",
+        ("no date or amount", "2024-03-10", "2024-03-12", 100, 800, 2),
     )
-    staging = Staging(raw_bank(spark, loan_applications=applications, loan_repayments=repayments))
-    schedule = cash_flows.amortization_schedule(staging.loan_applications)
-    loans = cash_flows.arrears(schedule, staging.loan_repayments, date(2025, 1, 1))
-    assert sorted(map(tuple, loans.collect())) == [
-        ("never", 600, 0, 600, date(2024, 7, 1), 184, "Non-Performing"),
-        ("on time", 600, 599.5, 0.5, None, 0, "Performing"),
-        ("repaid", 600, 0, 0, None, 0, "Performing"),
-        ("stopped", 600, 250, 350, date(2024, 9, 1), 122, "Non-Performing"),
+    bank = write_bank(tmp_path, loan_applications=applications, loan_repayments=repayments)
+    staging = Staging.read(spark, bank)
+    book = cash_flows.loan_book(staging.loan_applications, staging.loan_repayments, date(2025, 1, 1))
+    assert sorted(map(tuple, book.drop("loan_type").collect())) == [
+        ("no date or amount", date(2024, 2, 10), 900, 20, 18, True),
+        ("no rate", date(2024, 6, 1), 1200, 10, 12, True),
+        ("no term", date(2024, 6, 1), 1200, 20, 18, True),
+        ("whole", date(2024, 6, 1), 1200, 10, 24, False),
     ]
+    flags = "application_id", "terms_estimated"
+    for job in (queries.loan_arrears, expected_credit_loss):
+        assert bag(job(spark, bank), *flags) == bag(book, *flags)
+
+
+@pytest.mark.parametrize("bank", ["large"])
+@pytest.mark.parametrize("job", [queries.loan_arrears, expected_credit_loss])
+def test_every_loan_that_the_mart_shows_open_is_assessed(job, bank, banks, result):
+    open_loans = {
+        loan["application_id"]
+        for loan in defined("mart_loan_portfolio", banks[bank]).to_pylist()
+        if loan["loan_status"] == "Approved"
+        and (loan["current_outstanding_balance"] or 0) > 0
+        and (loan["disbursement_date"] or date.min) < date(2025, 1, 1)
+    }
+    assert open_loans - {None} <= set(result["application_id"].to_pylist())
 
 
 def test_yields_at_the_bounds_and_over_centuries(spark):
