@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-_VERSION_FILES = "[0-9]*.json"
-
 
 class SharedPath:
     """A path resolved through the session's Hadoop configuration."""
@@ -28,6 +27,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -60,13 +63,23 @@ class SharedPath:
 
     def add_version(self, text: str) -> None:
         """Add the next of this folder's numbered JSON files."""
-        number = int((self.last_name(_VERSION_FILES) or "0").removesuffix(".json")) + 1
-        (self / f"{number:010d}.json").create_text(text)
+        self._version(self._last_version() + 1).create_text(text)
 
     def latest_version(self) -> str | None:
         """The text last given to :meth:`add_version`, if any."""
-        name = self.last_name(_VERSION_FILES)
-        return (self / name).read_text() if name else None
+        number = self._last_version()
+        return self._version(number).read_text() if number else None
+
+    def _version(self, number: int) -> SharedPath:
+        return self / f"{number:010d}.json"
+
+    def _last_version(self) -> int:
+        """Versions are numbered without gaps, so doubling and halving finds the last without listing them."""
+        missing = 1
+        while self._version(missing).exists():
+            missing *= 2
+        candidates = range(missing // 2 + 1, missing)
+        return missing // 2 + bisect_left(candidates, True, key=lambda number: not self._version(number).exists())
 
     def _matches(self, pattern: str) -> Sequence:
         return self._files.globStatus((self / pattern)._path) or []

@@ -1,20 +1,19 @@
-"""Keyed changes to stored tables. Each change rewrites only the partitions that lose rows."""
+"""Keyed changes to stored tables. A change writes only its batch and a list of the rows that it replaces."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import Layout, conform, derive, summarize
-from ledgerhouse.operators.joins import MAX_BROADCAST_ROWS
+from ledgerhouse.operators.joins import broadcast_if_small
 from ledgerhouse.session import materialize
 from ledgerhouse.sources.schemas import RECEIVED_DATE
-from ledgerhouse.sources.table import PARTITION, UNDATED, ByMonth, Snapshot, Table
+from ledgerhouse.sources.table import UNDATED, ByMonth, Snapshot, Table
 
 LAST_DELIVERY = "last_delivery"
 
@@ -75,35 +74,22 @@ def upsert(
     if keeps_layout and changes.removed:
         raise ValueError(f"The batch lacks columns of {table.path}: {', '.join(changes.removed)}")
     inserted = table.write(conform(batch, stored.layout) if keeps_layout else batch)
-
-    replaced = _replaced_keys(table, stored, table.read(inserted), replacing)
-    keys_per_partition = dict(replaced.groupBy(PARTITION).count().collect())
+    kept = table.without(stored, _replaced_rows(table, stored, table.read(inserted), replacing))
     # Old files read a new column as null. Removed values must go, or they would return with their name.
-    rewrites_all = not keeps_layout and bool(changes.removed or changes.retyped)
-    reopened = ByMonth.number_of(replacing.all_after) if replacing.all_after else math.inf
-
-    def is_touched(partition: int) -> bool:
-        return rewrites_all or partition in keys_per_partition or partition >= reopened
-
-    result = replace(stored.only(lambda partition: not is_touched(partition)), layout=inserted.layout) + inserted
-    if (touched := stored.only(is_touched)).folders:
-        # Even a large batch replaces few keys. Broadcast, they leave the surviving rows where they lie.
-        are_few = sum(keys_per_partition.values()) <= MAX_BROADCAST_ROWS
-        survivors = _survivors(table, touched, F.broadcast(replaced) if are_few else replaced, replacing)
-        widened = derive(survivors, **dict.fromkeys(changes.added, "NULL"))
-        result += table.write(conform(widened, inserted.layout), rebalance=not are_few)
-    table.publish(result, **progress)
+    if not keeps_layout and (changes.removed or changes.retyped):
+        widened = derive(table.read(kept), **dict.fromkeys(changes.added, "NULL"))
+        kept = kept.within(set()) + table.write(conform(widened, inserted.layout))
+    table.publish(replace(kept, layout=inserted.layout) + inserted, **progress)
     return table
 
 
 def latest_date(table: Table) -> date | None:
-    """The greatest date in a table partitioned by month, read from its last month alone."""
+    """The greatest date in a table partitioned by month, read from the last month that still has rows."""
     stored = table.current()
-    months = set(stored.folders.values()) - {UNDATED} if stored else set()
-    if not months:
-        return None
-    last_month = table.read(stored.only(lambda month: month == max(months)))
-    return last_month.agg(F.max(table.partitioning.column)).first()[0]
+    for month in sorted(set(stored.folders.values()) - {UNDATED} if stored else (), reverse=True):
+        if latest := table.read(stored.only(month.__eq__)).agg(F.max(table.partitioning.column)).first()[0]:
+            return latest
+    return None
 
 
 def rows_after_latest(rows: DataFrame, table: Table) -> DataFrame:
@@ -140,27 +126,19 @@ def apply_deliveries(table: Table, rows: DataFrame, key: str, through: date | No
     return upsert(table, batch, Replacing(key), **{LAST_DELIVERY: newest.isoformat()})
 
 
-def _matches_batch(table: Table, replacing: Replacing) -> Column:
+def _replaced_rows(table: Table, stored: Snapshot, batch: DataFrame, replacing: Replacing) -> DataFrame:
+    """The stored rows that a batch replaces, located. Only their key and date are read."""
+    # The keys of a usual batch are broadcast. A larger one has a known size, so Spark can split the table's hot keys.
+    batch_keys = broadcast_if_small(batch.select(F.col(replacing.key).alias("_batch_key")).distinct())
     same_key = F.expr(f"`{replacing.key}` {'<=>' if replacing.null_is_a_key else '='} _batch_key")
-    if replacing.only_from is None:
-        return same_key
-    return same_key & (F.col(table.partitioning.column) >= replacing.only_from)
-
-
-def _replaced_keys(table: Table, stored: Snapshot, batch: DataFrame, replacing: Replacing) -> DataFrame:
-    """The batch's keys that replace stored rows, each with the partitions of those rows."""
-    key = F.col(replacing.key).alias("_batch_key")
-    if replacing.only_from:
-        stored = stored.only(lambda partition: partition >= ByMonth.number_of(replacing.only_from))
-    # Stored, the keys have a known size, so Spark can broadcast them or else split the table's hot keys.
-    batch_keys = materialize(batch.select(key).distinct())
-    matches = table.read(stored).join(batch_keys, _matches_batch(table, replacing), "left_semi")
-    return materialize(matches.select(key, table.partition_number().alias(PARTITION)).distinct())
-
-
-def _survivors(table: Table, touched: Snapshot, keys: DataFrame, replacing: Replacing) -> DataFrame:
-    rows = table.read(touched)
-    if replacing.all_after:
-        day = F.col(table.partitioning.column)
-        rows = rows.where(day.isNull() | (day <= replacing.all_after))
-    return rows.join(keys, _matches_batch(table, replacing), "left_anti")
+    candidates = _dated_from(table, stored, replacing.only_from) if replacing.only_from else table.located(stored)
+    if replacing.all_after is None:
+        return candidates.join(batch_keys, same_key, "left_semi")
+    day = F.col(table.partitioning.column)
+    by_key = candidates.where(day.isNull() | (day <= replacing.all_after)).join(batch_keys, same_key, "left_semi")
+    return by_key.unionByName(_dated_from(table, stored, replacing.all_after + timedelta(days=1)))
+
+
+def _dated_from(table: Table, stored: Snapshot, first_day: date) -> DataFrame:
+    months = stored.only(lambda month: month >= ByMonth.number_of(first_day))
+    return table.located(months).where(F.col(table.partitioning.column) >= first_day)

@@ -8,12 +8,13 @@ Every change is one atomic step, so a run that stops can simply be started again
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators.joins import broadcast_if_small, narrowed_to
 from ledgerhouse.operators.upsert import (
     LAST_DELIVERY,
     OnSchemaChange,
@@ -32,22 +33,38 @@ from ledgerhouse.sources.table import Table
 # A stored fraud event can be replaced for this many days; after that it is a closed record.
 OPEN_EVENT_DAYS = 90
 
+# The id by which refreshes have replaced rows since a table was last complete. An id that was sent again
+# for another account or loan took rows from the first one, which restating then has to give back.
+_REPLACED_BY = "replaced_by"
+
+
+def rebuild_transactions(table: Table, staging: Staging) -> Table:
+    """Replace the fact with a full build."""
+    return table.replace(transaction_fact.from_staging(staging), **_complete_through(staging.raw["transactions"]))
+
+
+def rebuild_repayments(table: Table, staging: Staging) -> Table:
+    """Replace the fact with a full build."""
+    fact = repayment_fact.build(staging.loan_repayments, staging.loans)
+    return table.replace(fact, **_complete_through(staging.raw["loan_repayments"]))
+
 
 def refresh_transactions(table: Table, staging: Staging, lookback_days: int = 0) -> Table:
     """Add the transactions dated after the latest stored day, replacing ids that were sent again.
 
     Balances continue from the whole history. With ``lookback_days``, that many days before the
-    latest are rebuilt too, which picks up same-day and slightly late rows.
+    latest are rebuilt too, which picks up same-day and slightly late rows. If no stored row has a
+    date, all dated rows are new; there is then nothing to look back from, so a look-back rebuilds.
     """
     if lookback_days < 0:
         raise ValueError("lookback_days cannot be negative")
     latest = latest_date(table)
-    if latest is None:
-        return table.replace(transaction_fact.from_staging(staging))
-    settled = latest - timedelta(days=lookback_days)
+    if latest is None and (lookback_days or not table.exists() or table.read().isEmpty()):
+        return rebuild_transactions(table, staging)
+    settled = latest and latest - timedelta(days=lookback_days)
     batch = transaction_fact.build_after(staging.raw["transactions"], staging.base_rates, staging.owners, settled)
     replacing = Replacing("transaction_id", all_after=settled if lookback_days else None)
-    return upsert(table, batch, replacing, OnSchemaChange.SYNC)
+    return upsert(table, batch, replacing, OnSchemaChange.SYNC, **{_REPLACED_BY: replacing.key})
 
 
 def refresh_fraud_events(table: Table, staging: Staging, stored_transactions: DataFrame) -> Table:
@@ -66,32 +83,48 @@ def refresh_fraud_events(table: Table, staging: Staging, stored_transactions: Da
 
 def refresh_repayments(table: Table, staging: Staging) -> Table:
     """Add the payments dated after the latest stored day. Their numbers and totals start afresh."""
+    if not table.exists():
+        return rebuild_repayments(table, staging)
     batch = repayment_fact.build(rows_after_latest(staging.loan_repayments, table), staging.loans)
-    return upsert(table, batch, Replacing("repayment_id"), OnSchemaChange.SYNC)
+    return upsert(table, batch, Replacing("repayment_id"), OnSchemaChange.SYNC, **{_REPLACED_BY: "repayment_id"})
 
 
-def restate_transactions(table: Table, staging: Staging) -> Table:
-    """Rebuild the whole history of each account that has received a row since the last run."""
-    return _restate(table, partial(transaction_fact.from_staging, staging), staging.raw["transactions"], "account_id")
+def restate_transactions(table: Table, staging: Staging, mark: bool = False) -> Table:
+    """Rebuild the whole history of each account that has received a row since the table was last complete.
 
+    With ``mark``, a column ``restated`` tells the rows that were replaced from those of the first build.
+    """
+    build = partial(transaction_fact.from_staging, staging)
+    return _restate(table, build, staging.raw["transactions"], "account_id", mark)
 
-def restate_repayments(table: Table, staging: Staging) -> Table:
-    """Rebuild the whole history of each loan that has received a payment since the last run."""
+
+def restate_repayments(table: Table, staging: Staging, mark: bool = False) -> Table:
+    """Rebuild the whole history of each loan that has received a payment since the table was last complete."""
     build = partial(repayment_fact.build, staging.loan_repayments, staging.loans)
-    return _restate(table, build, staging.raw["loan_repayments"], "application_id")
+    return _restate(table, build, staging.raw["loan_repayments"], "application_id", mark)
 
 
-def _restate(table: Table, build: Callable[..., DataFrame], raw: DataFrame, group: str) -> Table:
-    """Replace the groups with new deliveries. The column ``restated`` marks rows that were replaced."""
-    newest: date | None = raw.agg(F.max(RECEIVED_DATE)).first()[0]
-    progress = {LAST_DELIVERY: newest.isoformat()} if newest else {}
-    if not table.exists():
-        return table.replace(build().withColumn("restated", F.lit(False)), **progress)
+def _restate(table: Table, build: Callable[..., DataFrame], raw: DataFrame, group: str, mark: bool) -> Table:
+    """Where the rows or the table carry no delivery date, nothing tells what is new, so all is built."""
+
+    def marked(rows: DataFrame, restated: bool) -> DataFrame:
+        return rows.withColumn("restated", F.lit(restated)) if mark else rows
 
-    applied = last_delivery(table)
-    if newest is None or (applied and newest <= applied):
+    progress, applied = _complete_through(raw), last_delivery(table)
+    if not progress or applied is None:
+        return table.replace(marked(build(), table.exists()), **progress)
+    if progress[LAST_DELIVERY] <= applied.isoformat():
         return table
-    arrivals = raw.where(F.col(RECEIVED_DATE) > applied) if applied else raw
-    batch = build(only=materialize(arrivals.select(group).distinct()))
-    replacing = Replacing(group, null_is_a_key=True)
-    return upsert(table, batch.withColumn("restated", F.lit(True)), replacing, OnSchemaChange.SYNC, **progress)
+
+    arrivals = raw.where(F.col(RECEIVED_DATE) > applied)
+    touched = arrivals.select(group)
+    if key := table.progress(_REPLACED_BY):
+        touched = touched.union(narrowed_to(raw, arrivals, key).select(group))
+    batch = marked(build(only=broadcast_if_small(touched.distinct())), True)
+    return upsert(table, batch, Replacing(group, null_is_a_key=True), OnSchemaChange.SYNC, **progress)
+
+
+def _complete_through(raw: DataFrame) -> dict[str, str]:
+    """The progress of a table that equals a full build from ``raw``."""
+    newest = raw.agg(F.max(RECEIVED_DATE)).first()[0] if RECEIVED_DATE in raw.columns else None
+    return {LAST_DELIVERY: newest.isoformat(), _REPLACED_BY: ""} if newest else {}

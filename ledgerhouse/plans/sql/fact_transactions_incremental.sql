@@ -1,4 +1,7 @@
-WITH latest AS (SELECT max(transaction_date) AS day FROM transaction_fact_at_cutoff),
-batch AS (SELECT * FROM fact_transactions WHERE transaction_date > (FROM latest) OR (FROM latest) IS NULL)
-SELECT * FROM transaction_fact_at_cutoff ANTI JOIN batch USING (transaction_id) WHERE (FROM latest) IS NOT NULL
+WITH stored AS (SELECT count(*) AS row_count, max(transaction_date) AS latest FROM transaction_fact_at_cutoff),
+batch AS (
+    SELECT * FROM fact_transactions
+    WHERE transaction_date > (SELECT coalesce(latest, '-infinity') FROM stored) OR (SELECT row_count = 0 FROM stored)
+)
+SELECT * FROM transaction_fact_at_cutoff ANTI JOIN batch USING (transaction_id)
 UNION ALL SELECT * FROM batch

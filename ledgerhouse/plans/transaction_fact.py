@@ -7,16 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.columns import conform, derive
+from ledgerhouse.functions.columns import conform, derive, summarize
 from ledgerhouse.functions.dates import clock_time
 from ledgerhouse.functions.money import CONVERTED, MONEY, MONEY_TOTAL
-from ledgerhouse.operators.joins import DeferredJoin, Lookup, join_null_safe, totals
-from ledgerhouse.operators.slicing import SLICE, plan_slices
+from ledgerhouse.operators.joins import DeferredJoin, Lookup, broadcast_if_small, join_null_safe
+from ledgerhouse.operators.slicing import SLICE, Slicing, plan_slices
 from ledgerhouse.operators.windows import add_known, with_totals
 from ledgerhouse.plans.cleaning import clean_transactions, with_timestamp
 from ledgerhouse.plans.currency import with_base_amount
 from ledgerhouse.plans.staging import Staging
-from ledgerhouse.session import map_concurrently, materialize
+from ledgerhouse.session import materialize
 
 LAYOUT = {
     "transaction_id": "string",
@@ -67,7 +67,43 @@ def build(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, only: DataFr
     """
     timed = with_timestamp(raw)
     slicing = plan_slices(timed, ["account_id"], _LEADING)
-    timed = slicing.only_groups(timed, only)
+    return _posted(slicing.only_groups(timed, only), slicing, rates_to_base, owners)
+
+
+def build_after(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, day: date | None) -> DataFrame:
+    """The rows of :func:`build` that are dated after ``day``, or dated at all if there is none.
+
+    Older rows are read once, in five columns, and only those of the accounts with wanted rows are
+    kept. The timed ones precede all wanted rows, so they matter only as an opening balance and a
+    count. Untimed rows sort last whatever their date, so the few old ones do take part; their id
+    and date are enough to place them among the new ones.
+    """
+    dated = F.col("transaction_date").isNotNull()
+    wanted = dated & (F.col("transaction_date") > day) if day else dated
+    accounts = broadcast_if_small(raw.where(wanted).select("account_id").distinct())
+    is_timed = dated & clock_time("transaction_time").isNotNull()
+    placed_by = F.when(~is_timed, F.struct("transaction_id", "transaction_date", "amount"))
+    older = derive(raw.where(~wanted), untimed=placed_by)
+    reduced = summarize(older, ["account_id", "untimed"], total="sum(amount)", copies="count(*)")
+    # Spark moves this join below the aggregate if the accounts are broadcast. Otherwise it meets only subtotals.
+    history = materialize(join_null_safe(reduced, accounts, ["account_id"], "left_semi"))
+
+    untimed = derive(history.where("untimed IS NOT NULL"), copy="explode(sequence(1, copies))")
+    rows = raw.where(wanted).unionByName(untimed.select("account_id", "untimed.*"), allowMissingColumns=True)
+    timed = with_timestamp(rows)
+    slicing = plan_slices(timed, ["account_id"], _LEADING)
+    owners = owners.join(accounts, "account_id", "left_semi")
+    earlier = history.where("untimed IS NULL").join(owners, "account_id", "left")
+    openings = summarize(earlier, ["account_id"], _opening="sum(total)", _earlier_rows="sum(copies)")
+    continued = derive(
+        slicing.join_groups(_posted(timed, slicing, rates_to_base, owners).where(wanted), openings, "left"),
+        running_balance_uah=add_known("_opening", "running_balance_uah"),
+        txn_recency_rank="txn_recency_rank + if(transaction_timestamp IS NULL, coalesce(_earlier_rows, 0), 0)",
+    )
+    return conform(continued, LAYOUT)
+
+
+def _posted(timed: DataFrame, slicing: Slicing, rates_to_base: Lookup, owners: DataFrame) -> DataFrame:
     # The join and the windows share this one shuffle. Raw rows are the narrowest to move, and
     # cleaning them afterwards spreads that work evenly, however the input files are cut.
     transactions = with_base_amount(clean_transactions(slicing.shuffle(timed), keep=[SLICE]), rates_to_base)
@@ -82,32 +118,3 @@ def build(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, only: DataFr
     # Mirroring the posting number saves sorting every account a second time.
     recency = "_timed_rows + 1 - _number + if(transaction_timestamp IS NULL, _rows, 0)"
     return conform(derive(posted, txn_recency_rank=recency), LAYOUT)
-
-
-def build_after(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, day: date) -> DataFrame:
-    """The rows of :func:`build` that are dated after ``day``. Of older rows only five columns are read.
-
-    Timed rows up to that day precede all the wanted ones, so they matter only as an opening balance
-    and a count per account. Untimed rows sort last whatever their date, so the few old ones do take
-    part; their id and date are enough to place them among the new ones.
-    """
-    wanted = F.col("transaction_date") > day
-    older = raw.where(F.col("transaction_date").isNull() | ~wanted)
-    is_timed = F.col("transaction_date").isNotNull() & clock_time("transaction_time").isNotNull()
-    history = DeferredJoin(older.where(is_timed), owners, "account_id")
-    openings, untimed = map_concurrently(
-        raw.sparkSession,
-        materialize,
-        [
-            totals(history, ["account_id"], _opening="sum(amount)", _earlier_rows="count(*)"),
-            older.where(~is_timed).select("transaction_id", "account_id", "transaction_date", "amount"),
-        ],
-    )
-
-    recent = build(raw.where(wanted).unionByName(untimed, allowMissingColumns=True), rates_to_base, owners)
-    continued = derive(
-        join_null_safe(recent.where(wanted), openings, ["account_id"], "left"),
-        running_balance_uah=add_known("_opening", "running_balance_uah"),
-        txn_recency_rank="txn_recency_rank + if(transaction_timestamp IS NULL, coalesce(_earlier_rows, 0), 0)",
-    )
-    return conform(continued, LAYOUT)

@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,7 +54,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Release the scratch folders that this thread makes inside the block as soon as the block ends."""
+    """Release the scratch folders that are made inside the block as soon as the block ends."""
     made: list[TemporaryFolder] = []
     outer_scope = _made_in_scope.set(made)
     try:
@@ -80,7 +80,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one job's tail does not idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 
 

@@ -29,11 +29,11 @@ class KeyedTable(Table):
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         snapshot = snapshot or self.current()
-        revisions = super().read(snapshot)
-        columns = [name for name in revisions.columns if name != _REVISION]
+        rows = super().read(snapshot)
         if snapshot.progress.get(_REVISION, 0) <= 1:
-            return revisions.select(*columns)
-        return summarize(revisions, [self.key], current=F.max_by(F.struct(*columns), _REVISION)).select("current.*")
+            return rows
+        latest = F.max_by(F.struct(*rows.columns), _REVISION)
+        return summarize(self.located(snapshot), [self.key], current=latest).select("current.*")
 
     def upsert(self, rows: DataFrame, **progress: str | int) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""

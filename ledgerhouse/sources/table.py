@@ -7,6 +7,10 @@ the table. Until that file appears, readers see the previous version.
     <table>/data/<write id>/_partition=<n>/*.parquet
     <table>/versions/<number>.json
 
+A few rows are removed by listing their places in their files, which readers then skip, so that a
+change costs what it changes and not what the files hold. Now and then the lists are folded in.
+Columns whose names start with an underscore are the writer's own, and readers do not see them.
+
 A table has one writer at a time. Nothing is ever deleted here; see :meth:`Table.unused_folders`.
 """
 
@@ -14,7 +18,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Set
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -22,12 +27,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.files import SharedPath
-from ledgerhouse.functions.columns import Layout, ddl
+from ledgerhouse.functions.columns import Layout, ddl, named
+from ledgerhouse.operators.joins import MAX_BROADCAST_ROWS
 from ledgerhouse.session import scratch_folder
 
 PARTITION = "_partition"
 UNDATED = 0
 
+# Where a stored row lies: its folder, a hash of its file's name, and its number in that file.
+FOLDER = "_folder"
+_PLACE = {FOLDER: "string", "_file": "bigint", "_row": "bigint"}
+
+# These bound what a reader has to open and to skip, however many changes a table has seen.
+MAX_REMOVAL_LISTS = 10
+MAX_FOLDERS_PER_PARTITION = 64
+
 
 @dataclass(frozen=True)
 class ByMonth:
@@ -38,6 +52,10 @@ class ByMonth:
     def number(self) -> Column:
         return F.expr(f"coalesce(year({self.column}) * 100 + month({self.column}), {UNDATED})")
 
+    def among(self, rows: DataFrame) -> set[int]:
+        """The months that occur in some rows."""
+        return {month for (month,) in rows.select(self.number()).distinct().collect()}
+
     @staticmethod
     def number_of(day: date) -> int:
         return day.year * 100 + day.month
@@ -45,17 +63,32 @@ class ByMonth:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Parquet folders with their partition numbers, and how far the writing job had come."""
+    """Parquet folders with their partition numbers, and how far the writing job had come.
+
+    ``removals`` names the lists of removed rows, each with how many it takes from which folders.
+    """
 
     layout: Layout
     folders: Mapping[str, int]
     progress: Mapping[str, str | int] = field(default_factory=dict)
+    removals: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+
+    @property
+    def thinned(self) -> set[str]:
+        """The folders that have lost rows."""
+        return {folder for losses in self.removals.values() for folder in losses if folder in self.folders}
 
     def only(self, keep_partition: Callable[[int], bool]) -> Snapshot:
-        return replace(self, folders={name: n for name, n in self.folders.items() if keep_partition(n)})
+        return self.within({name for name, partition in self.folders.items() if keep_partition(partition)})
+
+    def within(self, folders: Set[str]) -> Snapshot:
+        """Just these folders, with the removals that concern them."""
+        kept = {name: partition for name, partition in self.folders.items() if name in folders}
+        removals = {name: losses for name, losses in self.removals.items() if not folders.isdisjoint(losses)}
+        return replace(self, folders=kept, removals=removals)
 
     def __add__(self, other: Snapshot) -> Snapshot:
-        return replace(self, folders={**self.folders, **other.folders})
+        return replace(self, folders={**self.folders, **other.folders}, removals={**self.removals, **other.removals})
 
 
 @dataclass(frozen=True)
@@ -94,8 +127,27 @@ class Table:
         snapshot = snapshot or self.current()
         if snapshot is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        reader = self.spark.read.schema(ddl(snapshot.layout)).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in snapshot.folders))
+        visible = {name: sql_type for name, sql_type in snapshot.layout.items() if not name.startswith("_")}
+        return self.located(snapshot).select(*visible) if snapshot.thinned else self._scan(snapshot.folders, visible)
+
+    def located(self, snapshot: Snapshot) -> DataFrame:
+        """A snapshot's rows for a writer: with its own columns, and with the places that :meth:`without` takes."""
+        path = "substring_index(_metadata.file_path, '/', -4)"
+        place = named(_folder=f"substring_index({path}, '/', 3)", _file=f"xxhash64({path})", _row="_metadata.row_index")
+        whole = self._scan(snapshot.folders.keys() - snapshot.thinned, snapshot.layout).select("*", *place)
+        if not snapshot.thinned:
+            return whole
+        removed = self._scan(snapshot.removals, _PLACE).drop(FOLDER)
+        if sum(sum(losses.values()) for losses in snapshot.removals.values()) <= MAX_BROADCAST_ROWS:
+            removed = F.broadcast(removed)
+        thinned = self._scan(snapshot.thinned, snapshot.layout).select("*", *place)
+        return whole.unionByName(thinned.join(removed, removed.columns, "left_anti"))
+
+    def without(self, snapshot: Snapshot, located_rows: DataFrame) -> Snapshot:
+        """A snapshot less some of its :meth:`located` rows. No file of it is rewritten."""
+        (name,) = Table(self.spark, self.path).write(located_rows.select(*_PLACE).hint("rebalance")).folders
+        losses = dict(self._scan([name], _PLACE).groupBy(FOLDER).count().collect())
+        return replace(snapshot, removals={**snapshot.removals, name: losses}) if losses else snapshot
 
     def partition_number(self) -> Column:
         """The partition that a row belongs in."""
@@ -115,14 +167,14 @@ class Table:
         return self
 
     def compact(self) -> None:
-        """Rewrite a table that many small appends have scattered over many folders."""
-        self.replace(self.read(), **self.current().progress)
+        """Rewrite the whole table into one folder per partition, without its removed rows."""
+        stored = self.current()
+        self.publish(self._rewritten(stored, stored.folders.keys()))
 
-    def write(self, rows: DataFrame, rebalance: bool = True) -> Snapshot:
+    def write(self, rows: DataFrame) -> Snapshot:
         """Write rows to a new folder. They stay invisible until a snapshot with them is published.
 
         Rebalancing merges small partitions and splits large ones, so that files come out well sized.
-        Rows that come straight from the table's own files do not need it.
         """
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
@@ -130,13 +182,12 @@ class Table:
             rows.write.parquet(f"{target}/{PARTITION}=0")
         else:
             numbered = rows.withColumn(PARTITION, self.partition_number())
-            arranged = numbered.hint("rebalance", PARTITION) if rebalance else numbered
-            arranged.write.parquet(target, partitionBy=PARTITION)
+            numbered.hint("rebalance", PARTITION).write.parquet(target, partitionBy=PARTITION)
         return Snapshot(dict(rows.dtypes), self._partitions_in(folder))
 
     def publish(self, snapshot: Snapshot, **progress: str | int) -> None:
         """Make a snapshot the table's content, and record progress in the same atomic step."""
-        published = replace(snapshot, progress={**snapshot.progress, **progress})
+        published = replace(self._tidied(snapshot), progress={**snapshot.progress, **progress})
         self._versions().add_version(json.dumps(asdict(published), indent=1))
 
     def unused_folders(self) -> list[str]:
@@ -144,7 +195,26 @@ class Table:
         current = self.current()
         writes = SharedPath(self.spark, f"{self.path}/data").names()
         written = [folder for write in writes for folder in self._partitions_in(f"data/{write}")]
-        return [f"{self.path}/{folder}" for folder in written if not current or folder not in current.folders]
+        in_use = {*current.folders, *current.removals} if current else set()
+        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
+
+    def _scan(self, folders: Iterable[str], layout: Layout) -> DataFrame:
+        reader = self.spark.read.schema(ddl(layout)).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders)))
+
+    def _tidied(self, snapshot: Snapshot) -> Snapshot:
+        """Fold in the removals if there are too many lists, and merge the smaller half of too many folders."""
+        untidy = snapshot.thinned if len(snapshot.removals) > MAX_REMOVAL_LISTS else set()
+        for partition, count in Counter(snapshot.folders.values()).items():
+            if count > MAX_FOLDERS_PER_PARTITION:
+                folders = [name for name, number in snapshot.folders.items() if number == partition]
+                folders.sort(key=lambda name: SharedPath(self.spark, f"{self.path}/{name}").size())
+                untidy.update(folders[: count // 2 + 1])
+        return self._rewritten(snapshot, untidy) if untidy else snapshot
+
+    def _rewritten(self, snapshot: Snapshot, folders: Set[str]) -> Snapshot:
+        rows = self.located(snapshot.within(folders)).select(*snapshot.layout)
+        return snapshot.within(snapshot.folders.keys() - folders) + self.write(rows)
 
     def _versions(self) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/versions")

@@ -82,7 +82,7 @@ def test_lookback_rebuilds_the_days_strictly_inside_it(refreshed):
 
 def test_restating_equals_a_full_rebuild(refreshed, staging):
     stored = refreshed(TRANSACTIONS, refresh.restate_transactions)
-    assert bag(stored.drop("restated")) == bag(transaction_fact.from_staging(staging))
+    assert bag(stored) == bag(transaction_fact.from_staging(staging))
 
 
 def test_a_fraud_event_is_replaced_for_ninety_days_and_doubled_later(refreshed, staging):
@@ -99,6 +99,47 @@ def test_payment_numbers_start_afresh_in_a_refresh(refreshed):
 
 
 def test_payment_numbers_continue_when_restated(refreshed):
-    stored = refreshed(REPAYMENTS, refresh.restate_repayments)
+    stored = refreshed(REPAYMENTS, refresh.restate_repayments, mark=True)
     found = bag(stored, "payment_number", "cumulative_paid", "restated")
     assert found == Counter([(1, 5, True), (1, 6, False), (2, 12, True)])
+
+
+@pytest.mark.parametrize(
+    ("lookback_days", "expected"),
+    [(0, [("old", 1, 1), ("dated", 100, 1)]), (7, [("dated", 100, 1), ("old", 101, 3), ("undated", 111, 2)])],
+)
+def test_a_table_of_undated_rows_is_kept_unless_there_is_a_lookback(spark, lookback_days, expected):
+    rows = records(
+        "transaction_id transaction_date transaction_time amount received_date",
+        ("old", None, None, 1, FIRST),
+        ("undated", None, None, 10, SECOND),
+        ("dated", "2024-12-01", "10:00:00", 100, SECOND),
+    )
+    staging, table = Staging(raw_bank(spark, transactions=rows)), Warehouse.temporary(spark).table(TRANSACTIONS)
+    refresh.refresh_transactions(table, staging.received_through(FIRST))
+    assert bag(refresh.refresh_transactions(table, staging, lookback_days).read(), *POSTINGS) == Counter(expected)
+
+
+@pytest.mark.parametrize("update", [refresh.refresh_transactions, refresh.restate_transactions])
+def test_one_day_writes_only_rows_of_its_own_accounts_and_touches_no_stored_file(spark, banks, update):
+    staging, table = Staging.read(spark, banks["small"]), Warehouse.temporary(spark).table(TRANSACTIONS)
+    before = update(table, staging.received_through(date(2024, 12, 1))).current()
+    after = update(table, staging.received_through(date(2024, 12, 2))).current()
+    assert before.folders.items() < after.folders.items()
+    written = table.read(after.within(after.folders.keys() - before.folders.keys()))
+    delivered = staging.raw["transactions"].where("received_date = DATE '2024-12-02'")
+    assert set(bag(written, "account_id")) <= set(bag(delivered, "account_id"))
+
+
+def test_restating_after_refreshes_gives_back_a_row_that_moved_to_another_account(spark):
+    rows = records(
+        "transaction_id account_id transaction_date amount received_date",
+        ("moved", "A1", "2024-11-01", 1, FIRST),
+        ("idle", "A3", "2024-10-01", 5, FIRST),
+        ("moved", "A2", "2024-12-01", 2, SECOND),
+    )
+    staging, table = Staging(raw_bank(spark, transactions=rows)), Warehouse.temporary(spark).table(TRANSACTIONS)
+    first = refresh.refresh_transactions(table, staging.received_through(FIRST)).current()
+    refresh.refresh_transactions(table, staging)
+    assert bag(refresh.restate_transactions(table, staging).read()) == bag(transaction_fact.from_staging(staging))
+    assert first.folders.items() < refresh.refresh_transactions(table, staging).current().folders.items()

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerhouse.files import SharedPath
 from ledgerhouse.operators.upsert import (
     OnSchemaChange,
     Replacing,
@@ -16,7 +17,7 @@ from ledgerhouse.operators.upsert import (
     upsert,
 )
 from ledgerhouse.sources.keyed_table import KeyedTable
-from ledgerhouse.sources.table import ByMonth, Table
+from ledgerhouse.sources.table import ByMonth, Snapshot, Table
 from tests.banks import frame
 from tests.comparing import bag
 
@@ -61,15 +62,52 @@ def test_a_write_that_fails_leaves_the_earlier_rows(spark, table):
     assert values(table) == [1, 2, 3, 4, 5]
 
 
-def test_upsert_rewrites_only_the_months_that_lose_rows(spark, table):
+def test_upsert_writes_only_its_batch_and_leaves_every_stored_file_alone(spark, table):
     before = table.current()
     upsert(table, frame(spark, LAYOUT, [("a", "2024-03-09", 6)]), Replacing("id"))
-    untouched = [number for folder, number in table.current().folders.items() if folder in before.folders]
-    assert sorted(untouched) == [0, 202402, 202403]
-    assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == ["202401"]
+    after = table.current()
+    assert before.folders.items() < after.folders.items()
+    assert bag(table.read(after.within(after.folders.keys() - before.folders.keys())), "value") == {(6,): 1}
+    assert (values(table), table.unused_folders()) == ([2, 3, 4, 5, 6], [])
     assert table.read(before).count() == len(STORED)
 
 
+def test_removals_are_folded_in_now_and_then_and_only_where_they_are(spark, table, monkeypatch):
+    monkeypatch.setattr("ledgerhouse.sources.table.MAX_REMOVAL_LISTS", 2)
+    before, pending = table.current(), []
+    for value in (6, 7, 8):
+        upsert(table, frame(spark, LAYOUT, [("a", "2024-04-01", value)]), Replacing("id"), run=value)
+        assert (values(table), table.progress("run")) == ([2, 3, 4, 5, value], value)
+        pending.append(len(table.current().removals))
+    untouched = [number for folder, number in table.current().folders.items() if folder in before.folders]
+    assert (pending, sorted(untouched)) == ([1, 2, 0], [0, 202402, 202403])
+
+
+def test_small_appends_are_merged_and_a_large_folder_is_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerhouse.sources.table.MAX_FOLDERS_PER_PARTITION", 3)
+    table = Table(spark, str(tmp_path)).replace(spark.range(10_000))
+    (large,) = table.current().folders
+    for _ in range(6):
+        table.append(spark.range(1))
+        assert large in table.current().folders and len(table.current().folders) <= 3
+    assert table.read().count() == 10_006
+
+
+def test_the_current_version_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(SharedPath, "_matches")
+    table = Table(spark, str(tmp_path))
+    for number in range(1, 20):
+        table.publish(Snapshot(LAYOUT, {}), number=number)
+        assert table.progress("number") == number
+
+
+def test_the_latest_date_skips_a_month_whose_rows_are_all_replaced(spark, table):
+    batch = frame(spark, LAYOUT, [("b", "2024-01-05", 6), (None, None, 7)])
+    assert latest_date(upsert(table, batch, Replacing("id", null_is_a_key=True))) == date(2024, 1, 31)
+    table.compact()
+    assert (values(table), table.current().removals) == ([1, 5, 6, 7], {})
+
+
 @pytest.mark.parametrize(
     ("replacing", "kept"),
     [
@@ -82,7 +120,7 @@ def test_upsert_rewrites_only_the_months_that_lose_rows(spark, table):
 )
 @pytest.mark.parametrize("max_broadcast_keys", [0, 100])
 def test_which_rows_a_batch_replaces(spark, table, monkeypatch, replacing, kept, max_broadcast_keys):
-    monkeypatch.setattr("ledgerhouse.operators.upsert.MAX_BROADCAST_ROWS", max_broadcast_keys)
+    monkeypatch.setattr("ledgerhouse.sources.table.MAX_BROADCAST_ROWS", max_broadcast_keys)
     batch = frame(spark, LAYOUT, [(key, "2024-04-01", 9) for key in ("a", "c", None)])
     assert values(upsert(table, batch, replacing)) == [*kept, 9, 9, 9]
 
