@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerhouse.functions.columns import summarize
+from ledgerhouse.functions.columns import derive, summarize
+from ledgerhouse.operators.joins import narrowed_to
+from ledgerhouse.plans.alert_history import VERSION_ORDER
 from ledgerhouse.plans.cleaning import clean_fraud_alerts
 from ledgerhouse.plans.fraud_fact import with_event_id, with_risk_level
+from ledgerhouse.session import materialize
 from ledgerhouse.sources.schemas import RECEIVED_DATE
-from ledgerhouse.sources.table import Table
-from ledgerhouse.streaming.live_table import LiveTable
-
-# Of two versions of an alert, the one that is greater in these columns, in turn, is current.
-VERSION_ORDER = [RECEIVED_DATE, "alert_date", "is_confirmed_fraud", "loss_amount", "risk_score", "investigation_status"]
+from ledgerhouse.sources.table import ByMonth, Table
+from ledgerhouse.streaming.live_table import LAST_BATCH, LiveTable, holds_batch
 
 
 def current_alerts(raw: DataFrame, folder: str) -> LiveTable:
@@ -22,38 +23,51 @@ def current_alerts(raw: DataFrame, folder: str) -> LiveTable:
     return LiveTable.keyed(with_risk_level(winners.select("event_id", "winner.*")), folder, "event_id")
 
 
-def alert_matches(
-    raw_alerts: DataFrame,
-    raw_transactions: DataFrame,
-    folder: str,
-    within_days: int = 7,
-    forget_after_days: int | None = None,
-) -> LiveTable:
+def alert_matches(raw_alerts: DataFrame, raw_transactions: DataFrame, folder: str, within_days: int = 7) -> LiveTable:
     """Pair each alert with its transaction if it was raised within days of it. Either may arrive first.
 
-    Each alert is offered under every date that its transaction could have. That makes the range an
-    equality, so the rows of an id that is reused over time are spread over the cluster by date.
-
-    By default no pair is ever lost, and the join remembers every row. ``forget_after_days`` bounds
-    that state, at the price of ignoring rows dated that long before the newest on both streams.
+    No pair may be lost to lateness, so a stream join would keep every row in its state for ever.
+    Instead both sides are appended to tables by month, and a micro-batch looks up its own ids in
+    just the months that it can match. The stream itself has no state.
     """
-    key = ["transaction_id", "transaction_day"]
-    candidate_days = f"explode(sequence(date_sub(alert_date, {within_days}), alert_date)) AS transaction_date"
-    alerts = raw_alerts.selectExpr(
-        "alert_id", "transaction_id", "account_id", "alert_date", "risk_score", candidate_days
+    spark = raw_alerts.sparkSession
+    seen_alerts = Table(spark, f"{folder}/seen_alerts", ByMonth("alert_date"))
+    seen_transactions = Table(spark, f"{folder}/seen_transactions", ByMonth("transaction_date"))
+
+    def store(table: Table, batch: DataFrame, **progress: int) -> None:
+        batch_no, arrived = progress[LAST_BATCH], materialize(batch)
+        alerts, transactions = (arrived.dropna(subset=side).select(f"{side}.*") for side in ("alert", "transaction"))
+        # The sides are written first, so after a crash they may already hold a batch that has no matches yet.
+        for seen, rows in ((seen_alerts, alerts), (seen_transactions, transactions)):
+            if not holds_batch(seen, batch_no):
+                seen.append(rows.withColumn("batch_no", F.lit(batch_no).cast("long")), **progress)
+
+        paid = _counterparts(seen_transactions, alerts, f"sequence(alert_date - {within_days}, alert_date)")
+        alert_days = f"sequence(transaction_date, transaction_date + {within_days})"
+        waiting = _counterparts(seen_alerts, transactions, alert_days).where(F.col("batch_no") < batch_no)
+        table.append(_pairs(alerts, paid, within_days).union(_pairs(waiting, transactions, within_days)), **progress)
+
+    alert = raw_alerts.dropna(subset=["transaction_id", "alert_date"]).selectExpr(
+        "struct(alert_id, transaction_id, account_id, alert_date, risk_score) AS alert"
     )
-    transactions = raw_transactions.selectExpr(
-        "transaction_id", "transaction_date", "amount", "account_id AS paid_from"
+    transaction = raw_transactions.dropna(subset=["transaction_id", "transaction_date"]).selectExpr(
+        "struct(transaction_id, transaction_date, amount, account_id AS paid_from) AS transaction"
     )
+    layout = dict(_pairs(alert.select("alert.*"), transaction.select("transaction.*"), within_days).dtypes)
+    both = alert.unionByName(transaction, allowMissingColumns=True)
+    return LiveTable(both, Table(spark, folder), store, layout=layout)
+
+
+def _counterparts(seen: Table, arrived: DataFrame, possible_days: str) -> DataFrame:
+    """The stored rows that share an id with arrived ones, from the months of the days that those can match."""
+    months = ByMonth("day").among(arrived.selectExpr(f"explode({possible_days}) AS day"))
+    return narrowed_to(seen.read(seen.current().only(months.__contains__)), arrived, "transaction_id")
 
-    def keyed(rows: DataFrame) -> DataFrame:
-        timed = rows.selectExpr("*", "timestamp_seconds(unix_date(transaction_date) * 86400L) AS transaction_day")
-        known = timed.dropna(subset=key)
-        if forget_after_days is None:
-            return known
-        return known.withWatermark("transaction_day", f"{forget_after_days} days")
 
-    matches = keyed(alerts).join(keyed(transactions).drop("transaction_date"), key).selectExpr(
+def _pairs(alerts: DataFrame, transactions: DataFrame, within_days: int) -> DataFrame:
+    """Each alert is offered under every date that its transaction could have, which spreads a reused id by date."""
+    offered = derive(alerts, transaction_date=f"explode(sequence(alert_date - {within_days}, alert_date))")
+    return offered.join(transactions, ["transaction_id", "transaction_date"]).selectExpr(
         "alert_id",
         "transaction_id",
         "account_id",
@@ -64,4 +78,3 @@ def alert_matches(
         "amount",
         "(account_id = paid_from) IS TRUE AS same_account",
     )
-    return LiveTable(matches, Table(raw_alerts.sparkSession, folder), Table.append)

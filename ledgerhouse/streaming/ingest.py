@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from ledgerhouse.functions.columns import conform
 from ledgerhouse.functions.text import fingerprint
-from ledgerhouse.operators.joins import broadcast_if_small, join_null_safe
+from ledgerhouse.operators.joins import join_null_safe, narrowed_to
+from ledgerhouse.session import materialize
 from ledgerhouse.sources.csv_records import rejected_lines, typed_records
 from ledgerhouse.sources.export_files import number_lines, watch_export_folder
 from ledgerhouse.sources.schemas import load_layout
-from ledgerhouse.sources.table import ByMonth, Table
+from ledgerhouse.sources.table import FOLDER, ByMonth, Table
 from ledgerhouse.streaming.live_table import LAST_BATCH, LiveTable, holds_batch
 
 
@@ -32,18 +33,18 @@ def unique_transactions(raw: DataFrame, folder: str) -> LiveTable:
     """Keep the first copy of each exported row, however late another comes. Corrected versions all stay.
 
     Without a bound on lateness, stream state would have to hold every row for ever. The table
-    already does, so each micro-batch is checked against just the months that it has rows in.
+    already does, with a fingerprint beside each. A micro-batch probes that one column in the months
+    that it has rows in, and compares whole rows only in the folders where a fingerprint is found.
     """
+    layout = load_layout("transactions")
 
     def store(table: Table, batch: DataFrame, **progress: int) -> None:
-        content = fingerprint(batch.columns).alias("_content")
-        arrived = batch.select(content, table.partition_number().alias("month")).distinct()
-        probes = broadcast_if_small(arrived)
-        months = {row.month for row in probes.select("month").distinct().collect()}
-        stored = table.read(table.current().only(lambda month: month in months))
-        # Fingerprints keep nearly all stored rows out of the shuffle; the comparison itself is exact.
-        seen = stored.select("*", content).join(probes, "_content", "left_semi")
-        table.append(join_null_safe(batch.distinct(), seen, batch.columns, "left_anti"), **progress)
-
-    table = Table(raw.sparkSession, folder, ByMonth("transaction_date"))
-    return LiveTable(conform(raw, load_layout("transactions")), table, store)
+        arrived = materialize(batch.distinct())
+        months = table.current().only(table.partitioning.among(arrived).__contains__)
+        hits = materialize(narrowed_to(table.located(months).select("_content", FOLDER), arrived, "_content"))
+        folders = {folder for (folder,) in hits.select(FOLDER).distinct().collect()}
+        seen = narrowed_to(table.located(months.within(folders)), hits, "_content")
+        table.append(join_null_safe(arrived, seen.select(*layout), list(layout), "left_anti"), **progress)
+
+    rows = conform(raw, layout).withColumn("_content", fingerprint(layout))
+    return LiveTable(rows, Table(raw.sparkSession, folder, ByMonth("transaction_date")), store)

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ledgerhouse.functions.columns import derive, summarize
 from ledgerhouse.functions.money import money_total
 from ledgerhouse.functions.rules import loan_health
+from ledgerhouse.operators.joins import narrowed_to
 from ledgerhouse.plans.cleaning import clean_loan_repayments
+from ledgerhouse.session import materialize
+from ledgerhouse.sources.keyed_table import KeyedTable
 from ledgerhouse.streaming.live_table import LiveTable
 
 
 def loan_status(raw: DataFrame, folder: str, applications: DataFrame) -> LiveTable:
-    """Each approved loan's payments, balance and health. Only the loans that changed meet the join."""
+    """Each approved loan's payments, balance and health.
+
+    The approved ids are stored once at the start, and a micro-batch looks up only the loans that it changed.
+    """
     loans = summarize(
         clean_loan_repayments(raw),
         ["application_id"],
@@ -22,5 +30,12 @@ def loan_status(raw: DataFrame, folder: str, applications: DataFrame) -> LiveTab
         outstanding_balance="min(outstanding_balance)",
         last_payment_date="max(payment_date)",
     )
-    approved = loans.join(applications.where("status = 'Approved'"), "application_id", "left_semi")
-    return LiveTable.keyed(derive(approved, npl_status=loan_health("max_days_overdue")), folder, "application_id")
+    approved = materialize(applications.where("status = 'Approved'").select("application_id"))
+
+    def store(table: KeyedTable, batch: DataFrame, **progress: int) -> None:
+        changed = materialize(batch)
+        known = narrowed_to(approved, changed, "application_id")
+        table.upsert(changed.join(known, "application_id", "left_semi"), **progress)
+
+    assessed = derive(loans, npl_status=loan_health("max_days_overdue"))
+    return replace(LiveTable.keyed(assessed, folder, "application_id"), store=store)

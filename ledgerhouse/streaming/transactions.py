@@ -7,12 +7,14 @@ because it holds one row per account or per day and channel.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive, summarize
 from ledgerhouse.functions.money import MONEY_TOTAL, converted_total
 from ledgerhouse.functions.rules import COMPLETED, CREDIT, DEBIT
-from ledgerhouse.operators.joins import Lookup
+from ledgerhouse.operators.joins import DeferredJoin, Lookup, broadcast_if_small, narrowed_to
 from ledgerhouse.operators.sessions import Sessions
+from ledgerhouse.operators.slicing import salted_join
 from ledgerhouse.plans.cleaning import clean_transactions, standardize, with_timestamp
 from ledgerhouse.plans.currency import with_base_amount
 from ledgerhouse.session import materialize
@@ -51,11 +53,20 @@ _SESSION_LAYOUT = {
 def review_queue(raw: DataFrame, folder: str, owners: DataFrame, rates_to_base: Lookup) -> LiveTable:
     """Flagged and high-value transactions with their owner and their value in UAH.
 
-    Owners and rates are fixed at the start, so that no micro-batch has to work them out again.
+    Owners and rates are fixed at the start, and a micro-batch looks up only the owners of its own accounts.
     """
-    notable = with_base_amount(clean_transactions(raw).where("is_flagged OR is_high_value"), rates_to_base)
-    enriched = notable.join(materialize(owners), "account_id", "left").select(*REVIEW_COLUMNS)
-    return LiveTable(enriched, Table(raw.sparkSession, folder), Table.append)
+    stored_owners = materialize(owners.select(*(name for name in owners.columns if name in REVIEW_COLUMNS)))
+
+    def store(table: Table, batch: DataFrame, **progress: int) -> None:
+        arrived = materialize(batch)
+        join = DeferredJoin(arrived, narrowed_to(stored_owners, arrived, "account_id"), "account_id")
+        table.append(salted_join(join, "transaction_id").select(*REVIEW_COLUMNS), **progress)
+
+    valued = with_base_amount(clean_transactions(raw).where("is_flagged OR is_high_value"), rates_to_base)
+    notable = valued.select(*(name for name in valued.columns if name in REVIEW_COLUMNS))
+    types = dict(notable.dtypes + stored_owners.dtypes)
+    layout = {name: types[name] for name in REVIEW_COLUMNS}
+    return LiveTable(notable, Table(raw.sparkSession, folder), store, layout=layout)
 
 
 def account_balances(raw: DataFrame, folder: str) -> LiveTable:
@@ -95,20 +106,27 @@ def daily_channel_totals(raw: DataFrame, folder: str, rates_to_base: Lookup, ope
 def account_sessions(raw: DataFrame, folder: str, max_gap_seconds: int = 30 * 60) -> LiveTable:
     """Each account's sessions of activity. A late row extends a stored session or joins two into one.
 
-    A micro-batch reopens only the months from its earliest row on; older ones are not even read.
+    A micro-batch reopens only its own accounts' sessions on the days that it reaches. It looks for
+    them in the months in which they can end, given the longest session so far.
     """
     sessions = Sessions(["account_id"], "transaction_timestamp", max_gap_seconds, _SESSION_MEASURES)
+    gap = f"INTERVAL {max_gap_seconds} SECONDS"
 
     def store(table: Table, batch: DataFrame, **progress: int) -> None:
-        earliest = "CAST(min(transaction_date) AS TIMESTAMP_NTZ)"
-        (horizon,) = batch.selectExpr(f"date({earliest} - INTERVAL {max_gap_seconds} SECONDS)").first()
-        if horizon is None:
-            return
-        stored, first_month = table.current(), ByMonth.number_of(horizon)
-        reopened = table.read(stored.only(lambda month: month >= first_month))
-        arrived = sessions.fragments(standardize(with_timestamp(batch), "status"))
-        merged = table.write(sessions.merge(reopened.unionByName(arrived)))
-        table.publish(stored.only(lambda month: month < first_month) + merged, **progress)
+        arrived = materialize(sessions.fragments(standardize(with_timestamp(batch), "status")))
+        days = f"explode(sequence(date(started_at - {gap}), date(ended_at + {gap}))) AS day"
+        reached = broadcast_if_small(arrived.selectExpr("account_id AS reached_account", days).distinct())
+
+        stored = table.current()
+        longest = stored.progress.get("longest_days", 0)
+        last_days = f"explode(sequence(trunc(day, 'month'), day + {longest}, INTERVAL 1 MONTH)) AS ended_at"
+        months = table.partitioning.among(reached.select("day").distinct().selectExpr(last_days))
+        is_reached = F.expr("account_id = reached_account AND day BETWEEN date(started_at) AND date(ended_at)")
+        reopened = materialize(table.located(stored.only(months.__contains__)).join(reached, is_reached, "left_semi"))
+
+        merged = table.write(sessions.merge(reopened.select(*_SESSION_LAYOUT).unionByName(arrived)))
+        (span,) = table.read(merged).selectExpr("max(datediff(date(ended_at), date(started_at)))").first()
+        table.publish(table.without(stored, reopened) + merged, **progress, longest_days=max(longest, span or 0))
 
     events = raw.select("account_id", "transaction_date", "transaction_time", "status", "is_flagged")
     return LiveTable(events, Table(raw.sparkSession, folder, ByMonth("ended_at")), store, layout=_SESSION_LAYOUT)

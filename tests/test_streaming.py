@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -133,17 +133,42 @@ def test_alerts_match_whichever_side_comes_first(replay):
     assert bag(matches, "transaction_id", "days_to_alert") == Counter([("T0", 1), ("T1", 7), ("T2", 0)])
 
 
-@pytest.mark.parametrize(("forget_after_days", "remembered_rows"), [(None, 18), (60, 9)])
-def test_the_join_can_be_told_to_forget_old_rows(spark, tmp_path, forget_after_days, remembered_rows):
-    streams = []
-    for feed, day in (("fraud_alerts", "alert_date"), ("transactions", "transaction_date")):
-        rows = records(f"transaction_id {day}", ("T0", "2020-01-01"), ("T1", "2024-05-01"))
-        pq.write_to_dataset(arrow_table(raw_layout(feed), rows), tmp_path / feed)
-        streams.append(watch_deliveries(spark, str(tmp_path / feed), feed))
-    matches = alerts.alert_matches(*streams, str(tmp_path / "table"), forget_after_days=forget_after_days)
-    query = matches.start(availableNow=True)
-    query.awaitTermination()
-    assert (matches.table.read().count(), query.lastProgress.stateOperators[0].numRowsTotal) == (2, remembered_rows)
+def test_matching_keeps_no_stream_state_and_reads_only_the_months_that_a_batch_can_match(spark, tmp_path):
+    def land_and_match(transaction_id, day):
+        streams = []
+        for feed, column in (("fraud_alerts", "alert_date"), ("transactions", "transaction_date")):
+            rows = records(f"transaction_id {column}", (transaction_id, day))
+            pq.write_to_dataset(arrow_table(raw_layout(feed), rows), tmp_path / feed)
+            streams.append(watch_deliveries(spark, str(tmp_path / feed), feed))
+        matches = alerts.alert_matches(*streams, str(tmp_path / "table"))
+        query = matches.start(availableNow=True)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+        return matches.table.read()
+
+    land_and_match("T0", "2020-01-01")
+    # Corrupted on purpose: the stream would fail if it opened the old month again.
+    for file in (tmp_path / "table").glob("seen_*/data/*/*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert bag(land_and_match("T1", "2024-05-01"), "transaction_id") == Counter([("T0",), ("T1",)])
+
+
+def test_one_old_row_rewrites_only_the_session_that_it_touches(spark, replay, tmp_path):
+    rows = partial(records, "account_id transaction_date transaction_time")
+    history = rows(*((account, day, "10:00:00") for account in ("A1", "A2") for day in ("2023-01-05", "2024-05-01")))
+    stored = replay(transactions.account_sessions, transactions=[history, rows(("A1", "2023-01-05", "10:20:00"))])
+    assert bag(stored, "account_id", "transaction_count") == {("A1", 2): 1, ("A1", 1): 1, ("A2", 1): 2}
+    table = Table(spark, str(tmp_path / "table"))
+    assert table.read(replace(table.current(), removals={})).count() == len(history) + 1
+    assert all(folder.endswith("=0") for folder in table.unused_folders())
+
+
+def test_a_late_row_finds_a_session_that_ends_months_later(replay):
+    moments = [datetime(2024, 1, 30) + timedelta(minutes=30 * step) for step in range(48 * 35)]
+    rows = partial(records, "account_id transaction_date transaction_time")
+    first = rows(*(("A1", moment.date(), f"{moment:%H:%M:%S}") for moment in moments))
+    stored = replay(transactions.account_sessions, transactions=[first, rows(("A1", "2024-01-29", "23:30:00"))])
+    assert bag(stored, "started_at", "ended_at") == {(datetime(2024, 1, 29, 23, 30), moments[-1]): 1}
 
 
 def test_loan_status_follows_payments_of_approved_loans(spark, replay):
