@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import Layout, derive, summarize, union_all, zero_if_missing
-from ledgerhouse.session import map_concurrently, materialize, scratch_folder
+from ledgerhouse.operators.joins import broadcast_if_small
+from ledgerhouse.session import map_concurrently, scratch_folder
 from ledgerhouse.sources.csv_records import IS_DATA_LINE, rejected_lines, typed_records
 from ledgerhouse.sources.export_files import read_export_folder
 from ledgerhouse.sources.raw import RawTables
-from ledgerhouse.sources.schemas import load_layouts
+from ledgerhouse.sources.schemas import FEEDS, TYPE_OVERRIDES, load_layout, load_layouts
 from ledgerhouse.sources.table import Table
 
 QUARANTINE = "rejected_lines"
@@ -20,19 +23,50 @@ QUARANTINE = "rejected_lines"
 _FILE = ["feed", "file_name"]
 
 
+@dataclass(frozen=True)
+class LoadSettings:
+    """How a run reads its exports.
+
+    ``type_overrides`` gives columns, by feed, another type than usual, on top of the standard
+    overrides. ``null_text`` is how the source writes a missing value. In ``strict_feeds``, one bad
+    line refuses its whole file.
+    """
+
+    type_overrides: Mapping[str, Layout] = field(default_factory=dict)
+    null_text: str = ""
+    strict_feeds: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if unknown := sorted({*self.type_overrides, *self.strict_feeds} - FEEDS.keys()):
+            raise ValueError(f"There is no feed {', '.join(unknown)}")
+
+    def store(self, spark: SparkSession, folder: str) -> FeedStore:
+        """A store for all feeds that loads by these settings."""
+        overrides = {feed: {**TYPE_OVERRIDES.get(feed, {}), **self.type_overrides.get(feed, {})} for feed in FEEDS}
+        layouts = {feed: load_layout(feed, overrides[feed]) for feed in FEEDS}
+        return FeedStore(spark, folder, layouts, self.null_text, self.strict_feeds)
+
+
 class FeedStore:
     """A folder with one typed table per feed in ``layouts``, and a table of rejected lines.
 
     Every load replaces the tables in full, so loading the same exports again changes nothing, and
     exposes each of them to SQL as ``raw_<feed>``. An empty field is null, and so is ``null_text``.
+    A bad line costs only itself, but in ``strict_feeds`` its whole file.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, layouts: Mapping[str, Layout] | None = None, null_text: str = ""
+        self,
+        spark: SparkSession,
+        folder: str,
+        layouts: Mapping[str, Layout] | None = None,
+        null_text: str = "",
+        strict_feeds: Sequence[str] = (),
     ):
         self.spark = spark
         self.layouts = layouts or load_layouts()
         self.null_text = null_text
+        self.strict_feeds = strict_feeds
         self.tables = {feed: Table(spark, f"{folder}/raw_{feed}") for feed in self.layouts}
         self.quarantine = Table(spark, f"{folder}/{QUARANTINE}")
 
@@ -49,8 +83,8 @@ class FeedStore:
 
     def writers(self, lines: DataFrame) -> dict[str, Callable[[], None]]:
         """The independent writes that make up a load, by table name."""
-        writes = [*(partial(self._store_feed, lines, feed) for feed in self.layouts), partial(self._set_aside, lines)]
-        return dict(zip(self.table_names(), writes, strict=True))
+        feeds = [partial(self._store_feed, lines, feed, feed in self.strict_feeds) for feed in self.layouts]
+        return dict(zip(self.table_names(), [*feeds, partial(self._set_aside, lines, self.strict_feeds)], strict=True))
 
     def load_folder(self, export_folder: str, strict: bool = False) -> DataFrame:
         """Load a folder of export files and return the report of :meth:`load` or :meth:`load_whole_files`."""
@@ -68,40 +102,39 @@ class FeedStore:
         )
 
     def load_whole_files(self, lines: DataFrame) -> DataFrame:
-        """Load only the files without a bad line. The report has one row per file.
-
-        The stored rows keep their ``file_name``, so that each file's outcome can be checked against them.
-        """
-        self._set_aside(lines)
-        refused = materialize(
-            summarize(
-                self.quarantine.read(),
-                _FILE,
-                bad_lines="count(*)",
-                first_bad_line_no="min(line_no)",
-                first_reason="min_by(reason, line_no)",
-            )
-        )
-        accepted = lines.join(refused, _FILE, "left_anti")
-        map_concurrently(self.spark, lambda feed: self._store_feed(accepted, feed, "file_name"), self.layouts)
-
+        """Load every feed strictly. The report has one row per file, with its rows counted from what was stored."""
+        self._set_aside(lines, self.layouts)
+        map_concurrently(self.spark, lambda feed: self._store_feed(lines, feed, strict=True), self.layouts)
         stored = union_all(
-            table.read().selectExpr(f"'{feed}' AS feed", "file_name") for feed, table in self.tables.items()
+            table.located(table.current()).selectExpr(f"'{feed}' AS feed", "_file_name AS file_name")
+            for feed, table in self.tables.items()
         )
         report = (
             summarize(lines, _FILE, data_lines=f"count_if({IS_DATA_LINE})")
-            .join(refused, _FILE, "left")
+            .join(_first_faults(self.quarantine.read()), _FILE, "left")
             .transform(derive, accepted="bad_lines IS NULL")
             .join(summarize(stored, _FILE, stored_rows="count(*)"), _FILE, "left")
         )
         return zero_if_missing(report, "bad_lines", "stored_rows")
 
-    def _store_feed(self, lines: DataFrame, feed: str, *keep: str) -> None:
-        self.tables[feed].replace(typed_records(lines, feed, self.layouts[feed], *keep, null_text=self.null_text))
+    def refused_files(self) -> DataFrame:
+        """The files that the last load refused whole, each with its first bad line and the reason."""
+        strict_feeds = self.quarantine.progress("strict_feeds") or ""
+        return _first_faults(self.quarantine.read().where(F.col("feed").isin(strict_feeds.split())))
+
+    def _store_feed(self, lines: DataFrame, feed: str, strict: bool) -> None:
+        """A strict load notes each row's file in a column that readers do not see, to check the outcome against."""
+        layout, keep = self.layouts[feed], []
+        if strict:
+            bad_lines = rejected_lines(lines.where(F.col("feed") == feed), {feed: layout}, self.null_text)
+            accepted = lines.join(broadcast_if_small(bad_lines.select(_FILE).distinct()), _FILE, "left_anti")
+            lines, keep = accepted, ["file_name AS _file_name"]
+        self.tables[feed].replace(typed_records(lines, feed, layout, *keep, null_text=self.null_text))
         self.raw_tables().expose(feed)
 
-    def _set_aside(self, lines: DataFrame) -> None:
-        self.quarantine.replace(rejected_lines(lines, self.layouts, self.null_text))
+    def _set_aside(self, lines: DataFrame, strict_feeds: Iterable[str]) -> None:
+        bad_lines = rejected_lines(lines, self.layouts, self.null_text)
+        self.quarantine.replace(bad_lines, strict_feeds=" ".join(strict_feeds))
 
     def _profile(self, feed: str) -> DataFrame:
         columns = list(self.layouts[feed])
@@ -113,3 +146,9 @@ class FeedStore:
             distinct_ids=f"count(DISTINCT {columns[0]})",
             null_values="coalesce(sum({}), 0)".format(" + ".join(f"int({name} IS NULL)" for name in columns)),
         )
+
+
+def _first_faults(bad_lines: DataFrame) -> DataFrame:
+    return summarize(
+        bad_lines, _FILE, bad_lines="count(*)", first_bad_line_no="min(line_no)", first_reason="min_by(reason, line_no)"
+    )

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.columns import Layout, union_all
+from ledgerhouse.functions.columns import Layout, derive, union_all
 
 # The quantifiers are possessive, which keeps matching linear and off the stack on fields of any length.
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -52,6 +52,14 @@ def typed_records(lines: DataFrame, feed: str, layout: Layout, *keep: str, null_
     return _check_lines(lines, feed, layout, null_text).where("reason IS NULL").selectExpr(*columns, *keep)
 
 
+def with_usual_types(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Type the columns that were loaded as text although the layout says otherwise. What does not fit is null."""
+    texts = [name for name, loaded_as in rows.dtypes if loaded_as == "string" != layout.get(name, "string")]
+    spelled = {name: f"if({_is_all(name, _spelling(layout[name]))}, {name}, NULL)" for name in texts}
+    typed = {name: f"try_cast({value} AS {layout[name]})" for name, value in spelled.items()}
+    return derive(rows, **typed) if typed else rows
+
+
 def _check_lines(lines: DataFrame, feed: str, layout: Layout, null_text: str) -> DataFrame:
     """A feed's data lines with their ``fields`` and the ``reason`` to reject them, if any.
 

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import ddl
-from ledgerhouse.sources.schemas import DELIVERED_FEEDS, RECEIVED_DATE, raw_layout
+from ledgerhouse.sources.csv_records import with_usual_types
+from ledgerhouse.sources.schemas import DELIVERED_FEEDS, LOSS_EVENTS, RECEIVED_DATE, raw_layout
 
 
 class RawTables:
     """The raw table of each feed, opened on first use by any function from feed name to DataFrame."""
 
     def __init__(self, open_feed: Callable[[str], DataFrame]):
-        self._open = cache(open_feed)
+        self._as_loaded = cache(open_feed)
+        self._typed = cache(lambda feed: with_usual_types(self._as_loaded(feed), raw_layout(feed)))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> RawTables:
@@ -25,7 +27,8 @@ class RawTables:
         return cls(lambda feed: spark.read.schema(ddl(raw_layout(feed))).parquet(f"{data_dir}/raw_{feed}.parquet"))
 
     def __getitem__(self, feed: str) -> DataFrame:
-        return self._open(feed)
+        """A feed's rows, with the usual types also for columns that a load kept as text."""
+        return self._typed(feed)
 
     def received_through(self, day: date) -> RawTables:
         """The tables as they stood after the delivery of ``day``."""
@@ -34,7 +37,12 @@ class RawTables:
 
     def expose(self, feed: str) -> DataFrame:
         """Make a feed's table available to SQL, unchanged, as ``raw_<feed>``."""
-        return as_view(self[feed], f"raw_{feed}")
+        return as_view(self._as_loaded(feed), f"raw_{feed}")
+
+
+def read_loss_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of write-offs and recoveries in ``loan_loss_events.parquet``."""
+    return spark.read.schema(ddl(LOSS_EVENTS)).parquet(f"{data_dir}/loan_loss_events.parquet")
 
 
 def as_view(rows: DataFrame, name: str) -> DataFrame:

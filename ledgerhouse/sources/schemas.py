@@ -98,6 +98,16 @@ FEEDS: dict[str, Layout] = {
     },
 }
 
+# The collection department's ledger, which is not exported with the feeds.
+LOSS_EVENTS: Layout = {
+    "loss_event_id": "bigint",
+    "application_id": "string",
+    "event_date": "date",
+    "event_type": "string",
+    "written_off": MONEY,
+    "recovered": MONEY,
+}
+
 # Numbers typed by hand are loaded as text, so that plus signs, leading zeros and "n/a" survive.
 TYPE_OVERRIDES: dict[str, Layout] = {"customers": {"phone": "string", "credit_score": "string"}}
 
