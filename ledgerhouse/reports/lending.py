@@ -125,3 +125,60 @@ def loan_vintage_curves(applications: DataFrame, repayments: DataFrame, as_of: d
         ),
     )
     return derive(curves, bad_rate=ratio("bad_loans", "loan_count"))
+
+
+def loan_book_movements(applications: DataFrame, repayments: DataFrame, losses: DataFrame, as_of: date) -> DataFrame:
+    """Roll the book forward per loan type and month, from the type's first loan to the last month before ``as_of``.
+
+    A loan owes the least of its amount and its recorded balances, until a write-off takes that off
+    the book. Only the months in which a loan changes are worked out; the book is their running sum.
+    """
+    last_month = last_reported_month(as_of)
+    states = _loan_months(applications, repayments, losses, as_of).where(F.col("month") <= last_month)
+    over_time = "OVER (PARTITION BY application_id ORDER BY month)"
+    levels = {"closing_uah": "balance", "npl_uah": "if(is_bad, balance, 0)", "open_loans": "int(balance > 0)"}
+    moves = {
+        "disbursed_uah": "if(month = first_month, approved_amount, 0)",
+        "written_off_uah": f"if(is_written_off AND NOT lag(is_written_off, 1, false) {over_time}, debt, 0)",
+        **{name: f"{level} - coalesce(lag({level}) {over_time}, 0)" for name, level in levels.items()},
+    }
+    months = summarize(derive(states, **moves), ["loan_type", "month"], **{name: f"sum({name})" for name in moves})
+    calendar = fill_months(months, ["loan_type"], list(moves), through=last_month)
+    running = {name: f"sum({name}) OVER (PARTITION BY loan_type ORDER BY month)" for name in levels}
+    figures = named(
+        opening_uah=money_total("closing_uah - growth"),
+        disbursed_uah=money_total("disbursed_uah"),
+        repaid_uah=money_total("disbursed_uah - written_off_uah - growth"),
+        written_off_uah=money_total("written_off_uah"),
+        closing_uah=money_total("closing_uah"),
+        npl_uah=money_total("npl_uah"),
+    )
+    return derive(calendar, growth="closing_uah", **running).select("loan_type", "month", *figures, "open_loans")
+
+
+def _loan_months(applications: DataFrame, repayments: DataFrame, losses: DataFrame, as_of: date) -> DataFrame:
+    """Where each loan stands after its first month and each later one with a payment or a write-off."""
+    lent = applications.where("status = 'Approved' AND approved_amount > 0 AND application_id IS NOT NULL")
+    latest = "max(struct(disbursement_date, approved_amount, loan_type))"
+    loans = summarize(lent.where(F.col("disbursement_date") < as_of), ["application_id"], terms=latest)
+    loans = derive(loans.select("application_id", "terms.*"), first_month=month_of("disbursement_date"))
+
+    payments = derive(repayments, month=month_of("payment_date"))
+    write_offs = derive(losses.where("written_off > 0"), month=month_of("event_date"))
+    events = summarize(
+        payments.unionByName(write_offs, allowMissingColumns=True).dropna(subset="month"),
+        ["application_id", "month"],
+        lowest="min(outstanding_balance)",
+        worst="max(days_overdue)",
+        written_off="max(written_off)",
+    )
+    # What is dated before the disbursement counts from the loan's first month.
+    dated = derive(loans.join(events, "application_id"), month="greatest(month, first_month)")
+    timeline = dated.unionByName(derive(loans, month="first_month"), allowMissingColumns=True)
+    so_far = "OVER (PARTITION BY application_id ORDER BY month)"
+    standing = named(
+        debt=f"greatest(least(approved_amount, min(lowest) {so_far}), 0)",
+        is_bad=f"(max(worst) {so_far} > {NON_PERFORMING_DAYS}) IS TRUE",
+        is_written_off=f"max(written_off) {so_far} IS NOT NULL",
+    )
+    return derive(timeline.select(*loans.columns, "month", *standing).distinct(), balance="if(is_written_off, 0, debt)")

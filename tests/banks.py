@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.functions.columns import Layout, ddl
 from ledgerhouse.sources.raw import RawTables
-from ledgerhouse.sources.schemas import FEEDS, raw_layout
+from ledgerhouse.sources.schemas import FEEDS, LOSS_EVENTS, raw_layout
 
 LINES_LAYOUT = {"line_id": "bigint", "feed": "string", "file_name": "string", "line_no": "int", "line_text": "string"}
 
@@ -60,18 +60,24 @@ def raw_bank(spark: SparkSession, **feeds: Iterable[Mapping]) -> RawTables:
     return RawTables(lambda feed: frame(spark, raw_layout(feed), feeds.get(feed, [])))
 
 
-def write_bank(folder: Path, csv_lines: Iterable[Mapping] = (), **feeds: Iterable[Mapping]) -> str:
+def write_bank(
+    folder: Path, csv_lines: Iterable[Mapping] = (), loss_events: Iterable[Mapping] = (), **feeds: Iterable[Mapping]
+) -> str:
     """A data folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for feed in FEEDS:
         pq.write_table(arrow_table(raw_layout(feed), feeds.get(feed, [])), folder / f"raw_{feed}.parquet")
     pq.write_table(arrow_table(LINES_LAYOUT, csv_lines), folder / "csv_lines.parquet")
+    pq.write_table(arrow_table(LOSS_EVENTS, loss_events), folder / "loan_loss_events.parquet")
     return str(folder)
 
 
 def write_awkward_bank(folder: Path, seed: int = 0) -> str:
     feeds = awkward_feeds(seed)
-    return write_bank(folder, _export_lines(feeds, random.Random(seed)), **feeds)
+    days, amounts = [None, "2020-01-01", "2024-10-31", "2024-12-31", "2025-01-01"], [5, 5, 0, None, 5, -1]
+    events = [(f"L{n % 21}", days[n % 5], amounts[n % 6]) for n in range(30)]
+    losses = records("application_id event_date written_off", *events)
+    return write_bank(folder, _export_lines(feeds, random.Random(seed)), losses, **feeds)
 
 
 def awkward_feeds(seed: int = 0) -> dict[str, list[dict]]:
