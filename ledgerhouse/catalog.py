@@ -10,13 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOB_MODULES = (
-    "ledgerhouse.sources.queries",
-    "ledgerhouse.plans.queries",
-    "ledgerhouse.plans.steps",
-    "ledgerhouse.reports.queries",
-    "ledgerhouse.scoring.queries",
-)
+ANALYSIS_MODULES = ("ledgerhouse.reports.queries", "ledgerhouse.scoring.queries")
+JOB_MODULES = ("ledgerhouse.sources.queries", "ledgerhouse.plans.queries", "ledgerhouse.plans.steps", *ANALYSIS_MODULES)
 
 
 def jobs(modules: Iterable[str] = JOB_MODULES) -> dict[str, Job]:

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from ledgerhouse.catalog import jobs
+from ledgerhouse.catalog import ANALYSIS_MODULES, jobs
 from ledgerhouse.plans.run_log import Outcome
 from ledgerhouse.plans.warehouse import IncompleteRun, Warehouse
+from ledgerhouse.publishing import publish_results
 from ledgerhouse.session import build_session
+from ledgerhouse.sources.csv_load import LoadSettings
 from ledgerhouse.sources.raw import RawTables
+from ledgerhouse.sources.schemas import FEEDS
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -44,6 +48,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="reporting date (default: today)")
     run.add_argument("--full-refresh", action="store_true", help="rebuild the facts from all history")
     run.add_argument("--lookback-days", type=int, default=0, help="rebuild this many days of stored transactions")
+    run.add_argument("--restate", action="store_true", help="rebuild each account and loan that has a new delivery")
+    run.add_argument(
+        "--column-type",
+        action="append",
+        default=[],
+        type=_column_type,
+        metavar="FEED.COLUMN=TYPE",
+        help="load a column of the exports in another type, such as transactions.amount=string",
+    )
+    run.add_argument("--null-text", default="", help="how the exports write a missing value, such as NULL")
+    run.add_argument(
+        "--strict", action="append", default=[], choices=FEEDS, metavar="FEED", help="refuse a file for one bad line"
+    )
 
     resume = command("resume", _resume)
     resume.add_argument("warehouse")
@@ -53,9 +70,17 @@ def _parser() -> argparse.ArgumentParser:
     command("unused", _unused).add_argument("warehouse")
     command("jobs", _list_jobs)
 
+    sql = command("sql", _sql)
+    sql.add_argument("warehouse")
+    sql.add_argument("statement")
+
+    publish = command("publish", _publish)
+    publish.add_argument("warehouse")
+    publish.add_argument("names", nargs="+", choices=list(jobs(ANALYSIS_MODULES)), metavar="name")
+
     job = command("job", _run_job)
     job.add_argument("name", choices=list(jobs()), metavar="name")
-    job.add_argument("data_dir", help="folder of raw_<feed>.parquet tables")
+    job.add_argument("data_dir", help="folder of raw_<feed>.parquet tables; for a report or model, also a warehouse")
     job.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
     job.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="such as as_of=2025-06-30")
     return parser
@@ -69,10 +94,18 @@ def _load(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> int:
     """Build or refresh the facts and replace the marts."""
     warehouse = _warehouse(arguments)
-    options = arguments.as_of, arguments.full_refresh, arguments.lookback_days
-    if arguments.exports:
-        return _report(lambda: warehouse.run_from_exports(arguments.exports, *options))
-    return _report(lambda: warehouse.run(_raw_tables(warehouse, arguments), *options))
+    options = arguments.as_of, arguments.full_refresh, arguments.lookback_days, arguments.restate
+    if not arguments.exports:
+        return _report(lambda: warehouse.run(_raw_tables(warehouse, arguments), *options))
+
+    overrides: dict[str, dict[str, str]] = {}
+    for feed, column, sql_type in arguments.column_type:
+        overrides.setdefault(feed, {})[column] = sql_type
+    load = LoadSettings(overrides, arguments.null_text, arguments.strict)
+    status = _report(lambda: warehouse.run_from_exports(arguments.exports, *options, load))
+    if arguments.strict and warehouse.feeds.quarantine.exists():
+        warehouse.feeds.refused_files().show(100, truncate=False)
+    return status
 
 
 def _resume(arguments: argparse.Namespace) -> int:
@@ -92,6 +125,16 @@ def _unused(arguments: argparse.Namespace) -> None:
         print(folder)
 
 
+def _sql(arguments: argparse.Namespace) -> None:
+    """Query the stored facts and marts by name."""
+    _warehouse(arguments).expose().spark.sql(arguments.statement).show(100, truncate=False)
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    """Run reports and models on a stored warehouse, and keep their results in it."""
+    publish_results(_warehouse(arguments), arguments.names)
+
+
 def _list_jobs(arguments: argparse.Namespace) -> None:
     """List the reports, models and other jobs."""
     for name, job in jobs().items():
@@ -115,6 +158,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _column_type(text: str) -> tuple[str, ...]:
+    if not (parts := re.fullmatch(r"(\w+)\.(\w+)=(.+)", text)):
+        raise argparse.ArgumentTypeError(f"{text} is not of the form FEED.COLUMN=TYPE")
+    return parts.groups()
+
+
 def _warehouse(arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), arguments.warehouse)
 

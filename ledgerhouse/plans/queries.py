@@ -11,8 +11,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhouse.functions.columns import union_all
+from ledgerhouse.operators.profiling import column_profiles
 from ledgerhouse.operators.upsert import LAST_DELIVERY, apply_deliveries
 from ledgerhouse.plans import customer_mart, loan_mart, refresh, revenue_mart
+from ledgerhouse.plans.alert_history import extend_history
 from ledgerhouse.plans.facts import Facts
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.plans.warehouse import (
@@ -21,9 +24,11 @@ from ledgerhouse.plans.warehouse import (
     LOAN_MART,
     REPAYMENTS,
     REVENUE_MART,
+    TABLES,
     TRANSACTIONS,
     Warehouse,
 )
+from ledgerhouse.session import materialize
 from ledgerhouse.settings import REPLAY_CUTOFF, REPORTING_DATE
 from ledgerhouse.sources.raw import RawTables
 from ledgerhouse.sources.table import ByMonth, Table
@@ -116,7 +121,8 @@ def fact_transactions_lookback(
 
 def fact_transactions_restated(spark: SparkSession, data_dir: str, cutoff: date = REPLAY_CUTOFF) -> DataFrame:
     """The transaction fact built at ``cutoff``, with the accounts that changed since then restated."""
-    return _replay(spark, TRANSACTIONS, refresh.restate_transactions, Staging.read(spark, data_dir), cutoff)
+    update = partial(refresh.restate_transactions, mark=True)
+    return _replay(spark, TRANSACTIONS, update, Staging.read(spark, data_dir), cutoff)
 
 
 def fact_fraud_events_incremental(
@@ -134,7 +140,8 @@ def fact_loan_repayments_incremental(spark: SparkSession, data_dir: str, cutoff:
 
 def fact_loan_repayments_restated(spark: SparkSession, data_dir: str, cutoff: date = REPLAY_CUTOFF) -> DataFrame:
     """The repayment fact built at ``cutoff``, with the loans that changed since then restated."""
-    return _replay(spark, REPAYMENTS, refresh.restate_repayments, Staging.read(spark, data_dir), cutoff)
+    update = partial(refresh.restate_repayments, mark=True)
+    return _replay(spark, REPAYMENTS, update, Staging.read(spark, data_dir), cutoff)
 
 
 def upsert_delete_insert(
@@ -165,6 +172,25 @@ def warehouse_refresh(
     return warehouse.control_totals()
 
 
+def warehouse_named_tables(
+    spark: SparkSession, data_dir: str, cutoff: date = REPLAY_CUTOFF, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """A catalogue of the columns that SQL finds under the six tables' names, after a build and after a refresh."""
+    warehouse, raw, catalogues = Warehouse.temporary(spark), RawTables.read(spark, data_dir), []
+    for run_no, delivered in enumerate([raw.received_through(cutoff), raw], 1):
+        warehouse.run(delivered, as_of)
+        columns = column_profiles({name: spark.sql(f"SELECT * FROM {name}") for name in TABLES})
+        catalogues.append(materialize(columns.selectExpr(f"{run_no} AS run_no", "*").drop("column_type")))
+    return union_all(catalogues)
+
+
+def alert_history(spark: SparkSession, data_dir: str, cutoff: date = REPLAY_CUTOFF) -> DataFrame:
+    """Each state of each fraud event and when it was the known one, stored at ``cutoff`` and then extended."""
+    table, raw = Table.temporary(spark, ByMonth("valid_from")), RawTables.read(spark, data_dir)
+    extend_history(table, raw.received_through(cutoff)["fraud_alerts"])
+    return extend_history(table, raw["fraud_alerts"]).read()
+
+
 def _published(name: str, mart: DataFrame) -> DataFrame:
     warehouse = Warehouse.temporary(mart.sparkSession)
     warehouse.table(name).replace(mart)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.files import SharedPath
+from ledgerhouse.sources.csv_load import LoadSettings
 
 SUCCESS = "success"
 ERROR = "error"
@@ -20,12 +21,18 @@ _SCHEMA = "run_no int, table_name string, status string, seconds double, message
 
 @dataclass(frozen=True)
 class RunParameters:
-    """What a run was asked to do, so that it can be resumed on the same terms."""
+    """What a run was asked to do, so that it can be resumed on the same terms.
+
+    Facts are refreshed by latest date, with ``lookback_days`` of transactions reopened. Instead,
+    ``restate`` redoes every account and loan with a new delivery, and ``full_refresh`` everything.
+    """
 
     as_of: date
     full_refresh: bool = False
     lookback_days: int = 0
+    restate: bool = False
     export_folder: str | None = None
+    load: LoadSettings = field(default_factory=LoadSettings)
 
 
 @dataclass(frozen=True)
@@ -61,7 +68,8 @@ class RunLog:
 
     def parameters(self, run_no: int) -> RunParameters:
         stored = json.loads(self._path(run_no, ".parameters").read_text())
-        return RunParameters(date.fromisoformat(stored.pop("as_of")), **stored)
+        as_of, load = date.fromisoformat(stored.pop("as_of")), LoadSettings(**stored.pop("load", {}))
+        return RunParameters(as_of, load=load, **stored)
 
     def record(self, outcome: Outcome) -> None:
         self._path(outcome.run_no, f"/{outcome.table_name}.json").create_text(json.dumps(asdict(outcome)))

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhouse.files import SharedPath
 from ledgerhouse.functions.columns import summarize, union_all
 from ledgerhouse.functions.money import converted_total
 from ledgerhouse.plans import (
@@ -25,10 +26,10 @@ from ledgerhouse.plans import (
 from ledgerhouse.plans.facts import Facts
 from ledgerhouse.plans.run_log import ERROR, KEPT, SKIPPED, SUCCESS, Outcome, RunLog, RunParameters
 from ledgerhouse.plans.staging import Staging
-from ledgerhouse.session import map_concurrently, scratch_folder
-from ledgerhouse.sources.csv_load import FeedStore
+from ledgerhouse.session import map_concurrently, scratch_folder, short_lived_scratch
+from ledgerhouse.sources.csv_load import FeedStore, LoadSettings
 from ledgerhouse.sources.export_files import read_export_folder
-from ledgerhouse.sources.raw import RawTables
+from ledgerhouse.sources.raw import RawTables, as_view
 from ledgerhouse.sources.schemas import FEEDS
 from ledgerhouse.sources.table import ByMonth, Snapshot, Table
 
@@ -64,6 +65,9 @@ TABLES = {
 # The tables of one step read only those of earlier steps, so they are built side by side.
 STEPS = ((TRANSACTIONS, REPAYMENTS), (FRAUD_EVENTS, LOAN_MART, REVENUE_MART), (CUSTOMER_MART,))
 
+_REBUILDS = {TRANSACTIONS: refresh.rebuild_transactions, REPAYMENTS: refresh.rebuild_repayments}
+_RESTATEMENTS = {TRANSACTIONS: refresh.restate_transactions, REPAYMENTS: refresh.restate_repayments}
+
 # Files have no order, so a mart is sorted when it is read. Spark skips that for readers that aggregate.
 _DELIVERY_ORDER = {
     CUSTOMER_MART: customer_mart.in_order,
@@ -100,6 +104,10 @@ class Warehouse:
         dated_by = TABLES[name].dated_by
         return Table(self.spark, f"{self.folder}/{name}", ByMonth(dated_by) if dated_by else None)
 
+    def result(self, job_name: str) -> Table:
+        """Where the result of a report or model job on this warehouse is kept."""
+        return Table(self.spark, f"{self.folder}/results/{job_name}")
+
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Its files are listed once per version, however many tables read it."""
         table = self.table(name)
@@ -112,19 +120,34 @@ class Warehouse:
     def facts(self) -> Facts:
         return Facts(self.read(TRANSACTIONS), self.read(FRAUD_EVENTS), self.read(REPAYMENTS))
 
-    def run(self, raw: RawTables, as_of: date, full_refresh: bool = False, lookback_days: int = 0) -> list[Outcome]:
-        """Refresh the facts that exist, build those that do not, and replace the marts.
+    def expose(self) -> Warehouse:
+        """Make the stored facts and marts available to this session's SQL by name. Every run does so too."""
+        for name in TABLES:
+            self._expose(name)
+        return self
 
-        ``full_refresh`` rebuilds every fact. A failure skips only the tables that read the failed
-        one, and raises :class:`IncompleteRun` once the rest is done.
+    def run(
+        self, raw: RawTables, as_of: date, full_refresh: bool = False, lookback_days: int = 0, restate: bool = False
+    ) -> list[Outcome]:
+        """Refresh the facts that exist as :class:`RunParameters` describes, build the others, and replace the marts.
+
+        A failure skips only the tables that read the failed one, and raises :class:`IncompleteRun`
+        once the rest is done.
         """
-        return self._run(RunParameters(as_of, full_refresh, lookback_days), raw)
+        return self._run(RunParameters(as_of, full_refresh, lookback_days, restate), raw)
 
     def run_from_exports(
-        self, export_folder: str, as_of: date, full_refresh: bool = False, lookback_days: int = 0
+        self,
+        export_folder: str,
+        as_of: date,
+        full_refresh: bool = False,
+        lookback_days: int = 0,
+        restate: bool = False,
+        load: LoadSettings = LoadSettings(),
     ) -> list[Outcome]:
         """Load a folder of CSV exports into the warehouse's own raw tables and, if all load, run on those."""
-        return self._run(RunParameters(as_of, full_refresh, lookback_days, export_folder), self.feeds.raw_tables())
+        parameters = RunParameters(as_of, full_refresh, lookback_days, restate, export_folder, load)
+        return self._run(parameters, self.feeds.raw_tables())
 
     def resume(self, raw: RawTables | None = None) -> list[Outcome]:
         """Do what the last run left unfinished, with its parameters. ``raw`` defaults to the loaded tables."""
@@ -150,16 +173,20 @@ class Warehouse:
             return revenue_mart.build(self.read(TRANSACTIONS), self.read(REPAYMENTS), staging.fraud_alerts)
         raise KeyError(name)
 
-    def update(self, name: str, staging: Staging, full_refresh: bool = False, lookback_days: int = 0) -> Table:
-        """Bring one table up to date: a fact incrementally unless told otherwise, a mart in full."""
-        table = self.table(name)
-        if not full_refresh:
-            if name == TRANSACTIONS:
-                return refresh.refresh_transactions(table, staging, lookback_days)
-            if name == FRAUD_EVENTS:
-                return refresh.refresh_fraud_events(table, staging, self.read(TRANSACTIONS))
-            if name == REPAYMENTS:
-                return refresh.refresh_repayments(table, staging)
+    def update(self, name: str, staging: Staging, parameters: RunParameters | None = None) -> Table:
+        """Bring one table up to date: a fact by latest date unless told otherwise, a mart in full."""
+        table, parameters = self.table(name), parameters or RunParameters(staging.as_of)
+        if name in _REBUILDS and parameters.full_refresh:
+            return _REBUILDS[name](table, staging)
+        if name in _RESTATEMENTS and parameters.restate:
+            return _RESTATEMENTS[name](table, staging)
+        if name == TRANSACTIONS:
+            return refresh.refresh_transactions(table, staging, parameters.lookback_days)
+        if name == REPAYMENTS:
+            return refresh.refresh_repayments(table, staging)
+        # Any restated transaction may belong to an old alert, so restating rebuilds this, the smallest fact.
+        if name == FRAUD_EVENTS and not (parameters.full_refresh or parameters.restate):
+            return refresh.refresh_fraud_events(table, staging, self.read(TRANSACTIONS))
         return table.replace(self.build(name, staging))
 
     def control_totals(self) -> DataFrame:
@@ -178,22 +205,29 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The folders of all tables that only earlier versions or abandoned writes refer to."""
-        tables = [*map(self.table, TABLES), *self.feeds.tables.values(), self.feeds.quarantine]
+        results = map(self.result, SharedPath(self.spark, f"{self.folder}/results").names())
+        tables = [*map(self.table, TABLES), *self.feeds.tables.values(), self.feeds.quarantine, *results]
         return [folder for table in tables for folder in table.unused_folders()]
 
-    def _run(self, parameters: RunParameters, raw: RawTables, keep: Collection[str] = ()) -> list[Outcome]:
-        loads = {}
-        if parameters.export_folder and not set(self.feeds.table_names()) <= set(keep):
-            loads = self.feeds.writers(read_export_folder(self.spark, parameters.export_folder))
+    def _expose(self, name: str) -> None:
+        if self.table(name).exists():
+            as_view(self.read(name), name)
 
-        run = _Run(self.log, parameters, keep)
-        map_concurrently(self.spark, lambda name: run.attempt(name, loads[name]), loads)
+    def _run(self, parameters: RunParameters, raw: RawTables, keep: Collection[str] = ()) -> list[Outcome]:
+        with short_lived_scratch():
+            loads = {}
+            if parameters.export_folder and not set(self.feeds.table_names()) <= set(keep):
+                feeds = parameters.load.store(self.spark, self.folder)
+                loads = feeds.writers(read_export_folder(self.spark, parameters.export_folder))
+            run = _Run(self.log, parameters, keep)
+            map_concurrently(self.spark, lambda name: run.attempt(name, loads[name]), loads)
         staging = Staging(raw, parameters.as_of)
         _expose_views(staging)
 
         def attempt(name: str) -> None:
-            update = partial(self.update, name, staging, parameters.full_refresh, parameters.lookback_days)
-            run.attempt(name, update, needs=[*loads, *TABLES[name].reads])
+            with short_lived_scratch():
+                run.attempt(name, partial(self.update, name, staging, parameters), needs=[*loads, *TABLES[name].reads])
+            self._expose(name)
 
         for step in STEPS:
             map_concurrently(self.spark, attempt, step)

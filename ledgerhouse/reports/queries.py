@@ -1,4 +1,4 @@
-"""Every report as a job from a folder of raw tables to a DataFrame."""
+"""Every report as a job from a folder of raw tables, or from a stored warehouse, to a DataFrame."""
 
 from __future__ import annotations
 
@@ -6,246 +6,251 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.plans import cleaning, loan_mart, revenue_mart, transaction_fact
-from ledgerhouse.plans.facts import unvalued_fraud_events
+from ledgerhouse.plans import cleaning, transaction_fact
+from ledgerhouse.plans.books import open_books
 from ledgerhouse.plans.queries import fact_transactions_incremental
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.reports import cash_flows, customers, finance, fraud, lending, networks, quality, sketches
 from ledgerhouse.settings import REPLAY_CUTOFF, REPORTING_DATE
-from ledgerhouse.sources.raw import RawTables
+from ledgerhouse.sources.raw import read_loss_events
 from ledgerhouse.sources.schemas import RECEIVED_DATE
 from ledgerhouse.sources.table import Table
 
 
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, repeated and conflicting ids in each of the seven inputs."""
-    return quality.key_audit(RawTables.read(spark, data_dir))
+    return quality.key_audit(_staging(spark, data_dir).raw)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that the facts cannot resolve, and currencies that they convert at 1."""
-    return quality.orphan_references(RawTables.read(spark, data_dir))
+    return quality.orphan_references(_staging(spark, data_dir).raw)
 
 
 def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw spellings behind each label of the transactions."""
-    raw = RawTables.read(spark, data_dir)
+    raw = _staging(spark, data_dir).raw
     return quality.label_spellings(raw["transactions"], cleaning.LABEL_COLUMNS["transactions"])
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit scores and transaction times that staging had to blank."""
-    raw = RawTables.read(spark, data_dir)
+    raw = _staging(spark, data_dir).raw
     return cleaning.unreadable_credit_scores(raw["customers"]).union(cleaning.unreadable_times(raw["transactions"]))
 
 
 def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a daily refresh by latest date would silently drop from each fact."""
-    return quality.late_rows_missed(RawTables.read(spark, data_dir))
+    return quality.late_rows_missed(_staging(spark, data_dir).raw)
 
 
 def incremental_drift(spark: SparkSession, data_dir: str, cutoff: date = REPLAY_CUTOFF) -> DataFrame:
     """The months in which a refreshed transaction fact differs from a full rebuild."""
-    staging = Staging.read(spark, data_dir)
+    staging = _staging(spark, data_dir)
     rebuilt = transaction_fact.from_staging(staging)
     return quality.incremental_drift(fact_transactions_incremental(spark, data_dir, cutoff), rebuilt)
 
 
 def repayment_ledger_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repayments that contradict themselves or the payment before them."""
-    return quality.repayment_ledger_check(Staging.read(spark, data_dir).loan_repayments)
+    return quality.repayment_ledger_check(_staging(spark, data_dir).loan_repayments)
 
 
 def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign-currency transactions at the rate of their own day and at the newest rate."""
-    staging = Staging.read(spark, data_dir)
+    staging = _staging(spark, data_dir)
     return finance.fx_revaluation(staging.valued_transactions, staging.exchange_rates)
 
 
 def customer_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's deposits less debt in UAH."""
-    staging = Staging.read(spark, data_dir)
-    return finance.customer_net_position(staging.customers, staging.accounts, staging.base_rates, _positions(staging))
+    books = open_books(spark, data_dir)
+    staging, loans = books.staging, books.loan_positions()
+    return finance.customer_net_position(staging.customers, staging.accounts, staging.base_rates, loans)
 
 
 def monthly_revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per calendar month, with monthly and yearly change and the year to date."""
-    staging = Staging.read(spark, data_dir)
-    mart = revenue_mart.build(staging.owned_transactions, staging.loan_payments, staging.fraud_alerts)
-    return finance.monthly_revenue_calendar(mart)
+    return finance.monthly_revenue_calendar(open_books(spark, data_dir).monthly_revenue())
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap in total spend between the customer mart and the monthly mart, by cause."""
-    staging = Staging.read(spark, data_dir)
-    return finance.mart_reconciliation(staging.owned_transactions, staging.customers)
+    books = open_books(spark, data_dir)
+    return finance.mart_reconciliation(books.transactions(), books.staging.customers)
 
 
 def account_monthly_statement(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each account's opening, closing and average balance and its flows, month by month."""
-    return finance.account_monthly_statement(Staging.read(spark, data_dir).valued_transactions, as_of)
+    return finance.account_monthly_statement(_staging(spark, data_dir).valued_transactions, as_of)
 
 
 def top_spenders_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten top spenders of each segment."""
-    staging = Staging.read(spark, data_dir)
-    return customers.top_spenders_by_segment(staging.owned_transactions, staging.customers)
+    books = open_books(spark, data_dir)
+    return customers.top_spenders_by_segment(books.transactions(), books.staging.customers)
 
 
 def churn_risk_by_segment(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Customers and balances at risk of churn per segment and region."""
-    staging = Staging.read(spark, data_dir)
-    return customers.churn_risk_by_segment(staging.owned_activity, staging.accounts, staging.customers, as_of)
+    books = open_books(spark, data_dir)
+    staging, activity = books.staging, books.transactions(valued=False)
+    return customers.churn_risk_by_segment(activity, staging.accounts, staging.customers, as_of)
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and customers by every combination of month, segment, category and channel."""
-    return customers.spend_cube(Staging.read(spark, data_dir).owned_transactions)
+    return customers.spend_cube(open_books(spark, data_dir).transactions())
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each registration cohort is still transacting in each later month."""
-    staging = Staging.read(spark, data_dir)
+    staging = _staging(spark, data_dir)
     return customers.cohort_retention(staging.transactions, staging.accounts, staging.customers)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each spending customer's grades for recency, frequency and monetary value."""
-    return customers.rfm_scores(Staging.read(spark, data_dir).owned_transactions, as_of)
+    return customers.rfm_scores(open_books(spark, data_dir).transactions(), as_of)
 
 
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions and standing orders."""
-    return customers.recurring_payments(Staging.read(spark, data_dir).transactions)
+    return customers.recurring_payments(_staging(spark, data_dir).transactions)
 
 
 def top_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred customers with the greatest fraud losses."""
-    return fraud.top_fraud_exposure(unvalued_fraud_events(Staging.read(spark, data_dir)))
+    return fraud.top_fraud_exposure(open_books(spark, data_dir).fraud_events())
 
 
 def alert_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate, losses and detection delay of each alert rule and risk level."""
-    return fraud.alert_rule_performance(unvalued_fraud_events(Staging.read(spark, data_dir)))
+    return fraud.alert_rule_performance(open_books(spark, data_dir).fraud_events())
 
 
 def flagged_without_alert(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The backlog of flagged transactions that never got an alert."""
-    staging = Staging.read(spark, data_dir)
+    staging = _staging(spark, data_dir)
     return fraud.flagged_without_alert(staging.valued_transactions, staging.fraud_alerts, as_of)
 
 
 def alert_account_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each alerted account spent in the 30 days before the alert."""
-    staging = Staging.read(spark, data_dir)
+    staging = _staging(spark, data_dir)
     return fraud.alert_account_baseline(staging.fraud_alerts, staging.valued_transactions)
 
 
 def rapid_repeat_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of equal debits on one account within minutes."""
-    return fraud.rapid_repeat_transactions(Staging.read(spark, data_dir).transactions)
+    return fraud.rapid_repeat_transactions(_staging(spark, data_dir).transactions)
 
 
 def location_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards used in person in two cities within an hour."""
-    return fraud.location_jumps(Staging.read(spark, data_dir).transactions)
+    return fraud.location_jumps(_staging(spark, data_dir).transactions)
 
 
 def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each debit with its account's debits over the trailing hour, day and 30 days."""
-    return fraud.account_velocity(Staging.read(spark, data_dir).valued_transactions)
+    return fraud.account_velocity(_staging(spark, data_dir).valued_transactions)
 
 
 def dormant_account_reactivations(spark: SparkSession, data_dir: str, idle_days: int = 180) -> DataFrame:
     """The days on which a long-idle account came back to life, and what left it then."""
-    return fraud.dormant_account_reactivations(Staging.read(spark, data_dir).valued_transactions, idle_days)
+    return fraud.dormant_account_reactivations(_staging(spark, data_dir).valued_transactions, idle_days)
 
 
 def investigation_backlog(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The alerts opened, decided and still waiting per rule and month."""
-    alerts = cleaning.clean_fraud_alerts(RawTables.read(spark, data_dir)["fraud_alerts"], keep=[RECEIVED_DATE])
+    alerts = cleaning.clean_fraud_alerts(_staging(spark, data_dir).raw["fraud_alerts"], keep=[RECEIVED_DATE])
     return fraud.investigation_backlog(alerts, as_of)
 
 
 def loan_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which loan types repay worst."""
-    return lending.loan_type_performance(_positions(Staging.read(spark, data_dir)))
+    return lending.loan_type_performance(open_books(spark, data_dir).loan_positions())
 
 
 def credit_exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit exposure and its concentration by city, by region and in total."""
-    return lending.credit_exposure_rollup(_positions(Staging.read(spark, data_dir)))
+    return lending.credit_exposure_rollup(open_books(spark, data_dir).loan_positions())
 
 
 def loan_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approvals and rejections by loan type and credit score."""
-    staging = Staging.read(spark, data_dir)
+    staging = _staging(spark, data_dir)
     return lending.loan_approval_rates(staging.loan_applications, staging.customers)
 
 
 def loan_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between overdue buckets from one instalment to the next."""
-    staging = Staging.read(spark, data_dir)
+    staging = _staging(spark, data_dir)
     return lending.loan_roll_rates(staging.loan_repayments, staging.loan_applications)
 
 
 def loan_vintage_curves(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """How quickly each month's loans turned non-performing."""
-    staging = Staging.read(spark, data_dir)
+    staging = _staging(spark, data_dir)
     return lending.loan_vintage_curves(staging.loan_applications, staging.loan_repayments, as_of)
 
 
+def loan_book_movements(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """What was lent, repaid and written off per loan type and month, and what was still owed at its end."""
+    staging, losses = _staging(spark, data_dir), read_loss_events(spark, data_dir)
+    return lending.loan_book_movements(staging.loan_applications, staging.loan_repayments, losses, as_of)
+
+
 def loan_amortization_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every approved loan's monthly instalments to the cent."""
-    return cash_flows.amortization_schedule(Staging.read(spark, data_dir).loan_applications)
+    return cash_flows.amortization_schedule(_staging(spark, data_dir).loan_applications)
 
 
 def loan_arrears(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """How far each loan is behind its schedule, including loans on which payments simply stopped."""
-    staging = Staging.read(spark, data_dir)
-    schedule = cash_flows.amortization_schedule(staging.loan_applications)
-    return cash_flows.arrears(schedule, staging.loan_repayments, as_of)
+    staging = _staging(spark, data_dir)
+    return cash_flows.arrears(staging.loan_applications, staging.loan_repayments, as_of)
 
 
 def loan_realized_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly yield that each loan's actual payments amount to."""
-    staging = Staging.read(spark, data_dir)
+    staging = _staging(spark, data_dir)
     return cash_flows.realized_yield(staging.loan_applications, staging.loan_repayments)
 
 
 def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households, duplicate profiles and rings, found through shared phones and emails."""
-    return networks.linked_customers(RawTables.read(spark, data_dir)["customers"])
+    return networks.linked_customers(_staging(spark, data_dir).raw["customers"])
 
 
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants and accounts scored by their closeness to confirmed fraud."""
-    staging = Staging.read(spark, data_dir)
+    staging = _staging(spark, data_dir)
     return networks.fraud_risk_propagation(staging.transactions, staging.fraud_alerts)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and 30-day active customers, estimated from a stored sketch per day."""
-    staging = Staging.read(spark, data_dir)
+    staging = _staging(spark, data_dir)
     stored = Table.temporary(spark).replace(sketches.daily_customer_sketches(staging.transactions, staging.accounts))
     return sketches.active_customers(stored.read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of debits per category and channel."""
-    return sketches.amount_quantiles(Staging.read(spark, data_dir).valued_transactions)
+    return sketches.amount_quantiles(_staging(spark, data_dir).valued_transactions)
 
 
 def approx_spend_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's estimated place in the distribution of lifetime spend."""
-    staging = Staging.read(spark, data_dir)
-    return sketches.spend_percentile(staging.owned_transactions, staging.customers)
+    books = open_books(spark, data_dir)
+    return sketches.spend_percentile(books.transactions(), books.staging.customers)
 
 
 def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants with at least a hundredth of each month's purchases."""
-    return sketches.top_merchants(Staging.read(spark, data_dir).transactions)
+    return sketches.top_merchants(_staging(spark, data_dir).transactions)
 
 
-def _positions(staging: Staging) -> DataFrame:
-    return loan_mart.positions(staging.loans, staging.loan_payments)
+def _staging(spark: SparkSession, data_dir: str) -> Staging:
+    return open_books(spark, data_dir).staging

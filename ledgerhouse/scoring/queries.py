@@ -1,4 +1,7 @@
-"""Every model as a job from a folder of raw tables to its scores. Models and quality reports go to scratch space."""
+"""Every model as a job from a folder of raw tables, or from a stored warehouse, to its scores.
+
+Models and their quality reports are kept in the warehouse, or else in scratch space.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhouse.plans.books import open_books
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.scoring import (
     anomalies,
@@ -24,45 +28,53 @@ from ledgerhouse.sources.table import Table
 
 def fraud_confirmation_model(spark: SparkSession, data_dir: str, split: date = date(2024, 7, 1)) -> DataFrame:
     """The chance that each alert from ``split`` on is confirmed, learned from earlier decisions."""
-    staging, store = Staging.read(spark, data_dir), ModelStore.temporary(spark)
+    staging, store = _inputs(spark, data_dir, "fraud_confirmation")
     return fraud_confirmation.backtest(staging.fraud_alerts, staging.valued_transactions, store, split)
 
 
 def loan_default_model(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """The chance that each loan of ``year`` defaults in its first year, learned from earlier loans."""
-    staging = Staging.read(spark, data_dir)
-    return loan_default.backtest(staging.loans, staging.loan_repayments, ModelStore.temporary(spark), year)
+    staging, store = _inputs(spark, data_dir, "loan_default")
+    return loan_default.backtest(staging.loans, staging.loan_repayments, store, year)
 
 
 def churn_model(
     spark: SparkSession, data_dir: str, train_at: date = date(2024, 7, 1), score_at: date = date(2024, 10, 1)
 ) -> DataFrame:
     """The chance that each customer who is active at ``score_at`` stays away for the next 90 days."""
-    staging, store = Staging.read(spark, data_dir), ModelStore.temporary(spark)
+    staging, store = _inputs(spark, data_dir, "churn")
     return churn.backtest(staging.transactions, staging.accounts, staging.customers, store, train_at, score_at)
 
 
 def customer_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's behavioural segment, one of five, and the distance from its centre."""
-    return spend_clusters.spend_clusters(Staging.read(spark, data_dir).owned_activity, Table.temporary(spark))
+    books = open_books(spark, data_dir)
+    centres = Table(spark, books.model_folder("spend_clusters"))
+    return spend_clusters.spend_clusters(books.transactions(valued=False), centres)
 
 
 def merchant_category_model(spark: SparkSession, data_dir: str, split: date = date(2024, 7, 1)) -> DataFrame:
     """A predicted category for each merchant first seen from ``split`` on."""
-    return merchant_category.backtest(Staging.read(spark, data_dir).transactions, ModelStore.temporary(spark), split)
+    staging, store = _inputs(spark, data_dir, "merchant_category")
+    return merchant_category.backtest(staging.transactions, store, split)
 
 
 def channel_volume_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 11, 1)) -> DataFrame:
     """Four weeks of forecast and actual daily volume per channel."""
-    return volume_forecast.channel_volume_forecast(Staging.read(spark, data_dir).transactions, start)
+    return volume_forecast.channel_volume_forecast(open_books(spark, data_dir).staging.transactions, start)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction's amount, time, place and channel are for its account."""
-    return anomalies.transaction_anomaly_scores(Staging.read(spark, data_dir).valued_transactions)
+    return anomalies.transaction_anomaly_scores(open_books(spark, data_dir).staging.valued_transactions)
 
 
 def expected_credit_loss(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The provision that each open loan needs for its remaining life."""
-    staging = Staging.read(spark, data_dir)
+    staging = open_books(spark, data_dir).staging
     return credit_loss.expected_credit_loss(staging.loans, staging.loan_repayments, as_of)
+
+
+def _inputs(spark: SparkSession, data_dir: str, model_name: str) -> tuple[Staging, ModelStore]:
+    books = open_books(spark, data_dir)
+    return books.staging, ModelStore(spark, books.model_folder(model_name))

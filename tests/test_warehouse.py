@@ -6,7 +6,13 @@ from datetime import date
 import pytest
 
 from ledgerhouse.cli import main
+from ledgerhouse.files import SharedPath
+from ledgerhouse.plans import queries
 from ledgerhouse.plans.warehouse import CUSTOMER_MART, LOAN_MART, TABLES, TRANSACTIONS, IncompleteRun, Warehouse
+from ledgerhouse.publishing import publish_results
+from ledgerhouse.scoring.model_store import ModelStore
+from ledgerhouse.session import checkpoint_root
+from ledgerhouse.sources.csv_load import LoadSettings
 from ledgerhouse.sources.raw import RawTables
 from ledgerhouse.sources.table import Table
 from tests.comparing import assert_same_rows, bag, defined, plan_of
@@ -39,11 +45,18 @@ def test_a_missing_feed_fails_only_what_reads_it_and_the_run_resumes(spark, bank
 
 
 def test_no_fact_is_built_from_a_partial_load_and_resuming_loads_the_rest(spark, tmp_path, monkeypatch):
-    (tmp_path / "loan_applications.csv").write_text("header\nL1,,,,,500,,,APPROVED,,\n")
+    (tmp_path / "loan_applications.csv").write_text("header\nL1,,,,-,500,,,APPROVED,,\n")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    publish = Table.publish
+
+    def publish_all_but_applications(table, *arguments, **progress):
+        if table.path.endswith("raw_loan_applications"):
+            raise ConnectionError
+        publish(table, *arguments, **progress)
+
     with monkeypatch.context() as patch, pytest.raises(IncompleteRun) as failure:
-        patch.setitem(warehouse.feeds.tables, "loan_applications", Table(spark, "unreachable://tables"))
-        warehouse.run_from_exports(str(tmp_path), date(2025, 1, 1))
+        patch.setattr(Table, "publish", publish_all_but_applications)
+        warehouse.run_from_exports(str(tmp_path), date(2025, 1, 1), load=LoadSettings(null_text="-"))
     assert Counter(statuses(failure.value.outcomes)) == {"success": 7, "error": 1, "skipped": 6}
     assert Counter(statuses(warehouse.resume())) == {"kept": 7, "success": 7}
     assert bag(warehouse.read(LOAN_MART), "current_outstanding_balance") == {(500,): 1}
@@ -63,6 +76,10 @@ def test_command_line_from_exports_to_totals(spark, tmp_path, capsys):
 
     main(["totals", folder])
     assert "12.50000000" in capsys.readouterr().out
+    main(["sql", folder, "SELECT customer_name FROM mart_customer_360"])
+    assert "Ana Bell" in capsys.readouterr().out
+    main(["publish", folder, "top_spenders_by_segment"])
+    assert bag(Warehouse(spark, folder).result("top_spenders_by_segment").read(), "customer_id") == {("C1",): 1}
     main(["load", folder, str(exports)])
     main(["unused", folder])
     assert f"{folder}/raw_accounts/data/" in capsys.readouterr().out
@@ -76,3 +93,83 @@ def test_command_line_runs_a_job_with_parameters(spark, banks, tmp_path, capsys)
     assert set(bag(spark.read.parquet(output).selectExpr("age_years + year(date_of_birth)").dropna())) == {(2030,)}
     with pytest.raises(SystemExit, match="as_of"):
         main(["job", "customer_age_tenure", banks["small"], "--set", "when=2030-01-01"])
+
+
+def test_a_run_loads_by_its_own_settings(spark, tmp_path, capsys):
+    transactions = ["T1,,2024-02-30,,1.005,,,,,,,,,", 'T2,,2024-01-02,,"NULL",,,,,,,,,NULL', "T3,,,,07,,,,,,,,,maybe"]
+    (tmp_path / "transactions.csv").write_text("\n".join(["header", *transactions]))
+    (tmp_path / "accounts_1.csv").write_text("header\nA1,,,,,,,,\n")
+    (tmp_path / "accounts_2.csv").write_text("header\nA2,,,,,,,,\ncut off\n")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    types = [f"--column-type=transactions.{column}=string" for column in ("transaction_date", "amount")]
+    assert main(["run", warehouse.folder, f"--exports={tmp_path}", *types, "--null-text=NULL", "--strict=accounts"]) == 0
+
+    columns = "transaction_id", "transaction_date", "amount"
+    assert bag(spark.table("raw_transactions"), *columns) == {("T1", "2024-02-30", "1.005"): 1, ("T2", "2024-01-02", None): 1}
+    assert bag(spark.table(TRANSACTIONS), *columns) == {("T1", None, None): 1, ("T2", date(2024, 1, 2), None): 1}
+    assert bag(spark.table("raw_accounts")) == {("A1", *[None] * 8): 1}
+    assert bag(warehouse.feeds.refused_files(), "feed", "first_bad_line_no") == {("accounts", 3): 1}
+    assert "accounts_2.csv" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="payments"):
+        LoadSettings(strict_feeds=["payments"])
+
+
+@pytest.fixture(scope="module")
+def restated(spark, banks, tmp_path_factory):
+    """A warehouse with its own copy of the feeds, built at the end of November and then restated."""
+    session = spark.newSession()
+    warehouse, raw = Warehouse(session, str(tmp_path_factory.mktemp("stored"))), RawTables.read(session, banks["small"])
+    for feed, table in warehouse.feeds.tables.items():
+        table.replace(raw[feed])
+    scratch = SharedPath(spark, checkpoint_root(spark))
+    before = scratch.names()
+    warehouse.run(raw.received_through(date(2024, 11, 30)), date(2025, 1, 1))
+    warehouse.run(raw, date(2025, 1, 1), restate=True)
+    assert scratch.names() == before
+    return warehouse
+
+
+def test_names_show_a_full_build_after_restating_also_in_a_later_session(spark, banks, restated):
+    later = Warehouse(spark.newSession(), restated.folder).expose()
+    assert restated.table(TRANSACTIONS).current().removals
+    for name in TABLES:
+        for session in (restated.spark, later.spark):
+            assert_same_rows(session.sql(f"SELECT * FROM {name}").toArrow(), defined(name, banks["small"]))
+
+
+def test_reports_and_models_run_from_the_stored_tables(banks, restated):
+    reports = [
+        "alert_rule_performance",
+        "churn_risk_by_segment",
+        "credit_exposure_rollup",
+        "customer_net_position",
+        "loan_type_performance",
+        "mart_reconciliation",
+        "monthly_revenue_calendar",
+        "rfm_scores",
+        "spend_cube",
+        "top_fraud_exposure",
+        "top_spenders_by_segment",
+    ]
+    before = [restated.table(name).current() for name in TABLES]
+    publish_results(restated, [*reports, "churn_model"])
+    for name in reports:
+        assert_same_rows(restated.result(name).read().toArrow(), defined(name, banks["small"]))
+    assert ModelStore(restated.spark, f"{restated.folder}/models/churn").load()[1]["examples"] > 0
+    assert [restated.table(name).current() for name in TABLES] == before
+    with pytest.raises(ValueError, match="horoscope"):
+        publish_results(restated, ["horoscope"])
+
+
+def test_the_catalogue_follows_a_refresh(spark, banks):
+    catalogue = queries.warehouse_named_tables(spark.newSession(), banks["awkward"]).collect()
+    assert {(row.run_no, row.table_name) for row in catalogue} == {(run, name) for run in (1, 2) for name in TABLES}
+    for run_no, definition in enumerate(["transaction_fact_at_cutoff", "fact_transactions_incremental"], 1):
+        fact = defined(definition, banks["awkward"])
+        summed = {"amount", "amount_abs", "amount_uah", "running_balance_uah", "txn_recency_rank"}
+        totals = {name: sum(fact[name].drop_null().to_pylist()) for name in summed}
+        expected = {
+            (name, number, len(fact), fact[name].null_count, totals.get(name))
+            for number, name in enumerate(fact.column_names, 1)
+        }
+        assert {row[2:] for row in catalogue if row[:2] == (run_no, TRANSACTIONS)} == expected
