@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from ledgerhouse.files import SharedPath
 from ledgerhouse.functions.columns import summarize
 from ledgerhouse.llm.bpe import ID_TYPE
 from ledgerhouse.llm.documents import doc_id, readable_text
@@ -55,9 +56,10 @@ def write_token_files(
     empty text is stored as the end id alone, and a long one whole. Null ids come first. Rows with
     one id are all stored, in an order that their texts fix. An empty table gives an empty catalog.
 
-    ``folder`` is an absolute path or URI that Spark and PyArrow reach from every executor, and
-    must not hold a catalog yet. A shard is closed once it has ``shard_bytes`` of uncompressed ids.
+    ``folder`` is on a file system that Spark and PyArrow reach from every executor, and must not
+    hold a catalog yet. A shard is closed once it has ``shard_bytes`` of uncompressed ids.
     """
+    shard_folder = SharedPath(documents.sparkSession, f"{folder}/shards").uri()
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -67,7 +69,7 @@ def write_token_files(
         )
         for number, first in enumerate(encoded):
             shard = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.zst"
-            doc_ids, sizes = _write_shard(f"{folder}/shards/{shard}", chain([first], encoded), id_type, shard_bytes)
+            doc_ids, sizes = _write_shard(f"{shard_folder}/{shard}", chain([first], encoded), id_type, shard_bytes)
             yield doc_ids, [shard] * len(sizes), range(len(sizes)), sizes
 
     order = ["doc_id", F.xxhash64("text")]
@@ -82,6 +84,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     ``token_ids``, packed as little-endian unsigned 32-bit integers. A frame that fails its checksum
     fails the job.
     """
+    shard_folder = SharedPath(spark, f"{folder}/shards").uri()
     catalog = spark.read.schema(CATALOG).parquet(f"{folder}/catalog")
     totals = materialize(summarize(catalog, ["shard"], n_tokens="sum(n_tokens)"))
     ends = with_totals(totals, plan_slices(totals, [], ["shard"]), ["shard"], {"stop": "n_tokens"})
@@ -92,7 +95,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_shard(f"{folder}/shards/{row['shard']}", row["start"], row.get("frames"))
+            yield from _read_shard(f"{shard_folder}/{row['shard']}", row["start"], row.get("frames"))
 
     dealt = shards.repartition(shuffle_partitions(spark))
     return map_partitions(dealt, read_shards, "doc_id long, start long, n_tokens long, token_ids binary")

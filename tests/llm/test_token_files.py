@@ -80,8 +80,9 @@ def test_only_requested_documents_of_committed_shards_are_decompressed(spark, tm
 
 def test_other_tokenizers_and_wide_ids(spark, tmp_path):
     name, text = "word_bpe_49k.json", "Lower CASE,   please"
-    write_token_files(documents_of(spark, [text]), tmp_path.as_uri(), tokenizer_file(name), end_id=70_000)
-    assert read_token_files(spark, tmp_path.as_uri()).first().token_ids == ids_of(text, name, 70_000).tobytes()
+    folder = f"file://{tmp_path}/wide ids"
+    write_token_files(documents_of(spark, [text]), folder, tokenizer_file(name), end_id=70_000)
+    assert read_token_files(spark, folder).first().token_ids == ids_of(text, name, 70_000).tobytes()
 
 
 def test_frames_read_back_in_any_order():
