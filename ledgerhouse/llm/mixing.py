@@ -42,8 +42,9 @@ class MixSettings:
     """The mix has ``scale`` times the input's words, and no document more than ``max_passes`` times.
 
     Blocks hold about ``block_documents`` documents, or more if there would be over a billion draws,
-    and shards about ``shard_blocks`` blocks. The result depends on the rows and on these settings
-    alone, not on partitioning or order.
+    and shards about ``shard_blocks`` blocks. While the draws are few enough to broadcast, texts are
+    shuffled once, and otherwise twice. The result depends on the rows and on these settings alone,
+    not on partitioning or order.
     """
 
     scale: float = 1.0

@@ -58,8 +58,7 @@ class UrlModel:
         Rows with a null in either column are ignored, and a URL with both labels counts as blocked.
         If the examples are all of one kind, every URL gets that verdict; with none, all are allowed.
         """
-        distinct = summarize(labelled.select("url", "blocked").dropna(), ["url"], label="double(any(blocked))")
-        sample = materialize(distinct.orderBy(F.xxhash64("url"), "url").limit(max_examples))
+        sample = materialize(_lowest_hashes(labelled.select("url", "blocked").dropna(), max_examples))
         examples, block_rate = sample.selectExpr("count(*)", "coalesce(avg(label), 0D)").first()
         suffixes = summarize(
             sample.withColumn("suffix", _suffix_key(url_host(F.col("url")))),
@@ -82,6 +81,14 @@ class UrlModel:
         return _with_features(rows, self.suffixes, self.block_rate).selectExpr("row", f"{self.score} AS block_score")
 
 
+def _lowest_hashes(labelled: DataFrame, count: int) -> DataFrame:
+    """A filter first leaves about twice the URLs needed, so that no more than those are shuffled and sorted."""
+    (available,) = labelled.select(F.approx_count_distinct("url")).first()
+    draw = F.shiftrightunsigned(F.xxhash64("url"), 1) / 2.0**63
+    candidates = labelled.where(draw <= 2 * count / max(available, 1))
+    return summarize(candidates, ["url"], label="double(any(blocked))").orderBy(draw, "url").limit(count)
+
+
 def _with_features(rows: DataFrame, suffixes: DataFrame, block_rate: float) -> DataFrame:
     url = whole_text("url")
     parts = rows.select(url, *named(row=F.struct("*"), host=url_host(url), path=url_path(url), query=url_query(url)))
