@@ -38,6 +38,8 @@ FURNITURE_WORDS = frozenset(
 # Deeper elements count as part of the one around them, as in browsers. Their text is read all the same.
 _MAX_NESTING = 512
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+# Classes such as has-sidebar and tag-ads say something about an element, but not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S*")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -182,7 +184,7 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) ->
     hidden = parent.hidden or tag in NO_PROSE
     if attributes:
         labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        names = {word.lower() for word in _NAME_WORD.findall(labels) if word.isalpha()}
+        names = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", labels)) if word.isalpha()}
         hidden |= "hidden" in attributes or bool(_NOT_SHOWN.search(attributes.get("style") or ""))
     centrality = 2 if tag == "article" else int(tag == "main" or attributes.get("role") == "main")
     # Inside an article, a header holds the headline.

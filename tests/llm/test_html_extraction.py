@@ -45,7 +45,8 @@ def test_sharing_matches_brute_force(streams, length):
         [max([1, *(holders[window] for window in own[max(at - length + 1, 0) : at + 1])]) for at in range(len(stream))]
         for stream, own in zip(streams, windows)
     ]
-    assert [found.tolist() for found in shared_by([np.array(stream, np.int32) for stream in streams], length)] == expected
+    sharing = shared_by([np.array(stream, np.int32) for stream in streams], length)
+    assert [counts.tolist() for counts in sharing] == expected
 
 
 @pytest.mark.parametrize("size", ["medium", "large"])
@@ -77,11 +78,12 @@ def test_repetition_alone_removes_a_template_also_from_a_host_that_is_split(spar
     articles = [prose(number) for number in range(300)]
     rows = [(at, f"http://big.test/{at}", unmarked_page(at, article)) for at, article in enumerate(articles)]
     extracts = extract_main_text(spark.createDataFrame(page_table(rows)), group_pages=group_pages)
-    assert bag(extracts, "page_id", "text", "marked_words") == Counter((at, text, 0) for at, text in enumerate(articles))
+    assert bag(extracts, "page_id", "text", "marked_words") == {(at, text, 0): 1 for at, text in enumerate(articles)}
 
 
 def test_hosts_are_no_evidence_for_each_other(spark):
-    rows = [(at, url, unmarked_page(0, prose(at))) for at, url in enumerate(["http://a.test", "http://b.test", None, None])]
+    urls = ["http://a.test", "http://b.test", None, None]
+    rows = [(at, url, unmarked_page(0, prose(at))) for at, url in enumerate(urls)]
     assert bag(extract_main_text(spark.createDataFrame(page_table(rows))), "repeated_words") == {(0,): 4}
 
 
@@ -93,7 +95,7 @@ def test_copied_and_quoted_articles_keep_their_text():
 
 def test_a_host_of_versions_of_one_article_keeps_it():
     versions = [f"{prose(0)}\nversion {number}" for number in range(8)]
-    assert texts_of([f"<nav>Menu</nav><article><p>{text.replace(chr(10), '<p>')}</article>" for text in versions]) == versions
+    assert texts_of(["<nav>Menu</nav><article><p>" + text.replace("\n", "<p>") for text in versions]) == versions
 
 
 def test_a_notice_inside_nearly_every_article_goes():
@@ -106,27 +108,29 @@ def test_a_notice_inside_nearly_every_article_goes():
     ("source", "text"),
     [
         ("<p>a &amp; b&nbsp;&#233;&#x4e2d; &lt;p&gt; AT&T", "a & b é中 <p> AT&T"),
-        ("<p> un<b>broken</b>\n\t <i>words</i> <p>next<br>line<ul><li>one<li>two</ul>", "unbroken words\nnext\nline\none\ntwo"),
+        ("<p> un<b>broken</b>\n\t <i>words</i> <p>next", "unbroken words\nnext"),
+        ("<p>first<br>line<ul><li>one<li>two</ul>", "first\nline\none\ntwo"),
         ("<title>T</title><style>p{}</style><p>a<script>x='</p>'</script><!-- c -->b<![if x]>", "ab"),
         ("<header>Site</header><nav>Menu</nav><p>Text<aside>More</aside><form>Ask</form><footer>End", "Text"),
         ("<div class='cookie-notice'>Accept</div><p>Text</p><div id=readerComments><p>First!</div>", "Text"),
         ("<div>Teaser</div><main><article><header><h1>Head</h1></header>Body<div class=ad>Buy</div>", "Head\nBody"),
         ("<p>Text</p><section class=comments><article>First!</article></section>", "Text"),
-        ("<form><div class='with-sidebar'><h1>Head</h1><p>The whole story<div class=sidebar>More", "Head\nThe whole story"),
+        ("<form><div class=sidebar-left><h1>Head</h1><p>The story<div class=sidebar>More", "Head\nThe story"),
+        ("<div class=has-sidebar><article class='post tag-ads'>Story</article><aside>Far more words", "Story"),
         ("<p><a href=/a>One</a> | <a href=/b>Two</a><p>See <a href=/c>this</a>", "See this"),
         ("<p hidden>No<p style='display: none'>No<p>Yes", "Yes"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<nav>Menu</nav><article></article><footer>End</footer>", ""),
         ("<p>Cut off<script>var", "Cut off"),
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_a_page_on_its_own(source, text):
     assert texts_of([source]) == [text]
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ /> <! <![ <!-- --> <? p a div script article class= ' & &# x ;".split() + [" "])))
+@given(st.lists(st.sampled_from("<|>|</|/>|<!|<![|<!--|-->|<?|p|a|div|script|article|class=|'|&|&#|x|;| ".split("|"))))
 def test_any_markup_can_be_read(pieces):
     (text,) = texts_of(["".join(pieces)])
     assert text == "\n".join(" ".join(line.split()) for line in text.splitlines())
