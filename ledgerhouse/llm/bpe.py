@@ -20,7 +20,7 @@ from ledgerhouse.llm.bpe_transducer import Transducer
 from ledgerhouse.llm.documents import doc_id, readable_text
 from ledgerhouse.llm.pieces import PieceEncoder
 from ledgerhouse.llm.tasks import Columns, map_slices
-from ledgerhouse.llm.utf8_stream import Utf8Stream
+from ledgerhouse.llm.utf8_stream import REPLACEMENT, Utf8Stream
 
 # The split pattern that GPT-2's vocabulary, and others made like it, were trained with.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,7 +35,7 @@ class StreamingDecoder:
     def __init__(self, ranks: Mapping[bytes, int]):
         tokens = {rank: token for token, rank in ranks.items()}
         self._unknown = max(tokens) + 1
-        self._tokens = pa.array([tokens.get(rank, "�".encode()) for rank in range(self._unknown + 1)])
+        self._tokens = pa.array([tokens.get(rank, REPLACEMENT.encode()) for rank in range(self._unknown + 1)])
         self._characters = Utf8Stream()
 
     def feed(self, ids: Sequence[int]) -> str:

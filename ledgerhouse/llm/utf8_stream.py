@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+
 # The well-formed UTF-8 sequences of the Unicode Standard, table 3-7: lead bytes, and what each further byte may be.
 _TAIL = range(0x80, 0xC0)
 _SEQUENCES = (
@@ -42,7 +44,7 @@ class Utf8Stream:
     def finish(self) -> str:
         """End the stream: U+FFFD if it stops inside a character. The machine is then ready for the next one."""
         unfinished, self._held, self._expected = self._held, b"", ()
-        return "�" if unfinished else ""
+        return REPLACEMENT if unfinished else ""
 
     def _step(self, byte: int) -> None:
         if self._expected and byte in self._expected[0]:

@@ -11,15 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-DOCUMENTS = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
-)
-PAGES = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("html", pa.string())])
+DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
+PAGES = pa.schema({"page_id": "int64", "url": "string", "html": "string"})
 
 # Names that the operators use for their own columns, and two that need quoting.
 CLASHING_NAMES = (
-    "block blocked component_id document doc_ids findings fingerprint host keep_id kept key n_words owner part path row "
-    "salt score shard size start step taken target text_hash ticket token_ids verdict a.b `"
+    "block blocked component_id document doc_ids findings fingerprint host keep_id kept key n_words owner part path "
+    "row salt score shard size start step taken target text_hash ticket token_ids verdict a.b `"
 ).split()
 
 _SYLLABLES = "ba ce di fo gu ka le mi no pu ra se ti vo zu".split()
@@ -48,7 +46,7 @@ ODD_TEXTS = [
     "two words",
     "12 345 ... !?",
     "It's  what\n\n  they've said:\tI'll go.   ",
-    "naïve Ünïcödé İ ß 中文字 🙂🙃 é́ no break wide\u0085next\x1cend \x00",
+    "naïve Ünïcödé İ ß 中文字 🙂🙃 é\u0301 no\u00a0break\u2003wide\u0085next\x1cend \x00",
     "<|endoftext|> is only text",
     "a" * 5_000,
     " " * 3_000 + "x",

@@ -55,7 +55,8 @@ def test_documents_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, any_c
     for row in stored_rows(any_corpus):
         text = row["text"] or ""
         ids = np.array(library().encode_ordinary(text), "<u4")
-        expected[row["doc_id"], len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()] += 1
+        digests = (hashlib.sha256(content).hexdigest() for content in (ids, text.encode()))
+        expected[(row["doc_id"], len(ids), *digests)] += 1
     result = queries.bpe_round_trip(spark, any_corpus)
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     assert bag(result) == expected
@@ -127,17 +128,18 @@ def test_a_character_appears_as_soon_as_its_last_token_arrives():
     decoder, ranks = bpe.StreamingDecoder(ranks_of()), ranks_of()
     assert [decoder.feed([ranks[bytes([byte])]]) for byte in "a🙂é".encode()] == ["a", "", "", "", "🙂", "", "é"]
     assert decoder.feed([]) == decoder.feed([ranks[b"\xe2"]]) == ""
-    assert (decoder.finish(), decoder.finish()) == ("�", "")
+    assert (decoder.finish(), decoder.finish()) == ("\ufffd", "")
 
 
 def test_null_and_unknown_ids_decode(spark):
     rows = [(1, None), (2, np.array([ranks_of()[b"a"], 2**32 - 1], "<u4").tobytes())]
-    decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, token_ids binary"), tokenizer_file(queries.RANKS_FILE))
-    assert bag(decoded, "doc_id", "text") == {(1, ""): 1, (2, "a�"): 1}
+    encoded = spark.createDataFrame(rows, "doc_id long, token_ids binary")
+    decoded = bpe.decode(encoded, tokenizer_file(queries.RANKS_FILE))
+    assert bag(decoded, "doc_id", "text") == {(1, ""): 1, (2, "a\ufffd"): 1}
 
 
 def test_bytes_that_are_no_utf8_are_replaced(spark):
     # The text is corrupted on purpose.
     broken = documents_of(spark, [""]).selectExpr("doc_id", "string(X'61FF62') AS text")
     ranks_file = tokenizer_file(queries.RANKS_FILE)
-    assert bpe.decode(bpe.encode(broken, ranks_file), ranks_file).first().text == "a�b"
+    assert bpe.decode(bpe.encode(broken, ranks_file), ranks_file).first().text == "a\ufffdb"

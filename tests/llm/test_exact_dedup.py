@@ -35,7 +35,8 @@ def test_the_directory_doubles_no_further_than_needed():
 
 def test_colliding_keys_are_told_apart_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "text_hash", lambda: F.xxhash64(F.length("text")))
-    texts = [f"text {number % 70}" for number in range(300)] + ["x" * size + end for size in range(9, 99) for end in "aab"]
+    texts = [f"text {number % 70}" for number in range(300)]
+    texts += ["x" * size + end for size in range(9, 99) for end in "aab"]
     assert bag(duplicate_groups(documents_of(spark, texts)), "doc_id", "keep_id", "group_size") == plain_groups(texts)
 
 
@@ -53,6 +54,7 @@ def test_copies_of_a_hot_text_are_shared_among_owners_and_found_again(spark, tmp
 
 
 def test_one_row_stays_for_each_text(spark):
-    rows = [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (None, "b"), (None, "c"), (None, "c"), (3, None), (4, ""), (5, "a ")]
+    rows = [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (None, "b")]
+    rows += [(None, "c"), (None, "c"), (3, None), (4, ""), (5, "a ")]
     kept = drop_exact_duplicates(spark.createDataFrame(document_table(rows)))
     assert bag(kept, "doc_id", "text") == Counter([(2, "a"), (2, "b"), (None, "c"), (4, ""), (5, "a ")])

@@ -54,7 +54,7 @@ def test_code_lengths_match_a_plain_coder(monkeypatch, order, portion):
 
 @pytest.mark.parametrize("context", [b"abr", b"xxa", b"xyz", b"\xff\xff\xff"])
 def test_the_probabilities_after_any_context_add_up_to_one(context):
-    ngrams = (int.from_bytes(context) << 8) + np.arange(256)
+    ngrams = (int.from_bytes(context, "big") << 8) + np.arange(256)
     assert np.exp2(-tree_of(TRAINING, 3).bits(ngrams)).sum() == pytest.approx(1)
 
 
@@ -90,7 +90,8 @@ def test_a_tie_goes_to_the_first_name_and_no_labels_give_no_language(spark):
 
 
 def test_the_sample_is_bounded_for_each_language_and_takes_copies_once(spark):
-    rows = [(at, prose(at, 20), "big") for at in range(2_000)] + [(0, "tiny", "small")] * 500 + [(0, "x" * 50_000, "long")]
+    rows = [(at, prose(at, 20), "big") for at in range(2_000)]
+    rows += [(0, "tiny", "small")] * 500 + [(0, "x" * 50_000, "long")]
     sample = training_sample(spark.createDataFrame(document_table(rows)), sample_bytes=30_000)
     sizes = dict(sample.selectExpr("lang", "length(text) AS size").groupBy("lang").sum().collect())
     assert 9_000 < sizes.pop("big") <= 10_000

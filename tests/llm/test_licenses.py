@@ -31,7 +31,8 @@ def test_documents_get_exactly_the_licences_that_they_state(spark, corpora, name
         (row["doc_id"], *sorted(spdx for notice, spdx in NOTICES.items() if notice in (row["text"] or "")))
         for row in stored_rows(corpora[name])
     )
-    assert Counter((row.doc_id, *row.licenses) for row in queries.document_licenses(spark, corpora[name]).collect()) == expected
+    rows = queries.document_licenses(spark, corpora[name]).collect()
+    assert Counter((row.doc_id, *row.licenses) for row in rows) == expected
 
 
 @pytest.mark.parametrize("template", TEMPLATES, ids=lambda template: template.license)

@@ -10,7 +10,8 @@ from ledgerhouse.llm.splitting_tree import SplittingTree
 from tests.comparing import bag
 from tests.llm.corpora import document_table, prose, stored_rows, words_of
 
-ROWS = [(at, prose(at, 5 + at % 30), "en", "hot" if at % 3 else ["web", "web", "books", None][at % 4]) for at in range(1_500)]
+OTHERS = ["web", "web", "books", None]
+ROWS = [(at, prose(at, 5 + at % 30), "en", "hot" if at % 3 else OTHERS[at % 4]) for at in range(1_500)]
 WEIGHTS = {"hot": 1, "web": 2, "books": 1.5, None: 4}
 SMALL_SHARDS = MixSettings(block_documents=8, shard_blocks=20)
 
@@ -34,7 +35,9 @@ def test_targets_match_a_plain_calculation_and_are_met(spark, any_corpus):
     for _, source, size in documents:
         members[source].append(size)
     targets = plain_targets({source: sum(sizes) for source, sizes in members.items()})
-    expected = [((doc_id, size, sum(members[source]), round(targets[source], 6)), source) for doc_id, source, size in documents]
+    expected = [
+        ((doc_id, size, sum(members[source]), round(targets[source], 6)), source) for doc_id, source, size in documents
+    ]
 
     rows = queries.source_mix(spark, any_corpus).collect()
     found = [(row.doc_id, row.size, row.source_size, round(row.target, 6)) for row in rows]
@@ -63,7 +66,8 @@ def test_what_a_source_cannot_give_goes_to_the_others():
 
 def test_shards_hold_what_the_report_says_shuffled_and_from_several_sources(any_slicing):
     mixture = Mixture(any_slicing.createDataFrame(document_table(ROWS)), WEIGHTS, SMALL_SHARDS)
-    shards = {shard: [row.document for row in rows] for shard, rows in groupby(mixture.shards().collect(), lambda row: row.shard)}
+    by_shard = groupby(mixture.shards().collect(), lambda row: row.shard)
+    shards = {shard: [row.document for row in rows] for shard, rows in by_shard}
     placed = {(row.doc_id, shard, position) for shard, rows in shards.items() for position, row in enumerate(rows)}
     assert placed == {(row.doc_id, *place) for row in mixture.report().collect() for place in row.places}
     assert len(shards) > 5
@@ -88,7 +92,8 @@ def test_the_mix_depends_on_the_seed_and_not_on_order_or_partitions(spark):
 
 
 def test_weights_go_by_code_point_with_null_last(spark):
-    documents = spark.createDataFrame(document_table((1, "", "", source) for source in [None, "é", "b", "Z", "a", "a"]))
+    sources = [None, "é", "b", "Z", "a", "a"]
+    documents = spark.createDataFrame(document_table((1, "", "", source) for source in sources))
     assert repeating_weights(documents, (1, 2, 3)) == {"Z": 1, "a": 2, "b": 3, "é": 1, None: 2}
 
 
@@ -99,7 +104,8 @@ def test_the_tree_deals_every_draw_once_to_equal_shards_whoever_computes_them(sh
     together = [(shard, source, draw) for shard, source, draws in tree.draws(range(shards)) for draw in draws]
     apart = [part for shard in range(shards) for part in tree.draws(range(shard, shard + 1))]
     assert together == [(shard, source, draw) for shard, source, draws in apart for draw in draws]
-    assert sorted(row[1:] for row in together) == [(at, draw) for at, quota in enumerate(quotas) for draw in range(quota)]
+    every_draw = [(source, draw) for source, quota in enumerate(quotas) for draw in range(quota)]
+    assert sorted(row[1:] for row in together) == every_draw
     assert np.ptp(np.bincount([shard for shard, _, _ in together])) <= 1
 
 

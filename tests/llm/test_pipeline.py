@@ -23,7 +23,8 @@ def test_a_stage_returns_rows_of_its_input_with_all_their_columns(spark, corpora
 
 @pytest.mark.parametrize("name", ["odd", "empty"])
 def test_the_whole_pipeline_takes_odd_tables(spark, corpora, name):
-    digests = {(row["doc_id"], hashlib.sha256((row["text"] or "").encode()).hexdigest()) for row in stored_rows(corpora[name])}
+    rows = stored_rows(corpora[name])
+    digests = {(row["doc_id"], hashlib.sha256((row["text"] or "").encode()).hexdigest()) for row in rows}
     encoded = bag(corpus_pipeline.run(spark, corpora[name]), "doc_id", "decoded_sha256")
     assert set(encoded) <= digests
     assert max(encoded.values(), default=0) == (3 if name == "odd" else 0)
@@ -32,7 +33,8 @@ def test_the_whole_pipeline_takes_odd_tables(spark, corpora, name):
 def test_every_stage_takes_effect(spark, tmp_path):
     texts = {at: prose(at, 100) for at in range(12)}
     rows = [(at, text, "en", "a" if at < 8 else "b") for at, text in texts.items()]
-    rows += [(20, "too short", "en", "b"), (-1, texts[8], "en", "b"), (21, texts[9].replace(" the ", " The "), "en", "b")]
+    unwanted = {20: "too short", -1: texts[8], 21: texts[9].replace(" the ", " The ")}
+    rows += [(at, text, "en", "b") for at, text in unwanted.items()]
     spark.createDataFrame(document_table(rows)).write.parquet(f"{tmp_path}/documents.parquet")
 
     times = Counter(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect())
@@ -40,7 +42,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert list(times.values()) == [1, 1, 1, 1] and set(times) < set(range(8))
 
 
-@pytest.mark.parametrize("job", [queries.token_files, queries.exact_duplicates, queries.simhash_groups, queries.source_mix])
+@pytest.mark.parametrize(
+    "job", [queries.token_files, queries.exact_duplicates, queries.simhash_groups, queries.source_mix]
+)
 def test_recomputed_shuffles_change_nothing(spark, corpora, job):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -49,8 +49,8 @@ def test_a_drifting_text_forms_chains_beyond_the_distance(spark):
         texts.append(" ".join(words))
     expected = list(plain_groups(enumerate(texts)))
     assert any(distance(int(value, 16), int(expected[least][1], 16)) > 2 for _, value, least in expected)
-    groups = near_duplicate_groups(documents_of(spark, texts))
-    assert bag(groups, "doc_id", "component_id", "kept") == Counter((at, least, at == least) for at, _, least in expected)
+    groups = near_duplicate_groups(documents_of(spark, texts)).select("doc_id", "component_id", "kept")
+    assert bag(groups) == Counter((at, least, at == least) for at, _, least in expected)
 
 
 @pytest.mark.parametrize(
@@ -58,7 +58,8 @@ def test_a_drifting_text_forms_chains_beyond_the_distance(spark):
 )
 def test_every_close_pair_is_found_once(spark, max_distance, segments, bucket_limit):
     chance, values = random.Random(1), set()
-    for centre, loose_bits in [(0, range(64)), (2**64 - 1, range(64)), (chance.getrandbits(64), [0, 5, 31, 32, 40, 50, 63])]:
+    swarms = {0: range(64), 2**64 - 1: range(64), chance.getrandbits(64): [0, 5, 31, 32, 40, 50, 63]}
+    for centre, loose_bits in swarms.items():
         values |= {centre ^ sum(1 << bit for bit in chance.sample(loose_bits, chance.randrange(5))) for _ in range(150)}
     signed = [value - (value >> 63 << 64) for value in values]
     pairs = close_pairs(spark.createDataFrame(pa.table({"fingerprint": signed})), max_distance, segments, bucket_limit)

@@ -13,7 +13,13 @@ from ledgerhouse.llm.url_model import FEATURES, UrlModel
 from tests.comparing import bag, plan_of
 from tests.llm.corpora import page_table, stored_rows
 
-RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def plain_parts(url):
@@ -65,8 +71,8 @@ def test_trees_from_a_bounded_sample_judge_unseen_urls(spark):
 def test_features_of_a_worked_example(spark):
     url = "http://my-4.Test/a/b7.html?x=1&y=22#z"
     labelled = spark.createDataFrame([(url, True), ("http://a.example/", True)], "url string, blocked boolean")
-    suffixes = UrlModel.train(labelled).suffixes
-    (features,) = UrlModel(f"struct({', '.join(FEATURES)})", suffixes, 1.0).scores(labelled.limit(1)).select("block_score").first()
+    revealing = UrlModel(f"struct({', '.join(FEATURES)})", UrlModel.train(labelled).suffixes, 1.0)
+    features = revealing.scores(labelled.limit(1)).first().block_score
 
     def entropy(text):
         return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())
