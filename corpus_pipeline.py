@@ -3,10 +3,14 @@
 Every stage takes a session, the rows that the stage before it kept, and the data folder. All but
 the last return the columns that they are given, extra ones included. A null text counts as empty,
 no text is too long, ids may be null or repeated, and no rows in give no rows out.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.llm import bpe
@@ -16,7 +20,7 @@ from ledgerhouse.llm.pieces import tokenizer_file
 from ledgerhouse.llm.quality import keep_good_documents
 from ledgerhouse.llm.queries import RANKS_FILE, SOURCE_WEIGHTS
 from ledgerhouse.llm.simhash import drop_near_duplicates
-from ledgerhouse.session import scratch_folder, short_lived_scratch
+from ledgerhouse.session import build_session, scratch_folder, short_lived_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
