@@ -102,10 +102,12 @@ def test_a_run_loads_by_its_own_settings(spark, tmp_path, capsys):
     (tmp_path / "accounts_2.csv").write_text("header\nA2,,,,,,,,\ncut off\n")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     types = [f"--column-type=transactions.{column}=string" for column in ("transaction_date", "amount")]
-    assert main(["run", warehouse.folder, f"--exports={tmp_path}", *types, "--null-text=NULL", "--strict=accounts"]) == 0
+    settings = [*types, "--null-text=NULL", "--strict=accounts"]
+    assert main(["run", warehouse.folder, f"--exports={tmp_path}", *settings]) == 0
 
     columns = "transaction_id", "transaction_date", "amount"
-    assert bag(spark.table("raw_transactions"), *columns) == {("T1", "2024-02-30", "1.005"): 1, ("T2", "2024-01-02", None): 1}
+    loaded = bag(spark.table("raw_transactions"), *columns)
+    assert loaded == {("T1", "2024-02-30", "1.005"): 1, ("T2", "2024-01-02", None): 1}
     assert bag(spark.table(TRANSACTIONS), *columns) == {("T1", None, None): 1, ("T2", date(2024, 1, 2), None): 1}
     assert bag(spark.table("raw_accounts")) == {("A1", *[None] * 8): 1}
     assert bag(warehouse.feeds.refused_files(), "feed", "first_bad_line_no") == {("accounts", 3): 1}

@@ -23,7 +23,8 @@ def paid(columns, *rows):
 
 def lent(columns, *rows):
     """Approved home loans of 100, unless a column says otherwise."""
-    return [{"status": "APPROVED", "loan_type": "HOME", "approved_amount": 100} | row for row in records(columns, *rows)]
+    usual = {"status": "APPROVED", "loan_type": "HOME", "approved_amount": 100}
+    return [usual | row for row in records(columns, *rows)]
 
 
 def case(expected, **tables):
@@ -79,9 +80,13 @@ CASES = {
     ),
     queries.cohort_retention: case(
         [(OCT, 0, 2, 1, 0.5), (OCT, 2, 2, 2, 1)],
-        customers=records("customer_id registration_date", ("C1", "2024-10-20"), ("C1", DEC), ("C2", OCT), ("C3", None)),
+        customers=records(
+            "customer_id registration_date", ("C1", "2024-10-20"), ("C1", DEC), ("C2", OCT), ("C3", None)
+        ),
         accounts=OWNERS,
-        transactions=paid("account_id transaction_date", ("A1", SEP), ("A1", OCT), ("A1", DEC), ("A2", DEC), ("A3", DEC)),
+        transactions=paid(
+            "account_id transaction_date", ("A1", SEP), ("A1", OCT), ("A1", DEC), ("A2", DEC), ("A3", DEC)
+        ),
     ),
     queries.credit_exposure_rollup: case(
         [
@@ -119,7 +124,10 @@ CASES = {
         fraud_alerts=records("transaction_id", ("T1",), (None,)),
     ),
     queries.fx_revaluation: case(
-        [("T1", "A1", NOV, "USD", 10, OCT, 30, 300, 400, 100), ("T2", "A1", SEP, "USD", 10, None, None, None, 400, None)],
+        [
+            ("T1", "A1", NOV, "USD", 10, OCT, 30, 300, 400, 100),
+            ("T2", "A1", SEP, "USD", 10, None, None, None, 400, None),
+        ],
         exchange_rates=DOLLAR,
         transactions=paid(
             "transaction_id transaction_date currency", ("T1", NOV, "usd"), ("T2", SEP, "USD"), ("T3", NOV, "UAH")
@@ -164,7 +172,9 @@ CASES = {
     ),
     queries.late_rows_missed: case(
         [("transactions", NOV, 2, 0, 0, None), ("transactions", DEC, 3, 2, 20, 30)],
-        transactions=paid("transaction_date received_date", (NOV, NOV), (OCT, NOV), (NOV, DEC), (None, DEC), (DEC, DEC)),
+        transactions=paid(
+            "transaction_date received_date", (NOV, NOV), (OCT, NOV), (NOV, DEC), (None, DEC), (DEC, DEC)
+        ),
     ),
     queries.linked_customers: case(
         [("C1", "C1", 3), ("C2", "C1", 3), ("C3", "C1", 3), ("C4", "C4", 1)],
@@ -299,7 +309,11 @@ CASES = {
         [("C1", 31, 2, 20, 2, 4, 2), ("C2", 31, 1, 50, 2, 1, 4), ("C3", 61, 1, 5, 1, 1, 1)],
         accounts=OWNERS,
         transactions=paid(
-            "account_id transaction_date amount", *[("A1", DEC, -10)] * 2, ("A2", DEC, -50), ("A3", NOV, -5), ("A3", DEC, 5)
+            "account_id transaction_date amount",
+            *[("A1", DEC, -10)] * 2,
+            ("A2", DEC, -50),
+            ("A3", NOV, -5),
+            ("A3", DEC, 5),
         ),
     ),
     queries.spend_cube: case(
@@ -325,7 +339,9 @@ CASES = {
     ),
     queries.top_spenders_by_segment: case(
         [(None, "C1", "Ana Bell", 30, 1, 0.75, "Art"), (None, "C2", None, 10, 2, 0.25, None)],
-        customers=records("customer_id first_name last_name", ("C1", "ana", "BELL"), ("C2", "Bo", None), ("C3", "", "")),
+        customers=records(
+            "customer_id first_name last_name", ("C1", "ana", "BELL"), ("C2", "Bo", None), ("C3", "", "")
+        ),
         accounts=OWNERS,
         transactions=paid("account_id merchant_category", ("A1", "FOOD"), ("A1", "ART"), ("A1", None), ("A2", None)),
     ),
@@ -340,7 +356,9 @@ CASES = {
             (2, NOV, "2024-12-09", None, 30, None, None, None),
             (3, "2024-12-09", None, None, 10, None, None, None),
         ],
-        fraud_alerts=records("received_date risk_score", (OCT, 10), (NOV, 20), (NOV, 30), (DEC, 30), ("2024-12-09", 10)),
+        fraud_alerts=records(
+            "received_date risk_score", (OCT, 10), (NOV, 20), (NOV, 30), (DEC, 30), ("2024-12-09", 10)
+        ),
     ),
 }
 
