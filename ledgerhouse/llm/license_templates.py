@@ -47,6 +47,17 @@ Software.""",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# How the complete texts begin that are too long to compare as a whole.
+_TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+}
+
 _GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the {name} as published
 by the Free Software Foundation, either version {version} of the License"""
 
@@ -82,7 +93,7 @@ _NAMES = [
 ]
 
 TEMPLATES = (
-    *(Template(spdx, text) for spdx, text in _STANDARD_TEXTS.items()),
+    *(Template(spdx, text) for spdx, text in [*_STANDARD_TEXTS.items(), *_TITLES.items()]),
     *(Template(spdx, _GNU_HEADER.format(name=name, version=version)) for spdx, (name, version) in _GNU.items()),
     *(Template(spdx, f"Licensed under {name}") for spdx, name in _NAMES),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
@@ -90,7 +101,8 @@ TEMPLATES = (
 
 # Every wording has one of these stems at least every few lines, so text far from all of them states no licence.
 CUES = (
-    r"licen[sc]|copyright|rights\W+reserved|permi[st]|warrant|distribut|public\W+domain|(?:released|available)\W+under"
+    r"licen[sc]|copyright|rights\W+reserved|permi[st]|warrant|distribut|public\W+domain|legal\W+code"
+    r"|(?:released|available)\W+under"
 )
 
 # Spellings that mean the same in a notice.
@@ -105,9 +117,9 @@ SYNONYMS = {
     "noderivs": "noderivatives",
 }
 
-# Words that tell one licence from another or reverse a sentence. A match may not differ in any of them.
+# Words that tell licences apart, a grant from a mention, or yes from no. A match may not differ in any of them.
 NEGATIONS = frozenset("neither never no non nor not".split())
 DECISIVE_WORDS = NEGATIONS | frozenset(
     "affero agpl apache attribution bsd cc gnu gpl isc lesser lgpl library mit mozilla mpl nc nd noderivatives "
-    "noncommercial reserved sa sharealike".split()
+    "noncommercial reserved sa sharealike under".split()
 )

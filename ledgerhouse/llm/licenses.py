@@ -90,11 +90,16 @@ class LicenseScanner:
         self._vocabulary = {word for template in templates for word in _normalised(_WORD.findall(template.wording))}
         # Indentation and comment markers may stretch a wording well beyond its own length.
         self._reach = 2 * max([MARGIN, *(len(template.wording) for template in templates)])
+        # The same header often stands above thousands of documents.
+        self._scan_block = lru_cache(maxsize=1024)(lambda block: list(self._findings(list(_WORD.finditer(block)))))
 
     def scan(self, text: str) -> list[Finding]:
         """The findings of a text, in its order."""
-        blocks = (list(_WORD.finditer(text, start, stop)) for start, stop in self._blocks(text))
-        found = [finding for block in blocks for finding in self._findings(block)]
+        found = [
+            finding._replace(start=start + finding.start, stop=start + finding.stop)
+            for start, stop in self._blocks(text)
+            for finding in self._scan_block(text[start:stop])
+        ]
         apart: list[Finding] = []
         for finding in sorted(found, key=lambda finding: finding.start):
             if apart and finding.start < apart[-1].stop:

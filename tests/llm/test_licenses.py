@@ -62,6 +62,7 @@ def test_a_finding_has_its_place_and_its_exact_differences():
         ("Text is licensed under CC BY 4.0, images are licensed under CC BY-NC 4.0.", ["CC-BY-4.0", "CC-BY-NC-4.0"]),
         ("This file is not licensed under the MIT License.", []),
         ("Licensed under the Apache License, Version 1.1.", []),
+        ("Have you read the GNU Lesser General Public License, version 2.1?", []),
         ("Licensed under the Acme License.", []),
         ("Some rights reserved.", []),
         ("She lost her driving licence, and the permit for the public domain of the city.", []),
