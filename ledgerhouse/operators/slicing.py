@@ -160,6 +160,14 @@ def lookup_join(join: DeferredJoin, spread_by: str) -> DataFrame:
     return salted_join(DeferredJoin(materialize(join.rows), dimension, join.on), spread_by)
 
 
+def rows_of_groups(rows: DataFrame, groups: DataFrame, spread_by: str) -> DataFrame:
+    """The rows of the listed groups, a null key included. The list is broadcast if it is short, and else salted."""
+    listed = materialize(groups)
+    if listed.count() <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(listed), listed.columns, "left_semi")
+    return plan_slices(rows, listed.columns, [spread_by]).only_groups(rows, listed).drop(SLICE)
+
+
 def large_group_rows(spark: SparkSession) -> int:
     """The size up to which a group is always left to one task."""
     return int(spark.conf.get(LARGE_GROUP_ROWS_SETTING, str(LARGE_GROUP_ROWS)))

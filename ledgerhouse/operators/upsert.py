@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import Layout, conform, derive, summarize
-from ledgerhouse.operators.joins import broadcast_if_small
+from ledgerhouse.operators.slicing import rows_of_groups
 from ledgerhouse.session import materialize
 from ledgerhouse.sources.schemas import RECEIVED_DATE
-from ledgerhouse.sources.table import UNDATED, ByMonth, Snapshot, Table
+from ledgerhouse.sources.table import ROW, UNDATED, ByMonth, Snapshot, Table
 
 LAST_DELIVERY = "last_delivery"
 
@@ -128,14 +128,13 @@ def apply_deliveries(table: Table, rows: DataFrame, key: str, through: date | No
 
 def _replaced_rows(table: Table, stored: Snapshot, batch: DataFrame, replacing: Replacing) -> DataFrame:
     """The stored rows that a batch replaces, located. Only their key and date are read."""
-    # The keys of a usual batch are broadcast. A larger one has a known size, so Spark can split the table's hot keys.
-    batch_keys = broadcast_if_small(batch.select(F.col(replacing.key).alias("_batch_key")).distinct())
-    same_key = F.expr(f"`{replacing.key}` {'<=>' if replacing.null_is_a_key else '='} _batch_key")
+    keys = batch.select(replacing.key).distinct()
+    keys = keys if replacing.null_is_a_key else keys.dropna()
     candidates = _dated_from(table, stored, replacing.only_from) if replacing.only_from else table.located(stored)
     if replacing.all_after is None:
-        return candidates.join(batch_keys, same_key, "left_semi")
+        return rows_of_groups(candidates, keys, spread_by=ROW)
     day = F.col(table.partitioning.column)
-    by_key = candidates.where(day.isNull() | (day <= replacing.all_after)).join(batch_keys, same_key, "left_semi")
+    by_key = rows_of_groups(candidates.where(day.isNull() | (day <= replacing.all_after)), keys, spread_by=ROW)
     return by_key.unionByName(_dated_from(table, stored, replacing.all_after + timedelta(days=1)))
 
 

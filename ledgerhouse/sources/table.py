@@ -35,8 +35,8 @@ PARTITION = "_partition"
 UNDATED = 0
 
 # Where a stored row lies: its folder, a hash of its file's name, and its number in that file.
-FOLDER = "_folder"
-_PLACE = {FOLDER: "string", "_file": "bigint", "_row": "bigint"}
+FOLDER, ROW = "_folder", "_row"
+_PLACE = {FOLDER: "string", "_file": "bigint", ROW: "bigint"}
 
 # These bound what a reader has to open and to skip, however many changes a table has seen.
 MAX_REMOVAL_LISTS = 10

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhouse.files import SharedPath
+from ledgerhouse.operators.slicing import rows_of_groups
 from ledgerhouse.operators.upsert import (
     OnSchemaChange,
     Replacing,
@@ -17,9 +18,10 @@ from ledgerhouse.operators.upsert import (
     upsert,
 )
 from ledgerhouse.sources.keyed_table import KeyedTable
-from ledgerhouse.sources.table import ByMonth, Snapshot, Table
+from ledgerhouse.sources.table import ROW, ByMonth, Snapshot, Table
 from tests.banks import frame
-from tests.comparing import bag
+from tests.comparing import bag, plan_of
+from tests.conftest import slicing_early
 
 LAYOUT = {"id": "string", "day": "date", "value": "int"}
 STORED = [
@@ -120,11 +122,22 @@ def test_the_latest_date_skips_a_month_whose_rows_are_all_replaced(spark, table)
 )
 @pytest.mark.parametrize("max_broadcast_keys", [0, 100])
 def test_which_rows_a_batch_replaces(spark, table, monkeypatch, replacing, kept, max_broadcast_keys):
-    monkeypatch.setattr("ledgerhouse.sources.table.MAX_BROADCAST_ROWS", max_broadcast_keys)
+    for module in ("sources.table", "operators.slicing"):
+        monkeypatch.setattr(f"ledgerhouse.{module}.MAX_BROADCAST_ROWS", max_broadcast_keys)
     batch = frame(spark, LAYOUT, [(key, "2024-04-01", 9) for key in ("a", "c", None)])
     assert values(upsert(table, batch, replacing)) == [*kept, 9, 9, 9]
 
 
+def test_the_stored_rows_of_a_hot_key_are_salted_when_the_keys_cannot_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerhouse.operators.slicing.MAX_BROADCAST_ROWS", 0)
+    session = slicing_early(spark)
+    rows = [(["hot", None, f"{number}"][number % 3], None, number) for number in range(300)]
+    table = Table(session, str(tmp_path)).replace(frame(session, LAYOUT, rows))
+    batch = frame(session, LAYOUT, [("hot", None, -1), (None, None, -2)])
+    assert "_slice" in plan_of(rows_of_groups(table.located(table.current()), batch.select("id"), ROW))
+    assert values(upsert(table, batch, Replacing("id", null_is_a_key=True))) == [-2, -1, *range(2, 300, 3)]
+
+
 def test_sync_follows_the_batch_and_forgets_removed_values(spark, table):
     upsert(
         table,
