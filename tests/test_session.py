@@ -3,17 +3,23 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerhouse.files import SharedPath
-from ledgerhouse.session import CHECKPOINT_SETTING, materialize, scratch_folder, short_lived_scratch
+from ledgerhouse.session import CHECKPOINT_SETTING, checkpoint_root, materialize, scratch_folder, short_lived_scratch
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(10)).inputFiles()
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or checkpoint_root(spark)
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_local_session_without_the_setting_gets_one_folder_and_is_left_unchanged():
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert checkpoint_root(session) == checkpoint_root(session)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
 
