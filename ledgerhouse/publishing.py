@@ -15,7 +15,11 @@ from ledgerhouse.session import map_concurrently, short_lived_scratch
 
 
 def publish_results(warehouse: Warehouse, job_names: Sequence[str]) -> None:
-    """Run jobs side by side on nothing but the warehouse, and replace each one's :meth:`Warehouse.result`."""
+    """Run jobs side by side on nothing but the warehouse, and replace each one's :meth:`Warehouse.result`.
+
+    Jobs that read feeds need them loaded in the warehouse. Exports carry no delivery dates and no
+    loss events, so the few reports on those need a folder of raw tables instead.
+    """
     available = jobs(ANALYSIS_MODULES)
     if unknown := sorted(set(job_names) - available.keys()):
         raise ValueError(f"There is no report or model {', '.join(unknown)}")
