@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 ID_TYPE = np.dtype("<u4")
 _IDS_PER_FEED = 1 << 16
+_DECODED = "doc_id long, token_ids binary, text string"
 
 
 class StreamingDecoder:
@@ -61,7 +63,7 @@ def encode(documents: DataFrame, ranks_file: str, pattern: str = GPT2_PATTERN) -
     rows. A null or empty text has no ids, a text of any length is encoded whole, and an empty
     table gives an empty one. ``ranks_file`` is read where the job is submitted and then broadcast.
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
+    vocabulary = _broadcast_ranks(documents, ranks_file)
 
     def encode_slice(batch: pa.RecordBatch) -> Columns:
         encoder = _encoder(vocabulary.value, pattern)
@@ -76,22 +78,29 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     Null ids count as none. Unknown ids and bytes that form no character become U+FFFD.
     """
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
+    vocabulary = _broadcast_ranks(encoded, ranks_file)
 
     def decode_slice(batch: pa.RecordBatch) -> Columns:
         decoder = _decoder(vocabulary.value)
         return *batch.columns, [decoder.decode(packed) for packed in batch["token_ids"].to_pylist()]
 
     ids = encoded.select(doc_id(), F.coalesce("token_ids", F.lit(b"")).alias("token_ids"))
-    return map_slices(ids, "token_ids", decode_slice, "doc_id long, token_ids binary, text string")
+    return map_slices(ids, "token_ids", decode_slice, _DECODED)
 
 
 def round_trip(documents: DataFrame, ranks_file: str, pattern: str = GPT2_PATTERN) -> DataFrame:
-    """:func:`encode`, then :func:`decode` as proof that no text is lost.
+    """What :func:`encode` and then :func:`decode` do, in one Python worker, as proof that no text is lost.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``token_ids`` for each row.
     """
-    return decode(encode(documents, ranks_file, pattern), ranks_file).selectExpr(
+    vocabulary = _broadcast_ranks(documents, ranks_file)
+
+    def round_trip_slice(batch: pa.RecordBatch) -> Columns:
+        ids = list(map(_encoder(vocabulary.value, pattern).encode, batch["text"].to_pylist()))
+        return batch["doc_id"], ids, list(map(_decoder(vocabulary.value).decode, ids))
+
+    texts = documents.select(doc_id(), readable_text())
+    return map_slices(texts, "text", round_trip_slice, _DECODED).selectExpr(
         "doc_id",
         f"octet_length(token_ids) div {ID_TYPE.itemsize} AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
@@ -106,6 +115,11 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def _broadcast_ranks(rows: DataFrame, ranks_file: str) -> Broadcast[bytes]:
+    """A vocabulary takes a few megabytes, however large the corpus is."""
+    return rows.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
+
+
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: bytes, pattern: str) -> PieceEncoder:
     """A Python worker outlives its task, and so do the states that its transducer has built."""
