@@ -28,7 +28,6 @@ from ledgerhouse.plans.run_log import ERROR, KEPT, SKIPPED, SUCCESS, Outcome, Ru
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.session import map_concurrently, scratch_folder, short_lived_scratch
 from ledgerhouse.sources.csv_load import FeedStore, LoadSettings
-from ledgerhouse.sources.export_files import read_export_folder
 from ledgerhouse.sources.raw import RawTables, as_view
 from ledgerhouse.sources.schemas import FEEDS
 from ledgerhouse.sources.table import ByMonth, Snapshot, Table
@@ -218,7 +217,7 @@ class Warehouse:
             loads = {}
             if parameters.export_folder and not set(self.feeds.table_names()) <= set(keep):
                 feeds = parameters.load.store(self.spark, self.folder)
-                loads = feeds.writers(read_export_folder(self.spark, parameters.export_folder))
+                loads = feeds.writers(feeds.read_exports(parameters.export_folder))
             run = _Run(self.log, parameters, keep)
             map_concurrently(self.spark, lambda name: run.attempt(name, loads[name]), loads)
         staging = Staging(raw, parameters.as_of)

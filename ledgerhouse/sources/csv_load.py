@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.columns import Layout, derive, summarize, union_all, zero_if_missing
 from ledgerhouse.operators.joins import broadcast_if_small
 from ledgerhouse.session import map_concurrently, scratch_folder
-from ledgerhouse.sources.csv_records import IS_DATA_LINE, rejected_lines, typed_records
+from ledgerhouse.sources.csv_records import IS_DATA_LINE, parsed, rejected_lines, typed_records
 from ledgerhouse.sources.export_files import read_export_folder
 from ledgerhouse.sources.raw import RawTables
 from ledgerhouse.sources.schemas import FEEDS, TYPE_OVERRIDES, load_layout, load_layouts
@@ -86,9 +86,17 @@ class FeedStore:
         feeds = [partial(self._store_feed, lines, feed, feed in self.strict_feeds) for feed in self.layouts]
         return dict(zip(self.table_names(), [*feeds, partial(self._set_aside, lines, self.strict_feeds)], strict=True))
 
+    def read_exports(self, export_folder: str) -> DataFrame:
+        """The numbered lines of a folder of export files, parsed once for all the writes of a load."""
+
+        def parse(text: DataFrame, feed: str) -> DataFrame:
+            return parsed(text, self.layouts[feed], self.null_text)
+
+        return read_export_folder(self.spark, export_folder, self.layouts, parse)
+
     def load_folder(self, export_folder: str, strict: bool = False) -> DataFrame:
         """Load a folder of export files and return the report of :meth:`load` or :meth:`load_whole_files`."""
-        lines = read_export_folder(self.spark, export_folder, self.layouts)
+        lines = self.read_exports(export_folder)
         return self.load_whole_files(lines) if strict else self.load(lines)
 
     def load(self, lines: DataFrame) -> DataFrame:

@@ -29,16 +29,26 @@ _SPELLINGS = {
 }
 _DECIMAL_TYPE = re.compile(r"decimal\(\d+, ?([1-9]\d*)\)")
 
-IS_DATA_LINE = "line_no != 1 AND line_text != ''"
+IS_DATA_LINE = "line_no != 1 AND line_text IS DISTINCT FROM ''"
+
+
+def parsed(text: DataFrame, layout: Layout, null_text: str = "") -> DataFrame:
+    """One feed's lines in the form in which to store them, so that no later step parses them again.
+
+    A good line keeps only its ``fields``, and a bad one only its ``reason`` and its ``line_text``.
+    """
+    checked = _with_fields(text, layout, null_text)
+    needs_text = "reason IS NOT NULL OR line_text = ''"
+    return derive(checked, fields="if(reason IS NULL, fields, NULL)", line_text=f"if({needs_text}, line_text, NULL)")
 
 
 def rejected_lines(lines: DataFrame, layouts: Mapping[str, Layout], null_text: str = "") -> DataFrame:
     """The lines that cannot be loaded, each with the first ``reason`` that applies.
 
-    ``lines`` has ``feed``, ``line_no`` and ``line_text``. Each feed is checked in a branch of its
-    own: all checks together would generate a method too long for the JVM to compile.
+    ``lines`` has ``feed``, ``line_no`` and ``line_text``, and may be :func:`parsed` already. Each feed
+    is checked in a branch of its own: all checks together would generate a method too long for the JVM.
     """
-    columns = [*(name for name in lines.columns if name != "line_text"), "reason", "line_text"]
+    columns = [*lines.drop("fields", "reason", "line_text").columns, "reason", "line_text"]
     unknown = lines.where(IS_DATA_LINE).where(~F.col("feed").isin(*layouts)).withColumn("reason", F.lit("feed"))
     checked = [unknown, *(_check_lines(lines, feed, layout, null_text) for feed, layout in layouts.items())]
     return union_all(branch.selectExpr(*columns) for branch in checked).where("reason IS NOT NULL")
@@ -61,7 +71,12 @@ def with_usual_types(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _check_lines(lines: DataFrame, feed: str, layout: Layout, null_text: str) -> DataFrame:
-    """A feed's data lines with their ``fields`` and the ``reason`` to reject them, if any.
+    data_lines = lines.where(f"feed = '{feed}' AND {IS_DATA_LINE}")
+    return data_lines if "fields" in lines.columns else _with_fields(data_lines, layout, null_text)
+
+
+def _with_fields(lines: DataFrame, layout: Layout, null_text: str) -> DataFrame:
+    """Add each line's ``fields`` and the ``reason`` to reject it, if any.
 
     Some export tools wrap each whole record in quotes; such a line is unwrapped once.
     Some write a missing value as ``null_text``; such a field counts as empty.
@@ -77,12 +92,13 @@ def _check_lines(lines: DataFrame, feed: str, layout: Layout, null_text: str) ->
         WHEN fields IS NULL THEN 'quoting'
         WHEN size(fields) != {len(layout)} THEN 'field_count'
         WHEN {" OR ".join(misfits) or "false"} THEN 'value' END"""
-    records = lines.where(f"feed = '{feed}' AND {IS_DATA_LINE}").selectExpr("*", f"{record} AS record")
+    records = lines.selectExpr("*", f"{record} AS record")
     values = F.expr(fields)
     if null_text:
         values = F.transform(values, lambda value: F.when(value == null_text, "").otherwise(value))
     # A generator stops Spark from copying the split into every later filter on a field.
-    return records.withColumn("fields", F.explode(F.array(values))).selectExpr("*", f"{reason} AS reason")
+    split = records.withColumn("fields", F.explode(F.array(values))).drop("record")
+    return split.selectExpr("*", f"{reason} AS reason")
 
 
 def _is_all(text: str, pattern: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +26,16 @@ def read_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LINES_TABLE_SCHEMA).parquet(f"{data_dir}/csv_lines.parquet")
 
 
-def read_export_folder(spark: SparkSession, folder: str, feeds: Iterable[str] = tuple(FEEDS)) -> DataFrame:
-    """The numbered lines of each feed's files. A feed may have no file, but the folder must exist."""
+def read_export_folder(
+    spark: SparkSession,
+    folder: str,
+    feeds: Iterable[str] = tuple(FEEDS),
+    prepare: Callable[[DataFrame, str], DataFrame] = lambda text, feed: text,
+) -> DataFrame:
+    """The numbered lines of each feed's files. A feed may have no file, but the folder must exist.
+
+    ``prepare`` may change the columns of a feed's lines, but not their order, before they are stored.
+    """
     exports = SharedPath(spark, folder)
     if not exports.exists():
         raise FileNotFoundError(f"There is no export folder at {folder}")
@@ -35,7 +43,7 @@ def read_export_folder(spark: SparkSession, folder: str, feeds: Iterable[str] =
     def feed_text(feed: str) -> DataFrame:
         pattern = "{" + ",".join(FEED_ENTRIES).format(feed=feed) + "}"
         paths = [f"{exports}/{pattern}"] if exports.last_name(pattern) else []
-        return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(paths), feed)
+        return prepare(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(paths), feed), feed)
 
     return number_lines(union_all(map(feed_text, feeds)))
 
@@ -58,7 +66,8 @@ def number_lines(text: DataFrame) -> DataFrame:
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("_split_start"))
     shifts = splits.select("_split", (lines_so_far - F.col("last")).alias("_shift"))
     numbered = counted.join(broadcast_if_small(shifts), "_split")
-    return numbered.selectExpr("feed", "file_name", "_counter + _shift AS line_no", "line_text")
+    content = text.drop("feed", "file_name", "_split_start").columns
+    return numbered.selectExpr("feed", "file_name", "_counter + _shift AS line_no", *content)
 
 
 def _with_origin(text: DataFrame, feed: str) -> DataFrame:

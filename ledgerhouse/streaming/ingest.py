@@ -8,7 +8,7 @@ from ledgerhouse.functions.columns import conform
 from ledgerhouse.functions.text import fingerprint
 from ledgerhouse.operators.joins import join_null_safe, narrowed_to
 from ledgerhouse.session import materialize
-from ledgerhouse.sources.csv_records import rejected_lines, typed_records
+from ledgerhouse.sources.csv_records import parsed, rejected_lines, typed_records
 from ledgerhouse.sources.export_files import number_lines, watch_export_folder
 from ledgerhouse.sources.schemas import load_layout
 from ledgerhouse.sources.table import FOLDER, ByMonth, Table
@@ -20,7 +20,7 @@ def csv_ingest(export_folder: str, feed: str, table: Table, quarantine: Table, *
     layout = load_layout(feed)
 
     def store(table: Table, text: DataFrame, **progress: int) -> None:
-        lines = number_lines(text)
+        lines = number_lines(parsed(text, layout))
         # The quarantine is written first, so it may already hold a batch that the table still lacks.
         if not holds_batch(quarantine, progress[LAST_BATCH]):
             quarantine.append(rejected_lines(lines, {feed: layout}), **progress)
