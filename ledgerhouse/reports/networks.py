@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from ledgerhouse.functions.columns import derive, summarize
 from ledgerhouse.functions.rules import COMPLETED, DEBIT
 from ledgerhouse.operators.graph import bipartite_page_rank, connected_components
-from ledgerhouse.operators.joins import with_group_minimum
-from ledgerhouse.session import materialize
+from ledgerhouse.operators.joins import DeferredJoin, with_group_minimum
+from ledgerhouse.operators.slicing import lookup_join
 
 
 def linked_customers(raw_customers: DataFrame) -> DataFrame:
@@ -23,10 +23,11 @@ def linked_customers(raw_customers: DataFrame) -> DataFrame:
     contacts = customers.selectExpr("customer_id AS a", f"explode(array({phone}, {email})) AS contact").dropna()
     members = connected_components(with_group_minimum(contacts, "contact", "a", "b")).toDF("customer_id", "group_id")
 
-    sizes = materialize(summarize(members, ["group_id"], others="count(*)"))
+    sizes = summarize(members, ["group_id"], others="count(*)")
     everyone = customers.select("customer_id").distinct().join(members, "customer_id", "left")
-    grouped = derive(everyone, group_id="coalesce(group_id, customer_id)").join(sizes, "group_id", "left")
-    return grouped.selectExpr("customer_id", "group_id", "1 + coalesce(others, 0) AS group_size")
+    grouped = derive(everyone, group_id="coalesce(group_id, customer_id)")
+    sized = lookup_join(DeferredJoin(grouped, sizes, "group_id"), "customer_id")
+    return sized.selectExpr("customer_id", "group_id", "1 + coalesce(others, 0) AS group_size")
 
 
 def fraud_risk_propagation(
