@@ -9,7 +9,7 @@ from itertools import islice
 import regex
 
 # Longer pieces rarely come again, and longer texts are matched in portions to bound the memory.
-_LONGEST_REMEMBERED = 64
+LONGEST_REMEMBERED = 64
 _PORTION = 1 << 18
 
 
@@ -32,7 +32,7 @@ class PieceEncoder(dict[str, bytes]):
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._encode_piece(piece)
-        if len(piece) <= _LONGEST_REMEMBERED:
+        if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= self._capacity:
                 self.clear()
             self[piece] = ids

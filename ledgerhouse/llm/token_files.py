@@ -13,7 +13,7 @@ import io
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -24,14 +24,12 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerhouse.files import SharedPath
 from ledgerhouse.functions.columns import summarize
 from ledgerhouse.llm.bpe import ID_TYPE
 from ledgerhouse.llm.documents import doc_id, readable_text
-from ledgerhouse.llm.pieces import PieceEncoder
+from ledgerhouse.llm.library_encoder import LibraryEncoder
 from ledgerhouse.llm.seekable import SeekableReader, SeekableWriter
 from ledgerhouse.llm.tasks import SLICE_BYTES, Columns, map_partitions, slices
 from ledgerhouse.operators.slicing import plan_slices
@@ -43,9 +41,6 @@ CATALOG = "doc_id long, shard string, frame int, n_tokens long"
 # Bounds a shard's seek table and note, which its writer and readers hold in memory.
 MAX_SHARD_DOCUMENTS = 250_000
 
-# No byte-level token reaches from a word into the white space after it.
-_SPACED_WORD = r"\s*\S+|\s+"
-
 
 def write_token_files(
     documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 256 << 20
@@ -63,17 +58,20 @@ def write_token_files(
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encode, id_type = _encoder(definition.value, end_id)
-        encoded = (
-            (row["doc_id"], encode(row["text"])) for batch in slices(batches, "text") for row in batch.to_pylist()
+        encoder = _encoder(definition.value, end_id)
+        encoded = chain.from_iterable(
+            zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True)
+            for batch in slices(batches, "text")
         )
         for number, first in enumerate(encoded):
             shard = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.zst"
-            doc_ids, sizes = _write_shard(f"{shard_folder}/{shard}", chain([first], encoded), id_type, shard_bytes)
+            rest = chain([first], encoded)
+            doc_ids, sizes = _write_shard(f"{shard_folder}/{shard}", rest, encoder.id_type, shard_bytes)
             yield doc_ids, [shard] * len(sizes), range(len(sizes)), sizes
 
     order = ["doc_id", F.xxhash64("text")]
-    ranges = documents.select(doc_id(), readable_text()).repartitionByRange(*order).sortWithinPartitions(*order)
+    texts = documents.select(doc_id(), readable_text().cast("binary").alias("text"))
+    ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     map_partitions(ranges, write_range, CATALOG).write.parquet(f"{folder}/catalog")
 
 
@@ -137,29 +135,6 @@ def _read_shard(location: str, start: int, frames: list[int] | None) -> Iterator
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, end_id: int) -> tuple[Callable[[str], bytes], np.dtype]:
-    """A function from a text to its packed ids with the end id, and the narrowest type that holds them."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    id_type = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-    end = np.array([end_id], id_type).tobytes()
-
-    def ids_of(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, id_type).tobytes()
-
-    encode = PieceEncoder(_SPACED_WORD, ids_of).encode if _encodes_words_separately(tokenizer) else ids_of
-    return lambda text: encode(text) + end, id_type
-
-
-def _encodes_words_separately(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words in turn, so that the library need see a word only once."""
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )
+def _encoder(definition: str, end_id: int) -> LibraryEncoder:
+    """A Python worker outlives its task, and so do the words that its encoder remembers."""
+    return LibraryEncoder(definition, end_id)

@@ -8,10 +8,13 @@ from itertools import accumulate
 import numpy as np
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from ledgerhouse.llm import queries
+from ledgerhouse.llm.library_encoder import LibraryEncoder
 from ledgerhouse.llm.pieces import tokenizer_file
 from ledgerhouse.llm.seekable import CorruptFile, SeekableReader, SeekableWriter
 from ledgerhouse.llm.token_files import read_token_files, write_token_files
@@ -27,6 +30,11 @@ def library(name):
     return tokenizer
 
 
+@cache
+def forgetful_encoder():
+    return LibraryEncoder(library(queries.TOKENIZER_FILE).to_str(), end_id=2, capacity=50)
+
+
 def ids_of(text, name=queries.TOKENIZER_FILE, end_id=2):
     return np.array([*library(name).encode(text or "", add_special_tokens=False).ids, end_id], "<u4")
 
@@ -50,6 +58,13 @@ def test_files_hold_the_ids_of_the_library_in_document_order(spark, any_corpus):
     assert order == sorted(order)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text(" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000'sdAé中あ7.,!-\x00", max_size=30), max_size=4))
+def test_remembering_and_forgetting_words_gives_the_ids_of_the_whole_texts(texts):
+    expected = [ids_of(text).astype("<u2").tobytes() for text in texts]
+    assert forgetful_encoder().encode([text.encode() for text in texts]) == expected
+
+
 def test_offsets_run_on_across_many_shards(any_slicing, tmp_path):
     texts = [prose(seed, 30) for seed in range(120)]
     documents = documents_of(any_slicing, texts).repartition(5)
