@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from xxhash import xxh64_intdigest
+
 # Kinds of element, as the HTML standard defines them.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -180,11 +183,10 @@ class _Reader(HTMLParser):
 
 
 def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    names: set[str] = set()
+    names: tuple[str, ...] = ()
     hidden = parent.hidden or tag in NO_PROSE
     if attributes:
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        names = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", labels)) if word.isalpha()}
+        names = _names(attributes.get("class"), attributes.get("id"), attributes.get("role"))
         hidden |= "hidden" in attributes or bool(_NOT_SHOWN.search(attributes.get("style") or ""))
     centrality = 2 if tag == "article" else int(tag == "main" or attributes.get("role") == "main")
     # Inside an article, a header holds the headline.
@@ -194,10 +196,17 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) ->
     return _Element(
         tag,
         parent,
-        slot=hash((parent.slot, tag, *sorted(names))) if frames_text else parent.slot,
+        slot=xxh64_intdigest(" ".join((tag, *names)).encode(), parent.slot) >> 1 if frames_text else parent.slot,
         hidden=hidden,
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         centrality=max(parent.centrality, centrality),
         furniture=marked and frames_text,
         holds_headline=tag in ("h1", "main"),
     )
+
+
+@lru_cache(maxsize=1024)
+def _names(*labels: str | None) -> tuple[str, ...]:
+    """The distinct words of an element's labels, sorted."""
+    words = _NAME_WORD.findall(_QUALIFIER.sub("", " ".join(filter(None, labels))))
+    return tuple(sorted({word.lower() for word in words if word.isalpha()}))

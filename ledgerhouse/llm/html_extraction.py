@@ -8,50 +8,38 @@ page, so blocks that the markup itself sets apart from the article are removed a
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import count
-from typing import NamedTuple
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ledgerhouse.functions.columns import summarize
+from ledgerhouse.functions.columns import derive, summarize, union_all
 from ledgerhouse.llm.documents import readable_text
-from ledgerhouse.llm.html_blocks import Block, Page, read_page
-from ledgerhouse.llm.suffix_array import shared_by
-from ledgerhouse.llm.tasks import ship_package
+from ledgerhouse.llm.html_template import (
+    Boilerplate,
+    Cover,
+    Extract,
+    Layout,
+    PackedPage,
+    PageGroup,
+    Tally,
+    extract_host,
+)
+from ledgerhouse.llm.tasks import Columns, map_slices, ship_package
 from ledgerhouse.llm.urls import url_host
 from ledgerhouse.operators.joins import broadcast_if_small
+from ledgerhouse.session import materialize, shuffle_partitions
 
 _RESULT = "page_id long, url string, text string, repeated_words long, marked_words long"
+_PACKED = "host long, part long, page_id long, url string, content long, counts boolean, tokens binary, blocks binary"
+_COUNTS = "substring long, pages long"
+_GROUP = ["host", "part"]
 
-
-@dataclass(frozen=True)
-class Boilerplate:
-    """When a block is part of the template.
-
-    It must be covered: at least half of its words lie in substrings of ``min_tokens`` tags and
-    words that another page has too. Articles also get copied and quoted, so that is not enough.
-    Either ``share`` of all words in its slot of the layout are covered, as in menus and rotating
-    adverts; or it recurs on that share of the pages and on ``min_pages`` at least. Inside a marked
-    article only the latter counts.
-    """
-
-    min_tokens: int = 6
-    share: float = 0.6
-    min_pages: int = 5
-
-
-class Extract(NamedTuple):
-    """A page's main text, and how many words went because the host repeats them or else because of their markup."""
-
-    text: str
-    repeated_words: int
-    marked_words: int
+# One task hands what is known about a host to at most this many of its groups.
+_FAN_OUT = 1024
 
 
 def extract_main_text(
@@ -63,85 +51,179 @@ def extract_main_text(
     Null or empty html gives an empty text. A page without a host is compared with no other. Copies
     of a page count once and all get its text. Null ids pass through and an empty table stays empty.
 
-    A host beyond ``group_pages`` or ``group_bytes`` is dealt by hash into groups of about that size,
-    each with its own suffix array. Every page is in one, and as the criteria are shares, a template
-    shows in each random group as it does in the whole host. The html is shuffled once.
+    A host beyond ``group_pages`` or ``group_bytes`` is dealt into groups of about that size. Repeats
+    are still counted over the whole host, so the two sizes change no result. Pages are shuffled once,
+    unless the large hosts or their copied pages are too many to broadcast.
     """
     ship_package(pages.sparkSession)
-    hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), readable_text("html"))
-    hosted = hosted.withColumn("host", F.nullif(F.xxhash64(url_host(F.col("url"))), F.xxhash64(F.lit(""))))
-    needed = f"ceil(greatest(count(*) / {group_pages}, sum(octet_length(html)) / {group_bytes}))"
-    large_hosts = broadcast_if_small(summarize(hosted, ["host"], groups=needed).where("groups > 1"))
-    sized = hosted.join(large_hosts.withColumnRenamed("host", "large"), F.expr("host <=> large"), "left")
-    dealt = sized.select(*hosted.columns, F.expr("pmod(xxhash64(page_id, url, html), coalesce(groups, 1)) AS part"))
-
-    def extract_group(group: pa.Table) -> pa.Table:
-        sources = group["html"].to_pylist()
-        if group["host"].null_count:
-            extracts = [extract_host([html], boilerplate)[0] for html in sources]
-        else:
-            extracts = extract_host(sources, boilerplate)
-        columns = [group["page_id"], group["url"], *map(list, zip(*extracts))]
+    hosted = derive(
+        pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), readable_text("html")),
+        host=F.nullif(F.xxhash64(url_host(F.col("url"))), F.xxhash64(F.lit(""))),
+        content="xxhash64(html)",
+        address="xxhash64(page_id, url)",
+    )
+    measures = {"copies": "count(*)", "bytes": "sum(octet_length(html))", "original": "min(address)"}
+    contents = materialize(summarize(hosted, ["host", "content"], **measures))
+    needed = f"ceil(greatest(sum(copies) / {group_pages}, sum(bytes) / {group_bytes}))"
+    sizes = summarize(contents.where("host IS NOT NULL"), ["host"], groups=needed, host_pages="count(*)")
+    large_hosts = broadcast_if_small(sizes.where("groups > 1"))
+
+    small = hosted.where("host IS NOT NULL").join(large_hosts, "host", "left_anti")
+    results = [_extract_alone(hosted.where("host IS NULL"), boilerplate), _extract_whole_hosts(small, boilerplate)]
+    if not large_hosts.isEmpty():
+        copied = contents.where("copies > 1").join(large_hosts, "host").select("host", "content", "original")
+        dealt = derive(
+            hosted.join(large_hosts, "host").join(broadcast_if_small(copied), ["host", "content"], "left"),
+            part="pmod(xxhash64(address, content), groups)",
+            counts="original IS NULL OR original = address",
+        )
+        results.append(_SplitHosts(dealt, sizes.where("groups > 1"), boilerplate).extract())
+    return union_all(results)
+
+
+def _extract_alone(pages: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    def extract_slice(batch: pa.RecordBatch) -> Columns:
+        extracts = (extract_host([html], boilerplate)[0] for html in batch["html"].to_pylist())
+        return batch["page_id"], batch["url"], *zip(*extracts)
+
+    return map_slices(pages.select("page_id", "url", "html"), "html", extract_slice, _RESULT)
+
+
+def _extract_whole_hosts(pages: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    def extract_pages(host: pa.Table) -> pa.Table:
+        extracts = extract_host(host["html"].to_pylist(), boilerplate)
+        columns = [host["page_id"], host["url"], *map(list, zip(*extracts))]
         return pa.table(columns, ["page_id", "url", *Extract._fields])
 
-    return dealt.repartition("host", "part").groupBy("host", "part").applyInArrow(extract_group, _RESULT)
-
-
-def extract_host(sources: Sequence[str], boilerplate: Boilerplate = Boilerplate()) -> list[Extract]:
-    """Extract one or more pages of a host, each in the light of the others."""
-    numbers: dict[str, int] = defaultdict(count().__next__)
-    distinct: dict[tuple, Page] = {}
-    identities = []
-    for page in map(read_page, sources):
-        stream = np.fromiter(map(numbers.__getitem__, page.tokens), np.int32, len(page.tokens))
-        identities.append((stream.tobytes(), *page.blocks))
-        distinct.setdefault(identities[-1], page)
+    return pages.select("host", "page_id", "url", "html").groupBy("host").applyInArrow(extract_pages, _RESULT)
 
-    pages = list(distinct.values())
-    sharing = shared_by([np.frombuffer(identity[0], np.int32) for identity in distinct], boilerplate.min_tokens)
-    supports = [{block: _support(shared, block) for block in page.blocks} for page, shared in zip(pages, sharing)]
-    extracts = dict(zip(distinct, map(_extract, pages, _template_blocks(supports, boilerplate))))
-    return [extracts[identity] for identity in identities]
 
+class _SplitHosts:
+    """:func:`extract_host` for hosts that are dealt into groups, in four passes over one shuffle of the read pages.
 
-def _support(shared: np.ndarray, block: Block) -> int:
-    """The number of pages that share at least half of a block's words."""
-    return int(np.sort(shared[block.start : block.stop])[_size(block) // 2])
-
-
-def _template_blocks(supports: list[dict[Block, int]], boilerplate: Boilerplate) -> list[set[Block]]:
-    everywhere = max(boilerplate.min_pages, boilerplate.share * len(supports))
-    slot_words, covered_words = Counter(), Counter()
-    content_words = recurring_words = 0
-    for block, pages in (item for support in supports for item in support.items()):
-        slot_words[block.slot] += _size(block)
-        covered_words[block.slot] += _size(block) * (pages > 1)
-        if block.in_article:
-            content_words += _size(block)
-            recurring_words += _size(block) * (pages >= everywhere)
-    repeated_slots = {slot for slot, words in slot_words.items() if covered_words[slot] >= boilerplate.share * words}
-
-    # Where even the bulk of the text recurs, the pages are versions of one article and not fillings of one template.
-    articles_are_copies = 2 * recurring_words > content_words
-    if len(repeated_slots) == len(slot_words):
-        copied_slots = {slot for slot, _ in slot_words.most_common(1)}
-    else:
-        copied_slots = set()
-
-    def is_template(block: Block, pages: int) -> bool:
-        if block.in_article:
-            return pages >= everywhere and not articles_are_copies
-        return block.slot not in copied_slots and (pages >= everywhere or (pages > 1 and block.slot in repeated_slots))
-
-    return [{block for block, pages in support.items() if is_template(block, pages)} for support in supports]
-
-
-def _extract(page: Page, template: set[Block]) -> Extract:
-    unique = [block for block in page.blocks if block not in template]
-    lines = [" ".join(page.tokens[block.start : block.stop]) for block in unique if not block.is_furniture]
-    marked = [block for block in unique if block.is_furniture]
-    return Extract("\n".join(lines), sum(map(_size, template)), sum(map(_size, marked)))
-
+    1. Each group's suffix array reports the substrings on half the share of pages that makes a repeat.
+       What goes unreported adds up to less than that half, so each of the host's repeats is reported for
+       more than the other half. Only ``2 / repeat_share`` average pages' worth of substrings can be,
+       however large the host is (after Cao and Wang, "Efficient Top-K Query Calculation", 2004).
+    2. All groups count these candidates, which gives their exact numbers of pages.
+    3. All groups tally the covered words of each slot.
+    4. All groups remove what the host's totals show to be its template.
+    """
 
-def _size(block: Block) -> int:
-    return block.stop - block.start
+    def __init__(self, dealt: DataFrame, hosts: DataFrame, boilerplate: Boilerplate):
+        def read_slice(batch: pa.RecordBatch) -> Columns:
+            return *batch.columns[:-1], *zip(*map(PackedPage.read, batch["html"].to_pylist()))
+
+        self._hosts, self._rules, self._tasks = hosts, boilerplate, shuffle_partitions(dealt.sparkSession)
+        sources = dealt.select(*_GROUP, "page_id", "url", "content", "counts", "html")
+        self._pages = map_slices(sources, "html", read_slice, _PACKED).repartition(self._tasks, *_GROUP)
+
+    def extract(self) -> DataFrame:
+        rules, repeats = self._rules, self._repeats()
+
+        def remove_template(rows: pa.Table, known: dict) -> Columns:
+            group = PageGroup(_packed(rows), rules)
+            extracts = group.extract(_cover(group, known), Layout(*map(known.get, Layout._fields)))
+            return rows["page_id"], rows["url"], *map(list, zip(*extracts))
+
+        # A group without any block has no tally.
+        laid_out = derive(
+            repeats.join(self._layouts(repeats), _GROUP, "left"),
+            repeated_slots="coalesce(repeated_slots, array())",
+            spared_slots="coalesce(spared_slots, array())",
+        )
+        return self._each_group(laid_out, remove_template, _RESULT).drop(*_GROUP, "host_pages")
+
+    def _repeats(self) -> DataFrame:
+        """For each group, its host's repeated substrings with their numbers of pages."""
+        share = self._rules.repeat_share
+
+        def count(group: PageGroup, known: dict) -> Columns:
+            return known["substrings"], group.count(known["substrings"])
+
+        reported = self._survey(self._to_groups(self._hosts), lambda group, _: group.frequent(share / 2), _COUNTS)
+        return self._reaching(self._survey(self._reaching(reported, share / 2), count, _COUNTS), share)
+
+    def _layouts(self, repeats: DataFrame) -> DataFrame:
+        """The fields of :class:`Layout` for each group, which learns only about its own slots."""
+        rules = self._rules
+
+        def tally(rows: pa.Table, known: dict) -> Columns:
+            group = PageGroup(_packed(rows), rules)
+            return group.tally(_cover(group, known), _originals(rows))
+
+        tallies = _computed_once(self._each_group(repeats, tally, ", ".join(f"{name} long" for name in Tally._fields)))
+        slots = summarize(tallies, ["host", "slot"], **{name: f"sum({name})" for name in Tally._fields[1:]})
+        slots = derive(slots, repeats=f"repeated >= {rules.share}D * words")
+        hosts = summarize(
+            slots,
+            ["host"],
+            spared_slots="if(every(repeats), array(max(struct(words, slot)).slot), array())",
+            spares_articles="2 * sum(ubiquitous) > sum(in_articles)",
+        )
+        judged = tallies.select(*_GROUP, "slot").join(slots.select("host", "slot", "repeats"), ["host", "slot"])
+        return summarize(judged, _GROUP, repeated_slots="collect_list(if(repeats, slot, NULL))").join(hosts, "host")
+
+    def _reaching(self, counts: DataFrame, share: float) -> DataFrame:
+        """For each group, the ``substrings`` counted on this share of its host's pages, and their ``pages``."""
+        totals = summarize(counts, ["host", "substring"], pages="sum(pages)", host_pages="max(host_pages)")
+        enough = totals.where(f"pages >= {share}D * host_pages")
+        lists = summarize(enough, ["host"], found="collect_list(struct(substring, pages))")
+        known = derive(
+            self._hosts.join(lists, "host", "left"),
+            substrings="coalesce(found.substring, array())",
+            pages="coalesce(found.pages, array())",
+        )
+        return self._to_groups(known.drop("found"))
+
+    def _to_groups(self, hosts: DataFrame) -> DataFrame:
+        relays = derive(hosts, relay=f"explode(sequence(0, groups - 1, {_FAN_OUT}))")
+        parts = f"explode(sequence(relay, least(relay + {_FAN_OUT}, groups) - 1))"
+        return derive(relays.repartition(self._tasks, "host", "relay"), part=parts).drop("relay")
+
+    def _survey(self, known: DataFrame, measure: Callable[[PageGroup, dict], Columns], schema: str) -> DataFrame:
+        """Measure each group without its copies, so that every distinct page is in exactly one measurement."""
+        rules = self._rules
+
+        def measure_originals(rows: pa.Table, known: dict) -> Columns:
+            originals = _originals(rows)
+            return measure(PageGroup(_packed(rows.take(originals)), rules), known) if originals else ()
+
+        return self._each_group(known, measure_originals, schema)
+
+    def _each_group(self, known: DataFrame, function: Callable[[pa.Table, dict], Columns], schema: str) -> DataFrame:
+        """Apply ``function`` to each group's pages and its one row of ``known``."""
+        labels = [*_GROUP, "host_pages"]
+        fields = StructType.fromDDL(", ".join([*(f"{name} long" for name in labels), schema]))
+        layout = to_arrow_schema(fields)
+
+        def apply(rows: pa.Table, about: pa.Table) -> pa.Table:
+            (facts,) = about.to_pylist()
+            if len(rows) and (columns := function(rows, facts)):
+                labelling = [pa.repeat(facts[name], len(columns[0])) for name in labels]
+                return pa.table([*labelling, *columns], schema=layout)
+            return layout.empty_table()
+
+        # Both sides descend from the same pages; naming their columns anew keeps them apart.
+        pages, known = (side.toDF(*side.columns).groupBy(*_GROUP) for side in (self._pages, known))
+        return pages.cogroup(known).applyInArrow(apply, fields)
+
+
+def _computed_once(numbers: DataFrame) -> DataFrame:
+    """Shuffle each row as one array. No reader can then prune or filter below that shuffle, so all of them share it."""
+    rows = numbers.select(F.array(*numbers.columns).alias("row")).repartition("row")
+    return rows.selectExpr(*(f"coalesce(row[{at}], 0) AS {name}" for at, name in enumerate(numbers.columns)))
+
+
+def _originals(rows: pa.Table) -> list[int]:
+    """The positions of the rows that stand for all copies of their page. A repeated row does so once."""
+    marked = enumerate(zip(rows["content"].to_pylist(), rows["counts"].to_pylist()))
+    return list({content: at for at, (content, counts) in marked if counts}.values())
+
+
+def _packed(rows: pa.Table) -> list[PackedPage]:
+    return list(map(PackedPage, rows["tokens"].to_pylist(), rows["blocks"].to_pylist()))
+
+
+def _cover(group: PageGroup, known: dict) -> Cover:
+    return group.cover(group.sharing_given(known["substrings"], known["pages"]), known["host_pages"])

@@ -37,23 +37,20 @@ def common_prefixes(tokens: np.ndarray, order: np.ndarray, limit: int) -> np.nda
     return lengths
 
 
-def shared_by(streams: Sequence[np.ndarray], min_length: int) -> list[np.ndarray]:
-    """For each token of each stream, the most streams that share a substring of ``min_length`` or more around it.
+def shared_from(streams: Sequence[np.ndarray], length: int) -> np.ndarray:
+    """For each token of the streams in turn, how many streams have the substring of ``length`` that starts there.
 
-    Tokens are non-negative. A token that is in no shared substring gets 1, also if its own stream repeats it.
+    Tokens are non-negative. A substring that no other stream has gets 1, also if its own stream
+    repeats it, and so does a token too near the end of its stream.
     """
     sizes = np.array([len(stream) + 1 for stream in streams])
     tokens = np.concatenate([np.append(stream, -1 - number) for number, stream in enumerate(streams)])
     order = suffix_array(tokens)
 
     # Suffixes that start with the same substring form a run, which is then counted once per stream.
-    runs = np.cumsum(common_prefixes(tokens, order, min_length) < min_length)
+    runs = np.cumsum(common_prefixes(tokens, order, length) < length)
     visits = np.sort(runs * len(streams) + np.arange(len(streams)).repeat(sizes)[order])
     distinct = visits[np.append(True, visits[1:] != visits[:-1])]
-    from_here = np.empty(len(tokens), np.int32)
-    from_here[order] = np.bincount(distinct // len(streams))[runs]
-
-    around = from_here.copy()
-    for offset in range(1, min_length):
-        np.maximum(around[offset:], from_here[:-offset], out=around[offset:])
-    return [stream[:-1] for stream in np.split(around, np.cumsum(sizes)[:-1])]
+    sharing = np.empty(len(tokens), np.int64)
+    sharing[order] = np.bincount(distinct // len(streams))[runs]
+    return sharing[tokens >= 0]

@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerhouse.llm import queries
-from ledgerhouse.llm.html_extraction import extract_host, extract_main_text
-from ledgerhouse.llm.suffix_array import shared_by, suffix_array
+from ledgerhouse.llm.html_extraction import extract_main_text
+from ledgerhouse.llm.html_template import extract_host
+from ledgerhouse.llm.suffix_array import shared_from, suffix_array
 from tests.comparing import bag
 from tests.llm.corpora import page_table, prose, stored_rows
 
@@ -41,12 +42,8 @@ def test_suffixes_are_sorted(tokens):
 def test_sharing_matches_brute_force(streams, length):
     windows = [[tuple(stream[at : at + length]) for at in range(len(stream) - length + 1)] for stream in streams]
     holders = Counter(window for own in windows for window in set(own))
-    expected = [
-        [max([1, *(holders[window] for window in own[max(at - length + 1, 0) : at + 1])]) for at in range(len(stream))]
-        for stream, own in zip(streams, windows)
-    ]
-    sharing = shared_by([np.array(stream, np.int32) for stream in streams], length)
-    assert [counts.tolist() for counts in sharing] == expected
+    expected = [holders[tuple(stream[at : at + length])] or 1 for stream in streams for at in range(len(stream))]
+    assert shared_from([np.array(stream, np.int64) for stream in streams], length).tolist() == expected
 
 
 @pytest.mark.parametrize("size", ["medium", "large"])
@@ -81,6 +78,40 @@ def test_repetition_alone_removes_a_template_also_from_a_host_that_is_split(spar
     assert bag(extracts, "page_id", "text", "marked_words") == {(at, text, 0): 1 for at, text in enumerate(articles)}
 
 
+@pytest.mark.parametrize("group_pages", [3, 150])
+def test_a_host_gives_the_same_however_it_is_split(spark, group_pages):
+    def with_advert(number, advert):
+        return unmarked_page(number, prose(number, 40)) + f"<div class=v>{prose(5_000 + advert, 12)}</div>"
+
+    hosts = {
+        "pairs": [with_advert(at, at // 2) for at in range(40)],
+        "just-repeated": [with_advert(at, at // 6) for at in range(300)],
+        "just-too-rare": [with_advert(at, at // 5) for at in range(300)],
+        "mostly-copies": [unmarked_page(0, prose(0))] * 200 + [unmarked_page(at, prose(at)) for at in range(1, 9)],
+        "versions": [f"<div class=a>{prose(1, 10)}</div><p>{prose(0)} version {at}" for at in range(12)],
+        "marked-versions": [f"<nav>Menu</nav><article><p>{prose(0)}<p>version {at}" for at in range(12)],
+        "no-words": ["", "<p>", "<br>", "<hr>"] * 3,
+    }
+    rows, expected = [], Counter()
+    for host, sources in hosts.items():
+        for at, (source, extract) in enumerate(zip(sources, extract_host(sources))):
+            times = 2 if at == 1 else 1
+            rows += [(at, f"http://{host}.test/", source)] * times
+            expected[(at, f"http://{host}.test/", *extract)] = times
+    assert bag(extract_main_text(spark.createDataFrame(page_table(rows)), group_pages=group_pages)) == expected
+
+    advert = prose(5_000, 12)
+    assert [advert in texts_of(hosts[host])[0] for host in list(hosts)[:3]] == [False, False, True]
+
+
+def test_the_pages_of_a_split_host_are_read_once_for_all_passes(spark):
+    rows = [(at, "http://big.test/", unmarked_page(at, prose(at))) for at in range(40)]
+    extracts = extract_main_text(spark.createDataFrame(page_table(rows)), group_pages=10)
+    extracts.collect()
+    executed = extracts._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    assert (executed.count("MapInArrow run(host"), executed.count("FlatMapCoGroupsInArrow")) == (1, 4)
+
+
 def test_hosts_are_no_evidence_for_each_other(spark):
     urls = ["http://a.test", "http://b.test", None, None]
     rows = [(at, url, unmarked_page(0, prose(at))) for at, url in enumerate(urls)]
