@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # Longer pieces rarely come again, and longer texts are matched in portions to bound the memory.
@@ -13,6 +18,10 @@ LONGEST_REMEMBERED = 64
 _PORTION = 1 << 18
 
 
+class _RecentCharacter(Exception):
+    """A piece has one of :func:`_recent_characters`, so it may have been cut in the wrong place."""
+
+
 class PieceEncoder(dict[str, bytes]):
     """Encodes each match of ``pattern`` separately. Remembers up to ``capacity`` pieces, then starts afresh."""
 
@@ -25,12 +34,17 @@ class PieceEncoder(dict[str, bytes]):
         self._capacity = capacity
 
     def encode(self, text: str) -> bytes:
-        if len(text) <= _PORTION:
-            return b"".join(map(self.__getitem__, self._pattern.findall(text, concurrent=False)))
-        encoded = (self[match[0]] for match in self._pattern.finditer(text))
-        return b"".join(map(b"".join, iter(lambda: list(islice(encoded, _PORTION)), [])))
+        try:
+            if len(text) <= _PORTION:
+                return b"".join(map(self.__getitem__, self._pattern.findall(text, concurrent=False)))
+            return _joined(self[match[0]] for match in self._pattern.finditer(text))
+        except _RecentCharacter:
+            matches = self._pattern.finditer(text.translate(_recent_characters()))
+            return _joined(self._encode_piece(text[match.start() : match.end()]) for match in matches)
 
     def __missing__(self, piece: str) -> bytes:
+        if not piece.isascii() and piece != piece.translate(_recent_characters()):
+            raise _RecentCharacter
         ids = self._encode_piece(piece)
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= self._capacity:
@@ -42,3 +56,19 @@ class PieceEncoder(dict[str, bytes]):
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, or else in the one that the variable ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _joined(encoded: Iterator[bytes]) -> bytes:
+    return b"".join(map(b"".join, iter(lambda: list(islice(encoded, _PORTION)), [])))
+
+
+@cache
+def _recent_characters() -> dict[int, str]:
+    """A symbol to stand in for each letter and digit that ``regex`` knows from a later Unicode than Arrow's.
+
+    Arrow has the same Unicode version as tiktoken, to which these characters are unassigned.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    characters = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    recent = characters.filter(pc.invert(pc.utf8_is_alnum(characters)))
+    return dict.fromkeys(map(ord, recent.to_pylist()), "\N{REPLACEMENT CHARACTER}")

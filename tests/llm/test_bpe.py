@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,6 +74,18 @@ def test_runs_of_random_tokens_encode_as_in_tiktoken(name):
         assert unpacked(encoder(name).encode(text)) == library(name).encode_ordinary(text)
 
 
+def test_every_letter_and_digit_is_split_as_in_tiktoken():
+    # Only after a letter or a digit does the apostrophe go with the s, which this one merge shows.
+    ranks = BYTES | {b"'s": 256}
+    transducer = Transducer(ranks)
+    own = PieceEncoder(bpe.GPT2_PATTERN, lambda piece: transducer.encode(piece.encode()))
+    public = tiktoken.Encoding("bytes", pat_str=bpe.GPT2_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    for start in range(0, len(characters), 500):
+        text = "".join(f"{character}'s " for character in characters[start : start + 500])
+        assert unpacked(own.encode(text)) == public.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("seed", range(25))
 def test_every_short_text_encodes_as_by_merging_one_pair_at_a_time(seed):
     chance, ranks = random.Random(seed), dict(BYTES)
