@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from xxhash import xxh64_intdigest
 
 from ledgerhouse.llm.html_blocks import Block, read_page
@@ -43,7 +44,7 @@ class Boilerplate:
 
 
 class PackedPage(NamedTuple):
-    """A page's tokens, one to a line, and its blocks as an array of records."""
+    """A page's tokens, one to a line and compressed, and its blocks as an array of records."""
 
     tokens: bytes
     blocks: bytes
@@ -51,7 +52,8 @@ class PackedPage(NamedTuple):
     @classmethod
     def read(cls, html: str) -> PackedPage:
         page = read_page(html)
-        return cls("\n".join(page.tokens).encode(), np.array(page.blocks, _BLOCK).tobytes())
+        lines = "\n".join(page.tokens) + "\n"
+        return cls(zstandard.compress(lines.encode(), level=1), np.array(page.blocks, _BLOCK).tobytes())
 
 
 class Cover(NamedTuple):
@@ -96,9 +98,11 @@ class PageGroup:
 
     def __init__(self, pages: Sequence[PackedPage], boilerplate: Boilerplate):
         self._rules, self._count = boilerplate, len(pages)
-        self._tokens = b"\n".join(page.tokens for page in pages).split(b"\n")
-        self._hashes = np.fromiter(map(xxh64_intdigest, self._tokens), np.uint64, len(self._tokens))
-        self._edges = np.cumsum([0, *(page.tokens.count(b"\n") + 1 for page in pages)])
+        streams = list(map(zstandard.ZstdDecompressor().decompress, (page.tokens for page in pages)))
+        self._stream = b"".join(streams)
+        self._offsets = np.append(0, np.flatnonzero(np.frombuffer(self._stream, np.uint8) == ord("\n")) + 1)
+        self._hashes = _hash_tokens(self._stream, self._offsets)
+        self._edges = np.searchsorted(self._offsets, np.cumsum([0, *map(len, streams)]))
         self._token_pages = np.arange(self._count).repeat(np.diff(self._edges))
         self._blocks = np.frombuffer(b"".join(page.blocks for page in pages), _BLOCK)
         self._block_pages = np.arange(self._count).repeat([len(page.blocks) // _BLOCK.itemsize for page in pages])
@@ -148,9 +152,9 @@ class PageGroup:
             recurs & ~np.isin(slots, layout.spared_slots),
         )
         lines: list[list[bytes]] = [[] for _ in range(self._count)]
-        places = np.column_stack([self._block_pages, self._starts, self._stops])
+        places = np.column_stack([self._block_pages, self._offsets[self._starts], self._offsets[self._stops]])
         for page, start, stop in places[~template & ~furniture].tolist():
-            lines[page].append(b" ".join(self._tokens[start:stop]))
+            lines[page].append(self._stream[start : stop - 1].replace(b"\n", b" "))
         texts = (b"\n".join(page).decode() for page in lines)
         removed = (self._words(kind, self._block_pages, self._count) for kind in (template, furniture & ~template))
         return list(map(Extract, texts, *(words.tolist() for words in removed)))
@@ -195,3 +199,11 @@ def extract_host(sources: Sequence[str], boilerplate: Boilerplate = Boilerplate(
     layout = Layout(tally.slot[repeats], largest if repeats.all() else [], spares_articles)
     extracts = dict(zip(distinct, group.extract(cover, layout)))
     return [extracts[html] for html in sources]
+
+
+def _hash_tokens(stream: bytes, offsets: np.ndarray) -> np.ndarray:
+    """Each distinct token is hashed once."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(stream)]
+    numbered = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))[numbered.indices.to_numpy()]
