@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerhouse.functions.columns import derive, summarize
-from ledgerhouse.operators.joins import join_null_safe
+from ledgerhouse.operators.slicing import plan_slices
 from ledgerhouse.session import materialize
 
 # Each surprise and the trait of a transaction that it is about.
@@ -31,7 +31,8 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
         day_part=f"hour(transaction_timestamp) DIV {HOURS_PER_DAY_PART}",
         size="CAST(ln(1 + amount_uah) AS DECIMAL(8,6))",
     )
-    compared = join_null_safe(described, materialize(_habits(described)), _HABIT, "left")
+    slicing = plan_slices(described, _HABIT, ["transaction_id"])
+    compared = slicing.join_groups(described, materialize(_habits(described)), "left")
     # A transaction is taken out of its account's figures, or an outlier would excuse itself.
     others = derive(compared, others="nullif(sized - 1, 0)", sizes="sizes - size", squares="squares - size * size")
     variance = f"(squares - sizes * sizes / others + {PRIOR_VARIANCE * PRIOR_ROWS}) / (others - 1 + {PRIOR_ROWS})"

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from ledgerhouse.functions.columns import derive, named, summarize
 from ledgerhouse.functions.rules import COMPLETED, DEBIT
 from ledgerhouse.operators.joins import FactRows, totals
-from ledgerhouse.session import materialize
+from ledgerhouse.session import materialize, shuffle_partitions
 from ledgerhouse.sources.table import Table
 
 
@@ -49,7 +49,10 @@ def _assign(counts: DataFrame, clusters: int, seed: int) -> DataFrame:
     # Spark's k-means fails unless there are two different points.
     if profiles.select("features").distinct().limit(2).count() < 2:
         return derive(profiles, cluster_id="0").drop("features")
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", initSteps=5, tol=1e-3).fit(profiles)
+    # The first centres are drawn by position, so a seed repeats a run only if the rows keep their places.
+    placed = profiles.repartition(shuffle_partitions(counts.sparkSession), "customer_id")
+    k_means = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", initSteps=5, tol=1e-3)
+    model = k_means.fit(placed.sortWithinPartitions("customer_id"))
     return model.transform(profiles).drop("features")
 
 

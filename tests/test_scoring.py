@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive
+from ledgerhouse.operators.slicing import SLICE
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.scoring import (
     anomalies,
@@ -26,7 +27,8 @@ from ledgerhouse.scoring.spend_clusters import spend_clusters
 from ledgerhouse.session import map_concurrently
 from ledgerhouse.sources.table import Table
 from tests.banks import frame, raw_bank, records, write_bank
-from tests.comparing import assert_same_rows, bag, defined
+from tests.comparing import assert_same_rows, bag, defined, plan_of
+from tests.conftest import slicing_early
 
 on_every_bank = pytest.mark.parametrize("bank", ["large", "awkward", "empty"])
 
@@ -157,6 +159,17 @@ def test_groups_that_differ_only_in_rare_categories_get_their_own_clusters(spark
     assert len({row.cluster_id for row in members}) == 5
 
 
+def test_clusters_do_not_depend_on_the_order_of_the_rows(spark):
+    drawn = np.random.default_rng(0).integers([200, 8], size=(2_000, 2)).tolist()
+    debits = [(f"C{customer}", f"kind {kind}", "Completed", -1) for customer, kind in drawn]
+    columns = ["customer_id", "merchant_category", "status", "amount"]
+    forwards, backwards = (
+        bag(spend_clusters(spark.createDataFrame(rows, columns), Table.temporary(spark)), "customer_id", "cluster_id")
+        for rows in (debits, debits[::-1])
+    )
+    assert forwards == backwards
+
+
 def test_churn_is_labelled_on_the_boundary_days_and_sees_all_history(spark, tmp_path):
     cutoff = date(2024, 10, 1)
     days_from_cutoff = {"lapsed": [-91, 0], "just in": [-90, 89], "just gone": [-3000, -1, 90], "same day": [-5, 0]}
@@ -230,6 +243,17 @@ def test_each_kind_of_departure_is_named(spark):
     }
 
 
+def test_a_hot_habit_is_spread_over_slices_and_scores_the_same(spark):
+    payments = ((f"T{number}", "A1", -1 - number % 9, "POS" if number % 50 else "ATM") for number in range(200))
+    rows = records("transaction_id account_id amount channel", *payments)
+    whole, sliced = (
+        anomalies.transaction_anomaly_scores(Staging(raw_bank(session, transactions=rows)).valued_transactions)
+        for session in (spark, slicing_early(spark))
+    )
+    assert SLICE in plan_of(sliced) and SLICE not in plan_of(whole)
+    assert bag(sliced) == bag(whole)
+
+
 def test_forecast_counts_idle_days_as_zero(spark):
     days = ["2024-10-03", "2024-10-04", "2024-10-31", "2024-11-01", "2024-11-28", "2024-11-28", "2024-11-29", None]
     rows = records(
