@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from ledgerhouse.functions.columns import derive, summarize, union_all
 from ledgerhouse.llm.documents import readable_text
 from ledgerhouse.llm.html_template import (
+    REPEAT_PAGES,
     Boilerplate,
     Cover,
     Extract,
@@ -35,7 +37,7 @@ from ledgerhouse.session import materialize, shuffle_partitions
 
 _RESULT = "page_id long, url string, text string, repeated_words long, marked_words long"
 _PACKED = "host long, part long, page_id long, url string, content long, counts boolean, tokens binary, blocks binary"
-_COUNTS = "substring long, pages long"
+_COUNTS = "substrings array<long>, pages array<long>"
 _GROUP = ["host", "part"]
 
 # One task hands what is known about a host to at most this many of its groups.
@@ -53,7 +55,8 @@ def extract_main_text(
 
     A host beyond ``group_pages`` or ``group_bytes`` is dealt into groups of about that size. Repeats
     are still counted over the whole host, so the two sizes change no result. Pages are shuffled once,
-    unless the large hosts or their copied pages are too many to broadcast.
+    unless the large hosts or their copied pages are too many to broadcast. So is a hash of each
+    distinct substring of each group.
     """
     ship_package(pages.sparkSession)
     hosted = derive(
@@ -65,7 +68,10 @@ def extract_main_text(
     measures = {"copies": "count(*)", "bytes": "sum(octet_length(html))", "original": "min(address)"}
     contents = materialize(summarize(hosted, ["host", "content"], **measures))
     needed = f"ceil(greatest(sum(copies) / {group_pages}, sum(bytes) / {group_bytes}))"
-    sizes = summarize(contents.where("host IS NOT NULL"), ["host"], groups=needed, host_pages="count(*)")
+    buckets = f"greatest(ceil(sum(bytes) / {group_bytes}), 1)"
+    sizes = summarize(
+        contents.where("host IS NOT NULL"), ["host"], groups=needed, buckets=buckets, host_pages="count(*)"
+    )
     large_hosts = broadcast_if_small(sizes.where("groups > 1"))
 
     small = hosted.where("host IS NOT NULL").join(large_hosts, "host", "left_anti")
@@ -99,15 +105,13 @@ def _extract_whole_hosts(pages: DataFrame, boilerplate: Boilerplate) -> DataFram
 
 
 class _SplitHosts:
-    """:func:`extract_host` for hosts that are dealt into groups, in four passes over one shuffle of the read pages.
-
-    1. Each group's suffix array reports the substrings on half the share of pages that makes a repeat.
-       What goes unreported adds up to less than that half, so each of the host's repeats is reported for
-       more than the other half. Only ``2 / repeat_share`` average pages' worth of substrings can be,
-       however large the host is (after Cao and Wang, "Efficient Top-K Query Calculation", 2004).
-    2. All groups count these candidates, which gives their exact numbers of pages.
-    3. All groups tally the covered words of each slot.
-    4. All groups remove what the host's totals show to be its template.
+    """:func:`extract_host` for hosts that are dealt into groups, in three passes over one shuffle of the read pages.
+
+    1. Each group's suffix array counts the pages of all its substrings. Even those on one page are
+       reported, as another group may hold the second. The counts are added up by hash, in buckets
+       of about a full group's size, and each group gets back the totals of its own repeats only.
+    2. All groups tally the covered words of each slot.
+    3. All groups remove what the host's totals show to be its template.
     """
 
     def __init__(self, dealt: DataFrame, hosts: DataFrame, boilerplate: Boilerplate):
@@ -135,14 +139,23 @@ class _SplitHosts:
         return self._each_group(laid_out, remove_template, _RESULT).drop(*_GROUP, "host_pages")
 
     def _repeats(self) -> DataFrame:
-        """For each group, its host's repeated substrings with their numbers of pages."""
-        share = self._rules.repeat_share
+        """For each group, those of its ``substrings`` that the host repeats, and their ``pages`` in the whole host."""
+        rules, groups = self._rules, self._to_groups(self._hosts)
 
-        def count(group: PageGroup, known: dict) -> Columns:
-            return known["substrings"], group.count(known["substrings"])
+        def count(rows: pa.Table, known: dict) -> Columns:
+            # A copy adds no page, but reports its substrings to learn their totals.
+            return _in_buckets(*PageGroup(_packed(rows), rules).count(_originals(rows)), known["buckets"])
 
-        reported = self._survey(self._to_groups(self._hosts), lambda group, _: group.frequent(share / 2), _COUNTS)
-        return self._reaching(self._survey(self._reaching(reported, share / 2), count, _COUNTS), share)
+        counts = self._each_group(groups, count, f"bucket long, {_COUNTS}").drop("host_pages")
+        buckets = counts.repartition(self._tasks, "host", "bucket").groupBy("host", "bucket")
+        totals = buckets.applyInArrow(_add_up, f"host long, part long, {_COUNTS}")
+        lists = summarize(totals, _GROUP, found="collect_list(struct(substrings, pages))")
+        known = derive(
+            groups.join(lists, _GROUP, "left"),
+            substrings="coalesce(flatten(found.substrings), array())",
+            pages="coalesce(flatten(found.pages), array())",
+        )
+        return known.drop("found")
 
     def _layouts(self, repeats: DataFrame) -> DataFrame:
         """The fields of :class:`Layout` for each group, which learns only about its own slots."""
@@ -164,33 +177,11 @@ class _SplitHosts:
         judged = tallies.select(*_GROUP, "slot").join(slots.select("host", "slot", "repeats"), ["host", "slot"])
         return summarize(judged, _GROUP, repeated_slots="collect_list(if(repeats, slot, NULL))").join(hosts, "host")
 
-    def _reaching(self, counts: DataFrame, share: float) -> DataFrame:
-        """For each group, the ``substrings`` counted on this share of its host's pages, and their ``pages``."""
-        totals = summarize(counts, ["host", "substring"], pages="sum(pages)", host_pages="max(host_pages)")
-        enough = totals.where(f"pages >= {share}D * host_pages")
-        lists = summarize(enough, ["host"], found="collect_list(struct(substring, pages))")
-        known = derive(
-            self._hosts.join(lists, "host", "left"),
-            substrings="coalesce(found.substring, array())",
-            pages="coalesce(found.pages, array())",
-        )
-        return self._to_groups(known.drop("found"))
-
     def _to_groups(self, hosts: DataFrame) -> DataFrame:
         relays = derive(hosts, relay=f"explode(sequence(0, groups - 1, {_FAN_OUT}))")
         parts = f"explode(sequence(relay, least(relay + {_FAN_OUT}, groups) - 1))"
         return derive(relays.repartition(self._tasks, "host", "relay"), part=parts).drop("relay")
 
-    def _survey(self, known: DataFrame, measure: Callable[[PageGroup, dict], Columns], schema: str) -> DataFrame:
-        """Measure each group without its copies, so that every distinct page is in exactly one measurement."""
-        rules = self._rules
-
-        def measure_originals(rows: pa.Table, known: dict) -> Columns:
-            originals = _originals(rows)
-            return measure(PageGroup(_packed(rows.take(originals)), rules), known) if originals else ()
-
-        return self._each_group(known, measure_originals, schema)
-
     def _each_group(self, known: DataFrame, function: Callable[[pa.Table, dict], Columns], schema: str) -> DataFrame:
         """Apply ``function`` to each group's pages and its one row of ``known``."""
         labels = [*_GROUP, "host_pages"]
@@ -209,6 +200,27 @@ class _SplitHosts:
         return pages.cogroup(known).applyInArrow(apply, fields)
 
 
+def _in_buckets(substrings: np.ndarray, pages: np.ndarray, buckets: int) -> Columns:
+    """A group's counts as one row for each bucket. A row for each substring would outweigh the pages themselves."""
+    numbers = substrings % buckets
+    order = np.argsort(numbers, kind="stable")
+    filled, starts = np.unique(numbers[order], return_index=True)
+    offsets = np.append(starts, len(order))
+    return filled, *(pa.ListArray.from_arrays(offsets, values[order]) for values in (substrings, pages))
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    """Reduce each group's row of a bucket to the repeated substrings, with their pages in all groups."""
+    substrings, pages = (bucket[name].combine_chunks() for name in ("substrings", "pages"))
+    hashes = substrings.flatten()
+    numbers = hashes.dictionary_encode().indices.to_numpy()
+    totals = np.bincount(numbers, pages.flatten().to_numpy()).astype(np.int64)[numbers]
+    repeated = np.flatnonzero(totals >= REPEAT_PAGES)
+    offsets = np.searchsorted(repeated, np.append(0, np.cumsum(substrings.value_lengths().to_numpy())))
+    lists = (pa.ListArray.from_arrays(offsets, values[repeated]) for values in (hashes.to_numpy(), totals))
+    return pa.table([bucket["host"], bucket["part"], *lists], [*_GROUP, "substrings", "pages"])
+
+
 def _computed_once(numbers: DataFrame) -> DataFrame:
     """Shuffle each row as one array. No reader can then prune or filter below that shuffle, so all of them share it."""
     rows = numbers.select(F.array(*numbers.columns).alias("row")).repartition("row")

@@ -16,6 +16,8 @@ from xxhash import xxh64_intdigest
 from ledgerhouse.llm.html_blocks import Block, read_page
 from ledgerhouse.llm.suffix_array import shared_from
 
+REPEAT_PAGES = 2
+
 _BLOCK = np.dtype(list(zip(Block._fields, ["<i4", "<i4", "<i8", "?", "?"])))
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -24,8 +26,8 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class Boilerplate:
     """When a block is part of the template.
 
-    A substring of ``min_tokens`` tags and words is repeated if ``repeat_share`` of the host's pages
-    have it, and two at least. It is ubiquitous on ``share`` of them, and on ``min_pages`` at least.
+    A substring of ``min_tokens`` tags and words is repeated if two distinct pages of a host have it,
+    however large the host is. It is ubiquitous on ``share`` of its pages, and on ``min_pages`` at least.
     A block is the one or the other if such substrings cover half of its words.
 
     Articles also get copied and quoted, so being repeated is not enough. A block must be ubiquitous,
@@ -36,11 +38,10 @@ class Boilerplate:
     min_tokens: int = 6
     share: float = 0.6
     min_pages: int = 5
-    repeat_share: float = 0.02
 
     def __post_init__(self) -> None:
-        if self.min_tokens < 1 or self.min_pages < 2 or not 0 < self.repeat_share <= self.share:
-            raise ValueError("Expected min_tokens >= 1, min_pages >= 2 and 0 < repeat_share <= share")
+        if self.min_tokens < 1 or self.min_pages < 2 or not self.share > 0:
+            raise ValueError("Expected min_tokens >= 1, min_pages >= 2 and share > 0")
 
 
 class PackedPage(NamedTuple):
@@ -108,31 +109,31 @@ class PageGroup:
         self._block_pages = np.arange(self._count).repeat([len(page.blocks) // _BLOCK.itemsize for page in pages])
         self._starts, self._stops = (self._edges[self._block_pages] + self._blocks[end] for end in ("start", "stop"))
 
-    def sharing(self) -> np.ndarray:
-        """For each token, how many of these pages have the substring that starts there, by their suffix array."""
+    def sharing(self, counted: Sequence[int]) -> np.ndarray:
+        """For each token, how many ``counted`` pages have the substring that starts there, by their suffix array.
+
+        The tokens of the other pages get 0.
+        """
         streams = np.split((self._hashes >> np.uint64(1)).view(np.int64), self._edges[1:-1])
-        return shared_from(streams, self._rules.min_tokens)
+        sharing = np.zeros(len(self._hashes), np.int64)
+        if chosen := [streams[page] for page in sorted(counted)]:
+            sharing[np.isin(self._token_pages, counted)] = shared_from(chosen, self._rules.min_tokens)
+        return sharing
 
     def sharing_given(self, substrings: Sequence[int], pages: Sequence[int]) -> np.ndarray:
         """:meth:`sharing` by counts that were taken elsewhere. A substring that is not listed gets 0."""
         return np.append(pages, 0)[self._find(substrings)]
 
-    def frequent(self, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """The substrings that this share of the pages have, and the number of pages of each."""
-        sharing = self.sharing()
-        starts = np.flatnonzero(self._fits & (sharing >= share * self._count))
-        substrings, first = np.unique(self._substrings[starts], return_index=True)
-        return substrings, sharing[starts[first]]
-
-    def count(self, substrings: Sequence[int]) -> np.ndarray:
-        """The number of pages that have each of the substrings."""
-        found = self._find(substrings)
-        visits = pc.unique((found * self._count + self._token_pages)[found >= 0]).to_numpy()
-        return np.bincount(visits // self._count, minlength=len(substrings))
+    def count(self, counted: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct substrings of all pages, and how many of the ``counted`` ones have each."""
+        numbered = pa.array(self._substrings[self._fits]).dictionary_encode()
+        pages = np.zeros(len(numbered.dictionary), np.int64)
+        np.maximum.at(pages, numbered.indices.to_numpy(), self.sharing(counted)[self._fits])
+        return numbered.dictionary.to_numpy(), pages
 
     def cover(self, sharing: np.ndarray, host_pages: int) -> Cover:
         return Cover(
-            self._half_covered(sharing >= max(2, self._rules.repeat_share * host_pages)),
+            self._half_covered(sharing >= REPEAT_PAGES),
             self._half_covered(sharing >= max(self._rules.min_pages, self._rules.share * host_pages)),
         )
 
@@ -191,7 +192,7 @@ def extract_host(sources: Sequence[str], boilerplate: Boilerplate = Boilerplate(
     """Extract all pages of a host, one or more, each in the light of the others. Copies count once."""
     distinct = list(dict.fromkeys(sources))
     group = PageGroup(list(map(PackedPage.read, distinct)), boilerplate)
-    cover = group.cover(group.sharing(), len(distinct))
+    cover = group.cover(group.sharing(range(len(distinct))), len(distinct))
     tally = group.tally(cover, range(len(distinct)))
     repeats = tally.repeated >= boilerplate.share * tally.words
     largest = tally.slot[np.argsort(tally.words, kind="stable")[-1:]]

@@ -85,8 +85,8 @@ def test_a_host_gives_the_same_however_it_is_split(spark, group_pages):
 
     hosts = {
         "pairs": [with_advert(at, at // 2) for at in range(40)],
-        "just-repeated": [with_advert(at, at // 6) for at in range(300)],
-        "just-too-rare": [with_advert(at, at // 5) for at in range(300)],
+        "sixes": [with_advert(at, at // 6) for at in range(300)],
+        "fives": [with_advert(at, at // 5) for at in range(300)],
         "mostly-copies": [unmarked_page(0, prose(0))] * 200 + [unmarked_page(at, prose(at)) for at in range(1, 9)],
         "versions": [f"<div class=a>{prose(1, 10)}</div><p>{prose(0)} version {at}" for at in range(12)],
         "marked-versions": [f"<nav>Menu</nav><article><p>{prose(0)}<p>version {at}" for at in range(12)],
@@ -101,7 +101,20 @@ def test_a_host_gives_the_same_however_it_is_split(spark, group_pages):
     assert bag(extract_main_text(spark.createDataFrame(page_table(rows)), group_pages=group_pages)) == expected
 
     advert = prose(5_000, 12)
-    assert [advert in texts_of(hosts[host])[0] for host in list(hosts)[:3]] == [False, False, True]
+    assert [advert in texts_of(hosts[host])[0] for host in list(hosts)[:3]] == [False, False, False]
+
+
+@pytest.mark.parametrize("sizes", [{"group_pages": 1_000}, {"group_pages": 40}, {"group_bytes": 20_000}], ids=str)
+def test_an_advert_on_two_pages_of_a_large_host_goes_also_from_their_copies(spark, sizes):
+    articles = [prose(number, 40) for number in range(401)]
+    adverts = [prose(5_000 + number // 2, 12) for number in range(401)]
+    sources = [f"{unmarked_page(at, articles[at])}<div class=v>{adverts[at]}</div>" for at in range(401)]
+    # The last advert is on one page only, however often that is copied.
+    texts = [*articles[:400], f"{articles[400]}\n{adverts[400]}"]
+    numbers = [*range(401), *[0, 400] * 10]
+    rows = [(at, f"http://big.test/{at}", sources[number]) for at, number in enumerate(numbers)]
+    extracts = extract_main_text(spark.createDataFrame(page_table(rows)), **sizes)
+    assert bag(extracts, "page_id", "text") == {(at, texts[number]): 1 for at, number in enumerate(numbers)}
 
 
 def test_the_pages_of_a_split_host_are_read_once_for_all_passes(spark):
@@ -109,7 +122,8 @@ def test_the_pages_of_a_split_host_are_read_once_for_all_passes(spark):
     extracts = extract_main_text(spark.createDataFrame(page_table(rows)), group_pages=10)
     extracts.collect()
     executed = extracts._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
-    assert (executed.count("MapInArrow run(host"), executed.count("FlatMapCoGroupsInArrow")) == (1, 4)
+    assert (executed.count("MapInArrow run(host"), executed.count("FlatMapCoGroupsInArrow")) == (1, 3)
+    assert executed.count("_add_up(") == 1
 
 
 def test_hosts_are_no_evidence_for_each_other(spark):
