@@ -7,10 +7,19 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from ledgerhouse.llm.license_texts import LONG_TEXTS
+
 
 class Template(NamedTuple):
+    """A wording with an ``opening`` is looked for by that, and then compared to its end.
+
+    ``title_only`` marks a wording that is just the title of a text which is not included.
+    """
+
     license: str
     wording: str
+    opening: str = ""
+    title_only: bool = False
 
 
 _AS_IS_BSD = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
@@ -27,7 +36,7 @@ disclaimer in the documentation and/or other materials provided with the distrib
 _THIRD_CLAUSE_BSD = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission."""
 
-_STANDARD_TEXTS = {
+_OPENINGS = {
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
@@ -44,10 +53,43 @@ The above copyright notice and this permission notice shall be included in all c
 Software.""",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
-# How the complete texts begin that are too long to compare as a whole.
+_LIABILITY_BSD = """IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE {parties} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+# What follows each opening, to the end of the text.
+_ENDINGS = {
+    "Apache-2.0": "See the License for the specific language governing permissions and limitations under the License.",
+    "BSD-2-Clause": _LIABILITY_BSD,
+    "BSD-3-Clause": _LIABILITY_BSD,
+    "ISC": """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE.""",
+    "MIT": _DISCLAIMER.format(parties="AUTHORS OR COPYRIGHT HOLDERS"),
+    "MPL-2.0": """If a copy of the MPL was not distributed with this file, You can obtain one at
+http://mozilla.org/MPL/2.0/.""",
+    "Unlicense": f"""Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law.
+{_DISCLAIMER.format(parties="AUTHORS")}
+For more information, please refer to <http://unlicense.org/>""",
+}
+
+# How the long texts begin.
 _TITLES = {
     "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
@@ -56,6 +98,7 @@ _TITLES = {
     "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
     "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor",
 }
 
 _GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the {name} as published
@@ -93,13 +136,16 @@ _NAMES = [
 ]
 
 TEMPLATES = (
-    *(Template(spdx, text) for spdx, text in [*_STANDARD_TEXTS.items(), *_TITLES.items()]),
+    *(Template(spdx, f"{opening}\n{_ENDINGS[spdx]}", opening) for spdx, opening in _OPENINGS.items()),
+    Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *(Template(spdx, text, _TITLES[spdx]) for spdx, text in LONG_TEXTS.items()),
+    *(Template(spdx, title, title_only=True) for spdx, title in _TITLES.items() if spdx not in LONG_TEXTS),
     *(Template(spdx, _GNU_HEADER.format(name=name, version=version)) for spdx, (name, version) in _GNU.items()),
     *(Template(spdx, f"Licensed under {name}") for spdx, name in _NAMES),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
 )
 
-# Every wording has one of these stems at least every few lines, so text far from all of them states no licence.
+# Every notice and opening has one of these stems every few lines, so no licence begins far from all of them.
 CUES = (
     r"licen[sc]|copyright|rights\W+reserved|permi[st]|warrant|distribut|public\W+domain|legal\W+code"
     r"|(?:released|available)\W+under"

@@ -3,6 +3,7 @@
 A block that contains a licence's wording compresses far better when that wording is given as the
 dictionary. Each block around a cue word is compressed against every template, the templates are
 ranked by what they save, and the promising ones are confirmed by an exact comparison of words.
+A licence's complete text is located in this way by its opening, and then compressed and compared whole.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,14 +40,16 @@ _LEVEL = 13
 
 _FINDINGS = (
     "array<struct<license: string, start: long, stop: long, reduction: double, similarity: double, "
-    "missing_words: array<string>, added_words: array<string>>>"
+    "missing_words: array<string>, added_words: array<string>, status: string>>"
 )
 
 
 class Finding(NamedTuple):
-    """A confirmed wording at the code points ``start`` to ``stop``, and how it departs from its template.
+    """A wording at the code points ``start`` to ``stop``, and how it departs from its template.
 
     ``similarity`` is the share of the template's words that are there; an added word weighs half a missing one.
+    ``status`` is "confirmed" if the whole wording is. It is "departs" for a text that opens as the licence does,
+    but then differs in too many words, in a number or in a decisive word, and "title only" if no more was compared.
     """
 
     license: str
@@ -55,18 +59,20 @@ class Finding(NamedTuple):
     similarity: float
     missing_words: list[str]
     added_words: list[str]
+    status: str
 
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str = CUES) -> DataFrame:
     """Return ``doc_id``, its sorted distinct ``licenses`` and all its ``findings`` for each row's whole ``text``.
 
-    ``cues`` is a pattern, matched in any case, that occurs throughout every template. Of findings
-    that overlap, the one with the most text in agreement wins, then the one that compresses
-    better. A text that is null, empty or states nothing has two empty lists. Null ids and
+    ``cues`` is a pattern, matched in any case, that occurs throughout every notice and opening. Of
+    those that overlap, the one with the most text in agreement wins, then the one that compresses
+    better. Inside a complete text, only notices of other licences are findings of their own.
+    A text that is null, empty or states nothing has two empty lists. Null ids and
     repeated rows pass through, an empty table stays empty, and nothing is shuffled.
     """
     templates = tuple(templates)
-    if hidden := [template.license for template in templates if not re.search(cues, template.wording, re.IGNORECASE)]:
+    if hidden := [template.license for template in templates if not re.search(cues, _sought(template), re.IGNORECASE)]:
         raise ValueError(f"No cue occurs in a wording of {', '.join(hidden)}, so it would never be found")
 
     def scan_slice(batch: pa.RecordBatch) -> Columns:
@@ -87,26 +93,39 @@ class LicenseScanner:
         self._cues = re.compile(cues, re.IGNORECASE)
         self._plain = zstandard.ZstdCompressor(level=_LEVEL)
         self._wordings = [_Wording(template, self._plain) for template in templates]
-        self._vocabulary = {word for template in templates for word in _normalised(_WORD.findall(template.wording))}
+        self._vocabulary = {word for template in templates for word in _normalised(_WORD.findall(_sought(template)))}
         # Indentation and comment markers may stretch a wording well beyond its own length.
-        self._reach = 2 * max([MARGIN, *(len(template.wording) for template in templates)])
+        self._reach = 2 * max([MARGIN, *(len(_sought(template)) for template in templates)])
         # The same header often stands above thousands of documents.
         self._scan_block = lru_cache(maxsize=1024)(lambda block: list(self._findings(list(_WORD.finditer(block)))))
 
     def scan(self, text: str) -> list[Finding]:
         """The findings of a text, in its order."""
         found = [
-            finding._replace(start=start + finding.start, stop=start + finding.stop)
+            (_shifted(finding, start), wording)
             for start, stop in self._blocks(text)
-            for finding in self._scan_block(text[start:stop])
+            for finding, wording in self._scan_block(text[start:stop])
         ]
-        apart: list[Finding] = []
-        for finding in sorted(found, key=lambda finding: finding.start):
-            if apart and finding.start < apart[-1].stop:
-                apart[-1] = max(apart[-1], finding, key=_merit)
+        apart: list[tuple[Finding, _Wording]] = []
+        for match in sorted(found, key=lambda match: match[0].start):
+            if apart and match[0].start < apart[-1][0].stop:
+                apart[-1] = max(apart[-1], match, key=_merit)
             else:
-                apart.append(finding)
-        return apart
+                apart.append(match)
+        return list(self._completed(text, apart))
+
+    def _completed(self, text: str, matches: list[tuple[Finding, _Wording]]) -> Iterator[Finding]:
+        """Follow each opening to the end of its wording, or to where the next licence text begins."""
+        ends: dict[str, int] = {}
+        for at, (finding, wording) in enumerate(matches):
+            if finding.start < ends.get(finding.license, 0):
+                continue
+            if wording.whole:
+                later = (matches[after] for after in range(at + 1, len(matches)))
+                stop = next((other.start for other, its in later if wording.ends_at(its)), len(text))
+                finding = wording.whole.compare_from(text, finding.start, stop)
+            ends[finding.license] = finding.stop
+            yield finding
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """The stretches around cues. A long one comes in parts that overlap by more than any wording."""
@@ -120,7 +139,7 @@ class LicenseScanner:
             for part in range(start, max(stop - self._reach, start + 1), self._reach):
                 yield part, min(part + 2 * self._reach, stop)
 
-    def _findings(self, block: list[re.Match]) -> Iterator[Finding]:
+    def _findings(self, block: list[re.Match]) -> Iterator[tuple[Finding, _Wording]]:
         """The best confirmed wording of a block, and then those to either side of it."""
         if not block or not self._cues.search(block[0].string, block[0].start(), block[-1].end()):
             return
@@ -130,24 +149,28 @@ class LicenseScanner:
         plain_size = len(self._plain.compress(content))
         reductions = [(wording.reduction(content, plain_size), wording) for wording in self._wordings]
         ranking = sorted((entry for entry in reductions if entry[0] >= MIN_REDUCTION), key=lambda entry: -entry[0])
-        confirmed = filter(None, (wording.confirm(block, words, reduction) for reduction, wording in ranking))
-        if best := max(confirmed, key=_merit, default=None):
+        compared = ((wording.confirm(block, words, reduction), wording) for reduction, wording in ranking)
+        if best := max((match for match in compared if match[0]), key=_merit, default=None):
             yield best
-            yield from self._findings([word for word in block if word.end() <= best.start])
-            yield from self._findings([word for word in block if word.start() >= best.stop])
+            yield from self._findings([word for word in block if word.end() <= best[0].start])
+            yield from self._findings([word for word in block if word.start() >= best[0].stop])
 
 
 class _Wording:
-    """A template as a compression dictionary and as words to compare with."""
+    """A template, or the opening of a ``whole`` one, as a compression dictionary and as words to compare with."""
 
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
-        self._license = template.license
-        self._words = _normalised(_WORD.findall(template.wording))
-        content = _joined(self._words)
+        self.whole = _Wording(template._replace(opening=""), plain) if template.opening else None
+        self._license, self._plain = template.license, plain
+        self._status = "title only" if template.title_only else "confirmed"
+        self._words = _normalised(_WORD.findall(_sought(template)))
+        self._content = content = _joined(self._words)
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)
         self._full_saving = max(len(plain.compress(content)) - len(self._compressor.compress(content)), 1)
         self._matcher = SequenceMatcher(b=self._words, autojunk=False)
+        # Licence files are copied unchanged far more often than not.
+        self._compare_cached = lru_cache(maxsize=32)(self._compare)
 
     def reduction(self, content: bytes, plain_size: int) -> float:
         """The bytes that this dictionary saves on a block, as a part of what it saves on its own wording."""
@@ -159,18 +182,41 @@ class _Wording:
         runs = _densest(self._matcher.get_matching_blocks()[:-1])
         if not runs:
             return None
+        first, finding = runs[0].a, self._finding(block, words, runs, reduction)
+        negated = first > 0 and words[first - 1] in NEGATIONS and block[first].start() - block[first - 1].end() == 1
+        return None if negated or finding.status == "departs" else finding
+
+    def ends_at(self, other: _Wording) -> bool:
+        """Whether ``other`` opens a new text, and is not a header that the text of this opening quotes."""
+        return other.whole is not None and self.whole._content.find(other._content, 1) < 0
+
+    def compare_from(self, text: str, start: int, stop: int) -> Finding:
+        """How the text that begins at ``start`` departs from this wording, however far it does."""
+        # Beyond this, the added words would outweigh even the whole wording.
+        reach = int(len(self._words) * (1 + 1 / ADDED_WORD_WEIGHT))
+        *_, last = islice(_WORD.finditer(text, start, stop), reach)
+        return _shifted(self._compare_cached(text[start : last.end()]), start)
+
+    def _compare(self, text: str) -> Finding:
+        block = list(_WORD.finditer(text))
+        words = _normalised(word[0] for word in block)
+        self._matcher.set_seq1(words)
+        runs = _leading(self._matcher.get_matching_blocks()[:-1])
+        content = _joined(words[: runs[-1].a + runs[-1].size])
+        return self._finding(block, words, runs, self.reduction(content, len(self._plain.compress(content))))
+
+    def _finding(self, block: list[re.Match], words: list[str], runs: list, reduction: float) -> Finding:
         first, stop = runs[0].a, runs[-1].a + runs[-1].size
         in_block = {run.a + offset for run in runs for offset in range(run.size)}
         in_template = {run.b + offset for run in runs for offset in range(run.size)}
         added = [words[at] for at in range(first, stop) if at not in in_block]
         missing = [word for at, word in enumerate(self._words) if at not in in_template]
         similarity = len(in_block) / (len(self._words) + ADDED_WORD_WEIGHT * len(added))
-        negated = first > 0 and words[first - 1] in NEGATIONS and block[first].start() - block[first - 1].end() == 1
         other_version = any(word[0].isdigit() for word in missing)
-        if similarity < MIN_SIMILARITY or negated or other_version or DECISIVE_WORDS.intersection(missing + added):
-            return None
+        departs = similarity < MIN_SIMILARITY or other_version or DECISIVE_WORDS.intersection(missing + added)
         span = block[first].start(), block[stop - 1].end()
-        return Finding(self._license, *span, reduction, similarity, missing, added)
+        status = "departs" if departs else self._status
+        return Finding(self._license, *span, reduction, similarity, missing, added, status)
 
 
 def _densest(runs: list) -> list:
@@ -184,7 +230,23 @@ def _densest(runs: list) -> list:
     return best
 
 
-def _merit(finding: Finding) -> tuple[float, float]:
+def _leading(runs: list) -> list:
+    """The runs from the first on that most outweigh the block's other words between them."""
+    agreeing = accumulate(run.size for run in runs)
+    gains = [words - ADDED_WORD_WEIGHT * (run.a + run.size - words) for run, words in zip(runs, agreeing)]
+    return runs[: gains.index(max(gains)) + 1]
+
+
+def _sought(template: Template) -> str:
+    return template.opening or template.wording
+
+
+def _shifted(finding: Finding, offset: int) -> Finding:
+    return finding._replace(start=offset + finding.start, stop=offset + finding.stop)
+
+
+def _merit(match: tuple[Finding, _Wording]) -> tuple[float, float]:
+    finding, _ = match
     return (finding.stop - finding.start) * finding.similarity, finding.reduction
 
 

@@ -52,6 +52,39 @@ def test_a_finding_has_its_place_and_its_exact_differences():
     assert 0.8 < finding.reduction < 1.2
 
 
+def test_a_clause_before_the_disclaimer_is_reported():
+    # The licence is altered for the test.
+    clause = "The Software shall be used for Good not Evil"
+    (finding,) = SCANNER.scan(MIT.replace("of the\nSoftware.", f"of the Software. {clause}."))
+    assert sorted(finding.added_words) == sorted(clause.lower().split())
+    assert (finding.license, finding.status, finding.missing_words) == ("MIT", "departs", [])
+    assert finding.similarity < 1
+
+
+@pytest.mark.parametrize("spdx", ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"])
+def test_a_long_licence_is_compared_to_its_end(spdx):
+    words = max((template.wording for template in TEMPLATES if template.license == spdx), key=len).split()
+    assert len(words) > 1_000
+    # The licence is altered for the test.
+    (finding,) = SCANNER.scan(" ".join([*words[:-20], "Sundays excepted", *words[-20:]]))
+    assert (finding.license, finding.missing_words, finding.added_words) == (spdx, [], ["sundays", "excepted"])
+    (half,) = SCANNER.scan(" ".join(words[: len(words) // 2]))
+    assert (half.license, half.status, half.similarity) == (spdx, "departs", pytest.approx(0.5, abs=0.05))
+
+
+def test_an_opening_alone_is_not_taken_for_the_whole_licence():
+    opening = MIT.partition("THE SOFTWARE IS PROVIDED")[0]
+    findings = SCANNER.scan(f"{opening}\n{MIT}\nGNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007")
+    assert [finding.status for finding in findings] == ["departs", "confirmed", "title only"]
+    assert "warranty" in findings[0].missing_words
+
+
+def test_a_notice_of_another_licence_inside_a_text_is_found_too():
+    # The licence is altered for the test.
+    altered = MIT.replace("IN NO EVENT", "Images are licensed under CC BY-NC 4.0. IN NO EVENT")
+    assert licenses_in(altered) == ["MIT", "CC-BY-NC-4.0"]
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
