@@ -38,8 +38,6 @@ FURNITURE_WORDS = frozenset(
     "promo related replies reply share sidebar social sponsor sponsored subscribe".split()
 )
 
-# Deeper elements count as part of the one around them, as in browsers. Their text is read all the same.
-_MAX_NESTING = 512
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # Classes such as has-sidebar and tag-ads say something about an element, but not what it is.
 _QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S*")
@@ -78,6 +76,8 @@ class _Element:
     tag: str
     parent: _Element | None = None
     slot: int = 0
+    # How many inline elements are open in a row, this one included.
+    inline_run: int = 0
     hidden: bool = False
     in_link: bool = False
     # 2 inside an article, 1 elsewhere inside the main content, 0 outside.
@@ -111,7 +111,7 @@ class _Reader(HTMLParser):
             self._end_block(f"<{tag} ")
             if tag not in VOID:
                 self._end_implied(tag)
-        if tag not in VOID and len(self._open) < _MAX_NESTING:
+        if tag not in VOID:
             element = _describe(tag, dict(attrs), self._open[-1])
             self._elements.append(element)
             self._open.append(element)
@@ -157,12 +157,11 @@ class _Reader(HTMLParser):
     def _end_implied(self, tag: str) -> None:
         """End the paragraph, list item or cell that a new block element closes, with the formatting inside it."""
         ended, keep = ENDS.get(tag, ()), len(self._open)
-        for depth in range(len(self._open) - 1, 0, -1):
+        while depth := keep - 1 - self._open[keep - 1].inline_run:
             name = self._open[depth].tag
-            if name == "p" or name in ended:
-                keep = depth
-            elif name not in INLINE:
+            if name != "p" and name not in ended:
                 break
+            keep = depth
         while len(self._open) > keep:
             self._pop()
 
@@ -197,6 +196,7 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) ->
         tag,
         parent,
         slot=xxh64_intdigest(" ".join((tag, *names)).encode(), parent.slot) >> 1 if frames_text else parent.slot,
+        inline_run=parent.inline_run + 1 if tag in INLINE else 0,
         hidden=hidden,
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         centrality=max(parent.centrality, centrality),

@@ -174,6 +174,12 @@ def test_a_page_on_its_own(source, text):
     assert texts_of([source]) == [text]
 
 
+@pytest.mark.parametrize("unclosed", ["<div>", "<font>", "<span>"])
+def test_marks_hold_however_many_elements_are_open(unclosed):
+    marked = "<aside>More</aside><div class=comments>First!</div><span hidden>No</span>"
+    assert texts_of([f"<article>{unclosed * 20_000}<p>Story</p>{marked * 2_000}<p>End"]) == ["Story\nEnd"]
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from("<|>|</|/>|<!|<![|<!--|-->|<?|p|a|div|script|article|class=|'|&|&#|x|;| ".split("|"))))
 def test_any_markup_can_be_read(pieces):
