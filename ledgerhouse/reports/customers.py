@@ -13,6 +13,7 @@ from ledgerhouse.functions.money import converted_total, money_total, ratio
 from ledgerhouse.functions.rules import COMPLETED, DEBIT
 from ledgerhouse.operators.distinct import once_each
 from ledgerhouse.operators.joins import FactRows, join_null_safe, totals
+from ledgerhouse.operators.partitioning import in_bounded_tasks
 from ledgerhouse.operators.ranking import Ranking, top_ranked, with_ranks
 from ledgerhouse.operators.statistics import heaviest
 from ledgerhouse.plans.customer_mart import account_totals, with_churn_risk
@@ -21,6 +22,9 @@ from ledgerhouse.session import materialize
 
 RFM_GRADES = 5
 
+# The sixteen narrow cells of a transaction take about as much memory as this many rows of a fact.
+_CUBE_WEIGHT = 4
+
 
 def top_spenders_by_segment(transactions: FactRows, customers: DataFrame, places: int = 10) -> DataFrame:
     """Each segment's top spenders, their share of its spend and the category they spend most in."""
@@ -66,12 +70,15 @@ def spend_cube(transactions: FactRows) -> DataFrame:
     """Completed spend and exact distinct customers for every subset of four dimensions.
 
     Spark's own cube would multiply the rows by sixteen and then shuffle them to count customers.
-    Here each customer's subtotals are brought together first, so they multiply and merge in place.
+    Here each customer's subtotals are brought together first, so they multiply and merge in place,
+    in tasks that are small enough to hold them.
     """
     dimensions = ["month", "customer_segment", "merchant_category", "channel"]
     spending = derive(transactions.where(COMPLETED).where(DEBIT), month=month_of("transaction_date"))
     per_customer = totals(spending, ["customer_id", *dimensions], debits="count(*)", spend="sum(amount_uah)")
-    levels = derive(per_customer.repartition("customer_id"), grouping_level="explode(sequence(0, 15))")
+    row_count = (transactions if isinstance(transactions, DataFrame) else transactions.rows).count()
+    together = in_bounded_tasks(per_customer, ["customer_id"], row_count * _CUBE_WEIGHT)
+    levels = derive(together, grouping_level="explode(sequence(0, 15))")
     masked = {name: f"if(getbit(grouping_level, {bit}) = 0, {name}, NULL)" for bit, name in enumerate(dimensions[::-1])}
     cell = ["grouping_level", *dimensions]
     cells = summarize(derive(levels, **masked), ["customer_id", *cell], debits="sum(debits)", spend="sum(spend)")
