@@ -18,6 +18,10 @@ MAX_BROADCAST_ROWS = 1_000_000
 # A literal map is searched entry by entry, so it pays only while it is short.
 MAX_LITERAL_ENTRIES = 200
 
+# A sieve this full lets about 2% of the other rows pass. At its largest it fills further and lets more pass.
+_KEYS_PER_WORD = 4
+_MAX_SIEVE_WORDS = 2_000_000
+
 
 class Lookup:
     """A table of two columns, a unique text key and a value, that is looked up many times.
@@ -54,6 +58,21 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(broadcast_if_small(batch.select(key).distinct()), key, "left_semi")
 
 
+def sieved(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Every row that has one of the ``keys``, and few others, without a shuffle. An exact join has to follow.
+
+    Keys that are too many to broadcast each set two bits of one word instead, and the words are broadcast.
+    Equal values of different types hash differently, so all rows pass if the types differ.
+    """
+    if not set(keys.dtypes) <= set(rows.dtypes):
+        return rows
+    hashed = "xxhash64({})".format(", ".join(f"`{name}`" for name in keys.columns))
+    word = f"pmod({hashed}, {min(key_count // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS)})"
+    bits = f"(shiftleft(1L, int({hashed} >>> 58)) | shiftleft(1L, int(({hashed} >>> 52) & 63)))"
+    words = summarize(keys.withColumn("_word", F.expr(word)), ["_word"], _bits=f"bit_or({bits})")
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits} & ~_bits) = 0"), "left_semi")
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null, as in grouping. The keys come from ``rows``."""
     aliases = {key: f"_other_{key}" for key in keys}

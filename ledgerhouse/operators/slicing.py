@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from ledgerhouse.functions.columns import derive
-from ledgerhouse.operators.joins import MAX_BROADCAST_ROWS, DeferredJoin, join_null_safe
+from ledgerhouse.operators.joins import MAX_BROADCAST_ROWS, DeferredJoin, join_null_safe, sieved
+from ledgerhouse.operators.partitioning import in_bounded_tasks
 from ledgerhouse.operators.search import with_bucket
 from ledgerhouse.session import materialize, shuffle_partitions
 
@@ -47,12 +48,14 @@ class Slicing:
     """Where the large groups of ``keys`` are cut along the ``leading`` expressions of their order.
 
     ``cuts`` holds, in order, each cut point's group hash and its position as JSON.
+    ``expected_rows``, if given, sizes the tasks of :meth:`shuffle`.
     """
 
     keys: Sequence[str]
     leading: Sequence[str]
     cuts: Sequence[tuple[int, str]] = ()
     position_type: DataType | None = None
+    expected_rows: int = 0
 
     @property
     def columns(self) -> list[str]:
@@ -78,7 +81,7 @@ class Slicing:
 
     def shuffle(self, rows: DataFrame) -> DataFrame:
         """Partition by group and slice. Left alone, Spark would accept rows partitioned by group only."""
-        return self.label(rows).repartition(*self.columns)
+        return in_bounded_tasks(self.label(rows), self.columns, self.expected_rows)
 
     def sits_on_cut(self) -> Column:
         """Whether a labelled row ties with the cut point that opens its slice."""

@@ -62,18 +62,23 @@ def upsert(
     batch: DataFrame,
     replacing: Replacing,
     on_schema_change: OnSchemaChange = OnSchemaChange.IGNORE,
+    *,
+    rebalance: bool = True,
     **progress: str | int,
 ) -> Table:
-    """Delete the stored rows that the batch replaces and insert the whole batch, in one atomic step."""
+    """Delete the stored rows that the batch replaces and insert the whole batch, in one atomic step.
+
+    ``rebalance`` says how the batch is written; see :meth:`Table.write`.
+    """
     stored = table.current()
     if stored is None:
-        return table.replace(batch, **progress)
+        return table.replace(batch, rebalance=rebalance, **progress)
 
     changes = SchemaChanges.between(stored.layout, dict(batch.dtypes))
     keeps_layout = on_schema_change is OnSchemaChange.IGNORE
     if keeps_layout and changes.removed:
         raise ValueError(f"The batch lacks columns of {table.path}: {', '.join(changes.removed)}")
-    inserted = table.write(conform(batch, stored.layout) if keeps_layout else batch)
+    inserted = table.write(conform(batch, stored.layout) if keeps_layout else batch, rebalance)
     kept = table.without(stored, _replaced_rows(table, stored, table.read(inserted), replacing))
     # Old files read a new column as null. Removed values must go, or they would return with their name.
     if not keeps_layout and (changes.removed or changes.retyped):

@@ -95,7 +95,7 @@ def restate_transactions(table: Table, staging: Staging, mark: bool = False) ->
     With ``mark``, a column ``restated`` tells the rows that were replaced from those of the first build.
     """
     build = partial(transaction_fact.from_staging, staging)
-    return _restate(table, build, staging.raw["transactions"], "account_id", mark)
+    return _restate(table, build, staging.raw["transactions"], "account_id", mark, rebalance=False)
 
 
 def restate_repayments(table: Table, staging: Staging, mark: bool = False) -> Table:
@@ -104,7 +104,9 @@ def restate_repayments(table: Table, staging: Staging, mark: bool = False) -> Ta
     return _restate(table, build, staging.raw["loan_repayments"], "application_id", mark)
 
 
-def _restate(table: Table, build: Callable[..., DataFrame], raw: DataFrame, group: str, mark: bool) -> Table:
+def _restate(
+    table: Table, build: Callable[..., DataFrame], raw: DataFrame, group: str, mark: bool, rebalance: bool = True
+) -> Table:
     """Where the rows or the table carry no delivery date, nothing tells what is new, so all is built."""
 
     def marked(rows: DataFrame, restated: bool) -> DataFrame:
@@ -112,7 +114,7 @@ def _restate(table: Table, build: Callable[..., DataFrame], raw: DataFrame, grou
 
     progress, applied = _complete_through(raw), last_delivery(table)
     if not progress or applied is None:
-        return table.replace(marked(build(), table.exists()), **progress)
+        return table.replace(marked(build(), table.exists()), rebalance=rebalance, **progress)
     if progress[LAST_DELIVERY] <= applied.isoformat():
         return table
 
@@ -121,7 +123,8 @@ def _restate(table: Table, build: Callable[..., DataFrame], raw: DataFrame, grou
     if key := table.progress(_REPLACED_BY):
         touched = touched.union(narrowed_to(raw, arrivals, key).select(group))
     batch = marked(build(only=broadcast_if_small(touched.distinct())), True)
-    return upsert(table, batch, Replacing(group, null_is_a_key=True), OnSchemaChange.SYNC, **progress)
+    replacing = Replacing(group, null_is_a_key=True)
+    return upsert(table, batch, replacing, OnSchemaChange.SYNC, rebalance=rebalance, **progress)
 
 
 def _complete_through(raw: DataFrame) -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.columns import conform, derive, summarize
 from ledgerhouse.functions.dates import clock_time
 from ledgerhouse.functions.money import CONVERTED, MONEY, MONEY_TOTAL
-from ledgerhouse.operators.joins import DeferredJoin, Lookup, broadcast_if_small, join_null_safe
+from ledgerhouse.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    DeferredJoin,
+    Lookup,
+    broadcast_if_small,
+    join_null_safe,
+    sieved,
+)
 from ledgerhouse.operators.slicing import SLICE, Slicing, plan_slices
 from ledgerhouse.operators.windows import add_known, with_totals
 from ledgerhouse.plans.cleaning import clean_transactions, with_timestamp
@@ -64,10 +72,11 @@ def build(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, only: DataFr
 
     ``running_balance_uah`` starts at zero and adds the signed amounts as they are: unconverted and
     of any status. ``txn_recency_rank`` counts back from the newest row; untimed rows come last.
+    The rows come in even tasks of bounded size, so they can be stored without another shuffle.
     """
     timed = with_timestamp(raw)
-    slicing = plan_slices(timed, ["account_id"], _LEADING)
-    return _posted(slicing.only_groups(timed, only), slicing, rates_to_base, owners)
+    slicing = _by_account(timed, only)
+    return _posted(_of_accounts(timed, slicing, only), slicing, rates_to_base, owners)
 
 
 def build_after(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, day: date | None) -> DataFrame:
@@ -91,7 +100,7 @@ def build_after(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, day: d
     untimed = derive(history.where("untimed IS NOT NULL"), copy="explode(sequence(1, copies))")
     rows = raw.where(wanted).unionByName(untimed.select("account_id", "untimed.*"), allowMissingColumns=True)
     timed = with_timestamp(rows)
-    slicing = plan_slices(timed, ["account_id"], _LEADING)
+    slicing = _by_account(timed)
     owners = owners.join(accounts, "account_id", "left_semi")
     earlier = history.where("untimed IS NULL").join(owners, "account_id", "left")
     openings = summarize(earlier, ["account_id"], _opening="sum(total)", _earlier_rows="sum(copies)")
@@ -103,6 +112,26 @@ def build_after(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, day: d
     return conform(continued, LAYOUT)
 
 
+def _by_account(timed: DataFrame, only: DataFrame | None = None) -> Slicing:
+    """Cut the large accounts, and size the tasks for the rows that will be posted."""
+    row_count = timed.count()
+    slicing = plan_slices(timed, ["account_id"], _LEADING, row_count)
+    if only is not None:
+        sizes = join_null_safe(summarize(timed, ["account_id"], size="count(*)"), only, ["account_id"], "left_semi")
+        row_count = sizes.agg(F.sum("size")).first()[0] or 0
+    return replace(slicing, expected_rows=row_count)
+
+
+def _of_accounts(timed: DataFrame, slicing: Slicing, only: DataFrame | None) -> DataFrame:
+    """A list too long to broadcast joins the rows in the shuffle that posts them, which a null-safe join could not."""
+    if only is None or (account_count := only.count()) <= MAX_BROADCAST_ROWS:
+        return slicing.only_groups(timed, only)
+    lists_null = not only.where("account_id IS NULL").isEmpty()
+    candidates = slicing.shuffle(sieved(timed, only, account_count))
+    marked = slicing.left_join(candidates, derive(only.distinct(), _listed="true"))
+    return marked.where(f"_listed OR (account_id IS NULL AND {lists_null})").drop("_listed")
+
+
 def _posted(timed: DataFrame, slicing: Slicing, rates_to_base: Lookup, owners: DataFrame) -> DataFrame:
     # The join and the windows share this one shuffle. Raw rows are the narrowest to move, and
     # cleaning them afterwards spreads that work evenly, however the input files are cut.

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.files import SharedPath
-from ledgerhouse.functions.columns import Layout, ddl, named
+from ledgerhouse.functions.columns import Layout, ddl, derive, named, summarize
 from ledgerhouse.operators.joins import MAX_BROADCAST_ROWS
 from ledgerhouse.session import scratch_folder
 
@@ -38,6 +38,9 @@ UNDATED = 0
 FOLDER, ROW = "_folder", "_row"
 _PLACE = {FOLDER: "string", "_file": "bigint", ROW: "bigint"}
 
+# A long list of removed rows is read as bit masks, each for a block of a file with this many 64-bit words.
+_MASK_WORDS = 8
+
 # These bound what a reader has to open and to skip, however many changes a table has seen.
 MAX_REMOVAL_LISTS = 10
 MAX_FOLDERS_PER_PARTITION = 64
@@ -138,10 +141,10 @@ class Table:
         if not snapshot.thinned:
             return whole
         removed = self._scan(snapshot.removals, _PLACE).drop(FOLDER)
-        if sum(sum(losses.values()) for losses in snapshot.removals.values()) <= MAX_BROADCAST_ROWS:
-            removed = F.broadcast(removed)
         thinned = self._scan(snapshot.thinned, snapshot.layout).select("*", *place)
-        return whole.unionByName(thinned.join(removed, removed.columns, "left_anti"))
+        if sum(sum(losses.values()) for losses in snapshot.removals.values()) > MAX_BROADCAST_ROWS:
+            return whole.unionByName(_masked(thinned, removed))
+        return whole.unionByName(thinned.join(F.broadcast(removed), removed.columns, "left_anti"))
 
     def without(self, snapshot: Snapshot, located_rows: DataFrame) -> Snapshot:
         """A snapshot less some of its :meth:`located` rows. No file of it is rewritten."""
@@ -153,9 +156,9 @@ class Table:
         """The partition that a row belongs in."""
         return self.partitioning.number() if self.partitioning else F.lit(0)
 
-    def replace(self, rows: DataFrame, **progress: str | int) -> Table:
-        """Create the table, or replace all of it."""
-        self.publish(self.write(rows), **progress)
+    def replace(self, rows: DataFrame, *, rebalance: bool = True, **progress: str | int) -> Table:
+        """Create the table, or replace all of it. See :meth:`write` for ``rebalance``."""
+        self.publish(self.write(rows, rebalance), **progress)
         return self
 
     def append(self, rows: DataFrame, **progress: str | int) -> Table:
@@ -171,10 +174,12 @@ class Table:
         stored = self.current()
         self.publish(self._rewritten(stored, stored.folders.keys()))
 
-    def write(self, rows: DataFrame) -> Snapshot:
+    def write(self, rows: DataFrame, rebalance: bool = True) -> Snapshot:
         """Write rows to a new folder. They stay invisible until a snapshot with them is published.
 
         Rebalancing merges small partitions and splits large ones, so that files come out well sized.
+        It shuffles every row, though. Rows that already come in even, well filled tasks can do
+        without: each task then writes one file per partition.
         """
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
@@ -182,7 +187,8 @@ class Table:
             rows.write.parquet(f"{target}/{PARTITION}=0")
         else:
             numbered = rows.withColumn(PARTITION, self.partition_number())
-            numbered.hint("rebalance", PARTITION).write.parquet(target, partitionBy=PARTITION)
+            arranged = numbered.hint("rebalance", PARTITION) if rebalance else numbered
+            arranged.write.parquet(target, partitionBy=PARTITION)
         return Snapshot(dict(rows.dtypes), self._partitions_in(folder))
 
     def publish(self, snapshot: Snapshot, **progress: str | int) -> None:
@@ -222,3 +228,14 @@ class Table:
     def _partitions_in(self, folder: str) -> dict[str, int]:
         names = SharedPath(self.spark, f"{self.path}/{folder}").names(f"{PARTITION}=*")
         return {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
+
+
+def _masked(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """Located rows less the removed ones. At one bit a row, even most of a large table can be listed by broadcast."""
+    block, word, bit = f"{ROW} DIV {64 * _MASK_WORDS}", f"int({ROW} DIV 64 % {_MASK_WORDS})", f"int({ROW} % 64)"
+    words = ", ".join(f"bit_or(if({word} = {number}, shiftleft(1L, {bit}), 0L))" for number in range(_MASK_WORDS))
+    masks = summarize(derive(removed, _block=block), ["_file", "_block"], _mask=f"array({words})")
+    if masks.count() <= MAX_BROADCAST_ROWS:
+        masks = F.broadcast(masks)
+    marked = derive(rows, _block=block).join(masks, ["_file", "_block"], "left")
+    return marked.where(f"_mask IS NULL OR getbit(_mask[{word}], {bit}) = 0").drop("_block", "_mask")

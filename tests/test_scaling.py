@@ -4,11 +4,20 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from ledgerhouse.operators.joins import sieved
 from ledgerhouse.operators.partitioning import TASK_ROWS_SETTING
+from ledgerhouse.operators.slicing import LARGE_GROUP_ROWS_SETTING, large_group_rows
+from ledgerhouse.operators.upsert import Replacing, upsert
+from ledgerhouse.plans import refresh, transaction_fact
+from ledgerhouse.plans.staging import Staging
+from ledgerhouse.plans.warehouse import TRANSACTIONS, Warehouse
 from ledgerhouse.reports.customers import spend_cube
-from tests.banks import records
+from ledgerhouse.sources.table import Table
+from tests.banks import frame, raw_bank, records, write_bank
 from tests.comparing import bag, plan_of
+from tests.test_query_plans import path_from_scan, shuffles, without_broadcasts
 
 FIRST, SECOND = date(2024, 11, 30), date(2024, 12, 5)
 
@@ -44,3 +53,77 @@ def test_the_cube_takes_more_tasks_for_more_rows(spark, row_count, tasks):
     )
     assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(cube)
     assert bag(cube.where("grouping_level = 15"), "spend_uah", "customer_count") == {(row_count, 9): 1}
+
+
+@pytest.fixture
+def staging(spark):
+    return Staging(raw_bank(spark, transactions=DEBITS))
+
+
+@pytest.fixture
+def reshuffled(monkeypatch):
+    """For each write of the transaction fact, whether its finished rows are shuffled once more."""
+    found, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        if "txn_recency_rank" in writer._df.columns:
+            found.append("REBALANCE" in plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return found
+
+
+def replayed_balances(spark, staging, update, **options):
+    table = Warehouse.temporary(spark).table(TRANSACTIONS)
+    update(table, staging.received_through(FIRST), **options)
+    return bag(update(table, staging, **options).read(), "running_balance_uah")
+
+
+def test_restated_rows_are_stored_by_the_tasks_that_post_them(spark, staging, reshuffled):
+    assert replayed_balances(spark, staging, refresh.restate_transactions) == BALANCES
+    assert reshuffled == [False, False]
+
+
+def test_the_fact_takes_tasks_only_for_the_rows_that_it_posts(spark):
+    session = with_task_rows(spark.newSession(), 1)
+    staging = Staging(raw_bank(session, transactions=DEBITS))
+    assert ", 4), REPARTITION_BY_NUM" in plan_of(transaction_fact.from_staging(staging))
+    only = session.sql("SELECT 'A1' AS account_id")
+    assert ", 3), REPARTITION_BY_NUM" in plan_of(transaction_fact.from_staging(staging, only))
+
+
+@pytest.mark.parametrize("accounts", [("A1", None), ("A2",)])
+def test_a_long_list_of_accounts_shares_the_shuffle_of_their_rows(any_slicing, tmp_path, monkeypatch, accounts):
+    monkeypatch.setattr("ledgerhouse.plans.transaction_fact.MAX_BROADCAST_ROWS", 0)
+    session = without_broadcasts(any_slicing.newSession())
+    session.conf.set(LARGE_GROUP_ROWS_SETTING, large_group_rows(any_slicing))
+    rows = [
+        DEBITS[0] | {"transaction_id": f"T{number}", "account_id": ["A1", "A2", None][number % 3]}
+        for number in range(60)
+    ]
+    staging = Staging.read(session, write_bank(tmp_path / "bank", transactions=rows))
+    only = frame(session, {"account_id": "string"}, [(account,) for account in accounts])
+    fact = transaction_fact.from_staging(staging, only)
+    assert len(shuffles(path_from_scan(plan_of(fact), "merchant_name"))) == 1
+    expected = Counter((account, -number) for account in accounts for number in range(1, 21))
+    assert bag(fact, "account_id", "running_balance_uah") == expected
+
+
+def test_a_table_that_lost_most_of_its_rows_is_read_without_shuffling_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerhouse.sources.table.MAX_BROADCAST_ROWS", 100)
+    session = without_broadcasts(spark.newSession())
+    rows = session.range(3000, numPartitions=2)
+    table = Table(session, str(tmp_path)).replace(rows.selectExpr("id", "false AS is_new"))
+    batch = rows.where("id % 7 != 0 AND id < 2200").selectExpr("id", "true AS is_new")
+    stored = upsert(table, batch, Replacing("id")).read()
+    assert "BroadcastHashJoin" in plan_of(stored) and "SortMergeJoin" not in plan_of(stored)
+    assert bag(stored) == Counter((number, number % 7 != 0 and number < 2200) for number in range(3000))
+
+
+def test_a_sieve_passes_every_listed_key_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("string(nullif(id, 0)) AS key")
+    keys = rows.where("key IS NULL OR int(key) % 40 = 0")
+    passed = bag(sieved(rows, keys, 500))
+    assert bag(keys) <= passed and passed.total() < 1500
+    assert bag(keys) <= bag(sieved(rows, keys.selectExpr("int(key) AS key"), 500))
