@@ -55,7 +55,10 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key is in a batch. For a usual batch, the table is scanned but not shuffled."""
-    return table.join(broadcast_if_small(batch.select(key).distinct()), key, "left_semi")
+    keys = materialize(batch.select(key).distinct())
+    if (key_count := keys.count()) <= MAX_BROADCAST_ROWS:
+        return table.join(F.broadcast(keys), key, "left_semi")
+    return sieved(table, keys, key_count).join(keys, key, "left_semi")
 
 
 def sieved(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:

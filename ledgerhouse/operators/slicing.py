@@ -166,9 +166,10 @@ def lookup_join(join: DeferredJoin, spread_by: str) -> DataFrame:
 def rows_of_groups(rows: DataFrame, groups: DataFrame, spread_by: str) -> DataFrame:
     """The rows of the listed groups, a null key included. The list is broadcast if it is short, and else salted."""
     listed = materialize(groups)
-    if listed.count() <= MAX_BROADCAST_ROWS:
+    if (group_count := listed.count()) <= MAX_BROADCAST_ROWS:
         return join_null_safe(rows, F.broadcast(listed), listed.columns, "left_semi")
-    return plan_slices(rows, listed.columns, [spread_by]).only_groups(rows, listed).drop(SLICE)
+    slicing = plan_slices(rows, listed.columns, [spread_by])
+    return slicing.only_groups(sieved(rows, listed, group_count), listed).drop(SLICE)
 
 
 def large_group_rows(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from ledgerhouse.functions.dates import days_between
 from ledgerhouse.functions.money import CONVERTED, MONEY, ratio, with_headroom
 from ledgerhouse.functions.rules import risk_level
 from ledgerhouse.functions.text import surrogate_key
-from ledgerhouse.operators.joins import DeferredJoin, FactRows
+from ledgerhouse.operators.joins import DeferredJoin, FactRows, narrowed_to
 from ledgerhouse.operators.slicing import SLICE, lookup_join, plan_slices
 from ledgerhouse.operators.windows import with_totals
 from ledgerhouse.session import materialize
@@ -62,12 +62,15 @@ def alerted_transactions(alerts: DataFrame, transaction_fact: FactRows) -> DataF
     """The details of the transactions, valued or not, that have an alert.
 
     An outer join from the alerts could not broadcast them. This join can while they are few, and
-    otherwise shuffles five columns of the fact by transaction.
+    otherwise shuffles five columns by transaction: of a stored fact, little more than the alerted rows.
     """
     rows = transaction_fact if isinstance(transaction_fact, DataFrame) else transaction_fact.rows
     details = [name for name in rows.columns if name in _TRANSACTION_DETAILS]
-    alerted = rows.select(*details, "account_id").join(alerts.select("transaction_id"), "transaction_id", "left_semi")
-    if isinstance(transaction_fact, DeferredJoin):
+    if isinstance(transaction_fact, DataFrame):
+        alerted = narrowed_to(rows.select(*details), alerts, "transaction_id")
+    else:
+        ids = alerts.select("transaction_id")
+        alerted = rows.select(*details, "account_id").join(ids, "transaction_id", "left_semi")
         # No detail comes from the owners; all they do is repeat the rows of the few accounts that have several.
         repeats = summarize(transaction_fact.dimension, ["account_id"], owners="int(count(*))").where("owners > 1")
         counted = lookup_join(DeferredJoin(alerted, repeats, "account_id"), "transaction_id")

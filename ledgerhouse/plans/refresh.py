@@ -40,7 +40,8 @@ _REPLACED_BY = "replaced_by"
 
 def rebuild_transactions(table: Table, staging: Staging) -> Table:
     """Replace the fact with a full build."""
-    return table.replace(transaction_fact.from_staging(staging), **_complete_through(staging.raw["transactions"]))
+    fact = transaction_fact.from_staging(staging)
+    return table.replace(fact, rebalance=False, **_complete_through(staging.raw["transactions"]))
 
 
 def rebuild_repayments(table: Table, staging: Staging) -> Table:
@@ -64,7 +65,7 @@ def refresh_transactions(table: Table, staging: Staging, lookback_days: int = 0)
     settled = latest and latest - timedelta(days=lookback_days)
     batch = transaction_fact.build_after(staging.raw["transactions"], staging.base_rates, staging.owners, settled)
     replacing = Replacing("transaction_id", all_after=settled if lookback_days else None)
-    return upsert(table, batch, replacing, OnSchemaChange.SYNC, **{_REPLACED_BY: replacing.key})
+    return upsert(table, batch, replacing, OnSchemaChange.SYNC, rebalance=False, **{_REPLACED_BY: replacing.key})
 
 
 def refresh_fraud_events(table: Table, staging: Staging, stored_transactions: DataFrame) -> Table:

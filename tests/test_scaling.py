@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from ledgerhouse.operators.joins import sieved
+from ledgerhouse.operators.joins import narrowed_to, sieved
 from ledgerhouse.operators.partitioning import TASK_ROWS_SETTING
 from ledgerhouse.operators.slicing import LARGE_GROUP_ROWS_SETTING, large_group_rows
 from ledgerhouse.operators.upsert import Replacing, upsert
@@ -127,3 +127,10 @@ def test_a_sieve_passes_every_listed_key_and_few_others(spark):
     passed = bag(sieved(rows, keys, 500))
     assert bag(keys) <= passed and passed.total() < 1500
     assert bag(keys) <= bag(sieved(rows, keys.selectExpr("int(key) AS key"), 500))
+
+
+def test_keys_that_are_too_many_to_broadcast_thin_a_table_before_its_shuffle(spark, monkeypatch):
+    monkeypatch.setattr("ledgerhouse.operators.joins.MAX_BROADCAST_ROWS", 0)
+    narrowed = narrowed_to(spark.range(5000), spark.range(0, 5000, 10), "id")
+    assert "_bits" in plan_of(narrowed)
+    assert bag(narrowed) == Counter((number,) for number in range(0, 5000, 10))
