@@ -11,6 +11,7 @@ from ledgerhouse.functions.columns import derive, named, summarize, union_all, z
 from ledgerhouse.functions.dates import month_of
 from ledgerhouse.functions.money import money_total
 from ledgerhouse.functions.text import fingerprint, title_case
+from ledgerhouse.operators.partitioning import in_bounded_tasks
 from ledgerhouse.operators.slicing import plan_slices
 from ledgerhouse.operators.statistics import heaviest
 from ledgerhouse.operators.windows import with_previous
@@ -117,29 +118,37 @@ def late_rows_missed(raw: RawTables) -> DataFrame:
 def incremental_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Per month, the rows of a rebuilt transaction fact that the stored one has, has stale, or lacks.
 
-    Rows pair off one to one. Only fingerprints are shuffled, not whole rows.
+    Rows pair off one to one. Only fingerprints are shuffled, not whole rows, and one shuffle serves both
+    pairings. The rows of a transaction that is stored very often are salted, and meet again as subtotals.
     """
+    ids, row_count = ["transaction_id", "account_id"], stored.count()
+    crowded = plan_slices(stored, ids, ["txn_recency_rank"], row_count)
+    salt = F.when(crowded.is_cut if crowded.cuts else F.lit(False), fingerprint(WINDOW_COLUMNS))
 
     def outline(fact: DataFrame, is_stored: bool) -> DataFrame:
-        hashed = named(month=month_of("transaction_date"), content=fingerprint(ROW_COLUMNS), is_stored=F.lit(is_stored))
-        return fact.select("transaction_id", "account_id", *WINDOW_COLUMNS, *hashed)
+        hashed = named(month=month_of("transaction_date"), content=fingerprint(ROW_COLUMNS), salt=salt)
+        return fact.select(*ids, *WINDOW_COLUMNS, *hashed, F.lit(is_stored).alias("is_stored"))
 
-    same_row = ["month", "transaction_id", "account_id", "content"]
+    same_row = ["month", *ids, "content", "salt"]
+    both = outline(stored, True).unionByName(outline(rebuilt, False))
     identical = summarize(
-        outline(stored, True).unionByName(outline(rebuilt, False)),
+        in_bounded_tasks(both, ["content", "salt"], 2 * row_count),
         [*same_row, *WINDOW_COLUMNS],
         kept="count_if(is_stored)",
         due="count_if(NOT is_stored)",
     )
-    alike = summarize(identical, same_row, equal="sum(least(kept, due))", kept="sum(kept)", due="sum(due)")
+    sides = {"kept": "sum(kept)", "due": "sum(due)"}
+    alike = summarize(identical, same_row, equal="sum(least(kept, due))", **sides)
+    marked = derive(alike, salted_row=F.when(F.col("salt").isNotNull(), F.struct(*ids, "content")))
+    subtotals = summarize(marked, ["month", "salted_row"], equal="sum(equal)", pairs="sum(least(kept, due))", **sides)
     return summarize(
-        alike,
+        derive(subtotals, pairs="if(salted_row IS NULL, pairs, least(kept, due))"),
         ["month"],
         stored_rows="sum(kept)",
         full_rows="sum(due)",
         equal_rows="sum(equal)",
-        stale_rows="sum(least(kept, due) - equal)",
-        missing_rows="sum(due - least(kept, due))",
+        stale_rows="sum(pairs - equal)",
+        missing_rows="sum(due - pairs)",
     )
 
 

@@ -14,9 +14,12 @@ from ledgerhouse.plans import refresh, transaction_fact
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.plans.warehouse import TRANSACTIONS, Warehouse
 from ledgerhouse.reports.customers import spend_cube
+from ledgerhouse.reports.quality import incremental_drift
+from ledgerhouse.session import materialize
 from ledgerhouse.sources.table import Table
 from tests.banks import frame, raw_bank, records, write_bank
 from tests.comparing import bag, plan_of
+from tests.conftest import slicing_early
 from tests.test_query_plans import path_from_scan, shuffles, without_broadcasts
 
 FIRST, SECOND = date(2024, 11, 30), date(2024, 12, 5)
@@ -134,3 +137,17 @@ def test_keys_that_are_too_many_to_broadcast_thin_a_table_before_its_shuffle(spa
     narrowed = narrowed_to(spark.range(5000), spark.range(0, 5000, 10), "id")
     assert "_bits" in plan_of(narrowed)
     assert bag(narrowed) == Counter((number,) for number in range(0, 5000, 10))
+
+
+@pytest.mark.parametrize("is_salted", [False, True])
+def test_drift_pairs_many_copies_after_one_shuffle_of_the_rows(spark, is_salted):
+    session = slicing_early(spark) if is_salted else spark.newSession()
+    fact = transaction_fact.from_staging(Staging(raw_bank(session, transactions=DEBITS)))
+    row = materialize(fact.where("transaction_id = 'T1'").drop("txn_recency_rank"))
+    stored, rebuilt = (
+        materialize(row.selectExpr("*", f"explode(sequence({ranks})) AS txn_recency_rank"))
+        for ranks in ("1, 200", "151, 400")
+    )
+    drift = incremental_drift(stored, rebuilt)
+    assert sum("Exchange" in line and "content#" in line for line in plan_of(drift).splitlines()) == 1
+    assert bag(drift) == {(date(2024, 10, 1), 200, 250, 50, 150, 50): 1}
