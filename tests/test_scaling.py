@@ -10,7 +10,7 @@ from ledgerhouse.operators.joins import narrowed_to, sieved
 from ledgerhouse.operators.partitioning import TASK_ROWS_SETTING
 from ledgerhouse.operators.slicing import LARGE_GROUP_ROWS_SETTING, large_group_rows
 from ledgerhouse.operators.upsert import Replacing, upsert
-from ledgerhouse.plans import refresh, transaction_fact
+from ledgerhouse.plans import queries, refresh, transaction_fact
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.plans.warehouse import TRANSACTIONS, Warehouse
 from ledgerhouse.reports.customers import spend_cube
@@ -151,3 +151,10 @@ def test_drift_pairs_many_copies_after_one_shuffle_of_the_rows(spark, is_salted)
     drift = incremental_drift(stored, rebuilt)
     assert sum("Exchange" in line and "content#" in line for line in plan_of(drift).splitlines()) == 1
     assert bag(drift) == {(date(2024, 10, 1), 200, 250, 50, 150, 50): 1}
+
+
+def test_named_tables_show_a_fact_that_was_shuffled_once(spark, tmp_path, reshuffled):
+    catalogue = queries.warehouse_named_tables(spark.newSession(), write_bank(tmp_path / "bank", transactions=DEBITS))
+    balances = catalogue.where("column_name = 'running_balance_uah'")
+    assert bag(balances, "run_no", "row_count", "column_total") == Counter([(1, 3, -13), (2, 4, -115)])
+    assert reshuffled == [False, False]
