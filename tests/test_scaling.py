@@ -11,6 +11,7 @@ from ledgerhouse.operators.partitioning import TASK_ROWS_SETTING
 from ledgerhouse.operators.slicing import LARGE_GROUP_ROWS_SETTING, large_group_rows
 from ledgerhouse.operators.upsert import Replacing, upsert
 from ledgerhouse.plans import queries, refresh, transaction_fact
+from ledgerhouse.plans.run_log import RunParameters
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.plans.warehouse import TRANSACTIONS, Warehouse
 from ledgerhouse.reports.customers import spend_cube
@@ -158,3 +159,10 @@ def test_named_tables_show_a_fact_that_was_shuffled_once(spark, tmp_path, reshuf
     balances = catalogue.where("column_name = 'running_balance_uah'")
     assert bag(balances, "run_no", "row_count", "column_total") == Counter([(1, 3, -13), (2, 4, -115)])
     assert reshuffled == [False, False]
+
+
+def test_a_resumed_build_shuffles_the_transactions_once(spark, staging, reshuffled):
+    warehouse = Warehouse.temporary(spark)
+    warehouse.log.start_run(RunParameters(staging.as_of, full_refresh=True))
+    warehouse.resume(staging.raw)
+    assert (bag(warehouse.read(TRANSACTIONS), "running_balance_uah"), reshuffled) == (BALANCES, [False])
