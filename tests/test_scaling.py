@@ -166,3 +166,8 @@ def test_a_resumed_build_shuffles_the_transactions_once(spark, staging, reshuffl
     warehouse.log.start_run(RunParameters(staging.as_of, full_refresh=True))
     warehouse.resume(staging.raw)
     assert (bag(warehouse.read(TRANSACTIONS), "running_balance_uah"), reshuffled) == (BALANCES, [False])
+
+
+def test_a_full_build_shuffles_the_transactions_once_and_still_files_them_by_month(spark, staging, reshuffled):
+    table = Warehouse.temporary(spark).update(TRANSACTIONS, staging, RunParameters(staging.as_of, full_refresh=True))
+    assert (sorted(table.current().folders.values()), reshuffled) == ([202410, 202411, 202412], [False])
