@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import derive, merging, summarize
 from ledgerhouse.functions.dates import epoch_seconds
+from ledgerhouse.operators.partitioning import in_bounded_tasks
 
 
 @dataclass(frozen=True)
@@ -26,8 +27,10 @@ class Sessions:
     max_gap_seconds: int
     measures: Mapping[str, str]
 
-    def of(self, events: DataFrame) -> DataFrame:
-        return self.merge(self.fragments(events))
+    def of(self, events: DataFrame, row_count: int | None = None) -> DataFrame:
+        """Whole sessions. ``row_count`` sizes the tasks; pass a bound if the events are costly to count."""
+        row_count = events.count() if row_count is None else row_count
+        return self.merge(in_bounded_tasks(self.fragments(events), self.keys, row_count))
 
     def fragments(self, events: DataFrame) -> DataFrame:
         """Pieces of sessions, in the same columns as whole ones. Events without key or time are left out."""

@@ -139,7 +139,7 @@ def rapid_repeat_transactions(transactions: DataFrame, max_gap_seconds: int = 30
     debits = once_each(transactions.where(DEBIT), "transaction_id", *bursts.keys, bursts.time, "status", "is_flagged")
     # Spark finds the least and greatest of numbers by hashing, but those of text only by sorting.
     attempts = derive(debits, id_hash="if(transaction_id IS NULL, NULL, xxhash64(transaction_id))")
-    repeats = bursts.of(attempts).where("least_id != greatest_id")
+    repeats = bursts.of(attempts, transactions.count()).where("least_id != greatest_id")
     return repeats.drop("least_id", "greatest_id").withColumnsRenamed({"started_at": "first_at", "ended_at": "last_at"})
 
 

@@ -15,6 +15,7 @@ from ledgerhouse.plans.run_log import RunParameters
 from ledgerhouse.plans.staging import Staging
 from ledgerhouse.plans.warehouse import TRANSACTIONS, Warehouse
 from ledgerhouse.reports.customers import spend_cube
+from ledgerhouse.reports.fraud import rapid_repeat_transactions
 from ledgerhouse.reports.quality import incremental_drift
 from ledgerhouse.session import materialize
 from ledgerhouse.sources.table import Table
@@ -171,3 +172,11 @@ def test_a_resumed_build_shuffles_the_transactions_once(spark, staging, reshuffl
 def test_a_full_build_shuffles_the_transactions_once_and_still_files_them_by_month(spark, staging, reshuffled):
     table = Warehouse.temporary(spark).update(TRANSACTIONS, staging, RunParameters(staging.as_of, full_refresh=True))
     assert (sorted(table.current().folders.values()), reshuffled) == ([202410, 202411, 202412], [False])
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_bursts_take_more_tasks_for_more_rows(spark, copies):
+    staging = Staging(raw_bank(with_task_rows(spark.newSession(), 2), transactions=DEBITS * copies))
+    bursts = rapid_repeat_transactions(staging.transactions)
+    assert f", {2 * copies}), REPARTITION_BY_NUM" in plan_of(bursts)
+    assert bag(bursts, "account_id", "attempt_count") == {("A1", 2): 1}
