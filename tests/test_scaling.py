@@ -180,3 +180,8 @@ def test_bursts_take_more_tasks_for_more_rows(spark, copies):
     bursts = rapid_repeat_transactions(staging.transactions)
     assert f", {2 * copies}), REPARTITION_BY_NUM" in plan_of(bursts)
     assert bag(bursts, "account_id", "attempt_count") == {("A1", 2): 1}
+
+
+def test_a_lookback_stores_its_rows_from_the_tasks_that_post_them(spark, staging, reshuffled):
+    assert replayed_balances(spark, staging, refresh.refresh_transactions, lookback_days=7) == BALANCES
+    assert reshuffled == [False, False]
