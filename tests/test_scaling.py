@@ -185,3 +185,8 @@ def test_bursts_take_more_tasks_for_more_rows(spark, copies):
 def test_a_lookback_stores_its_rows_from_the_tasks_that_post_them(spark, staging, reshuffled):
     assert replayed_balances(spark, staging, refresh.refresh_transactions, lookback_days=7) == BALANCES
     assert reshuffled == [False, False]
+
+
+def test_a_refresh_stores_its_rows_from_the_tasks_that_post_them(spark, staging, reshuffled):
+    assert replayed_balances(spark, staging, refresh.refresh_transactions) == BALANCES
+    assert reshuffled == [False, False]
