@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerhouse.functions.columns import conform
+from ledgerhouse.functions.columns import conform, summarize
 from ledgerhouse.functions.text import fingerprint
-from ledgerhouse.operators.joins import join_null_safe, narrowed_to
+from ledgerhouse.operators.joins import broadcast_if_small, join_null_safe, narrowed_to
 from ledgerhouse.session import materialize
 from ledgerhouse.sources.csv_records import parsed, rejected_lines, typed_records
 from ledgerhouse.sources.export_files import number_lines, watch_export_folder
@@ -35,16 +35,24 @@ def unique_transactions(raw: DataFrame, folder: str) -> LiveTable:
     Without a bound on lateness, stream state would have to hold every row for ever. The table
     already does, with a fingerprint beside each. A micro-batch probes that one column in the months
     that it has rows in, and compares whole rows only in the folders where a fingerprint is found.
+    A row whose fingerprint is neither stored nor repeated in its batch is new without any comparison.
     """
     layout = load_layout("transactions")
 
     def store(table: Table, batch: DataFrame, **progress: int) -> None:
-        arrived = materialize(batch.distinct())
+        arrived = materialize(batch)
         months = table.current().only(table.partitioning.among(arrived).__contains__)
-        hits = materialize(narrowed_to(table.located(months).select("_content", FOLDER), arrived, "_content"))
+        known = table.located(months).select("_content", FOLDER)
+        hits = materialize(narrowed_to(known, arrived, "_content")) if months.folders else known
         folders = {folder for (folder,) in hits.select(FOLDER).distinct().collect()}
         seen = narrowed_to(table.located(months.within(folders)), hits, "_content")
-        table.append(join_null_safe(arrived, seen.select(*layout), list(layout), "left_anti"), **progress)
+
+        repeated = summarize(arrived, ["_content"], copies="count(*)").where("copies > 1")
+        in_doubt = broadcast_if_small(repeated.select("_content").union(hits.select("_content")))
+        compared = arrived.join(in_doubt, "_content", "left_semi").distinct()
+        unseen = join_null_safe(compared, seen.select(*layout), list(layout), "left_anti")
+        new = arrived.join(in_doubt, "_content", "left_anti").unionByName(unseen)
+        table.append(new.select(*arrived.columns), **progress)
 
     rows = conform(raw, layout).withColumn("_content", fingerprint(layout))
     return LiveTable(rows, Table(raw.sparkSession, folder, ByMonth("transaction_date")), store)

@@ -1,10 +1,12 @@
 """What large tables cost: how often their rows are shuffled, and how many of them one task gets."""
 
+import re
 from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from ledgerhouse.operators.joins import narrowed_to, sieved
 from ledgerhouse.operators.partitioning import TASK_ROWS_SETTING
@@ -19,6 +21,7 @@ from ledgerhouse.reports.fraud import rapid_repeat_transactions
 from ledgerhouse.reports.quality import incremental_drift
 from ledgerhouse.session import materialize
 from ledgerhouse.sources.table import Table
+from ledgerhouse.streaming.ingest import unique_transactions
 from tests.banks import frame, raw_bank, records, write_bank
 from tests.comparing import bag, plan_of
 from tests.conftest import slicing_early
@@ -190,3 +193,16 @@ def test_a_lookback_stores_its_rows_from_the_tasks_that_post_them(spark, staging
 def test_a_refresh_stores_its_rows_from_the_tasks_that_post_them(spark, staging, reshuffled):
     assert replayed_balances(spark, staging, refresh.refresh_transactions) == BALANCES
     assert reshuffled == [False, False]
+
+
+def test_only_rows_whose_fingerprint_recurs_are_compared_whole(spark, tmp_path, monkeypatch):
+    # Under this weak fingerprint T1 and T2 collide, and only a comparison of whole rows keeps both.
+    monkeypatch.setattr("ledgerhouse.streaming.ingest.fingerprint", lambda columns: F.xxhash64("amount"))
+    plans, append = [], Table.append
+    monkeypatch.setattr(Table, "append", lambda table, rows: (plans.append(plan_of(rows)), append(table, rows)))
+    for delivery in ([DEBITS[0], DEBITS[0], DEBITS[2]], DEBITS[1:]):
+        live = unique_transactions(raw_bank(spark, transactions=delivery)["transactions"], str(tmp_path))
+        live.table.create(dict(live.stream.dtypes))
+        live.store(live.table, live.stream)
+    assert bag(live.table.read(), "transaction_id") == Counter([("T1",), ("T2",), ("T3",), ("T4",)])
+    assert all(re.search(r"BroadcastHashJoin \[_content#\w+\], \[_content#\w+\], LeftAnti", plan) for plan in plans)
