@@ -30,17 +30,21 @@ def table_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(table_name: str, rows: DataFrame) -> DataFrame:
-    columns = []
+    """Rows are first reduced to null flags and numbers, so that no text is copied through a union or a join."""
+    inputs, columns = {}, []
     for number, column in enumerate(rows.schema, 1):
         is_exact = isinstance(column.dataType, IntegralType | DecimalType)
+        inputs[f"null{number}"] = f"int(`{column.name}` IS NULL)"
+        if is_exact:
+            inputs[f"value{number}"] = f"`{column.name}`"
         measures = named(
             table_name=F.lit(table_name),
             column_name=F.lit(column.name),
             column_no=F.lit(number),
             column_type=F.lit(column.dataType.simpleString()),
             row_count="count(*)",
-            null_count=f"count(*) - count(`{column.name}`)",
-            column_total=converted_total(f"sum(`{column.name}`)") if is_exact else F.lit(None).cast(CONVERTED_TOTAL),
+            null_count=f"coalesce(sum(null{number}), 0)",
+            column_total=converted_total(f"sum(value{number})") if is_exact else F.lit(None).cast(CONVERTED_TOTAL),
         )
         columns.append(F.struct(*measures))
-    return summarize(rows, [], columns=F.array(*columns)).select(F.inline("columns"))
+    return summarize(rows.select(*named(**inputs)), [], columns=F.array(*columns)).select(F.inline("columns"))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.files import SharedPath
-from ledgerhouse.functions.columns import Layout, ddl, derive, named, summarize
+from ledgerhouse.functions.columns import Layout, ddl, derive, named, summarize, union_all
 from ledgerhouse.operators.joins import MAX_BROADCAST_ROWS
 from ledgerhouse.session import scratch_folder
 
@@ -135,13 +135,11 @@ class Table:
 
     def located(self, snapshot: Snapshot) -> DataFrame:
         """A snapshot's rows for a writer: with its own columns, and with the places that :meth:`without` takes."""
-        path = "substring_index(_metadata.file_path, '/', -4)"
-        place = named(_folder=f"substring_index({path}, '/', 3)", _file=f"xxhash64({path})", _row="_metadata.row_index")
-        whole = self._scan(snapshot.folders.keys() - snapshot.thinned, snapshot.layout).select("*", *place)
+        whole = self._placed(snapshot.folders.keys() - snapshot.thinned, snapshot.layout)
         if not snapshot.thinned:
             return whole
         removed = self._scan(snapshot.removals, _PLACE).drop(FOLDER)
-        thinned = self._scan(snapshot.thinned, snapshot.layout).select("*", *place)
+        thinned = self._placed(snapshot.thinned, snapshot.layout)
         if sum(sum(losses.values()) for losses in snapshot.removals.values()) > MAX_BROADCAST_ROWS:
             return whole.unionByName(_masked(thinned, removed))
         return whole.unionByName(thinned.join(F.broadcast(removed), removed.columns, "left_anti"))
@@ -208,6 +206,16 @@ class Table:
         reader = self.spark.read.schema(ddl(layout)).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders)))
 
+    def _placed(self, folders: Set[str], layout: Layout) -> DataFrame:
+        """Rows with their places. Each row's path is cut by length, as a search would cost more than reading it."""
+        scans = []
+        for length in sorted(set(map(len, folders))) or [0]:
+            path = f"substring(binary(_metadata.file_path), -{length + 1} - octet_length(_metadata.file_name))"
+            folder = f"string(substring({path}, 1, {length}))"
+            place = named(_folder=folder, _file=f"xxhash64({path})", _row="_metadata.row_index")
+            scans.append(self._scan((name for name in folders if len(name) == length), layout).select("*", *place))
+        return union_all(scans)
+
     def _tidied(self, snapshot: Snapshot) -> Snapshot:
         """Fold in the removals if there are too many lists, and merge the smaller half of too many folders."""
         untidy = snapshot.thinned if len(snapshot.removals) > MAX_REMOVAL_LISTS else set()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.operators.joins import narrowed_to, sieved
 from ledgerhouse.operators.partitioning import TASK_ROWS_SETTING
+from ledgerhouse.operators.profiling import column_profiles
 from ledgerhouse.operators.slicing import LARGE_GROUP_ROWS_SETTING, large_group_rows
 from ledgerhouse.operators.upsert import Replacing, upsert
 from ledgerhouse.plans import queries, refresh, transaction_fact
@@ -20,7 +21,7 @@ from ledgerhouse.reports.customers import spend_cube
 from ledgerhouse.reports.fraud import rapid_repeat_transactions
 from ledgerhouse.reports.quality import incremental_drift
 from ledgerhouse.session import materialize
-from ledgerhouse.sources.table import Table
+from ledgerhouse.sources.table import ByMonth, Table
 from ledgerhouse.streaming.ingest import unique_transactions
 from tests.banks import frame, raw_bank, records, write_bank
 from tests.comparing import bag, plan_of
@@ -206,3 +207,21 @@ def test_only_rows_whose_fingerprint_recurs_are_compared_whole(spark, tmp_path,
         live.store(live.table, live.stream)
     assert bag(live.table.read(), "transaction_id") == Counter([("T1",), ("T2",), ("T3",), ("T4",)])
     assert all(re.search(r"BroadcastHashJoin \[_content#\w+\], \[_content#\w+\], LeftAnti", plan) for plan in plans)
+
+
+def test_a_changed_table_is_profiled_without_searching_paths_or_copying_text(spark, tmp_path):
+    layout = {"id": "string", "day": "date", "amount": "int"}
+    stored = frame(spark, layout, [("a", FIRST, 1), ("b", None, 2), (None, None, 4), ("c", FIRST, None)])
+    table = Table(spark, str(tmp_path / "a table"), ByMonth("day")).replace(stored)
+    upsert(table, frame(spark, layout, [("a", SECOND, 8), ("b", SECOND, 16)]), Replacing("id"))
+    profile = column_profiles({"changed": table.read()})
+    expected = Counter([("id", 4, 1, None), ("day", 4, 1, None), ("amount", 4, 1, 28)])
+    assert "substring_index" not in plan_of(profile) and "count(id#" not in plan_of(profile)
+    assert bag(profile, "column_name", "row_count", "null_count", "column_total") == expected
+
+
+def test_a_place_names_its_file_by_the_path_inside_the_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ByMonth("day")).replace(frame(spark, {"day": "date"}, [(FIRST,), (None,)]))
+    files = [path.relative_to(tmp_path) for path in tmp_path.rglob("*.parquet")]
+    paths = frame(spark, {"folder": "string", "path": "string"}, [(str(path.parent), str(path)) for path in files])
+    assert bag(table.located(table.current()), "_folder", "_file") == bag(paths.select("folder", F.xxhash64("path")))
