@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterable, Mapping, Set
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.files import SharedPath
@@ -41,6 +41,9 @@ _PLACE = {FOLDER: "string", "_file": "bigint", ROW: "bigint"}
 # A long list of removed rows is read as bit masks, each for a block of a file with this many 64-bit words.
 _MASK_WORDS = 8
 
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+_FAST_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 # These bound what a reader has to open and to skip, however many changes a table has seen.
 MAX_REMOVAL_LISTS = 10
 MAX_FOLDERS_PER_PARTITION = 64
@@ -182,11 +185,11 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self.partitioning is None:
-            rows.write.parquet(f"{target}/{PARTITION}=0")
+            self._writer(rows).parquet(f"{target}/{PARTITION}=0")
         else:
             numbered = rows.withColumn(PARTITION, self.partition_number())
             arranged = numbered.hint("rebalance", PARTITION) if rebalance else numbered
-            arranged.write.parquet(target, partitionBy=PARTITION)
+            self._writer(arranged).parquet(target, partitionBy=PARTITION)
         return Snapshot(dict(rows.dtypes), self._partitions_in(folder))
 
     def publish(self, snapshot: Snapshot, **progress: str | int) -> None:
@@ -202,6 +205,11 @@ class Table:
         in_use = {*current.folders, *current.removals} if current else set()
         return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Unless the session names a codec, use fast zstd: ids and amounts are digits, which Snappy hardly shrinks."""
+        codec = self.spark.conf.get(CODEC_SETTING, None)
+        return rows.write if codec else rows.write.options(**_FAST_ZSTD)
+
     def _scan(self, folders: Iterable[str], layout: Layout) -> DataFrame:
         reader = self.spark.read.schema(ddl(layout)).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders)))

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -225,3 +226,15 @@ def test_a_place_names_its_file_by_the_path_inside_the_table(spark, tmp_path):
     files = [path.relative_to(tmp_path) for path in tmp_path.rglob("*.parquet")]
     paths = frame(spark, {"folder": "string", "path": "string"}, [(str(path.parent), str(path)) for path in files])
     assert bag(table.located(table.current()), "_folder", "_file") == bag(paths.select("folder", F.xxhash64("path")))
+
+
+@pytest.mark.parametrize("partitioning", [None, ByMonth("day")])
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp_path, partitioning, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    table = Table(session, str(tmp_path), partitioning).replace(frame(session, {"day": "date"}, [(FIRST,)]))
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {used}
+    assert bag(table.read()) == {(FIRST,): 1}
