@@ -61,6 +61,25 @@ ROW_COLUMNS = [name for name in LAYOUT if name not in WINDOW_COLUMNS]
 _LEADING = ["transaction_timestamp", "transaction_id"]
 _POSTING_ORDER = [*_LEADING, *(name for name in ROW_COLUMNS if name not in _LEADING)]
 
+# Shuffled rows are compressed by the runs of bytes that they share. Those get longest if the texts of
+# steady length come first and the labels follow side by side, from the least varied to the most.
+_SHUFFLE_ORDER = [
+    "amount",
+    "transaction_date",
+    "is_flagged",
+    "transaction_id",
+    "account_id",
+    "transaction_time",
+    "currency",
+    "country",
+    "status",
+    "channel",
+    "transaction_type",
+    "merchant_category",
+    "merchant_name",
+    "city",
+]
+
 
 def from_staging(staging: Staging, only: DataFrame | None = None) -> DataFrame:
     """:func:`build` with all its inputs taken from staging."""
@@ -127,15 +146,19 @@ def _of_accounts(timed: DataFrame, slicing: Slicing, only: DataFrame | None) ->
     if only is None or (account_count := only.count()) <= MAX_BROADCAST_ROWS:
         return slicing.only_groups(timed, only)
     lists_null = not only.where("account_id IS NULL").isEmpty()
-    candidates = slicing.shuffle(sieved(timed, only, account_count))
+    candidates = slicing.shuffle(_compactly(sieved(timed, only, account_count)))
     marked = slicing.left_join(candidates, derive(only.distinct(), _listed="true"))
     return marked.where(f"_listed OR (account_id IS NULL AND {lists_null})").drop("_listed")
 
 
+def _compactly(rows: DataFrame) -> DataFrame:
+    return rows.select(*(f"`{name}`" for name in rows.columns if name not in _SHUFFLE_ORDER), *_SHUFFLE_ORDER)
+
+
 def _posted(timed: DataFrame, slicing: Slicing, rates_to_base: Lookup, owners: DataFrame) -> DataFrame:
     # The join and the windows share this one shuffle. Raw rows are the narrowest to move, and
     # cleaning them afterwards spreads that work evenly, however the input files are cut.
-    transactions = with_base_amount(clean_transactions(slicing.shuffle(timed), keep=[SLICE]), rates_to_base)
+    transactions = with_base_amount(clean_transactions(slicing.shuffle(_compactly(timed)), keep=[SLICE]), rates_to_base)
     posted = with_totals(
         slicing.left_join(transactions, owners),
         slicing,

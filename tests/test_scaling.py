@@ -238,3 +238,13 @@ def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp
     files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {used}
     assert bag(table.read()) == {(FIRST,): 1}
+
+
+def test_the_labels_of_a_transaction_are_shuffled_side_by_side(spark, tmp_path):
+    staging = Staging.read(spark, write_bank(tmp_path / "bank", transactions=DEBITS))
+    fact = transaction_fact.from_staging(staging)
+    path = path_from_scan(plan_of(fact), "transaction_time")
+    shuffled = re.findall(r"(\w+)#", path[path.index(shuffles(path)[0]) - 1])
+    labels = "currency country status channel transaction_type merchant_category merchant_name city".split()
+    assert shuffled[-len(labels) :] == labels
+    assert bag(fact, "running_balance_uah") == BALANCES
