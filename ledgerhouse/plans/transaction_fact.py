@@ -95,7 +95,7 @@ def build(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, only: DataFr
     """
     timed = with_timestamp(raw)
     slicing = _by_account(timed, only)
-    return _posted(_of_accounts(timed, slicing, only), slicing, rates_to_base, owners)
+    return conform(_posted(_of_accounts(timed, slicing, only), slicing, rates_to_base, owners), LAYOUT)
 
 
 def build_after(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, day: date | None) -> DataFrame:
@@ -121,16 +121,26 @@ def build_after(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, day: d
     timed = with_timestamp(rows)
     slicing = _by_account(timed)
     owners = owners.join(accounts, "account_id", "left_semi")
+    # The openings come with the owners, so that the finished rows need no second shuffle to meet them.
     earlier = history.where("untimed IS NULL").join(owners, "account_id", "left")
     openings = summarize(earlier, ["account_id"], _opening="sum(total)", _earlier_rows="sum(copies)")
+    opened = owners.join(openings, "account_id", "full")
     continued = derive(
-        slicing.join_groups(_posted(timed, slicing, rates_to_base, owners).where(wanted), openings, "left"),
+        _with_null_opening(_posted(timed, slicing, rates_to_base, opened).where(wanted), history),
         running_balance_uah=add_known("_opening", "running_balance_uah"),
         txn_recency_rank="txn_recency_rank + if(transaction_timestamp IS NULL, coalesce(_earlier_rows, 0), 0)",
     )
     return conform(continued, LAYOUT)
 
 
+def _with_null_opening(posted: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows without an account are one account too, but no join brings them their opening."""
+    subtotal = history.where("account_id IS NULL AND untimed IS NULL").select("total", "copies").collect()
+    opening = zip(["_opening", "_earlier_rows"], subtotal[0] if subtotal else ())
+    has_none = F.isnull("account_id")
+    return derive(posted, **{name: F.when(has_none, value).otherwise(F.col(name)) for name, value in opening})
+
+
 def _by_account(timed: DataFrame, only: DataFrame | None = None) -> Slicing:
     """Cut the large accounts, and size the tasks for the rows that will be posted."""
     row_count = timed.count()
@@ -169,4 +179,4 @@ def _posted(timed: DataFrame, slicing: Slicing, rates_to_base: Lookup, owners: D
     )
     # Mirroring the posting number saves sorting every account a second time.
     recency = "_timed_rows + 1 - _number + if(transaction_timestamp IS NULL, _rows, 0)"
-    return conform(derive(posted, txn_recency_rank=recency), LAYOUT)
+    return derive(posted, txn_recency_rank=recency)

@@ -248,3 +248,15 @@ def test_the_labels_of_a_transaction_are_shuffled_side_by_side(spark, tmp_path):
     labels = "currency country status channel transaction_type merchant_category merchant_name city".split()
     assert shuffled[-len(labels) :] == labels
     assert bag(fact, "running_balance_uah") == BALANCES
+
+
+def batch_after(session, folder, day):
+    unowned = [row | {"account_id": None} for row in (DEBITS[0], DEBITS[3])]
+    staging = Staging.read(without_broadcasts(session), write_bank(folder / "bank", transactions=DEBITS + unowned))
+    return transaction_fact.build_after(staging.raw["transactions"], staging.base_rates, staging.owners, day)
+
+
+def test_a_batch_meets_its_opening_balances_in_the_shuffle_that_posts_it(spark, tmp_path):
+    batch = batch_after(spark.newSession(), tmp_path, date(2024, 11, 23))
+    assert len(shuffles(path_from_scan(plan_of(batch), "merchant_name"))) == 1
+    assert bag(batch, "account_id", "running_balance_uah") == Counter([("A2", -10), ("A1", -102), (None, -101)])
