@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import conform, derive, summarize
@@ -122,9 +122,9 @@ def build_after(raw: DataFrame, rates_to_base: Lookup, owners: DataFrame, day: d
     slicing = _by_account(timed)
     owners = owners.join(accounts, "account_id", "left_semi")
     # The openings come with the owners, so that the finished rows need no second shuffle to meet them.
-    earlier = history.where("untimed IS NULL").join(owners, "account_id", "left")
-    openings = summarize(earlier, ["account_id"], _opening="sum(total)", _earlier_rows="sum(copies)")
-    opened = owners.join(openings, "account_id", "full")
+    earlier = owners.join(history.where("untimed IS NULL").drop("untimed"), "account_id", "full")
+    account = Window.partitionBy("account_id")
+    opened = derive(earlier, _opening=F.sum("total").over(account), _earlier_rows=F.sum("copies").over(account))
     continued = derive(
         _with_null_opening(_posted(timed, slicing, rates_to_base, opened).where(wanted), history),
         running_balance_uah=add_known("_opening", "running_balance_uah"),

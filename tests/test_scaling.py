@@ -260,3 +260,10 @@ def test_a_batch_meets_its_opening_balances_in_the_shuffle_that_posts_it(spark,
     batch = batch_after(spark.newSession(), tmp_path, date(2024, 11, 23))
     assert len(shuffles(path_from_scan(plan_of(batch), "merchant_name"))) == 1
     assert bag(batch, "account_id", "running_balance_uah") == Counter([("A2", -10), ("A1", -102), (None, -101)])
+
+
+def test_a_refresh_looks_up_the_owners_of_its_accounts_once(spark, tmp_path):
+    batch = batch_after(spark.newSession(), tmp_path, FIRST)
+    scans = [line for line in plan_of(batch).splitlines() if "FileScan" in line]
+    assert [sum(table in scan for scan in scans) for table in ("raw_accounts", "raw_customers")] == [1, 1]
+    assert bag(batch, "account_id", "running_balance_uah") == Counter([("A1", -102), (None, -101)])
