@@ -30,16 +30,35 @@ from ledgerhouse.llm.html_template import (
     Tally,
     extract_host,
 )
+from ledgerhouse.llm.repeat_counts import (
+    Cells,
+    added_up,
+    in_shared_cells,
+    joined,
+    pack,
+    pack_ascending,
+    pack_hashes,
+    unpack,
+    unpack_ascending,
+    unpack_hashes,
+)
 from ledgerhouse.llm.tasks import Columns, map_slices, ship_package
 from ledgerhouse.llm.urls import url_host
 from ledgerhouse.operators.joins import broadcast_if_small
 from ledgerhouse.session import materialize, shuffle_partitions
 
 _RESULT = "page_id long, url string, text string, repeated_words long, marked_words long"
-_PACKED = "host long, part long, page_id long, url string, content long, counts boolean, tokens binary, blocks binary"
-_COUNTS = "substrings array<long>, pages array<long>"
+_PACKED = (
+    "host long, part long, buckets long, width long, "
+    "page_id long, url string, content long, counts boolean, tokens binary, blocks binary"
+)
+_SKETCHES = "host long, part long, bucket long, first long, cells binary"
+_COUNTS = "bucket long, upper binary, lower binary, places binary, pages binary"
 _GROUP = ["host", "part"]
 
+# Html has at most one substring in two bytes, and usually far fewer, so few share a cell by chance.
+_CELLS_PER_BYTE = 6
+
 # One task hands what is known about a host to at most this many of its groups.
 _FAN_OUT = 1024
 
@@ -55,8 +74,8 @@ def extract_main_text(
 
     A host beyond ``group_pages`` or ``group_bytes`` is dealt into groups of about that size. Repeats
     are still counted over the whole host, so the two sizes change no result. Pages are shuffled once,
-    unless the large hosts or their copied pages are too many to broadcast. So is a hash of each
-    distinct substring of each group.
+    unless the large hosts or their copied pages are too many to broadcast. So are a few bits for each
+    distinct substring of each group, and the hashes of those that may be repeated.
     """
     ship_package(pages.sparkSession)
     hosted = derive(
@@ -69,8 +88,9 @@ def extract_main_text(
     contents = materialize(summarize(hosted, ["host", "content"], **measures))
     needed = f"ceil(greatest(sum(copies) / {group_pages}, sum(bytes) / {group_bytes}))"
     buckets = f"greatest(ceil(sum(bytes) / {group_bytes}), 1)"
+    width = f"greatest(ceil({_CELLS_PER_BYTE} * sum(bytes) / {buckets}), 1)"
     sizes = summarize(
-        contents.where("host IS NOT NULL"), ["host"], groups=needed, buckets=buckets, host_pages="count(*)"
+        contents.where("host IS NOT NULL"), ["host"], groups=needed, buckets=buckets, width=width, host_pages="count(*)"
     )
     large_hosts = broadcast_if_small(sizes.where("groups > 1"))
 
@@ -105,13 +125,14 @@ def _extract_whole_hosts(pages: DataFrame, boilerplate: Boilerplate) -> DataFram
 
 
 class _SplitHosts:
-    """:func:`extract_host` for hosts that are dealt into groups, in three passes over one shuffle of the read pages.
-
-    1. Each group's suffix array counts the pages of all its substrings. Even those on one page are
-       reported, as another group may hold the second. The counts are added up by hash, in buckets
-       of about a full group's size, and each group gets back the totals of its own repeats only.
-    2. All groups tally the covered words of each slot.
-    3. All groups remove what the host's totals show to be its template.
+    """:func:`extract_host` for hosts that are dealt into groups, in four passes over one shuffle of the read pages.
+
+    1. Each group sketches all its substrings, even those on one page, as another group may hold the
+       second. The sketches meet in buckets of about a full group's size and show which may be shared.
+    2. Each group's suffix array counts the pages of its substrings. The counts of those that may be
+       repeated are added up by hash, and each group gets back the totals of its own repeats only.
+    3. All groups tally the covered words of each slot.
+    4. All groups remove what the host's totals show to be its template.
     """
 
     def __init__(self, dealt: DataFrame, hosts: DataFrame, boilerplate: Boilerplate):
@@ -119,7 +140,7 @@ class _SplitHosts:
             return *batch.columns[:-1], *zip(*map(PackedPage.read, batch["html"].to_pylist()))
 
         self._hosts, self._rules, self._tasks = hosts, boilerplate, shuffle_partitions(dealt.sparkSession)
-        sources = dealt.select(*_GROUP, "page_id", "url", "content", "counts", "html")
+        sources = dealt.select(*_GROUP, *Cells._fields, "page_id", "url", "content", "counts", "html")
         self._pages = map_slices(sources, "html", read_slice, _PACKED).repartition(self._tasks, *_GROUP)
 
     def extract(self) -> DataFrame:
@@ -138,24 +159,45 @@ class _SplitHosts:
         )
         return self._each_group(laid_out, remove_template, _RESULT).drop(*_GROUP, "host_pages")
 
+    def _candidates(self) -> DataFrame:
+        """For each group, the ``places`` of the substrings that another group may have too."""
+        rules = self._rules
+
+        def sketch(rows: pa.Table) -> pa.Table:
+            host, part, *size = (rows[name][0].as_py() for name in (*_GROUP, *Cells._fields))
+            grid = Cells(*size)
+            cells = grid.of(PageGroup(_packed(rows), rules).distinct)
+            spans = grid.spans(cells).items()
+            sketches = [(host, part, bucket, span.start, pack_ascending(cells[span])) for bucket, span in spans]
+            return pa.table(list(zip(*sketches)), schema=layout) if sketches else layout.empty_table()
+
+        layout = to_arrow_schema(StructType.fromDDL(_SKETCHES))
+        return self._answers(self._pages.groupBy(*_GROUP).applyInArrow(sketch, _SKETCHES), _compare, ["places"])
+
     def _repeats(self) -> DataFrame:
-        """For each group, those of its ``substrings`` that the host repeats, and their ``pages`` in the whole host."""
-        rules, groups = self._rules, self._to_groups(self._hosts)
+        """For each group, the ``places`` of the substrings that the host repeats, and their ``pages`` in all of it."""
+        rules = self._rules
 
         def count(rows: pa.Table, known: dict) -> Columns:
             # A copy adds no page, but reports its substrings to learn their totals.
-            return _in_buckets(*PageGroup(_packed(rows), rules).count(_originals(rows)), known["buckets"])
-
-        counts = self._each_group(groups, count, f"bucket long, {_COUNTS}").drop("host_pages")
-        buckets = counts.repartition(self._tasks, "host", "bucket").groupBy("host", "bucket")
-        totals = buckets.applyInArrow(_add_up, f"host long, part long, {_COUNTS}")
-        lists = summarize(totals, _GROUP, found="collect_list(struct(substrings, pages))")
-        known = derive(
-            groups.join(lists, _GROUP, "left"),
-            substrings="coalesce(flatten(found.substrings), array())",
-            pages="coalesce(flatten(found.pages), array())",
-        )
-        return known.drop("found")
+            group, grid = PageGroup(_packed(rows), rules), Cells(*map(known.get, Cells._fields))
+            places, pages = group.count(_originals(rows), _places(known))
+            hashes = group.distinct[places]
+            counts = [
+                (bucket, *pack_hashes(hashes[span]), pack_ascending(places[span]), pack(pages[span]))
+                for bucket, span in grid.spans(grid.of(hashes)).items()
+            ]
+            return list(zip(*counts))
+
+        counted = self._each_group(self._candidates(), count, _COUNTS).drop("host_pages")
+        return self._answers(counted, _add_up, ["places", "pages"])
+
+    def _answers(self, reports: DataFrame, answer: Callable[[pa.Table], pa.Table], fields: list[str]) -> DataFrame:
+        """Let each bucket ``answer`` the groups' reports. Every group gets one row, with a list of its ``answers``."""
+        buckets = reports.repartition(self._tasks, "host", "bucket").groupBy("host", "bucket")
+        answers = buckets.applyInArrow(answer, "host long, part long, " + ", ".join(f"{n} binary" for n in fields))
+        lists = summarize(answers, _GROUP, answers=F.collect_list(F.struct(*fields)))
+        return derive(self._to_groups(self._hosts).join(lists, _GROUP, "left"), answers="coalesce(answers, array())")
 
     def _layouts(self, repeats: DataFrame) -> DataFrame:
         """The fields of :class:`Layout` for each group, which learns only about its own slots."""
@@ -200,25 +242,21 @@ class _SplitHosts:
         return pages.cogroup(known).applyInArrow(apply, fields)
 
 
-def _in_buckets(substrings: np.ndarray, pages: np.ndarray, buckets: int) -> Columns:
-    """A group's counts as one row for each bucket. A row for each substring would outweigh the pages themselves."""
-    numbers = substrings % buckets
-    order = np.argsort(numbers, kind="stable")
-    filled, starts = np.unique(numbers[order], return_index=True)
-    offsets = np.append(starts, len(order))
-    return filled, *(pa.ListArray.from_arrays(offsets, values[order]) for values in (substrings, pages))
+def _compare(bucket: pa.Table) -> pa.Table:
+    """Reduce each group's sketch of a bucket to the places of the substrings that are not alone in their cell."""
+    shared = in_shared_cells(list(map(unpack_ascending, bucket["cells"].to_pylist())))
+    places = [pack_ascending(first + found) for first, found in zip(bucket["first"].to_pylist(), shared)]
+    return pa.table([bucket["host"], bucket["part"], places], [*_GROUP, "places"])
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
     """Reduce each group's row of a bucket to the repeated substrings, with their pages in all groups."""
-    substrings, pages = (bucket[name].combine_chunks() for name in ("substrings", "pages"))
-    hashes = substrings.flatten()
-    numbers = hashes.dictionary_encode().indices.to_numpy()
-    totals = np.bincount(numbers, pages.flatten().to_numpy()).astype(np.int64)[numbers]
-    repeated = np.flatnonzero(totals >= REPEAT_PAGES)
-    offsets = np.searchsorted(repeated, np.append(0, np.cumsum(substrings.value_lengths().to_numpy())))
-    lists = (pa.ListArray.from_arrays(offsets, values[repeated]) for values in (hashes.to_numpy(), totals))
-    return pa.table([bucket["host"], bucket["part"], *lists], [*_GROUP, "substrings", "pages"])
+    hashes = list(map(unpack_hashes, bucket["upper"].to_pylist(), bucket["lower"].to_pylist()))
+    totals = added_up(hashes, list(map(unpack, bucket["pages"].to_pylist())))
+    reported = map(unpack_ascending, bucket["places"].to_pylist())
+    places = [pack_ascending(own[total >= REPEAT_PAGES]) for own, total in zip(reported, totals)]
+    pages = [pack(total[total >= REPEAT_PAGES]) for total in totals]
+    return pa.table([bucket["host"], bucket["part"], places, pages], [*_GROUP, "places", "pages"])
 
 
 def _computed_once(numbers: DataFrame) -> DataFrame:
@@ -237,5 +275,10 @@ def _packed(rows: pa.Table) -> list[PackedPage]:
     return list(map(PackedPage, rows["tokens"].to_pylist(), rows["blocks"].to_pylist()))
 
 
+def _places(known: dict) -> np.ndarray:
+    return joined(unpack_ascending(answer["places"]) for answer in known["answers"])
+
+
 def _cover(group: PageGroup, known: dict) -> Cover:
-    return group.cover(group.sharing_given(known["substrings"], known["pages"]), known["host_pages"])
+    pages = joined(unpack(answer["pages"]) for answer in known["answers"])
+    return group.cover(group.sharing_given(_places(known), pages), known["host_pages"])

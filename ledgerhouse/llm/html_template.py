@@ -54,7 +54,7 @@ class PackedPage(NamedTuple):
     def read(cls, html: str) -> PackedPage:
         page = read_page(html)
         lines = "\n".join(page.tokens) + "\n"
-        return cls(zstandard.compress(lines.encode(), level=1), np.array(page.blocks, _BLOCK).tobytes())
+        return cls(zstandard.compress(lines.encode(), level=5), np.array(page.blocks, _BLOCK).tobytes())
 
 
 class Cover(NamedTuple):
@@ -120,16 +120,26 @@ class PageGroup:
             sharing[np.isin(self._token_pages, counted)] = shared_from(chosen, self._rules.min_tokens)
         return sharing
 
-    def sharing_given(self, substrings: Sequence[int], pages: Sequence[int]) -> np.ndarray:
-        """:meth:`sharing` by counts that were taken elsewhere. A substring that is not listed gets 0."""
-        return np.append(pages, 0)[self._find(substrings)]
-
-    def count(self, counted: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct substrings of all pages, and how many of the ``counted`` ones have each."""
-        numbered = pa.array(self._substrings[self._fits]).dictionary_encode()
-        pages = np.zeros(len(numbered.dictionary), np.int64)
-        np.maximum.at(pages, numbered.indices.to_numpy(), self.sharing(counted)[self._fits])
-        return numbered.dictionary.to_numpy(), pages
+    @cached_property
+    def distinct(self) -> np.ndarray:
+        """The unsigned hashes of the substrings of all pages, ascending. The order of the pages has no effect."""
+        ordered = np.sort(self._substrings[self._fits])
+        return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
+
+    def sharing_given(self, places: np.ndarray, pages: np.ndarray) -> np.ndarray:
+        """:meth:`sharing` by counts that were taken elsewhere, for some ``places`` in :attr:`distinct`; else 0."""
+        return np.append(pages, 0)[self._find(self.distinct[places])]
+
+    def count(self, counted: Sequence[int], asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in :attr:`distinct` that are ``asked`` for or repeated here, each with its ``counted`` pages."""
+        sharing = self.sharing(counted)
+        repeated = pc.unique(self._substrings[self._fits & (sharing >= REPEAT_PAGES)]).to_numpy()
+        reported = np.zeros(len(self.distinct), bool)
+        reported[asked] = reported[np.searchsorted(self.distinct, repeated)] = True
+        places = np.flatnonzero(reported)
+        pages = np.zeros(len(places) + 1, np.int64)
+        np.maximum.at(pages, self._find(self.distinct[places]), sharing)
+        return places, pages[:-1]
 
     def cover(self, sharing: np.ndarray, host_pages: int) -> Cover:
         return Cover(
@@ -166,15 +176,15 @@ class PageGroup:
         hashes = self._hashes
         for offset in range(1, self._rules.min_tokens):
             hashes = hashes * _HASH_FACTOR + np.roll(self._hashes, -offset)
-        return hashes.view(np.int64)
+        return hashes
 
     @cached_property
     def _fits(self) -> np.ndarray:
         return np.arange(len(self._hashes)) + self._rules.min_tokens <= self._edges[1:][self._token_pages]
 
-    def _find(self, substrings: Sequence[int]) -> np.ndarray:
+    def _find(self, substrings: np.ndarray) -> np.ndarray:
         """For each token, which of the substrings starts there, or -1."""
-        found = pc.index_in(self._substrings, pa.array(substrings, pa.int64())).fill_null(-1).to_numpy()
+        found = pc.index_in(self._substrings, pa.array(substrings)).fill_null(-1).to_numpy()
         return np.where(self._fits, found.astype(np.int64), -1)
 
     def _half_covered(self, opens_substring: np.ndarray) -> np.ndarray:

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerhouse.llm import queries
+from ledgerhouse.llm import html_extraction, queries
 from ledgerhouse.llm.html_extraction import extract_main_text
 from ledgerhouse.llm.html_template import extract_host
+from ledgerhouse.llm.repeat_counts import pack, pack_ascending, pack_hashes, unpack, unpack_ascending, unpack_hashes
 from ledgerhouse.llm.suffix_array import shared_from, suffix_array
 from tests.comparing import bag
 from tests.llm.corpora import page_table, prose, stored_rows
@@ -126,6 +127,47 @@ def test_the_pages_of_a_split_host_are_read_once_for_all_passes(spark):
     assert executed.count("_add_up(") == 1
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 3) | st.integers(0, 2**50), max_size=40))
+def test_packed_numbers_come_back_unchanged(numbers):
+    assert unpack(pack(np.array(numbers, np.int64))).tolist() == numbers
+    assert unpack_ascending(pack_ascending(np.array(sorted(numbers), np.int64))).tolist() == sorted(numbers)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 2**64 - 1), max_size=40).map(sorted))
+def test_packed_hashes_keep_all_their_bits(hashes):
+    assert unpack_hashes(*pack_hashes(np.array(hashes, np.uint64))).tolist() == hashes
+
+
+def test_a_substring_that_one_group_has_alone_costs_under_three_bytes(spark, monkeypatch):
+    sent, grouped = spark.sparkContext.accumulator(0), type(spark.range(0).groupBy())
+    apply = grouped.applyInArrow
+
+    def watched(groups, function, schema):
+        def weighed(rows):
+            sent.add(rows.nbytes if "bucket" in rows.column_names else 0)
+            return function(rows)
+
+        return apply(groups, weighed, schema)
+
+    monkeypatch.setattr(grouped, "applyInArrow", watched)
+    # Made-up articles, in which no word recurs.
+    articles = [" ".join(f"w{page}x{word}" for word in range(500)) for page in range(60)]
+    rows = [(at, f"http://big.test/{at}", unmarked_page(at, article)) for at, article in enumerate(articles)]
+    extracts = extract_main_text(spark.createDataFrame(page_table(rows)), group_pages=15)
+    assert bag(extracts, "page_id", "text") == Counter(enumerate(articles))
+    assert 0 < sent.value < 3 * 500 * 60
+
+
+def test_substrings_that_share_a_cell_by_chance_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "_CELLS_PER_BYTE", 0)
+    articles = [prose(number) for number in range(30)]
+    rows = [(at, f"http://big.test/{at}", unmarked_page(at, article)) for at, article in enumerate(articles)]
+    extracts = extract_main_text(spark.createDataFrame(page_table(rows)), group_pages=8)
+    assert bag(extracts, "page_id", "text") == Counter(enumerate(articles))
+
+
 def test_hosts_are_no_evidence_for_each_other(spark):
     urls = ["http://a.test", "http://b.test", None, None]
     rows = [(at, url, unmarked_page(0, prose(at))) for at, url in enumerate(urls)]
